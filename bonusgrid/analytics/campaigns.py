@@ -19,7 +19,7 @@ from bonusgrid.plans.export.sheets import published_results, with_tariff
 from bonusgrid.schemas import CALCULATION, CAMPAIGN, EXACT_MONEY, MONEY_SUM, PLACE, RUN
 from bonusgrid.settings import OWN_PROVIDER
 from bonusgrid.sources.tables import read_market, read_results
-from bonusgrid.sources.workspace import checkpoint
+from bonusgrid.sources.workspace import checkpoint, stage
 
 _WIDE_MONEY = "decimal(38,2)"
 
@@ -29,11 +29,10 @@ def ranks_reached(
 ) -> DataFrame:
     """The rank of each tariff in its feed's newest snapshot, without and with its latest bonus."""
     price = F.col("price_sum_net")
-    competitors = (
+    competitors = stage(
         first_per_rank(keep_latest(market, ["feed"], "snapshot_date"))
         .where(~is_own(own_provider) & price.isNotNull())
         .select("feed", place(), "consumption", "snapshot_date", price)
-        .repartition("feed", "place")
     )
     bands = (
         keep_latest(results, [CALCULATION], "date_calculated")

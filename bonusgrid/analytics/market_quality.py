@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from bonusgrid.functions.dates import parse_compact_date
 from bonusgrid.functions.money import at_least_zero
 from bonusgrid.operators.ordered import middle_values
-from bonusgrid.operators.placement import colocate
+from bonusgrid.operators.placement import broadcast_if_small, colocate
 from bonusgrid.operators.rankings import place
 from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.plans.calculation.engine import with_snapshot
 from bonusgrid.schemas import MONEY_SUM, RANKING, SNAPSHOT
 from bonusgrid.sources.tables import read_market, read_table
-from bonusgrid.sources.workspace import checkpoint
+from bonusgrid.sources.workspace import checkpoint, stage
 
 # A ranking's key in the order in which reports show it.
 SHOWN_RANKING = ("feed", "snapshot_date", "zip", "city", "consumption")
@@ -103,15 +103,26 @@ def faulty_rankings(market: DataFrame) -> DataFrame:
 
 
 def suspect_prices(market: DataFrame) -> DataFrame:
-    """The offers whose total differs from its parts or lies far from its ranking's median."""
+    """The offers whose total differs from its parts or lies far from its ranking's median.
+
+    Medians are worked out only for the few rankings that have a wrong total, or whose prices
+    spread widely enough to hold an outlier.
+    """
     price, middle = F.col("price_sum_net"), F.col("lower_middle")
-    priced = market.where(price.isNotNull())
-    counts = priced.groupBy(*RANKING, "price_sum_net").count()
-    medians = middle_values(counts, RANKING, "price_sum_net", F.sum("count").alias("offers"))
     expected = (F.col("basic_rate") + F.col("kwh_sum") - listed_bonus()).cast(MONEY_SUM)
+    mismatch = F.coalesce(F.abs(price - expected) > SUM_TOLERANCE, F.lit(False))
     far_off = (price * OUTLIER_FACTOR < middle) | (price > middle * OUTLIER_FACTOR)
+    priced = market.where(price.isNotNull()).withColumn("ranking_hash", F.xxhash64(*RANKING))
+    doubtful = (
+        priced.groupBy("ranking_hash")
+        .agg((F.bool_or(mismatch) | (F.max(price) > F.min(price) * OUTLIER_FACTOR)).alias("doubt"))
+        .where("doubt")
+    )
+    examined = stage(priced.join(broadcast_if_small(doubtful), "ranking_hash", "left_semi"))
+    counts = examined.groupBy(*RANKING, price).count()
+    medians = middle_values(counts, RANKING, "price_sum_net", F.sum("count").alias("offers"))
     return (
-        join_null_safe(priced, medians, RANKING)
+        join_null_safe(examined, broadcast_if_small(medians), RANKING)
         .select(
             "offer_id",
             *SHOWN_RANKING,
@@ -119,7 +130,7 @@ def suspect_prices(market: DataFrame) -> DataFrame:
             price,
             expected.alias("expected_price"),
             middle.alias("median_price"),
-            F.coalesce(F.abs(price - expected) > SUM_TOLERANCE, F.lit(False)).alias("sum_mismatch"),
+            mismatch.alias("sum_mismatch"),
             (far_off & (F.col("offers") >= FEWEST_OFFERS_FOR_OUTLIERS)).alias("outlier"),
         )
         .where("sum_mismatch OR outlier")

@@ -24,18 +24,25 @@ QUANTILE_ACCURACY = 1_000
 def regional_prices(market: DataFrame) -> DataFrame:
     """Price and bonus levels of every postcode district and zone, and of the whole country."""
     price = F.col("price_sum_net")
-    offers = stage(
-        first_per_rank(market)
-        .where(price.isNotNull())
-        .select(*LEVEL, F.left("zip", F.lit(2)).alias("zip"), "provider", price, listed_bonus().alias("bonus"))
-    )
-    areas = (
-        F.struct(F.lit(level).alias("area_level"), F.left("zip", F.lit(length)).alias("area_code"))
-        for level, length in AREA_CODE_LENGTHS.items()
-    )
-    in_areas = offers.select("*", F.inline(F.array(*areas)))
+    district = F.left("zip", F.lit(AREA_CODE_LENGTHS["district"])).alias("district")
     area = (*LEVEL, "area_level", "area_code")
-    counts = in_areas.groupBy(*area, price).agg(F.count("*").alias("count"), F.sum("bonus").alias("bonus"))
+
+    def at_every_level(districts: DataFrame) -> DataFrame:
+        areas = (
+            F.struct(F.lit(level).alias("area_level"), F.left("district", F.lit(length)).alias("area_code"))
+            for level, length in AREA_CODE_LENGTHS.items()
+        )
+        return districts.select("*", F.inline(F.array(*areas)))
+
+    priced = first_per_rank(market).where(price.isNotNull())
+    offers = stage(priced.select(*LEVEL, district, "provider", price, listed_bonus().alias("bonus")))
+    counts = (
+        offers.groupBy(*LEVEL, "district", price)
+        .agg(F.count("*").alias("count"), F.sum("bonus").alias("bonus"))
+        .transform(at_every_level)
+        .groupBy(*area, price)
+        .agg(F.sum("count").alias("count"), F.sum("bonus").alias("bonus"))
+    )
     prices = middle_values(
         counts,
         area,
@@ -45,7 +52,8 @@ def regional_prices(market: DataFrame) -> DataFrame:
         (F.sum(price * F.col("count")).cast("double") / F.sum("count")).alias("mean_price"),
         (F.sum("bonus").cast("double") / F.sum("count")).alias("mean_bonus"),
     )
-    providers = in_areas.groupBy(*area).agg(F.count_distinct("provider").alias("providers"))
+    listed = at_every_level(offers.select(*LEVEL, "district", "provider").distinct())
+    providers = listed.groupBy(*area).agg(F.count_distinct("provider").alias("providers"))
     levels = ("min_price", "mean_price", median().alias("median_price"), "mean_bonus")
     return join_null_safe(prices, providers, area).select(*area, "offers", "providers", *levels)
 

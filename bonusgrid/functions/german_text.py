@@ -10,7 +10,8 @@ SEPARATOR = ";"
 # the end of the record.
 _QUOTED_SECTION = r'"(?:[^"]++|"")*+"?'
 _FIELD = rf";((?:{_QUOTED_SECTION})?+[^;]*+)"
-_QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
+# The text of a quoted field up to its next doubled quote, or up to its closing quote and beyond.
+_QUOTED_STRETCH = r'(?s)(?:\A"|\G)([^"]*+)(?:"(")|"?(.*))'
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(?:,[0-9]+)?\z"
@@ -21,22 +22,16 @@ _WINDOWS_SIGN_BYTES = _WINDOWS_SIGNS.encode("cp1252").decode("latin-1")
 _OUTSIDE_CP1252 = rf"[^\x00-\x7F\xA0-\xFF{_WINDOWS_SIGNS}]"
 
 
-def split_record(record: Column) -> Column:
-    """The fields of one record, each still in its quotes."""
-    tokens = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), tokens).otherwise(F.split(record, SEPARATOR))
-
-
-def unquote(field: Column) -> Column:
-    """A field's value: without enclosing quotes, and with doubled quotes made single."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def field_values(record: Column) -> Column:
+    """The fields of one record with their quoting undone. An empty field is empty text."""
 
+    def unquote(field: Column) -> Column:
+        bare = F.regexp_replace(field, _QUOTED_STRETCH, "$1$2$3")
+        return F.when(field.startswith('"'), bare).otherwise(field)
 
-def field_values(record: Column) -> Column:
-    """The values of all fields of one record. An empty field is empty text."""
-    return F.transform(split_record(record), unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), record), F.lit(_FIELD), 1)
+    plain = F.split(record, SEPARATOR)
+    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(plain)
 
 
 def parse_number(text: Column, kind: T.NumericType) -> Column:
@@ -72,13 +67,18 @@ def outside_cp1252(*texts: Column | str) -> Column:
 
 
 def cp1252_as_latin1(text: Column) -> Column:
-    """Text that comes out as cp1252 when it is written as Latin-1.
+    """Text that comes out as cp1252 when it is written as Latin-1. Other text is an error.
 
-    Spark's CSV source accepts cp1252 only under a session-wide legacy setting.
+    Spark's CSV source accepts cp1252 only under a session-wide legacy setting, and then writes a
+    question mark for whatever it cannot encode.
     """
-    return F.translate(text, _WINDOWS_SIGNS, _WINDOWS_SIGN_BYTES)
+    problem = F.raise_error(F.concat(F.lit("text outside cp1252: "), text))
+    recoded = F.translate(text, _WINDOWS_SIGNS, _WINDOWS_SIGN_BYTES)
+    checked = F.when(outside_cp1252(text), problem).otherwise(recoded)
+    return F.when(text.rlike(r"[^\x00-\xFF]"), checked).otherwise(text)
 
 
 def latin1_as_cp1252(text: Column) -> Column:
     """The true characters of cp1252 text that was read as Latin-1."""
-    return F.translate(text, _WINDOWS_SIGN_BYTES, _WINDOWS_SIGNS)
+    recoded = F.translate(text, _WINDOWS_SIGN_BYTES, _WINDOWS_SIGNS)
+    return F.when(text.rlike(r"[\x80-\x9F]"), recoded).otherwise(text)

@@ -1,13 +1,12 @@
 """The split that all models are judged by: learn from the past, predict the newest snapshot."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from bonusgrid.operators.relational import latest_dates
+from bonusgrid.operators.relational import key_in, latest_dates
+from bonusgrid.schemas import SNAPSHOT
 
 
-def mark_held_out(df: DataFrame, market: DataFrame) -> DataFrame:
-    """Add `held_out`: whether the row belongs to the newest snapshot that its feed has."""
-    newest = latest_dates(market, ["feed"], "snapshot_date").toDF("feed", "_newest")
-    marked = df.join(newest, "feed").withColumn("held_out", F.col("snapshot_date") == F.col("_newest"))
-    return marked.drop("_newest")
+def in_newest_snapshot(market: DataFrame) -> Column:
+    """A test for whether a row belongs to the newest snapshot that its feed has in `market`."""
+    one_per_feed = latest_dates(market, ["feed"], "snapshot_date").select(*SNAPSHOT).collect()
+    return key_in(market, SNAPSHOT, one_per_feed)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.operators.ordered import median, middle_values
-from bonusgrid.operators.placement import colocate
+from bonusgrid.operators.placement import broadcast_if_small, colocate
 from bonusgrid.schemas import PLACE, RANKING, SNAPSHOT
 from bonusgrid.sources.files import Journal
 from bonusgrid.sources.tables import read_market
@@ -32,7 +32,7 @@ def place_profiles(market: DataFrame) -> DataFrame:
     middles = F.sum(F.col("lower_middle") + F.col("upper_middle")).cast("double")
     usual = rankings.groupBy(*peers).agg((middles / F.count("*") / 2).alias("usual"))
     return (
-        rankings.join(usual, peers)
+        rankings.join(broadcast_if_small(usual), peers)
         .groupBy(*PLACE)
         .agg(
             F.median(median() / F.col("usual")).alias("price_level"),

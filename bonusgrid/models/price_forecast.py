@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bonusgrid.functions.money import clamp
-from bonusgrid.models.holdout import mark_held_out
+from bonusgrid.models.holdout import in_newest_snapshot
 from bonusgrid.schemas import PLACE, SERIES
 from bonusgrid.settings import TOP_RANK
 from bonusgrid.sources.store import StoredTable, save_table
@@ -80,9 +80,9 @@ class PriceForecaster:
 
 def backtest_forecast(market: DataFrame, folder: str) -> DataFrame:
     """Train on earlier snapshots and forecast the newest. Stores the `model` and its `errors`."""
-    steps = stage(mark_held_out(price_steps(market), market))
-    model = PriceForecaster.fit(steps.where("NOT held_out"), f"{folder}/model")
-    forecasts = model.predict(steps.where("held_out"))
+    steps, held_out = stage(price_steps(market)), in_newest_snapshot(market)
+    model = PriceForecaster.fit(steps.where(~held_out), f"{folder}/model")
+    forecasts = model.predict(steps.where(held_out))
     actual = F.col("actual_price").cast("double")
     errors = forecasts.groupBy("feed").agg(
         F.count("*").alias("series"),

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bonusgrid.models.holdout import mark_held_out
+from bonusgrid.models.holdout import in_newest_snapshot
+from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.rankings import first_per_rank, ranked_offers
 from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.schemas import PLACE, SERIES
@@ -53,21 +54,23 @@ class RankEstimator:
         rungs = self.ladders.select(*SERIES, "low", "high", "rung")
         mean_rank = F.sum("rank_sum") / F.sum("ranks")
         similar = self.ladders.groupBy("feed", "consumption", _bracket(F.col("price")))
+        by_bracket = broadcast_if_small(similar.agg(mean_rank.alias("bracket_rank")))
+        by_feed = broadcast_if_small(self.ladders.groupBy("feed").agg(mean_rank.alias("feed_rank")))
         estimate = F.greatest(F.coalesce("rung", "bracket_rank", "feed_rank"), F.lit(1.0))
         return (
             join_null_safe(offers.select("*", _bracket(price)), rungs, SERIES, "left", on_rung)
-            .join(similar.agg(mean_rank.alias("bracket_rank")), ["feed", "consumption", "bracket"], "left")
-            .join(self.ladders.groupBy("feed").agg(mean_rank.alias("feed_rank")), "feed")
+            .join(by_bracket, ["feed", "consumption", "bracket"], "left")
+            .join(by_feed, "feed")
             .select(*offers.columns, estimate.alias("predicted_rank"))
         )
 
 
 def backtest_ranks(market: DataFrame, folder: str) -> DataFrame:
     """Train on earlier snapshots, store the model in `folder`, and rank the newest offers."""
-    marked, priced = mark_held_out(market, market), F.col("price_sum_net").isNotNull()
-    model = RankEstimator.fit(ranked_offers(marked.where("NOT held_out"), SERIES).where(priced), folder)
+    held_out, priced = in_newest_snapshot(market), F.col("price_sum_net").isNotNull()
+    model = RankEstimator.fit(ranked_offers(market.where(~held_out), SERIES).where(priced), folder)
     offer = ("offer_id", "feed", "snapshot_date", *PLACE, "consumption", "price_sum_net", "offer_rank")
-    return model.predict(first_per_rank(marked.where("held_out")).where(priced).select(*offer))
+    return model.predict(first_per_rank(market.where(held_out)).where(priced).select(*offer))
 
 
 def offer_rank_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonusgrid.models.holdout import mark_held_out
+from bonusgrid.models.holdout import in_newest_snapshot
 from bonusgrid.operators.rankings import overnight_moves
 from bonusgrid.operators.relational import join_null_safe, union_all
 from bonusgrid.schemas import PLACE
@@ -78,9 +78,9 @@ class RepricingModel:
 def backtest_repricing(market: DataFrame, folder: str) -> DataFrame:
     """Train on earlier nights and score the newest. Stores the `model` and its `errors`."""
     nights = overnight_moves(market).withColumn("repriced", F.col("move") != 0).drop("move")
-    cases = stage(mark_held_out(nights, market))
-    model = RepricingModel.fit(cases.where("NOT held_out"), f"{folder}/model")
-    scored = stage(model.predict(cases.where("held_out")))
+    cases, held_out = stage(nights), in_newest_snapshot(market)
+    model = RepricingModel.fit(cases.where(~held_out), f"{folder}/model")
+    scored = stage(model.predict(cases.where(held_out)))
 
     def squared_error(estimate: str) -> Column:
         return F.avg((F.col("repriced").cast("double") - F.col(estimate)) ** 2)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusgrid.sources.workspace import checkpoint
+from bonusgrid.sources.workspace import checkpoint, stage
 from bonusgrid.tasks.forest import to_stars
 
 ITERATIONS_PER_CHECKPOINT = 5
 
+_EVERYONE = -1
+
 
 def with_component(df: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the smallest node that `node` is connected to by the undirected two-column `edges`."""
@@ -57,37 +59,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     `edges` has `source`, `target` and `share`, the part of its source's score that it carries. A
     node without outgoing edges spreads its score over all nodes.
 
-    What all nodes receive alike is kept once, as the score of one extra node, which makes every
-    iteration a single join and sum.
+    What all nodes receive alike is kept once, as the score of an extra node that has everyone's
+    edges. Whatever a node does not hand on along its edges goes to that extra node. Every
+    iteration is then a single join and sum.
     """
-    count = nodes.count()
+    numbered = stage(nodes.select("node", F.monotonically_increasing_id().alias("id")))
+    count = numbered.count()
     if not count:
         return nodes.select("node", F.lit(0.0).alias("score"))
-
-    def vertex(node) -> F.Column:
-        return F.struct(node.cast(nodes.schema["node"].dataType).alias("node"))
-
-    def flows(df: DataFrame, source, target, weight) -> DataFrame:
-        return df.select(source.alias("vertex"), target.alias("next"), weight.alias("weight"))
-
-    everyone = vertex(F.lit(None))
-    source, target = vertex(F.col("source")), vertex(F.col("target"))
-    handed = F.col("share") * damping
-    links = checkpoint(
-        flows(edges, source, target, handed)
-        .union(flows(edges, source, everyone, -handed / count))
-        .union(flows(nodes, vertex(F.col("node")), everyone, F.lit(1 / count)))
-        .withColumn("vertex", F.explode(F.array("vertex", everyone)))
-        .groupBy("vertex", "next")
+    everyone = F.lit(_EVERYONE).cast("long")
+    handed = (
+        edges.join(numbered.toDF("source", "id"), "source")
+        .join(numbered.toDF("target", "next"), "target")
+        .select("id", "next", (F.col("share") * damping).alias("weight"))
+    )
+    links = stage(
+        handed.union(handed.select("id", everyone, -F.col("weight") / count))
+        .union(numbered.select("id", everyone, F.lit(1 / count)))
+        .withColumn("id", F.explode(F.array("id", everyone)))
+        .groupBy("id", "next")
         .agg(F.sum("weight").alias("weight"))
     )
-    scores = nodes.sparkSession.range(1).select(everyone.alias("vertex"), F.lit(1 / count).alias("score"))
+    scores = nodes.sparkSession.range(1).select(everyone.alias("id"), F.lit(1 / count).alias("score"))
     for iteration in range(1, iterations + 1):
-        received = scores.join(links, "vertex").groupBy(F.col("next").alias("vertex"))
+        received = scores.hint("shuffle_hash").join(links, "id").groupBy(F.col("next").alias("id"))
         scores = received.agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             scores = checkpoint(scores)
-    scores = scores.select("vertex.node", "score")
-    (common,) = scores.where(F.col("node").isNull()).select("score").first()
-    own = F.coalesce("score", F.lit(0.0))
-    return nodes.select("node").join(scores, "node", "left").select("node", (own + common).alias("score"))
+    (common,) = scores.where(F.col("id") == everyone).select("score").first()
+    score = F.coalesce("score", F.lit(0.0)) + common
+    return numbered.join(scores, "id", "left").select("node", score.alias("score"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.relational import Ordering, join_null_safe
 from bonusgrid.sources.workspace import checkpoint
 
@@ -24,7 +25,7 @@ def running_totals(
         *(F.sum(F.sum(amount)).over(earlier).alias(f"_start_{name}") for name, amount in amounts.items())
     )
     so_far = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_null_safe(sliced, starts, ["_slice", *keys]).select(
+    return join_null_safe(sliced, broadcast_if_small(starts), ["_slice", *keys]).select(
         *df.columns,
         *(
             (F.sum(amount).over(so_far) + F.coalesce(f"_start_{name}", F.lit(0))).alias(name)

@@ -2,30 +2,38 @@
 
 import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bonusgrid.sources.files import Location
 from bonusgrid.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 1024**2
 CROWDED_GROUP_ROWS = 20_000
 FEWEST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 1_000_000
+FEWEST_BYTES_PER_SCAN_TASK = 16 * 1024**2
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat frame once and mark it for broadcast if its rows fit in `max_bytes`.
+    """Compute a frame once and mark it for broadcast if its rows fit in `max_bytes`.
 
     A larger frame comes back unmarked, so its joins shuffle and Spark splits skewed partitions.
     """
-    texts = [name for name, kind in df.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(df.columns) + len(texts) + 1)
+    row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + 16 * len(df.columns)
     size = Observation()
     stored = checkpoint(df.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
     return F.broadcast(stored) if size.get.get("bytes", 0) <= max_bytes else stored
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks keep all cores busy with these rows, none of them too small or too large."""
+    busy = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(1, busy, math.ceil(rows / MOST_ROWS_PER_TASK))
+
+
 def colocate(df: DataFrame, keys: Sequence[str], crowded: int = CROWDED_GROUP_ROWS) -> DataFrame:
     """Shuffle once by `keys`, so that later windows and aggregations within them need no shuffle.
 
@@ -37,8 +45,17 @@ def colocate(df: DataFrame, keys: Sequence[str], crowded: int = CROWDED_GROUP_RO
     rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if not rows or largest > crowded:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(math.ceil(rows / FEWEST_ROWS_PER_TASK), cores), math.ceil(rows / MOST_ROWS_PER_TASK)
-    )
-    return df.repartition(tasks, *keys)
+    return df.repartition(tasks_for(df.sparkSession, rows), *keys)
+
+
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Spread the rows of a few small files over all cores, before costly work on each row.
+
+    A larger input is split well enough by the scan and is not shuffled.
+    """
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return df
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return df.repartition(cores) if size < cores * FEWEST_BYTES_PER_SCAN_TASK else df

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.placement import broadcast_if_small
+
 Ordering = Sequence[Column | str]
 
 
@@ -44,7 +46,10 @@ def latest_dates(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
 
 def keep_latest(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """The rows of each group's greatest `day`, for groups too large to share a task."""
-    return df.join(latest_dates(df, keys, day), [*keys, day], "left_semi").select(*df.columns)
+    latest = broadcast_if_small(latest_dates(df, keys, day))
+    # As literals, the few days in question keep all other partitions from being read.
+    (days,) = latest.agg(F.collect_set(day)).first()
+    return df.where(F.col(day).isin(days)).join(latest, [*keys, day], "left_semi").select(*df.columns)
 
 
 def valid_on(day: Column, first: str, last: str) -> Column:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from bonusgrid.sources.archives import land_archives
 from bonusgrid.sources.files import Journal, Location
 from bonusgrid.sources.tables import read_archives, read_market, read_results
 from bonusgrid.sources.workspace import new_folder
-from functools import cached_property
 
 STAGES = ("ingest", "calculate", "bill", "export")
 
@@ -75,14 +75,13 @@ class BusinessDay:
         report = ingest_landing(
             self.spark, today.uri, f"{self.work_dir}/snapshots", f"{self.work_dir}/quarantine"
         )
-        rejected = dict(report.rejected.groupBy("reason").count().collect())
-        return {"feeds": sorted(feed for _, feed in report.snapshots), "rejected_archives": rejected}
+        return {"feeds": sorted(feed for _, feed in report.snapshots), "failed": report.rejections()}
 
     def _calculate(self) -> dict:
         market = snapshot_table(self.spark, f"{self.work_dir}/snapshots").read_over(self.market_history)
         calculation = Calculation(market, self.config, [self.run_date], self.own_provider, self.policy)
         failures = {str(run.calculation_id): run.failure for run in self._store.save(calculation)}
-        return {"failed_calculations": {key: reason for key, reason in failures.items() if reason}}
+        return {"failed": {key: reason for key, reason in failures.items() if reason}}
 
     def _bill(self) -> dict:
         runs = {run.calculation_id: run for run in self._store.outcomes() if run.day == self.run_date}
@@ -92,7 +91,7 @@ class BusinessDay:
     def _export(self) -> dict:
         export = self._prepared_export
         export.write_bundles(f"{self.work_dir}/exports", self.sheet_prefix)
-        return {"campaigns": export.exported, "failed_campaigns": export.failed}
+        return {"campaigns": export.exported, "failed": export.failed}
 
     @cached_property
     def _store(self) -> ResultStore:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.operators import pricing
+from bonusgrid.operators.placement import colocate
 from bonusgrid.operators.rankings import place
 from bonusgrid.operators.relational import union_all
 from bonusgrid.plans.calculation.configuration import (
@@ -17,6 +18,7 @@ from bonusgrid.plans.calculation.configuration import (
 )
 from bonusgrid.plans.calculation.engine import LIMITS, READY, Calculation
 from bonusgrid.schemas import CALCULATION, EXACT_MONEY, MONEY, SNAPSHOT
+from bonusgrid.sources.workspace import stage
 
 OFFER = ("consumption", "offer_rank", "price_sum_net")
 
@@ -127,7 +129,7 @@ def rule_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def calculation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each calculation has left after every stage."""
     calculation = Calculation.from_folder(spark, data_dir)
-    offers = calculation.competitors()
+    offers = colocate(stage(calculation.competitors()), ["place"])
     reachable = pricing.is_reachable()
     capped = distinct_caps(calculation, offers).groupBy(CALCULATION)
     return _figures_per_calculation(

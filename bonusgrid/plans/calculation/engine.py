@@ -19,7 +19,7 @@ from bonusgrid.operators.bands import FROM, UNTIL, close_bands, holds
 from bonusgrid.operators.placement import broadcast_if_small, colocate
 from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.operators.rankings import first_per_rank, is_own, place
-from bonusgrid.operators.relational import key_in
+from bonusgrid.operators.relational import key_in, latest_dates
 from bonusgrid.plans.calculation.configuration import (
     Configuration,
     in_open_collections,
@@ -57,23 +57,14 @@ LIMITS = (
 
 def with_snapshot(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the `snapshot_date` of each run: its own day, else the day before, else null."""
-    day = F.col("date_calculated")
-    delivered = snapshots.select(*SNAPSHOT).distinct()
-
-    def serving(delay: int, name: str) -> DataFrame:
-        served_day = F.date_add("snapshot_date", delay).alias("date_calculated")
-        return delivered.select("feed", served_day, F.lit(True).alias(name))
-
-    keys = ["feed", "date_calculated"]
-    return (
-        runs.join(serving(0, "_current"), keys, "left")
-        .join(serving(1, "_fallback"), keys, "left")
-        .withColumn(
-            "snapshot_date",
-            F.when(F.col("_current"), day).when(F.col("_fallback"), F.date_sub(day, 1)),
-        )
-        .drop("_current", "_fallback")
+    served = F.explode(F.array("snapshot_date", F.date_add("snapshot_date", 1)))
+    newest = (
+        snapshots.select(*SNAPSHOT)
+        .distinct()
+        .withColumn("date_calculated", served)
+        .transform(latest_dates, ["feed", "date_calculated"], "snapshot_date")
     )
+    return runs.join(newest, ["feed", "date_calculated"], "left")
 
 
 def usable_days(days: Sequence[date]) -> list[date]:

@@ -71,6 +71,10 @@ class ResultStore:
         logged = (run for entry in self._log.entries() for run in entry["runs"])
         return [RunOutcome(**run | {"day": date.fromisoformat(run["day"])}) for run in logged]
 
+    def finished_runs(self) -> set[tuple[date, int]]:
+        """The day and calculation of every run that has ever finished."""
+        return {(run.day, run.calculation_id) for run in self.outcomes() if not run.failure}
+
     def bill(self, outcomes: Iterable[RunOutcome], run_time: datetime, charge_id: str) -> None:
         """Charge each finished run's stored rows to its department, once per `charge_id`."""
         if (charge_id,) in self._charges.partitions():
@@ -132,7 +136,7 @@ def run_backfill(
 
     Runs that the store has logged as finished are skipped, so a restart loses one pass at most.
     """
-    finished = {(run.day, run.calculation_id) for run in store.outcomes() if not run.failure}
+    finished = store.finished_runs()
     days = days_between(first_day, last_day)
     outcomes = []
     for start in range(0, len(days), days_per_pass):

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.pricing import MarginPolicy, is_alternative
 from bonusgrid.operators.relational import keep_first
-from bonusgrid.plans.calculation.engine import Calculation
+from bonusgrid.plans.calculation.engine import LISTING, Calculation
 from bonusgrid.schemas import CALCULATION, MONEY, MONEY_TOTAL
 from bonusgrid.settings import TOP_RANK
 
@@ -124,6 +125,35 @@ def tune_rules(calculation: Calculation, grid: Sequence[RuleChange] = SEARCH_GRI
     return keep_first(affordable, [CALCULATION], order).select(CALCULATION, "change.*", *figures)
 
 
+def compare_policies(calculation: Calculation) -> DataFrame:
+    """Per calculation, how the bonuses of its levels change from one margin policy to the other."""
+    needed = F.col("needed").cast(MONEY)
+    at_best_rank = F.min(F.struct("offer_rank", needed.alias("needed")))["needed"]
+    bonuses = (
+        F.least(at_best_rank, F.min(F.when(is_alternative(policy), needed))).alias(policy.value)
+        for policy in MarginPolicy
+    )
+    spend, within = (F.col(policy.value) for policy in MarginPolicy)
+    return (
+        calculation.candidates(calculation.match(calculation.terms))
+        .groupBy(*LISTING, "consumption")
+        .agg(*bonuses)
+        .groupBy(CALCULATION)
+        .agg(
+            F.count("*").alias("levels"),
+            F.count_if(within < spend).alias("cheaper_within_margin"),
+            F.count_if(within > spend).alias("dearer_within_margin"),
+            F.sum(spend).cast(MONEY_TOTAL).alias("spend_margin_total"),
+            F.sum(within).cast(MONEY_TOTAL).alias("within_margin_total"),
+        )
+    )
+
+
+def margin_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What switching the margin policy would save or cost, before anyone switches it."""
+    return compare_policies(Calculation.from_folder(spark, data_dir))
+
+
 def bonus_cap_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """What halving the bonus limits, or raising them by half, would do to each calculation."""
     return compare_caps(Calculation.from_folder(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The cap scenarios stated in DuckDB SQL, as one full calculation per percentage."""
+"""The what-if reports stated in DuckDB SQL, as one full calculation per variant."""
 
 from bonusgrid.plans.calculation.job_sql import calculation_stages
 from bonusgrid.plans.calculation.scenarios import CAP_PERCENTS
@@ -11,3 +11,21 @@ BONUS_CAP_SCENARIOS = " UNION ALL ".join(
     FROM chosen GROUP BY bonuscalculation1_id)"""
     for percent in CAP_PERCENTS
 )
+
+
+def _levels(margin_test: str, name: str) -> str:
+    return f"""(WITH {calculation_stages(margin_test=margin_test)}
+    SELECT DISTINCT bonuscalculation1_id, (pid, zip, city, consumption) AS level, needed AS {name}
+    FROM chosen)"""
+
+
+MARGIN_POLICY_COMPARISON = f"""
+SELECT bonuscalculation1_id, count(*) AS levels,
+  count(*) FILTER (within_margin < spend_margin) AS cheaper_within_margin,
+  count(*) FILTER (within_margin > spend_margin) AS dearer_within_margin,
+  sum(spend_margin)::DECIMAL(22, 2) AS spend_margin_total,
+  sum(within_margin)::DECIMAL(22, 2) AS within_margin_total
+FROM {_levels(">=", "spend_margin")}
+JOIN {_levels("<=", "within_margin")} USING (bonuscalculation1_id, level)
+GROUP BY ALL
+"""

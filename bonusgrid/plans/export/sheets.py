@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusgrid.functions.dates import german_date
+from bonusgrid.functions.german_text import outside_cp1252
 from bonusgrid.functions.names import SHEET_CODES
 from bonusgrid.operators.relational import keep_latest, only
-from bonusgrid.schemas import CAMPAIGN
+from bonusgrid.schemas import CAMPAIGN, PLACE
 
 SHEET = (CAMPAIGN, "date_calculated", "sheet")
 
@@ -25,7 +26,7 @@ def sheet_columns(sales_organisation: str) -> dict[str, Column]:
         "Sparte": F.col("commodity"),
         "RECHNUNGSBZEICHNUNG": F.col("tariff_name"),
         "INTERNE_PRODUKTNUMMER": F.col("pid"),
-        "PREIS_GUELTIG_AB": german_date(F.col("available_bonus_from")),
+        "PREIS_GUELTIG_AB": F.col("price_valid_from"),
         "Stufe_ab": F.col("consumption_from"),
         "Stufe_bis": F.col("consumption_until"),
         "Arbeitspreis_HT": F.col("kwhrate"),
@@ -63,7 +64,21 @@ def on_sheets(tariffs: DataFrame) -> DataFrame:
     return tariffs.withColumn("sheet", F.explode(sheets_of(F.col("commodity"))))
 
 
-def as_sheet_rows(pairs: DataFrame, sales_organisation: str, *labels: str) -> DataFrame:
-    """Results with their tariffs in the columns of a price sheet, after the given labels."""
+def sheet_rows(
+    results: DataFrame, tariffs: DataFrame, sales_organisation: str, *labels: str
+) -> DataFrame:
+    """Results with their tariffs in the columns of a price sheet, after the given labels.
+
+    The label `unfit` says whether a row holds text outside cp1252. Whatever depends on the tariff
+    alone is worked out before the join.
+    """
+    tariff_texts = ("commodity", "tariff_name", "pid", "tac_id", F.lit(sales_organisation))
+    printable = tariffs.withColumns(
+        {
+            "price_valid_from": german_date(F.col("available_bonus_from")),
+            "unfit": outside_cp1252(*tariff_texts),
+        }
+    )
+    pairs = with_tariff(results, printable).withColumn("unfit", F.col("unfit") | outside_cp1252(*PLACE))
     columns = sheet_columns(sales_organisation)
     return pairs.select(*labels, *(value.alias(name) for name, value in columns.items()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bonusgrid.functions.dates import business_date
 from bonusgrid.functions.german_text import field_values
 from bonusgrid.functions.names import feed_of_archive
+from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.rankings import first_per_rank
 from bonusgrid.operators.relational import keep_first
 from bonusgrid.plans.ingest.feed_format import FIELDS, as_offers, parse_records, with_layout
@@ -37,6 +38,10 @@ class IngestReport:
     snapshots: list[Key]
     rejected: DataFrame
 
+    def rejections(self) -> dict[str, int]:
+        """The number of rejected archives for each reason."""
+        return dict(self.rejected.groupBy("reason").count().collect())
+
 
 def parse_archives(archives: DataFrame) -> DataFrame:
     """Every record of every CSV member, typed, with its archive's labels and its own `fault`.
@@ -99,7 +104,8 @@ def judge_archives(inspected: DataFrame) -> DataFrame:
 
 def snapshot_offers(records: DataFrame, accepted: DataFrame) -> DataFrame:
     """The offers of the accepted archives. Of those that share a rank, the first one counts."""
-    data = records.where(F.col("line_no") > 1).join(accepted, "archive_id", "left_semi")
+    accepted_ids = broadcast_if_small(accepted.select("archive_id"))
+    data = records.where(F.col("line_no") > 1).join(accepted_ids, "archive_id", "left_semi")
     return as_offers(first_per_rank(data), "archive_id", "src_file", "line_no")
 
 
@@ -116,7 +122,8 @@ def ingest_landing(
     quarantine = StoredTable(spark, quarantine_dir or f"{snapshot_dir}/quarantine", SNAPSHOT)
     quarantine.replace(rejected_archives(inspected), clear=delivered)
     offers = snapshot_offers(records, accepted_archives(inspected))
-    return IngestReport(snapshot_table(spark, snapshot_dir).replace(offers), quarantine.read(delivered))
+    written = snapshot_table(spark, snapshot_dir).replace(offers, rebalance=False)
+    return IngestReport(written, quarantine.read(delivered))
 
 
 def unpack_raw(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -61,61 +61,59 @@ def with_layout(files: DataFrame, header: str, file_name: str) -> DataFrame:
         )
         return F.when(F.col(file_name).contains(PEAK_RATE_FILES), peak).otherwise(plain)
 
+    header_names = german_text.field_values(F.coalesce(header, F.lit("")))
     is_gross = F.array_contains("header_names", GROSS_MARKER)
     positions = F.transform("needed_names", lambda name: F.array_position("header_names", name))
     return (
-        files.withColumn("header_names", german_text.field_values(F.col(header)))
+        files.withColumn("header_names", header_names)
         .withColumn("price_basis", F.when(is_gross, GROSS).otherwise(NET))
         .withColumn("needed_names", F.when(is_gross, needed(GROSS)).otherwise(needed(NET)))
         .withColumn("positions", positions.cast("array<int>"))
     )
 
 
-def with_field_texts(records: DataFrame, record: str) -> DataFrame:
-    """Add the text of every field as `<column>_text`; null where it is empty or absent."""
-    tokens = {
-        _text(field): F.get("_tokens", F.col("positions")[index] - 1)
-        for index, field in enumerate(FIELDS)
-    }
-    return (
-        records.withColumn("_tokens", german_text.split_record(F.col(record)))
-        .withColumns(tokens)
-        .withColumns({name: german_text.unquote(F.col(name)) for name in tokens})
-        .withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in tokens})
-        .drop("_tokens")
-    )
-
-
 def parse_records(records: DataFrame, record: str) -> DataFrame:
     """Add the typed fields of each record, and why it cannot be loaded if so.
 
     `reason` is `no_header`, `missing_column`, `bad_number` or null. `bad_column` is the first
     field at fault, and `bad_value` the text of a bad number.
     """
-    numbers = [field for field in FIELDS if field.kind != TEXT]
-    typed = {field.column: F.col(_text(field)) for field in FIELDS} | {
-        field.column: german_text.parse_number(F.col(_text(field)), field.kind) for field in numbers
-    }
 
-    def first_bad(answer) -> Column:
-        result = F
-        for field in numbers:
-            needed = F.lit(True) if field.kind == BIGINT else F.col(_text(field)).isNotNull()
-            result = result.when(F.col(field.column).isNull() & needed, answer(field))
-        return result
+    def text_at(index: Column | int) -> Column:
+        return F.get("_fields", F.get("positions", index) - 1)
 
-    gap = F.array_position("positions", 0).cast("int") - 1
-    missing = F.get(F.lit([field.column for field in FIELDS]), gap)
-    bad_number = first_bad(lambda field: field.column)
+    def typed(field: FeedField) -> Column:
+        text = F.col(_text(field))
+        if field.kind == TEXT:
+            return F.when(text != "", text)
+        return german_text.parse_number(text, field.kind)
+
+    def is_bad(field: FeedField) -> Column:
+        needed = F.lit(True) if field.kind == BIGINT else F.col(_text(field)) != ""
+        return F.col(field.column).isNull() & needed
+
+    numbers = [(index, field) for index, field in enumerate(FIELDS) if field.kind != TEXT]
+    first_at_fault = {
+        "_missing": F.array_position("positions", 0).cast("int") - 1,
+        "_bad": F.coalesce(*(F.when(is_bad(field), index) for index, field in numbers)),
+    }
+    missing, bad = F.col("_missing"), F.col("_bad")
+    columns = F.lit([field.column for field in FIELDS])
     faults = {
-        "reason": F.when(F.col("positions").isNull(), "no_header")
-        .when(missing.isNotNull(), "missing_column")
-        .when(bad_number.isNotNull(), "bad_number"),
-        "bad_column": F.when(F.col("positions").isNotNull(), F.coalesce(missing, bad_number)),
-        "bad_value": F.when(missing.isNull(), first_bad(lambda field: F.col(_text(field)))),
+        "reason": F.when(missing.isNull(), "no_header")
+        .when(missing >= 0, "missing_column")
+        .when(bad.isNotNull(), "bad_number"),
+        "bad_column": F.get(columns, F.when(missing < 0, bad).otherwise(missing)),
+        "bad_value": F.when((missing < 0) & (text_at(bad) != ""), text_at(bad)),
     }
-    parsed = with_field_texts(records, record).withColumns(typed).withColumns(faults)
-    return parsed.drop("positions", *map(_text, FIELDS))
+    return (
+        records.withColumn("_fields", german_text.field_values(F.col(record)))
+        .withColumns({_text(field): text_at(index) for index, field in enumerate(FIELDS)})
+        .withColumns({field.column: typed(field) for field in FIELDS})
+        .withColumns(first_at_fault)
+        .withColumns(faults)
+        .drop("positions", "_fields", *first_at_fault, *map(_text, FIELDS))
+    )
 
 
 def classify(df: DataFrame) -> DataFrame:

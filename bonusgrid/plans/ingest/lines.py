@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.functions.names import prices_net
+from bonusgrid.operators.placement import use_all_cores
 from bonusgrid.operators.rankings import first_per_rank
 from bonusgrid.plans.ingest.feed_format import NET, as_offers, parse_records, with_layout
 from bonusgrid.plans.ingest.snapshots import snapshot_table
@@ -25,7 +26,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold offers, each with the `positions` of its file's columns."""
     positions = file_layouts(lines).select(*FILE, "positions")
-    return lines.where(_is_data()).join(positions, list(FILE), "left")
+    return use_all_cores(lines.where(_is_data())).join(positions, list(FILE), "left")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

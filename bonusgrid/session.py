@@ -11,6 +11,8 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site for every expression slows down building large plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One business day alone generates more classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(options or {}),
         }
     )

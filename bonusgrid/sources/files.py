@@ -25,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted entries of this folder, without the ones that Spark treats as hidden."""
         if not self.exists():

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -63,15 +63,20 @@ class StoredTable:
         decoded = {key: F.coalesce(F.url_decode(key), F.lit("")) for key in self._text_keys(schema)}
         return rows.parquet(*paths).withColumns(decoded).select(*schema.names)
 
-    def replace(self, rows: DataFrame, clear: Iterable[Sequence] = ()) -> list[Key]:
+    def replace(
+        self, rows: DataFrame, clear: Iterable[Sequence] = (), rebalance: bool = True
+    ) -> list[Key]:
         """Replace the partitions that `rows` belong to and empty the others named in `clear`.
 
+        Rebalancing gives a small partition one file and splits a large one over many tasks. Its
+        shuffle can be saved when the rows belong to only a few partitions.
         Returns the keys of the partitions that received rows.
         """
         position, folders, _ = self._state()
         if self._schema is not None:
             rows = rows.to(self._schema)
-        written = self._write_version(rows)
+        balanced = rows.hint("rebalance", *self.keys) if rebalance and self.keys else rows
+        written = self._write_version(balanced)
         folders |= dict.fromkeys(map(_as_key, clear)) | written
         partitions = [{"key": key, "folder": folder} for key, folder in folders.items()]
         self._commits.append({"schema": rows.schema.jsonValue(), "partitions": partitions}, position)
@@ -99,13 +104,9 @@ class StoredTable:
 
     def _write_version(self, rows: DataFrame) -> dict[Key, str]:
         version = f"version={uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        (
-            rows.withColumns({key: F.url_encode(key) for key in self._text_keys(rows.schema)})
-            .transform(lambda df: df.hint("rebalance", *self.keys) if self.keys else df)
-            .write.partitionBy(*self.keys)
-            .parquet(f"{self._data.uri}/{version}", compression=self._compression)
-        )
+        encoded = rows.withColumns({key: _as_folder_text(key) for key in self._text_keys(rows.schema)})
+        writer = encoded.write.partitionBy(*self.keys)
+        writer.parquet(f"{self._data.uri}/{version}", compression=self._compression)
         folders = {(): version}
         for _ in self.keys:
             folders = {
@@ -174,6 +175,11 @@ def _as_key(values: Sequence) -> Key:
     return tuple(map(str, values))
 
 
+def _as_folder_text(key: str) -> Column:
+    """Also keeps a key apart from the name that Spark gives to the folder of empty text."""
+    return F.replace(F.url_encode(key), F.lit("__"), F.lit("_%5F"))
+
+
 def _partition_value(folder_name: str) -> str:
     value = folder_name.partition("=")[2]
     return "" if value == _EMPTY_PARTITION_VALUE else unquote_plus(unquote(value))

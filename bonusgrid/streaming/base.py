@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from bonusgrid.operators.placement import tasks_for
 from bonusgrid.sources.files import Location
 from bonusgrid.sources.store import UpsertTable
 from bonusgrid.sources.workspace import new_folder
@@ -81,14 +82,12 @@ def stream_folder(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def files_per_batch(files: int, batches: int = REPLAY_BATCHES) -> int:
-    return max(1, math.ceil(files / batches))
-
-
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, to bring a new job up to date."""
     spark = table.sparkSession
     folder = new_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+    batch_rows = math.ceil(table.count() / batches)
+    file_rows = math.ceil(batch_rows / tasks_for(spark, batch_rows))
+    table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     files = len(Location(spark, folder).names())
-    return stream_folder(spark, folder, table.schema, files_per_batch(files, batches))
+    return stream_folder(spark, folder, table.schema, math.ceil(files / batches))

@@ -47,7 +47,7 @@ class LiveBonuses(StreamJob):
         return stream.where(usable).select(*OFFER_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._offers.replace(batch.withColumn("batch_id", F.lit(batch_id)))
+        arrived = self._offers.replace(batch.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
         affected = self._affected_partitions(arrived)
         if not affected:
             return

@@ -13,11 +13,10 @@ from bonusgrid.plans.ingest.deliveries import (
 )
 from bonusgrid.plans.ingest.snapshots import snapshot_table
 from bonusgrid.schemas import OFFERS, SNAPSHOT
-from bonusgrid.sources.archives import land_archives, stream_landing
 from bonusgrid.sources.store import StoredTable, UpsertTable
 from bonusgrid.sources.tables import read_archives
 from bonusgrid.sources.workspace import new_folder
-from bonusgrid.streaming.base import StreamJob, files_per_batch
+from bonusgrid.streaming.base import StreamJob, replay
 
 
 class LiveIngest(StreamJob):
@@ -35,7 +34,8 @@ class LiveIngest(StreamJob):
         self._deliveries = UpsertTable(spark, f"{folder}/deliveries", ["archive_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._records.replace(parse_archives(batch).withColumn("batch_id", F.lit(batch_id)))
+        parsed = parse_archives(batch).withColumn("batch_id", F.lit(batch_id))
+        arrived = self._records.replace(parsed, rebalance=False)
         inspected = inspect_archives(self._records.read(arrived))
         self._deliveries.upsert(batch_id, inspected.withColumn("batch_id", F.lit(batch_id)))
         deliveries = self._deliveries.read()
@@ -45,7 +45,7 @@ class LiveIngest(StreamJob):
         changed = {(str(day), feed) for day, feed in newly_accepted.collect()}
         if changed:
             records = self._records.read(key for key in self._records.partitions() if key[:2] in changed)
-            self.snapshots.replace(snapshot_offers(records, accepted), clear=changed)
+            self.snapshots.replace(snapshot_offers(records, accepted), changed, rebalance=False)
 
     def read(self) -> DataFrame:
         return self.snapshots.read().select(*OFFERS.names)
@@ -56,9 +56,6 @@ class LiveIngest(StreamJob):
 
 
 def stream_market_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots after all archives have arrived in a landing folder, batch by batch."""
-    work = new_folder(spark, "live-ingest")
-    archives = read_archives(spark, data_dir)
-    land_archives(archives, f"{work}/landing")
-    arrivals = stream_landing(spark, f"{work}/landing", files_per_batch(archives.count()))
-    return LiveIngest(spark, work).catch_up(arrivals)
+    """The snapshots after all registered archives have been streamed in."""
+    job = LiveIngest(spark, new_folder(spark, "live-ingest"))
+    return job.catch_up(replay(read_archives(spark, data_dir)))

@@ -1,7 +1,10 @@
 """Comparing a query's rows and column types with those of a DuckDB statement."""
 
+import io
 import math
 from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -44,6 +47,20 @@ def rows_of(df: DataFrame, *columns: str) -> Counter:
     return Counter(_tuples(table, table.column_names))
 
 
+def tuples_of(rows: Iterable[Mapping], columns: Sequence[str]) -> Counter:
+    """Plain rows in the same form."""
+    return Counter(tuple(row[name] for name in columns) for row in rows)
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as it was run."""
+    df.collect()
+    text = io.StringIO()
+    with redirect_stdout(text):
+        df.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):
