@@ -107,7 +107,9 @@ def sign_off_figures(results: DataFrame, market: DataFrame) -> DataFrame:
     campaign, bonus = (CAMPAIGN, "date_calculated"), pricing.total_bonus()
     per_place = (
         published_results(results)
-        .groupingSets([[*campaign, CALCULATION, *PLACE], [*campaign, *PLACE]], *campaign, CALCULATION, *PLACE)
+        .groupingSets(
+            [[*campaign, CALCULATION, *PLACE], [*campaign, *PLACE]], *campaign, CALCULATION, *PLACE
+        )
         .agg(
             F.count("*").alias("bands"),
             F.count_if(bonus == 0).alias("zero_bands"),

@@ -76,5 +76,6 @@ places AS (
 SELECT *, row_number() OVER curve AS place_no,
   (sum(households) OVER curve)::BIGINT AS running_households,
   sum(exposure) OVER curve AS running_exposure
-FROM places WINDOW curve AS (PARTITION BY bonuscampaign_id ORDER BY bonus, households DESC, zip, city)
+FROM places
+WINDOW curve AS (PARTITION BY bonuscampaign_id ORDER BY bonus, households DESC, zip, city)
 """

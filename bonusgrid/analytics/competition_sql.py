@@ -49,14 +49,16 @@ FROM listed JOIN totals USING (feed, snapshot_date) GROUP BY ALL
 """
 
 TOWN_TOP_RIVALS = f"""
-WITH listed AS (SELECT {_RANKING}, provider, min(offer_rank) AS best FROM {RANKED_OFFERS} GROUP BY ALL),
+WITH listed AS (
+  SELECT {_RANKING}, provider, min(offer_rank) AS best FROM {RANKED_OFFERS} GROUP BY ALL),
 duels AS (
   SELECT r.city, r.provider, count(*) AS meetings, count(*) FILTER (r.best < o.best) AS wins
   FROM listed r JOIN listed o ON r.feed = o.feed AND r.snapshot_date = o.snapshot_date
     AND r.zip IS NOT DISTINCT FROM o.zip AND r.city IS NOT DISTINCT FROM o.city
     AND r.consumption = o.consumption
   WHERE o.{_OWN} AND r.provider <> o.provider GROUP BY ALL)
-SELECT city, row_number() OVER (PARTITION BY city ORDER BY wins DESC, meetings, provider) AS rival_no,
+SELECT city,
+  row_number() OVER (PARTITION BY city ORDER BY wins DESC, meetings, provider) AS rival_no,
   provider, meetings, wins
 FROM duels WHERE wins > 0 QUALIFY rival_no <= 5
 """

@@ -34,7 +34,9 @@ def fallback_calendar(market: DataFrame, calculations: DataFrame) -> DataFrame:
     snapshots = checkpoint(market.groupBy(*SNAPSHOT).agg(F.count("*").alias("offers")))
     first, last = snapshots.agg(F.min("snapshot_date"), F.max("snapshot_date") + 1).first()
     days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    mentions = calculations.select("feed", F.lit(1).alias("n")).union(snapshots.select("feed", F.lit(0)))
+    mentions = calculations.select("feed", F.lit(1).alias("n")).union(
+        snapshots.select("feed", F.lit(0))
+    )
     status = (
         F.when(F.col("snapshot_date").isNull(), "missing")
         .when(F.col("snapshot_date") == F.col("date_calculated"), "current")
@@ -86,7 +88,8 @@ def faulty_rankings(market: DataFrame) -> DataFrame:
             F.min_by("price_sum_net", "offer_id").alias("price"),
         )
     )
-    better = Window.partitionBy(*RANKING).orderBy("offer_rank").rowsBetween(Window.unboundedPreceding, -1)
+    by_rank = Window.partitionBy(*RANKING).orderBy("offer_rank")
+    better = by_rank.rowsBetween(Window.unboundedPreceding, -1)
     faults = {
         "repeated_rows": F.sum("copies") - F.count("*"),
         "conflicting_ranks": F.count_if("conflicting"),
@@ -95,9 +98,13 @@ def faulty_rankings(market: DataFrame) -> DataFrame:
         "price_inversions": F.count_if("undercuts"),
     }
     return (
-        ranks.withColumn("undercuts", F.col("price") < F.last("price", ignorenulls=True).over(better))
+        ranks.withColumn(
+            "undercuts", F.col("price") < F.last("price", ignorenulls=True).over(better)
+        )
         .groupBy(*SHOWN_RANKING)
-        .agg(F.sum("copies").alias("offers"), *(count.alias(name) for name, count in faults.items()))
+        .agg(
+            F.sum("copies").alias("offers"), *(count.alias(name) for name, count in faults.items())
+        )
         .where(F.greatest(*faults) > 0)
     )
 

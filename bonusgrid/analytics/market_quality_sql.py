@@ -3,7 +3,8 @@
 EXPORT_DAY = "try_strptime(regexp_extract(export_date, '^[0-9]{8}$'), '%Y%m%d')::DATE"
 
 SNAPSHOT_CALENDAR = """
-WITH snapshots AS (SELECT feed, snapshot_date, count(*) AS offers FROM market_snapshots GROUP BY ALL),
+WITH snapshots AS (
+  SELECT feed, snapshot_date, count(*) AS offers FROM market_snapshots GROUP BY ALL),
 days AS (
   SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date) + 1, INTERVAL 1 DAY))::DATE
     AS run_date

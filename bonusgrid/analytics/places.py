@@ -44,7 +44,9 @@ def coverage_gaps(market: DataFrame, config: Configuration, day: date) -> DataFr
     )
     areas = open_areas(config.assignments, config.definitions, day)
     sold = areas.groupBy(*key).agg(F.count_distinct("area_collection").alias("collections"))
-    gap = F.when(F.count("collections") == 0, "no_area").when(F.count("last_listed") == 0, "no_market")
+    gap = F.when(F.count("collections") == 0, "no_area").when(
+        F.count("last_listed") == 0, "no_market"
+    )
     return (
         union_all([listed, sold])
         .groupBy(*key)
@@ -79,7 +81,9 @@ def overlapping_tariffs(config: Configuration, day: date) -> DataFrame:
     product = (*PLACE, "tariff_name", "commodity")
     tariffs = config.tariffs.where(on_sale(F.lit(day)) & F.col("tariff_name").isNotNull())
     areas = open_areas(config.assignments, config.definitions, day)
-    offered = areas.join(tariffs, ["area_collection", "commodity"]).select(*product, "pid", FROM, UNTIL)
+    offered = areas.join(
+        tariffs, ["area_collection", "commodity"]
+    ).select(*product, "pid", FROM, UNTIL)
     pids = (F.least("a.pid", "b.pid").alias("pid_a"), F.greatest("a.pid", "b.pid").alias("pid_b"))
     return (
         overlapping_pairs(offered.distinct(), product)

@@ -15,9 +15,10 @@ def _folded(town: str) -> str:
 def _edits(left: str, right: str) -> str:
     """DuckDB counts edits in bytes, so each character first gets a one-byte stand-in."""
     alphabet = f"list_sort(list_distinct(string_split('^' || {left} || {right}, '')))"
+    stand_in = f"chr(list_position({alphabet}, c))"
     stand_ins = (
-        f"array_to_string([chr(list_position({alphabet}, c)) FOR c IN string_split({text}, '')], '')"
-        for text in (f"'^' || {left}", f"'^' || {right}")
+        f"array_to_string([{stand_in} FOR c IN string_split('^' || {text}, '')], '')"
+        for text in (left, right)
     )
     return f"levenshtein({', '.join(stand_ins)})"
 

@@ -116,7 +116,9 @@ def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every offer's price, with one row per unchanged period."""
-    return save_table(price_periods(read_market(spark, data_dir)), new_folder(spark, "price-history"))
+    return save_table(
+        price_periods(read_market(spark, data_dir)), new_folder(spark, "price-history")
+    )
 
 
 def _feed_calendar(market: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ timelines AS (
   SELECT o.*, price_sum_net AS new_price, offer_rank AS new_rank, households,
     lag(o.snapshot_date) OVER life AS previous_date, lag(price_sum_net) OVER life AS old_price,
     lag(offer_rank) OVER life AS old_rank, lead(o.snapshot_date) OVER life IS NULL AS is_last
-  FROM (SELECT * FROM (SELECT DISTINCT offer_no, feed, {_OFFER} FROM listed) JOIN days USING (feed)) o
+  FROM (SELECT * FROM (SELECT DISTINCT offer_no, feed, {_OFFER} FROM listed)
+        JOIN days USING (feed)) o
   LEFT JOIN listed l USING (offer_no, snapshot_date)
   WINDOW life AS (PARTITION BY o.offer_no ORDER BY o.snapshot_date))
 """

@@ -1,6 +1,6 @@
 """Price levels by region, rank and consumption."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.analytics.market_quality import listed_bonus
@@ -27,21 +27,19 @@ def regional_prices(market: DataFrame) -> DataFrame:
     district = F.left("zip", F.lit(AREA_CODE_LENGTHS["district"])).alias("district")
     area = (*LEVEL, "area_level", "area_code")
 
-    def at_every_level(districts: DataFrame) -> DataFrame:
+    def areas_of(code: Column) -> Column:
         areas = (
-            F.struct(F.lit(level).alias("area_level"), F.left("district", F.lit(length)).alias("area_code"))
+            (F.lit(level).alias("area_level"), F.left(code, F.lit(length)).alias("area_code"))
             for level, length in AREA_CODE_LENGTHS.items()
         )
-        return districts.select("*", F.inline(F.array(*areas)))
+        return F.array(*(F.struct(*labels) for labels in areas))
 
-    priced = first_per_rank(market).where(price.isNotNull())
-    offers = stage(priced.select(*LEVEL, district, "provider", price, listed_bonus().alias("bonus")))
+    priced = first_per_rank(market).where(price.isNotNull()).withColumn("bonus", listed_bonus())
+    offers = stage(priced.select(*LEVEL, district, "provider", price, "bonus"))
     counts = (
         offers.groupBy(*LEVEL, "district", price)
         .agg(F.count("*").alias("count"), F.sum("bonus").alias("bonus"))
-        .transform(at_every_level)
-        .groupBy(*area, price)
-        .agg(F.sum("count").alias("count"), F.sum("bonus").alias("bonus"))
+        .select("*", F.inline(areas_of(F.col("district"))))
     )
     prices = middle_values(
         counts,
@@ -52,8 +50,14 @@ def regional_prices(market: DataFrame) -> DataFrame:
         (F.sum(price * F.col("count")).cast("double") / F.sum("count")).alias("mean_price"),
         (F.sum("bonus").cast("double") / F.sum("count")).alias("mean_bonus"),
     )
-    listed = at_every_level(offers.select(*LEVEL, "district", "provider").distinct())
-    providers = listed.groupBy(*area).agg(F.count_distinct("provider").alias("providers"))
+    served = F.array_distinct(F.flatten(F.collect_set(areas_of(F.col("district")))))
+    providers = (
+        offers.groupBy(*LEVEL, "provider")
+        .agg(served.alias("areas"))
+        .select(*LEVEL, "provider", F.inline("areas"))
+        .groupBy(*area)
+        .agg(F.count("provider").alias("providers"))
+    )
     levels = ("min_price", "mean_price", median().alias("median_price"), "mean_bonus")
     return join_null_safe(prices, providers, area).select(*area, "offers", "providers", *levels)
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from bonusgrid.operators.graph import page_rank, with_component
 from bonusgrid.operators.rankings import overnight_moves, place_hash, ranked_offers
-from bonusgrid.operators.similarity import pairs_sharing
+from bonusgrid.operators.similarity import pairs_sharing, set_signature
 from bonusgrid.schemas import PLACE, RANKING, SNAPSHOT
 from bonusgrid.settings import TOP_RANK
 from bonusgrid.sources.store import StoredTable
 from bonusgrid.sources.tables import read_market
-from bonusgrid.sources.workspace import checkpoint, new_folder, stage
+from bonusgrid.sources.workspace import new_folder, stage
 
 DAMPING = 0.85
 STRENGTH_ITERATIONS = 20
@@ -30,7 +30,9 @@ def strengths(market: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataF
         .groupBy("source", F.nullif(F.col("above"), F.col("source")).alias("target"))
         .agg(F.count_if(F.col("above") != F.col("source")).alias("votes"))
     )
-    cast = ballots.select(F.col("source").alias("node"), F.col("votes").alias("cast"), F.lit(0).alias("got"))
+    cast = ballots.select(
+        F.col("source").alias("node"), F.col("votes").alias("cast"), F.lit(0).alias("got")
+    )
     providers = stage(
         cast.union(ballots.where("votes > 0").select("target", F.lit(0), "votes"))
         .groupBy("node")
@@ -50,24 +52,38 @@ def lockstep_groups(market: DataFrame, fewest_agreements: int = FEWEST_AGREEMENT
 
     Two providers meet whenever both change their unit price at the same place overnight. They are
     linked if the changes are equal often enough, and in at least half of their meetings.
+
+    Providers with exactly the same moves are twins. One of them stands for all, so the links
+    among any number of twins are counted without being listed.
     """
     occasion = F.struct(*PLACE, *SNAPSHOT).alias("occasion")
     moves = stage(overnight_moves(market).where("move != 0").select("provider", occasion, "move"))
-    movers = moves.groupBy("provider").agg(F.count("*").alias("moves"))
-    candidates = pairs_sharing(moves, "provider", ["occasion", "move"], fewest_agreements)
-    links = checkpoint(
-        _meetings(candidates, moves, movers)
-        .where((F.col("agreed") >= fewest_agreements) & (2 * F.col("agreed") >= F.col("met")))
-        .select("a", "b")
+    movers = stage(
+        moves.groupBy("provider").agg(
+            F.count("*").alias("moves"), set_signature("occasion", "move").alias("habit")
+        )
     )
-    degrees = links.select(F.explode(F.array("a", "b")).alias("provider")).groupBy("provider").count()
-    members = with_component(movers, "provider", links, "group_name")
-    sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    linked = F.coalesce("count", F.lit(0)).alias("links")
-    return (
-        members.join(sizes, "group_name")
-        .join(degrees, "provider", "left")
-        .select("provider", "moves", linked, "group_name", "group_size")
+    habits = stage(
+        movers.where(F.col("moves") >= fewest_agreements)
+        .groupBy("habit", "moves")
+        .agg(F.min("provider").alias("provider"), F.count("*").alias("twins"))
+    )
+    links = stage(_links(moves.join(habits, "provider", "left_semi"), habits, fewest_agreements))
+    partners = (
+        links.union(links.select("b", "a"))
+        .join(habits.withColumnRenamed("provider", "b"), "b")
+        .groupBy(F.col("a").alias("provider"))
+        .agg(F.sum("twins").alias("partners"))
+    )
+    grouped = with_component(habits, "provider", links, "group_name")
+    sizes = grouped.groupBy("group_name").agg(F.sum("twins").alias("group_size"))
+    per_habit = grouped.join(sizes, "group_name").join(partners, "provider", "left")
+    return movers.join(per_habit.drop("provider"), ["habit", "moves"], "left").select(
+        "provider",
+        "moves",
+        (F.coalesce("twins", F.lit(1)) - 1 + F.coalesce("partners", F.lit(0))).alias("links"),
+        F.coalesce("group_name", "provider").alias("group_name"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -96,7 +112,10 @@ def combined_reach(daily: DataFrame) -> DataFrame:
     return daily.groupBy("commodity", "provider").agg(
         F.sum("offers").alias("offers"),
         F.count("*").alias("listed_days"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("places", "top3_places")),
+        *(
+            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+            for name in ("places", "top3_places")
+        ),
     )
 
 
@@ -117,14 +136,20 @@ def approx_provider_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined_reach(sketches.read())
 
 
-def _meetings(candidates: DataFrame, moves: DataFrame, movers: DataFrame) -> DataFrame:
-    """How often each pair `met` and `agreed`, found from the moves of the one that moves less."""
-    counted = candidates.join(movers.toDF("a", "moves_a"), "a").join(movers.toDF("b", "moves_b"), "b")
+def _links(moves: DataFrame, movers: DataFrame, fewest_agreements: int) -> DataFrame:
+    """The linked pairs. A candidate's meetings are found from the partner that moves less."""
+    counts = movers.select("provider", "moves")
     a, b = (F.struct(F.col(f"moves_{x}").alias("moves"), F.col(x).alias("name")) for x in "ab")
+    agreed = F.count_if(F.col("move_a") == F.col("move_b"))
     return (
-        counted.select(F.least(a, b)["name"].alias("a"), F.greatest(a, b)["name"].alias("b"))
+        pairs_sharing(moves, "provider", ["occasion", "move"], fewest_agreements)
+        .join(counts.toDF("a", "moves_a"), "a")
+        .join(counts.toDF("b", "moves_b"), "b")
+        .select(F.least(a, b)["name"].alias("a"), F.greatest(a, b)["name"].alias("b"))
         .join(moves.toDF("a", "occasion", "move_a"), "a")
         .join(moves.toDF("b", "occasion", "move_b"), ["b", "occasion"])
         .groupBy("a", "b")
-        .agg(F.count("*").alias("met"), F.count_if(F.col("move_a") == F.col("move_b")).alias("agreed"))
+        .agg(((agreed >= fewest_agreements) & (2 * agreed >= F.count("*"))).alias("linked"))
+        .where("linked")
+        .drop("linked")
     )

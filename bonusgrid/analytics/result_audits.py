@@ -14,7 +14,7 @@ from bonusgrid.operators.bands import (
 )
 from bonusgrid.operators.pricing import total_bonus
 from bonusgrid.operators.rankings import calendar_of, face_previous_day
-from bonusgrid.operators.relational import keep_latest, union_all
+from bonusgrid.operators.relational import keep_latest
 from bonusgrid.plans.export.sheets import published_results, sheets_of
 from bonusgrid.schemas import CALCULATION, CAMPAIGN, MONEY_SUM, PLACE, RESULTS
 from bonusgrid.sources.tables import read_results, read_tariffs
@@ -43,7 +43,9 @@ def faulty_bands(results: DataFrame) -> DataFrame:
     }
     return (
         swept.groupBy(*LISTING)
-        .agg(F.sum("count").alias("bands"), *(figure.alias(name) for name, figure in faults.items()))
+        .agg(
+            F.sum("count").alias("bands"), *(figure.alias(name) for name, figure in faults.items())
+        )
         .where(F.greatest(*faults) > 0)
     )
 
@@ -60,12 +62,17 @@ def changed_bands(results: DataFrame) -> DataFrame:
     content = F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
     old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    sides = (F.col(side)[name].alias(f"{side}_{name}") for name in fields for side in ("old", "new"))
+    sides = (
+        F.col(side)[name].alias(f"{side}_{name}") for name in fields for side in ("old", "new")
+    )
     runs = calendar_of(results, CALCULATION, "date_calculated")
     return (
         face_previous_day(results, runs, CALCULATION, "date_calculated")
         .groupBy(*LISTING, FROM, "previous_date")
-        .agg(F.max(F.when(~is_new, content)).alias("old"), F.max(F.when(is_new, content)).alias("new"))
+        .agg(
+            F.max(F.when(~is_new, content)).alias("old"),
+            F.max(F.when(is_new, content)).alias("new"),
+        )
         .where(~old.eqNullSafe(new))
         .select(*LISTING, FROM, "previous_date", kind.alias("change_kind"), *sides)
     )
@@ -84,13 +91,18 @@ def export_losses(results: DataFrame, tariffs: DataFrame) -> DataFrame:
         "exported_rows": rows_if(lines > 0),
         "sheet_rows": rows_if(lines > 0, lines),
     }
-    per_pid = tariffs.groupBy("pid").agg(F.sum(F.size(sheets_of(F.col("commodity")))).alias("lines"))
+    per_pid = tariffs.groupBy("pid").agg(
+        F.sum(F.size(sheets_of(F.col("commodity")))).alias("lines")
+    )
     stale = F.col("last_run") < F.col("campaign_date")
     return (
         keep_latest(results, [CAMPAIGN, CALCULATION], "date_calculated")
         .join(per_pid, "pid", "left")
         .groupBy(CAMPAIGN, CALCULATION, F.col("date_calculated").alias("last_run"))
-        .agg(F.count("*").alias("result_rows"), *(value.alias(name) for name, value in figures.items()))
+        .agg(
+            F.count("*").alias("result_rows"),
+            *(value.alias(name) for name, value in figures.items()),
+        )
         .withColumn("campaign_date", F.max("last_run").over(Window.partitionBy(CAMPAIGN)))
         .select(
             CAMPAIGN,
@@ -129,7 +141,10 @@ def conflicting_bonuses(results: DataFrame) -> DataFrame:
         .withColumns({"calculation_a": F.least(*ids), "calculation_b": F.greatest(*ids)})
         .where("calculation_a != calculation_b")
         .groupBy(*listing, *rivals, "overlap_from", "overlap_until")
-        .agg(F.sum(F.when(among_all, pairs).otherwise(-pairs)).alias("pairs"), F.max(spread).alias("spread"))
+        .agg(
+            F.sum(F.when(among_all, pairs).otherwise(-pairs)).alias("pairs"),
+            F.max(spread).alias("spread"),
+        )
         .where("pairs > 0")
         .groupBy(*listing, *rivals)
         .agg(

@@ -32,8 +32,8 @@ starts AS (
   SELECT DISTINCT group_no, consumption_from AS start FROM bands b
   WHERE NOT EXISTS (SELECT 1 FROM bands o WHERE o.group_no = b.group_no
     AND b.consumption_from - 1 BETWEEN o.consumption_from AND o.consumption_until))
-SELECT pid, zip, city, start AS consumption_from, max(consumption_until) AS consumption_until, nc, ib,
-  bonuscampaign_id, bonuscalculation1_id, date_calculated, count(*) AS source_rows
+SELECT pid, zip, city, start AS consumption_from, max(consumption_until) AS consumption_until,
+  nc, ib, bonuscampaign_id, bonuscalculation1_id, date_calculated, count(*) AS source_rows
 FROM bands b ASOF JOIN starts s ON b.group_no = s.group_no AND b.consumption_from >= start
 GROUP BY ALL
 """

@@ -11,14 +11,16 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusgrid import settings
+from bonusgrid.functions.dates import days_between
 from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.plans.business_day import BusinessDay
 from bonusgrid.plans.calculation.configuration import Configuration
+from bonusgrid.plans.calculation.engine import usable_days
 from bonusgrid.plans.calculation.job import ResultStore, RunOutcome, run_backfill, run_calculations
 from bonusgrid.plans.export.database_load import publish_to_database
 from bonusgrid.plans.export.job import Export
 from bonusgrid.plans.ingest.deliveries import ingest_landing
-from bonusgrid.plans.ingest.snapshots import snapshot_table
+from bonusgrid.plans.ingest.snapshots import stored_market
 from bonusgrid.schemas import TABLES
 from bonusgrid.session import build_session
 from bonusgrid.sources.archives import stream_landing
@@ -53,7 +55,7 @@ def calculate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Calculate, store and bill one day's bonuses."""
     store = ResultStore(spark, arguments.work)
     outcomes = run_calculations(
-        _market(spark, arguments),
+        _market(spark, arguments, [arguments.date]),
         _configuration(spark, arguments),
         store,
         arguments.date,
@@ -65,9 +67,10 @@ def calculate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
 
 def backfill(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Calculate the unfinished runs of a range of days."""
-    market, store = _market(spark, arguments), ResultStore(spark, arguments.work)
-    config = _configuration(spark, arguments).limited_to(arguments.calculations)
     days = (arguments.first, arguments.last)
+    market = _market(spark, arguments, days_between(*days))
+    config = _configuration(spark, arguments).limited_to(arguments.calculations)
+    store = ResultStore(spark, arguments.work)
     return _summarise(run_backfill(market, config, store, *days, **_pricing(arguments)))
 
 
@@ -173,9 +176,9 @@ def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
     return Database(spark, **json.loads(Path(arguments.database).read_text()))
 
 
-def _market(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _market(spark: SparkSession, arguments: argparse.Namespace, days: list[date]) -> DataFrame:
     history = arguments.history and read_market(spark, arguments.history)
-    return snapshot_table(spark, f"{arguments.work}/snapshots").read_over(history)
+    return stored_market(spark, f"{arguments.work}/snapshots", usable_days(days), history)
 
 
 def _pricing(arguments: argparse.Namespace) -> dict:

@@ -27,7 +27,9 @@ def place_profiles(market: DataFrame) -> DataFrame:
     """
     priced = colocate(market.where("price_sum_net > 0"), RANKING)
     counts = priced.groupBy(*RANKING, "price_sum_net").count()
-    rankings = stage(middle_values(counts, RANKING, "price_sum_net", F.min("price_sum_net").alias("lowest")))
+    rankings = stage(
+        middle_values(counts, RANKING, "price_sum_net", F.min("price_sum_net").alias("lowest"))
+    )
     peers = [*SNAPSHOT, "consumption"]
     middles = F.sum(F.col("lower_middle") + F.col("upper_middle")).cast("double")
     usual = rankings.groupBy(*peers).agg((middles / F.count("*") / 2).alias("usual"))
@@ -57,7 +59,9 @@ class Segmentation:
             return model
         points = profiles.select(array_to_vector(F.array(*model._point())).alias("features"))
         centres = KMeans(k=segments, seed=SEED, tol=0.01).fit(points).clusterCenters()
-        return replace(model, centres=[centre.tolist() for centre in centres])._settle(profiles, segments)
+        return replace(
+            model, centres=[centre.tolist() for centre in centres]
+        )._settle(profiles, segments)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Segmentation":

@@ -75,7 +75,9 @@ class PriceForecaster:
             return F.col("level") * F.coalesce("factors", pooled, F.lit([1.0, 1.0]))[index]
 
         known = steps.join(self.factors.select("feed", "factors"), "feed", "left")
-        return known.withColumns({"forecast_price": price(1), "low_price": price(0)}).drop("factors")
+        return known.withColumns(
+            {"forecast_price": price(1), "low_price": price(0)}
+        ).drop("factors")
 
 
 def backtest_forecast(market: DataFrame, folder: str) -> DataFrame:

@@ -37,7 +37,11 @@ class RankEstimator:
             offers.groupBy(*SERIES, "offer_rank")
             .agg(F.max_by("price_sum_net", "snapshot_date").cast("double").alias("price"))
             .groupBy(*SERIES, "price")
-            .agg(F.avg("offer_rank").alias("rung"), F.count("*").alias("ranks"), F.sum("offer_rank").alias("rank_sum"))
+            .agg(
+                F.avg("offer_rank").alias("rung"),
+                F.count("*").alias("ranks"),
+                F.sum("offer_rank").alias("rank_sum"),
+            )
             .withColumn("low", (price + F.lag(price).over(upwards)) / 2)
             .withColumn("high", (price + F.lead(price).over(upwards)) / 2)
         )
@@ -69,7 +73,9 @@ def backtest_ranks(market: DataFrame, folder: str) -> DataFrame:
     """Train on earlier snapshots, store the model in `folder`, and rank the newest offers."""
     held_out, priced = in_newest_snapshot(market), F.col("price_sum_net").isNotNull()
     model = RankEstimator.fit(ranked_offers(market.where(~held_out), SERIES).where(priced), folder)
-    offer = ("offer_id", "feed", "snapshot_date", *PLACE, "consumption", "price_sum_net", "offer_rank")
+    offer = (
+        "offer_id", "feed", "snapshot_date", *PLACE, "consumption", "price_sum_net", "offer_rank"
+    )
     return model.predict(first_per_rank(market.where(held_out)).where(priced).select(*offer))
 
 

@@ -72,7 +72,9 @@ class RepricingModel:
         place = shrunk("place", shrunk("district", market))
         prior_odds = odds(shrunk("provider", market)) * odds(place) / odds(market)
         probability = shrunk("listing", 1 - 1 / (1 + prior_odds))
-        return known.select(*cases.columns, probability.alias("probability"), market.alias("market_share"))
+        return known.select(
+            *cases.columns, probability.alias("probability"), market.alias("market_share")
+        )
 
 
 def backtest_repricing(market: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,9 @@ def _component_stars(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), whose number of passes is polylogarithmic in the graph's size.
     Both steps are aggregations and joins, so no task has to hold the neighbours of a busy node.
     """
-    pairs = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    pairs = edges.select(
+        F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
+    )
     while True:
         pairs = checkpoint(pairs.distinct().mapInArrow(to_stars, pairs.schema).distinct())
         if _are_stars(pairs):
@@ -49,7 +51,9 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 def _are_stars(pairs: DataFrame) -> bool:
     """Whether every node that has an edge downwards has no other edge."""
     ends = pairs.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("edges")
+    )
     return degrees.where("is_high = 1 AND edges > 1").isEmpty()
 
 
@@ -80,7 +84,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         .groupBy("id", "next")
         .agg(F.sum("weight").alias("weight"))
     )
-    scores = nodes.sparkSession.range(1).select(everyone.alias("id"), F.lit(1 / count).alias("score"))
+    scores = nodes.sparkSession.range(1).select(
+        everyone.alias("id"), F.lit(1 / count).alias("score")
+    )
     for iteration in range(1, iterations + 1):
         received = scores.hint("shuffle_hash").join(links, "id").groupBy(F.col("next").alias("id"))
         scores = received.agg(F.sum(F.col("score") * F.col("weight")).alias("score"))

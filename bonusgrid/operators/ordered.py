@@ -19,12 +19,18 @@ def running_totals(
     of the slices before it, so only one row per slice and group is ever brought together.
     """
     # Range boundaries come from a sample. The checkpoint keeps them the same for both readers.
-    sliced = checkpoint(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(
+        df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sliced.groupBy(*keys, "_slice").agg(
-        *(F.sum(F.sum(amount)).over(earlier).alias(f"_start_{name}") for name, amount in amounts.items())
+        *(
+            F.sum(F.sum(amount)).over(earlier).alias(f"_start_{name}")
+            for name, amount in amounts.items()
+        )
     )
-    so_far = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     return join_null_safe(sliced, broadcast_if_small(starts), ["_slice", *keys]).select(
         *df.columns,
         *(
@@ -34,11 +40,13 @@ def running_totals(
     )
 
 
-def middle_values(counts: DataFrame, keys: Sequence[str], value: str, *figures: Column) -> DataFrame:
+def middle_values(
+    counts: DataFrame, keys: Sequence[str], value: str, *figures: Column
+) -> DataFrame:
     """Each group's `lower_middle` and `upper_middle` value, beside any further `figures`.
 
-    `counts` holds one row per group and distinct non-null value, with its `count`. The work on a
-    group therefore depends on how many different prices there are, not on how many offers.
+    Each row of `counts` stands for `count` offers with one non-null value. The work on a group
+    therefore depends on how many different prices there are, not on how many offers.
     """
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.sources.files import Location
@@ -23,9 +23,9 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     A larger frame comes back unmarked, so its joins shuffle and Spark splits skewed partitions.
     """
     row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + 16 * len(df.columns)
-    size = Observation()
-    stored = checkpoint(df.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
-    return F.broadcast(stored) if size.get.get("bytes", 0) <= max_bytes else stored
+    stored = checkpoint(df)
+    (size,) = stored.agg(F.sum(row_bytes)).first()
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:

@@ -26,7 +26,7 @@ class MarginPolicy(StrEnum):
 
 
 def with_annual_price(df: DataFrame) -> DataFrame:
-    """Add the tariff's yearly `own_price` and `gross_margin` at the row's consumption, unrounded."""
+    """Add the tariff's exact yearly `own_price` and `gross_margin` at the row's consumption."""
 
     def yearly(base: str, per_kwh: str) -> Column:
         return (F.col(base) + F.col("consumption") * F.col(per_kwh)).cast(EXACT_MONEY)
@@ -53,7 +53,9 @@ def with_new_customer_cap(df: DataFrame) -> DataFrame:
 
 def with_combined_cap(df: DataFrame) -> DataFrame:
     """Add `sum_cap`: the total cap, or what the limits of the two parts add up to if less."""
-    return df.withColumn("sum_cap", F.least(F.col("nc_cap") + F.col("max_bonus_ib_abs"), "total_cap"))
+    return df.withColumn(
+        "sum_cap", F.least(F.col("nc_cap") + F.col("max_bonus_ib_abs"), "total_cap")
+    )
 
 
 def yearly_margin() -> Column:

@@ -66,8 +66,14 @@ def face_previous_day(df: DataFrame, calendar: DataFrame, series: str, day: str)
     compare the days. A series' first day appears only as the old side of its second.
     """
     sides = F.array(
-        F.struct(F.lit(True).alias("is_new"), F.col(day).alias("new"), F.col("previous_date").alias("old")),
-        F.struct(F.lit(False).alias("is_new"), F.col("next_date").alias("new"), F.col(day).alias("old")),
+        F.struct(
+            F.lit(True).alias("is_new"),
+            F.col(day).alias("new"),
+            F.col("previous_date").alias("old"),
+        ),
+        F.struct(
+            F.lit(False).alias("is_new"), F.col("next_date").alias("new"), F.col(day).alias("old")
+        ),
     )
     return (
         df.join(calendar, [series, day])

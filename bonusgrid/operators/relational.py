@@ -49,7 +49,9 @@ def keep_latest(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     latest = broadcast_if_small(latest_dates(df, keys, day))
     # As literals, the few days in question keep all other partitions from being read.
     (days,) = latest.agg(F.collect_set(day)).first()
-    return df.where(F.col(day).isin(days)).join(latest, [*keys, day], "left_semi").select(*df.columns)
+    return df.where(F.col(day).isin(days)).join(
+        latest, [*keys, day], "left_semi"
+    ).select(*df.columns)
 
 
 def valid_on(day: Column, first: str, last: str) -> Column:
@@ -72,13 +74,13 @@ def key_in(df: DataFrame, columns: Sequence[str], keys: Iterable[Sequence]) -> C
     tails = defaultdict(set)
     for first, *others in keys:
         tails[first].add(tuple(others))
-    if not rest:
-        return F.col(head).isin([F.lit(value).cast(kind) for value in sorted(tails)])
+    # Values that go with the same further keys share one test, such as days with the same feeds.
+    heads = defaultdict(list)
+    for value in sorted(tails):
+        heads[frozenset(tails[value])].append(F.lit(value).cast(kind))
+    tests = {tail: F.col(head).isin(values) for tail, values in heads.items()}
     return _any_of(
-        [
-            (F.col(head) == F.lit(value).cast(kind)) & key_in(df, rest, tails[value])
-            for value in sorted(tails)
-        ]
+        [test & key_in(df, rest, tail) if rest else test for tail, test in tests.items()]
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusgrid.sources.workspace import stage
+
 
 def join_within_edits(
     left: DataFrame, right: DataFrame, block: str, text: str, max_edits: int
@@ -20,7 +22,9 @@ def join_within_edits(
     def piece(length: Column, number: int, shift: int = 0) -> Column:
         start, end = (F.floor(length * n / len(pieces)) for n in (number, number + 1))
         letters = F.substr(text, start + shift + 1, end - start)
-        return F.struct(length.alias("length"), F.lit(number).alias("number"), letters.alias("letters"))
+        return F.struct(
+            length.alias("length"), F.lit(number).alias("number"), letters.alias("letters")
+        )
 
     length = F.length(text)
     probes = (
@@ -41,40 +45,55 @@ def join_within_edits(
     )
 
 
+def set_signature(*columns: str) -> Column:
+    """An aggregate of 128 bits that is equal for groups holding the same distinct values."""
+    value = F.to_json(F.struct(*columns))
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), value)) for seed in (1, 2)))
+
+
 def pairs_sharing(
     df: DataFrame, member: str, token: Sequence[str], at_least: int, crowd: int = 64
 ) -> DataFrame:
     """Candidates (`a` < `b`) that include every pair of members with `at_least` tokens in common.
 
-    Only members that hold the same token are ever paired. Among the tokens that more than `crowd`
-    members hold, each member stays out of its most widely held `at_least - 1`. A pair with enough
-    in common still meets over another token, and what it may have missed is credited to it. Any
-    remaining crowd is cut into tiles that different tasks pair up. Rows must be distinct.
+    Only members that hold the same token are ever paired, and of tokens with the same holders one
+    stands for all. Among the tokens with more than `crowd` holders, each member stays out of its
+    most widely held `at_least - 1`. A pair with enough in common still meets over another token,
+    and is credited with what it may have missed. Any remaining crowd is cut into tiles that
+    different tasks pair up. The rows of `df` must be distinct.
     """
     held = df.select(F.col(member).alias("member"), F.struct(*token).alias("token"))
-    sizes = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = held.join(sizes, "token")
+    kinds = (
+        held.groupBy("token")
+        .agg(F.count("*").alias("holders"), set_signature("member").alias("signature"))
+        .where("holders > 1")
+        .groupBy("holders", "signature")
+        .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    )
+    shared = stage(held.join(kinds.drop("signature"), "token"))
     widest_first = Window.partitionBy("member").orderBy(F.desc("holders"), "token")
     left_out = (
         shared.where(F.col("holders") > crowd)
         .withColumn("position", F.row_number().over(widest_first))
         .where(F.col("position") < at_least)
+        .withColumn("credit", F.sum("weight").over(widest_first))
+        .where(F.col("credit") < at_least)
     )
-    credits = left_out.groupBy("member").agg(F.count("*").alias("credit"))
+    credits = left_out.groupBy("member").agg(F.max("credit").alias("credit"))
     active = shared.join(left_out, ["member", "token"], "left_anti").join(credits, "member", "left")
 
     def side(name: str, tile: Column) -> DataFrame:
         labels = (F.col("member").alias(name), F.col("credit").alias(f"credit_{name}"))
-        return active.select("token", tile.alias("tile"), *labels)
+        return active.select("token", "weight", tile.alias("tile"), *labels)
 
     tiles = F.ceil(F.col("holders") / crowd)
     credit = F.greatest("credit_a", "credit_b", F.lit(0))
     return (
         side("a", F.pmod(F.xxhash64("member"), tiles))
-        .join(side("b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["token", "tile"])
+        .join(side("b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["token", "weight", "tile"])
         .where("a < b")
         .groupBy("a", "b")
-        .agg((F.count("*") + F.max(credit)).alias("at_most"))
+        .agg((F.sum("weight") + F.max(credit)).alias("at_most"))
         .where(F.col("at_most") >= at_least)
         .select("a", "b")
     )

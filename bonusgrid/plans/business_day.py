@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from bonusgrid.functions.dates import business_date
 from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.plans.calculation.configuration import Configuration
-from bonusgrid.plans.calculation.engine import Calculation
+from bonusgrid.plans.calculation.engine import Calculation, usable_days
 from bonusgrid.plans.calculation.job import ResultStore
 from bonusgrid.plans.export.job import Export
 from bonusgrid.plans.ingest.deliveries import ingest_landing
-from bonusgrid.plans.ingest.snapshots import snapshot_table
+from bonusgrid.plans.ingest.snapshots import stored_market
 from bonusgrid.settings import DELIVERY_DATE, OWN_PROVIDER, SALES_ORGANISATION, SHEET_PREFIX
 from bonusgrid.sources.archives import land_archives
 from bonusgrid.sources.files import Journal, Location
@@ -75,16 +75,22 @@ class BusinessDay:
         report = ingest_landing(
             self.spark, today.uri, f"{self.work_dir}/snapshots", f"{self.work_dir}/quarantine"
         )
-        return {"feeds": sorted(feed for _, feed in report.snapshots), "failed": report.rejections()}
+        return {
+            "feeds": sorted(feed for _, feed in report.snapshots),
+            "failed": report.rejections(),
+        }
 
     def _calculate(self) -> dict:
-        market = snapshot_table(self.spark, f"{self.work_dir}/snapshots").read_over(self.market_history)
-        calculation = Calculation(market, self.config, [self.run_date], self.own_provider, self.policy)
+        days, folder = [self.run_date], f"{self.work_dir}/snapshots"
+        market = stored_market(self.spark, folder, usable_days(days), self.market_history)
+        calculation = Calculation(market, self.config, days, self.own_provider, self.policy)
         failures = {str(run.calculation_id): run.failure for run in self._store.save(calculation)}
         return {"failed": {key: reason for key, reason in failures.items() if reason}}
 
     def _bill(self) -> dict:
-        runs = {run.calculation_id: run for run in self._store.outcomes() if run.day == self.run_date}
+        runs = {
+            run.calculation_id: run for run in self._store.outcomes() if run.day == self.run_date
+        }
         self._store.bill(runs.values(), datetime.now(UTC), charge_id=f"day-{self.run_date}")
         return {}
 

@@ -56,7 +56,9 @@ class Configuration:
 
     def runs_on(self, days: Sequence[date]) -> DataFrame:
         """Every calculation on every one of the days, with the commodity that it prices."""
-        return self.calculations.withColumn("commodity", priced_commodity(F.col("feed"))).withColumn(
+        return self.calculations.withColumn(
+            "commodity", priced_commodity(F.col("feed"))
+        ).withColumn(
             "date_calculated", F.explode(F.lit(list(days)))
         )
 
@@ -75,8 +77,12 @@ def valid_tariffs(runs: DataFrame, tariffs: DataFrame) -> DataFrame:
 
 def in_open_collections(df: DataFrame, definitions: DataFrame) -> DataFrame:
     """The rows whose `area_collection` is open for their `commodity` on their day."""
-    periods = definitions.withColumnsRenamed({"area_collection": "_area", "commodity": "_commodity"})
-    same = (F.col("area_collection") == F.col("_area")) & (F.col("commodity") == F.col("_commodity"))
+    periods = definitions.withColumnsRenamed(
+        {"area_collection": "_area", "commodity": "_commodity"}
+    )
+    same = (
+        F.col("area_collection") == F.col("_area")
+    ) & (F.col("commodity") == F.col("_commodity"))
     return df.join(periods, same & on_sale(_day()), "left_semi")
 
 

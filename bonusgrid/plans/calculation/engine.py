@@ -118,7 +118,9 @@ class Calculation:
     @cached_property
     def snapshot_rows(self) -> DataFrame:
         """The market rows of the snapshots in use. No other partition is read."""
-        used = {(run["snapshot_date"], run["feed"]) for run in self.run_list if run["snapshot_date"]}
+        used = {
+            (run["snapshot_date"], run["feed"]) for run in self.run_list if run["snapshot_date"]
+        }
         return self.market.where(key_in(self.market, SNAPSHOT, used))
 
     def competitors(self, *details: str, rows: DataFrame | None = None) -> DataFrame:

@@ -36,7 +36,9 @@ def changed_places(calculation: Calculation) -> DataFrame:
     runs = calculation.runs
     readings = runs.select(*SNAPSHOT, "date_calculated").distinct()
     ready = runs.where((sign == 1) & (F.col("status") == READY)).select(CALCULATION, "feed")
-    new_offers = differing(calculation.competitors().join(readings, list(SNAPSHOT)), "feed", "place")
+    new_offers = differing(
+        calculation.competitors().join(readings, list(SNAPSHOT)), "feed", "place"
+    )
     new_terms = differing(calculation.terms, CALCULATION, "area").join(ready, CALCULATION)
     return (
         new_offers.join(ready, "feed")
@@ -96,8 +98,12 @@ def bonus_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recalculate(calculation: Calculation, scope: DataFrame, day: date) -> DataFrame:
     is_today = F.col("date_calculated") == day
-    rows = calculation.snapshot_rows.join(calculation.runs.where(is_today), list(SNAPSHOT), "left_semi")
-    offers = calculation.competitors(rows=join_null_safe(rows, scope, ["feed", *PLACE], "left_semi"))
+    rows = calculation.snapshot_rows.join(
+        calculation.runs.where(is_today), list(SNAPSHOT), "left_semi"
+    )
+    offers = calculation.competitors(
+        rows=join_null_safe(rows, scope, ["feed", *PLACE], "left_semi")
+    )
     matches = calculation.match(calculation.terms.where(is_today), offers)
     bands = to_bands(calculation.targets(matches)).select(*BONUS)
     return join_null_safe(bands, scope, [CALCULATION, *PLACE], "left_semi")

@@ -62,7 +62,9 @@ class ResultStore:
         ]
         for run in outcomes:
             if run.failure:
-                log.warning("calculation %s failed on %s: %s", run.calculation_id, run.day, run.failure)
+                log.warning(
+                    "calculation %s failed on %s: %s", run.calculation_id, run.day, run.failure
+                )
         self._log.append({"runs": [asdict(run) for run in outcomes]})
         return outcomes
 

@@ -105,8 +105,9 @@ ruled AS (
   WHERE abssteps > 0),
 capped AS (
   SELECT DISTINCT bonuscalculation1_id, date_calculated, bonuscampaign_id, pid, zip, city,
-    consumption, offer_rank, price_sum_net, provider, tariff_name, tariff_until, own_price, abssteps,
-    min_bonus_ib_abs, max_bonus_ib_abs, highest_rank, lowest_rank, nc_cap, sum_cap, margin_cap
+    consumption, offer_rank, price_sum_net, provider, tariff_name, tariff_until, own_price,
+    abssteps, min_bonus_ib_abs, max_bonus_ib_abs, highest_rank, lowest_rank, nc_cap, sum_cap,
+    margin_cap
   FROM ruled),
 candidates AS (
   SELECT *, {up("greatest(0, own_price - price_sum_net)")}::DECIMAL(12, 2) AS needed,

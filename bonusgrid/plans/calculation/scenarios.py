@@ -34,7 +34,9 @@ class RuleChange(NamedTuple):
     lowest_rank_shift: int = 0
 
 
-SEARCH_GRID = tuple(RuleChange(*grid) for grid in product((85, 100, 125), (20, 100), (0, 1), (-2, 0)))
+SEARCH_GRID = tuple(
+    RuleChange(*grid) for grid in product((85, 100, 125), (20, 100), (0, 1), (-2, 0))
+)
 
 
 def targets_under(

@@ -34,7 +34,9 @@ _COMMISSION = ("costmodelprovision_oneoff", "costmodelprovision_pa")
 def rules_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored run, with its number of bands, beside each distinct rule of its calculation."""
     runs, config = _stored_runs(spark, data_dir)
-    return runs.select(CALCULATION, "date_calculated", "bands").join(config.rules.distinct(), CALCULATION)
+    return runs.select(
+        CALCULATION, "date_calculated", "bands"
+    ).join(config.rules.distinct(), CALCULATION)
 
 
 def tariffs_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,9 @@ def offers_with_own_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offers_with_common_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of calculations that treat all area types alike, with their rule or nulls."""
-    return _after(spark, data_dir, lambda c: _with_rules(c).where("by_area_type IS NOT TRUE"), *_RULE)
+    return _after(
+        spark, data_dir, lambda c: _with_rules(c).where("by_area_type IS NOT TRUE"), *_RULE
+    )
 
 
 def offers_with_area_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +217,9 @@ def alternative_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortlisted_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-ranked and the alternative candidates together."""
-    return _shown(pricing.shortlist(_candidates(spark, data_dir), LEVEL, Calculation.policy), "needed")
+    return _shown(
+        pricing.shortlist(_candidates(spark, data_dir), LEVEL, Calculation.policy), "needed"
+    )
 
 
 def cheapest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +277,7 @@ def prices_rounded_down(spark: SparkSession, data_dir: str, step: Decimal = STEP
 
 
 def bonus_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offer's smaller and larger bonus, and how much of its basic rate the instant one pays."""
+    """Each offer's smaller and larger bonus, and the basic rate that the instant one covers."""
     parts = ("nc_bonus", "i_bonus")
     paid = clamp(F.col("i_bonus"), F.lit(0), F.col("basic_rate"))
     extremes = (F.least(*parts).alias("smaller"), F.greatest(*parts).alias("larger"))

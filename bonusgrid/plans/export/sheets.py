@@ -79,6 +79,8 @@ def sheet_rows(
             "unfit": outside_cp1252(*tariff_texts),
         }
     )
-    pairs = with_tariff(results, printable).withColumn("unfit", F.col("unfit") | outside_cp1252(*PLACE))
+    pairs = with_tariff(results, printable).withColumn(
+        "unfit", F.col("unfit") | outside_cp1252(*PLACE)
+    )
     columns = sheet_columns(sales_organisation)
     return pairs.select(*labels, *(value.alias(name) for name, value in columns.items()))

@@ -33,7 +33,9 @@ SELECT sheet, commodity, r.* FROM {PUBLISHED_RESULTS} r JOIN tariffs_available U
 JOIN (VALUES ('Strom'), ('Gas')) sheets (sheet) ON contains(commodity, sheet)
 """
 
-SHEET_SIZES = f"SELECT bonuscampaign_id, sheet, count(*) AS row_count FROM ({SHEET_ROWS}) GROUP BY ALL"
+SHEET_SIZES = f"""
+SELECT bonuscampaign_id, sheet, count(*) AS row_count FROM ({SHEET_ROWS}) GROUP BY ALL
+"""
 
 PRINTED_DATES = f"""
 SELECT bonuscampaign_id, pid, strftime(available_bonus_from, '%d.%m.%Y') AS valid_from,

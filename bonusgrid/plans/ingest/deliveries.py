@@ -55,7 +55,9 @@ def parse_archives(archives: DataFrame) -> DataFrame:
             "path": F.col("path" if "path" in archives.columns else "file_name"),
         }
     )
-    blocks = with_layout(unpack_blocks(labelled.select(*DELIVERY, "zip_bytes")), "header", "member_name")
+    blocks = with_layout(
+        unpack_blocks(labelled.select(*DELIVERY, "zip_bytes")), "header", "member_name"
+    )
     reason = F.col("reason")
     fault = F.coalesce(
         F.col("fault"),
@@ -90,7 +92,9 @@ def accepted_archives(inspected: DataFrame) -> DataFrame:
 
 def rejected_archives(inspected: DataFrame) -> DataFrame:
     """The faulty archives, each with its `reason` and the `path` where it can be examined."""
-    return inspected.where(F.col("fault").isNotNull()).select(*DELIVERY, F.col("fault").alias("reason"))
+    return inspected.where(F.col("fault").isNotNull()).select(
+        *DELIVERY, F.col("fault").alias("reason")
+    )
 
 
 def judge_archives(inspected: DataFrame) -> DataFrame:
@@ -114,15 +118,18 @@ def ingest_landing(
 ) -> IngestReport:
     """Turn the archives in a landing folder into snapshots, and quarantine the faulty ones.
 
-    Each feed and day with accepted offers is replaced, all in one step. Other snapshots stay.
+    Each feed and day with an accepted archive is replaced, all in one step. Other snapshots stay.
     """
     records = stage(parse_archives(read_landing(spark, landing_dir)))
     inspected = checkpoint(inspect_archives(records))
-    delivered = inspected.select(*SNAPSHOT).distinct().collect()
+    days = inspected.groupBy(*SNAPSHOT).agg(F.bool_or(F.col("fault").isNull())).collect()
+    delivered = {(str(day), feed): any_accepted for day, feed, any_accepted in days}
     quarantine = StoredTable(spark, quarantine_dir or f"{snapshot_dir}/quarantine", SNAPSHOT)
     quarantine.replace(rejected_archives(inspected), clear=delivered)
+    snapshots = snapshot_table(spark, snapshot_dir)
+    outdated = [key for key in snapshots.partitions() if delivered.get(key)]
     offers = snapshot_offers(records, accepted_archives(inspected))
-    written = snapshot_table(spark, snapshot_dir).replace(offers, rebalance=False)
+    written = snapshots.replace(offers, clear=outdated, rebalance=False)
     return IngestReport(written, quarantine.read(delivered))
 
 

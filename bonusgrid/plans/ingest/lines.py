@@ -46,7 +46,9 @@ def ingest_lines(lines: DataFrame, snapshot_dir: str, quarantine_dir: str) -> Da
     parsed = stage(parse_lines(lines))
     delivered = lines.select(*SNAPSHOT).distinct().collect()
     StoredTable(spark, quarantine_dir, SNAPSHOT).replace(set_aside(parsed), clear=delivered)
-    offers = as_offers(first_per_rank(parsed.where(F.col("reason").isNull())), "src_file", "line_no")
+    offers = as_offers(
+        first_per_rank(parsed.where(F.col("reason").isNull())), "src_file", "line_no"
+    )
     snapshots = snapshot_table(spark, snapshot_dir)
     return snapshots.read(snapshots.replace(offers)).select(*OFFERS.names, "src_file", "line_no")
 

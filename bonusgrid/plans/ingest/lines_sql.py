@@ -84,7 +84,8 @@ FROM checked WHERE reason IS NOT NULL
 """
 
 FEED_HEADER_DRIFT = f"""{WITH_LINES},
-counts AS (SELECT src_file, feed, snapshot_date, count(*) - 1 AS data_lines FROM records GROUP BY ALL),
+counts AS (
+  SELECT src_file, feed, snapshot_date, count(*) - 1 AS data_lines FROM records GROUP BY ALL),
 compared AS (
   SELECT *, {CLASSIFICATION},
     [list_position(header, name) FOR name IN needed IF list_contains(header, name)] AS found

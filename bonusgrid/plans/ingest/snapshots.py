@@ -1,18 +1,30 @@
 """The stored market: one snapshot per feed and day, and the newest ranking of every series."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bonusgrid.functions.names import snapshot_name
-from bonusgrid.operators.rankings import first_per_rank, place, ranked_offers
 from bonusgrid.operators.placement import colocate
+from bonusgrid.operators.rankings import first_per_rank, place
 from bonusgrid.operators.relational import keep_best
-from bonusgrid.schemas import BIGINT, DATE, MONEY_TOTAL, OFFERS, SERIES, SNAPSHOT, TABLES, TEXT, struct_of
+from bonusgrid.schemas import (
+    BIGINT,
+    DATE,
+    MONEY_TOTAL,
+    OFFERS,
+    SERIES,
+    SNAPSHOT,
+    TABLES,
+    TEXT,
+    struct_of,
+)
 from bonusgrid.sources.store import Key, StoredTable
 from bonusgrid.sources.tables import read_market
 from bonusgrid.sources.workspace import new_folder
-from pyspark.sql import Window
 
 # Where a stored offer came from. Each source fills in the columns that it knows.
 ORIGIN = struct_of(archive_id=BIGINT, src_file=TEXT, line_no=BIGINT, offer_id=BIGINT)
@@ -36,6 +48,15 @@ def snapshot_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, SNAPSHOT, StructType([*OFFERS, *ORIGIN]), compression="gzip")
 
 
+def stored_market(
+    spark: SparkSession, folder: str, days: Iterable[date], history: DataFrame | None = None
+) -> DataFrame:
+    """The snapshots of some days: those in `folder`, and any others that `history` has."""
+    snapshots, days = snapshot_table(spark, folder), list(days)
+    wanted = [key for key in snapshots.partitions() if date.fromisoformat(key[0]) in days]
+    return snapshots.read_over(history, wanted).where(F.col("snapshot_date").isin(days))
+
+
 def compact_history(market: DataFrame, snapshots: StoredTable) -> list[Key]:
     """Store every snapshot of `market` with one offer per rank. Returns the snapshots written."""
     return snapshots.replace(first_per_rank(market))
@@ -51,7 +72,9 @@ def reconcile(market: DataFrame, stored: DataFrame) -> DataFrame:
     )
     name = snapshot_name(F.col("snapshot_date"), F.col("feed")).alias("snapshot_name")
     figures = ("input_rows", "stored_rows", "places", "price_total")
-    return before.join(after, list(SNAPSHOT), "left").select("feed", "snapshot_date", name, *figures)
+    return before.join(after, list(SNAPSHOT), "left").select(
+        "feed", "snapshot_date", name, *figures
+    )
 
 
 class CurrentRankings:
@@ -80,8 +103,12 @@ class CurrentRankings:
             F.min_by(F.struct(*_LISTED[5:]), newest).alias("offer"),
             F.min("first_seen").alias("first_seen"),
         )
-        dated = ranks.withColumn("first_seen", F.min("first_seen").over(Window.partitionBy(*SERIES)))
-        self._table.replace(keep_best(dated.select("*", "offer.*"), SERIES, [F.desc("snapshot_date")]))
+        dated = ranks.withColumn(
+            "first_seen", F.min("first_seen").over(Window.partitionBy(*SERIES))
+        )
+        self._table.replace(
+            keep_best(dated.select("*", "offer.*"), SERIES, [F.desc("snapshot_date")])
+        )
 
 
 def snapshot_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

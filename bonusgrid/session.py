@@ -13,6 +13,8 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One business day alone generates more classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # By default, listing files costs one task for each of them.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
             **(options or {}),
         }
     )
@@ -25,6 +27,9 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
         f"local[{cores}]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Small inputs are split finely enough to reach every core.
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.driver.memory": memory,
             "spark.ui.enabled": "false",
         },

@@ -79,15 +79,20 @@ class StoredTable:
         written = self._write_version(balanced)
         folders |= dict.fromkeys(map(_as_key, clear)) | written
         partitions = [{"key": key, "folder": folder} for key, folder in folders.items()]
-        self._commits.append({"schema": rows.schema.jsonValue(), "partitions": partitions}, position)
+        self._commits.append(
+            {"schema": rows.schema.jsonValue(), "partitions": partitions}, position
+        )
         return list(written)
 
-    def read_over(self, history: DataFrame | None) -> DataFrame:
-        """The current rows, plus those of `history` whose partition was never written here."""
+    def read_over(
+        self, history: DataFrame | None, partitions: Iterable[Sequence] | None = None
+    ) -> DataFrame:
+        """What `read` gives, plus the rows of `history` whose partition was never written here."""
+        stored = self.read(partitions)
         if history is None:
-            return self.read()
+            return stored
         untouched = history.where(~key_in(history, self.keys, self.partitions(cleared=True)))
-        return untouched.unionByName(self.read(), allowMissingColumns=True)
+        return untouched.unionByName(stored, allowMissingColumns=True)
 
     def superseded_versions(self) -> list[str]:
         """Version folders without current rows, for a retention job to expire between runs."""
@@ -104,7 +109,9 @@ class StoredTable:
 
     def _write_version(self, rows: DataFrame) -> dict[Key, str]:
         version = f"version={uuid.uuid4().hex}"
-        encoded = rows.withColumns({key: _as_folder_text(key) for key in self._text_keys(rows.schema)})
+        encoded = rows.withColumns(
+            {key: _as_folder_text(key) for key in self._text_keys(rows.schema)}
+        )
         writer = encoded.write.partitionBy(*self.keys)
         writer.parquet(f"{self._data.uri}/{version}", compression=self._compression)
         folders = {(): version}
@@ -128,7 +135,9 @@ class UpsertTable:
     newest update. Once `fold_after` updates have piled up, the next one folds them together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, group: Sequence[str], fold_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, group: Sequence[str], fold_after: int = 16
+    ):
         self._group = tuple(group)
         self._fold_after = fold_after
         self._updates = StoredTable(spark, folder, ["update_no"])
@@ -138,7 +147,9 @@ class UpsertTable:
 
     def last_update(self) -> int:
         """The number of the newest update, or -1 before the first."""
-        return max((int(number) for (number,) in self._updates.partitions(cleared=True)), default=-1)
+        return max(
+            (int(number) for (number,) in self._updates.partitions(cleared=True)), default=-1
+        )
 
     def upsert(self, update_no: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the groups that occur in `rows`, and remove the other groups of `touched`.

@@ -47,7 +47,9 @@ class LiveBonuses(StreamJob):
         return stream.where(usable).select(*OFFER_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._offers.replace(batch.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
+        arrived = self._offers.replace(
+            batch.withColumn("batch_id", F.lit(batch_id)), rebalance=False
+        )
         affected = self._affected_partitions(arrived)
         if not affected:
             return
@@ -74,7 +76,9 @@ class LiveBonuses(StreamJob):
         return [
             key
             for key in stored
-            if key[1] in switching or (key in arrived and (key[0] == today or key[1] not in current))
+            if key[1] in switching or (
+                key in arrived and (key[0] == today or key[1] not in current)
+            )
         ]
 
 

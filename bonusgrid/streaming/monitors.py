@@ -20,7 +20,9 @@ class MarketLeaders(AggregatingJob):
     """The best-ranked priced competitor of every series, on the newest day that has one."""
 
     key = SERIES
-    details = ("snapshot_date", "offer_id", "offer_rank", "provider", "tariff_name", "price_sum_net")
+    details = (
+        "snapshot_date", "offer_id", "offer_rank", "provider", "tariff_name", "price_sum_net"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, own_provider: str = OWN_PROVIDER):
         super().__init__(spark, folder)
@@ -60,8 +62,12 @@ class OwnRankAlerts(AggregatingJob):
 
         def against_previous(day: Column, index: Column) -> Column:
             before = F.get("days", index - 1)
-            was_top, is_top = (F.coalesce(d["rank"] <= TOP_RANK, F.lit(False)) for d in (before, day))
-            alert = F.when((index > 0) & (was_top != is_top), F.when(is_top, "regained").otherwise("lost"))
+            was_top, is_top = (
+                F.coalesce(d["rank"] <= TOP_RANK, F.lit(False)) for d in (before, day)
+            )
+            alert = F.when(
+                (index > 0) & (was_top != is_top), F.when(is_top, "regained").otherwise("lost")
+            )
             return F.struct(
                 day["snapshot_date"].alias("snapshot_date"),
                 before["snapshot_date"].alias("previous_date"),
@@ -70,7 +76,9 @@ class OwnRankAlerts(AggregatingJob):
                 day["rank"].alias("own_rank"),
             )
 
-        alerts = F.filter(F.transform("days", against_previous), lambda day: day["alert"].isNotNull())
+        alerts = F.filter(
+            F.transform("days", against_previous), lambda day: day["alert"].isNotNull()
+        )
         return (
             stream.groupBy(*SERIES)
             .agg(F.sort_array(F.collect_set(sighting)).alias("seen"))
@@ -86,7 +94,7 @@ class OwnRankAlerts(AggregatingJob):
 
 
 class RollingPrices(AggregatingJob):
-    """Sliding statistics of the top offers' prices, by the day on which the portal exported them."""
+    """Sliding statistics of the top offers' prices, by the portal's export date."""
 
     key = ("feed", "consumption", "window_start")
 
@@ -102,7 +110,9 @@ class RollingPrices(AggregatingJob):
         }
         return (
             stream.where((F.col("offer_rank") <= TOP_RANK) & price.isNotNull())
-            .withColumn("day", F.coalesce(parse_compact_date(F.col("export_date")), "snapshot_date"))
+            .withColumn(
+                "day", F.coalesce(parse_compact_date(F.col("export_date")), "snapshot_date")
+            )
             .groupBy("feed", "consumption", window)
             .agg(*(figure.alias(name) for name, figure in figures.items()))
             .select(
@@ -122,11 +132,15 @@ class BillingUsage(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, calculations: DataFrame):
         super().__init__(spark, folder)
-        self._departments = calculations.select(CALCULATION, F.col("suffix").alias("department_responsible"))
+        self._departments = calculations.select(
+            CALCULATION, F.col("suffix").alias("department_responsible")
+        )
         self._totals = StoredTable(spark, f"{folder}/table")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(*RUN).agg(F.count("*").alias("rows"), F.sum(total_bonus()).alias("bonus"))
+        return stream.groupBy(*RUN).agg(
+            F.count("*").alias("rows"), F.sum(total_bonus()).alias("bonus")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._totals.replace(

@@ -15,7 +15,9 @@ def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, batch.num_rows)
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+            np.minimum.at(
+                root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right])
+            )
             while (root[root] != root).any():
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))

@@ -111,7 +111,18 @@ class _Draw(random.Random):
         order = self.pick(range(len(names)), self.sample(range(len(names)), len(names)))
 
         def number(*good: str) -> str:
-            bad = ("1.234,56", "28.5", " 1", "1,", ",5", "+1", "1e3", "9" * 20, '"1;"', "9999999999,995")
+            bad = (
+                "1.234,56",
+                "28.5",
+                " 1",
+                "1,",
+                ",5",
+                "+1",
+                "1e3",
+                "9" * 20,
+                '"1;"',
+                "9999999999,995",
+            )
             return self.mostly(self.choice(good), *bad, odds=fault_odds)
 
         def line() -> str:
@@ -134,11 +145,16 @@ class _Draw(random.Random):
             text = ";".join(fields[index] for index in order)
             return self.mostly(text, "", f"{text};mehr")
 
-        return [";".join(names[index] for index in order), *(line() for _ in range(self.randrange(12)))]
+        return [
+            ";".join(names[index] for index in order),
+            *(line() for _ in range(self.randrange(12))),
+        ]
 
     def archive(self) -> dict:
         names = self.sample(["b.csv", "a.csv", "1_Strom_ö.csv", "Z.csv"], self.randint(1, 3))
-        members = {name: self.pick("\n", "\r\n").join(self.csv_lines(name, 0.002)) for name in names}
+        members = {
+            name: self.pick("\n", "\r\n").join(self.csv_lines(name, 0.002)) for name in names
+        }
         ignored = {"old/a.csv": "x", "A.CSV": b"\x81", "notes.txt": "x"}
         members |= self.mostly(self.pick({}, ignored), {"c.csv": b"\x8d"}, {"c.csv": "\n"})
         content = zip_of(members)
@@ -243,7 +259,9 @@ class _Draw(random.Random):
             "costmodelinternal_name": self.pick("office", "field", "Office"),
             "costmodelinternal_oneoff": self.mostly(self.pick(10, 12)),
             "costmodelinternal_pa": self.mostly(self.pick(4, 5)),
-            **self.period("costmodelinternal_bonus_validfrom", "costmodelinternal_bonus_validuntil"),
+            **self.period(
+                "costmodelinternal_bonus_validfrom", "costmodelinternal_bonus_validuntil"
+            ),
         }
 
     def commission(self) -> dict:
@@ -253,11 +271,15 @@ class _Draw(random.Random):
             "consumption_until": self.pick(None, 1000, 3000),
             "costmodelprovision_oneoff": self.mostly(self.pick(30, 10)),
             "costmodelprovision_pa": self.mostly(5),
-            **self.period("costmodelprovision_bonus_validfrom", "costmodelprovision_bonus_validuntil"),
+            **self.period(
+                "costmodelprovision_bonus_validfrom", "costmodelprovision_bonus_validuntil"
+            ),
         }
 
     def user(self) -> dict:
         return {
             "suffix": self.pick("sales", "sales", "sales ", "öko", None),
-            "email_canonical": self.pick("b@example.org", "B@example.org", "ä@example.org", "", None),
+            "email_canonical": self.pick(
+                "b@example.org", "B@example.org", "ä@example.org", "", None
+            ),
         }

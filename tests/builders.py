@@ -153,7 +153,9 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def record(rank: int | str = 1, provider: str = "A", price: str = "742,50", town: str = "Müden") -> str:
+def record(
+    rank: int | str = 1, provider: str = "A", price: str = "742,50", town: str = "Müden"
+) -> str:
     """One line below `HEADER`."""
     return f"2500;01067;{town};5400;{rank};{provider};Grün;{price};120;712,5;60;30;28,5;16.01.2024"
 
@@ -162,7 +164,9 @@ def zip_of(members: Mapping[str, str | bytes]) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, content in members.items():
-            archive.writestr(name, content.encode("cp1252") if isinstance(content, str) else content)
+            archive.writestr(
+                name, content.encode("cp1252") if isinstance(content, str) else content
+            )
     return buffer.getvalue()
 
 

@@ -106,7 +106,9 @@ def _contents(content: bytes) -> dict:
         raise Fault("no_csv")
     if None in members.values():
         raise Fault("bad_encoding")
-    layouts = {name: column_positions(name, rows[0] if rows else []) for name, rows in members.items()}
+    layouts = {
+        name: column_positions(name, rows[0] if rows else []) for name, rows in members.items()
+    }
     offers = [typed_offer(row, layouts[name]) for name, rows in members.items() for row in rows[1:]]
     return {"offers": offers, "csv_members": len(members), "data_rows": len(offers)}
 

@@ -50,7 +50,10 @@ def store(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("policy", "parts"), [(MarginPolicy.SPEND_MARGIN, (60, 40)), (MarginPolicy.WITHIN_MARGIN, (20, 20))]
+    ("policy", "parts"), [
+        (MarginPolicy.SPEND_MARGIN, (60, 40)),
+        (MarginPolicy.WITHIN_MARGIN, (20, 20)),
+    ]
 )
 def test_the_example_worked_by_hand(calculation_of, policy, parts):
     bands = replace(calculation_of(market_snapshots=WORKED_MARKET), policy=policy).bands()
@@ -95,14 +98,18 @@ def test_edge_cases(calculation_of, tables, expected):
 
 
 def test_the_market_is_pruned_and_shuffled_once(spark, sample_dir, settings_of):
-    settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    settings_of(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
     plan = final_plan(Calculation.from_folder(spark, sample_dir).bands())
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     (scan,) = (line for line in plan.splitlines() if "market_snapshots" in line)
     # The other two shuffles are those of the area assignments.
     assert len(shuffles) == 3 and all("hashpartitioning(place" in line for line in shuffles)
     assert "EqualTo(snapshot_date,2024-01-15)" in scan and "tariff_name" not in scan
-    assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert not any(
+        word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition")
+    )
 
 
 def test_finished_runs_replace_their_day_and_failed_ones_keep_it(spark, calculation_of, store):
@@ -204,7 +211,9 @@ def test_tuning_picks_what_separate_runs_with_edited_rules_show_to_be_best(spark
     }
     config = calculation.config
     scores = {
-        change: plain_scores(replace(calculation, config=replace(config, rules=config.rules.withColumns(edit))))
+        change: plain_scores(
+            replace(calculation, config=replace(config, rules=config.rules.withColumns(edit)))
+        )
         for change, edit in edits.items()
     }
     advice = tune_rules(calculation, list(edits)).collect()

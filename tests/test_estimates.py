@@ -4,14 +4,22 @@ import itertools
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
 from bonusgrid.analytics.places import market_place_sample, sample_places
 from bonusgrid.analytics.price_levels import approx_price_quantiles
-from bonusgrid.analytics.providers import approx_provider_reach, combined_reach, daily_reach, provider_strength
-from tests.builders import frame, stored_rows
-from tests.comparison import rows_of, tuples_of
+from bonusgrid.analytics.providers import (
+    approx_provider_reach,
+    combined_reach,
+    daily_reach,
+    provider_repricing_groups,
+    provider_strength,
+)
+from bonusgrid.analytics.providers_sql import PROVIDER_REPRICING_GROUPS
+from tests.builders import frame, stored_rows, write_tables
+from tests.comparison import assert_matches_sql, rows_of, tuples_of
 
 
 def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
@@ -28,7 +36,9 @@ def test_strengths_equal_a_plain_power_iteration(spark, data_dir):
         by_rank = {offer["offer_rank"]: offer["provider"] for offer in offers}
         listed = [by_rank[rank] for rank in sorted(by_rank) if by_rank[rank] is not None]
         providers.update(listed)
-        votes.update((below, above) for above, below in itertools.pairwise(listed) if above != below)
+        votes.update(
+            (below, above) for above, below in itertools.pairwise(listed) if above != below
+        )
     cast = Counter(voter for voter, _ in votes.elements())
     received = Counter(winner for _, winner in votes.elements())
     scores = dict.fromkeys(providers, 1 / len(providers))
@@ -42,12 +52,33 @@ def test_strengths_equal_a_plain_power_iteration(spark, data_dir):
     result = provider_strength(spark, data_dir)
     assert result.columns == ["provider", "votes_cast", "votes_received", "strength"]
     assert {name: rest for name, *rest in result.collect()} == {
-        name: [cast[name], received[name], pytest.approx(scores[name], rel=1e-10)] for name in providers
+        name: [
+            cast[name],
+            received[name],
+            pytest.approx(scores[name], rel=1e-10),
+        ] for name in providers
     }
 
 
+def test_twins_and_their_partners_are_grouped_as_if_all_pairs_were_compared(spark, tmp_path):
+    rates = {f"twin {number}": "1324354657" for number in range(70)}
+    rates |= {"near": "1324354000", "near too": "1324354000", "far": "9182736450"}
+    rates |= {"idle": "1212222222", "idle too": "1212222222"}
+    offers = [
+        dict(provider=name, snapshot_date=date(2024, 1, day), kwh_rate=f"0.3{digit}", zip=None)
+        for name, digits in rates.items()
+        for day, digit in enumerate(digits, 1)
+    ]
+    data_dir = write_tables(tmp_path, market_snapshots=offers)
+    groups = provider_repricing_groups(spark, data_dir)
+    assert_matches_sql(groups, data_dir, PROVIDER_REPRICING_GROUPS)
+    assert rows_of(groups, "links", "group_size") == Counter({(71, 72): 72, (0, 1): 3})
+
+
 def test_quantiles_lie_within_a_hundredth_of_their_position(spark, data_dir):
-    priced = [row for row in stored_rows(data_dir, "market_snapshots") if row["price_sum_net"] is not None]
+    priced = [
+        row for row in stored_rows(data_dir, "market_snapshots") if row["price_sum_net"] is not None
+    ]
     groups = grouped(priced, "feed", "snapshot_date", "consumption")
     estimates = approx_price_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(groups)
@@ -55,12 +86,15 @@ def test_quantiles_lie_within_a_hundredth_of_their_position(spark, data_dir):
         prices = sorted(offer["price_sum_net"] for offer in groups[row[:3]])
         assert row.offers == len(prices) and row.p10 <= row.p50 <= row.p90
         for quantile, price in zip((0.1, 0.5, 0.9), row[4:], strict=True):
-            first, last, slack = bisect_left(prices, price) + 1, bisect_right(prices, price), row.offers / 100 + 1
+            first, last = bisect_left(prices, price) + 1, bisect_right(prices, price)
+            slack = row.offers / 100 + 1
             assert first <= last and first - slack <= quantile * row.offers <= last + slack
 
 
 def test_reach_is_close_to_the_true_number_of_places(spark, data_dir):
-    named = [row for row in stored_rows(data_dir, "market_snapshots") if row["provider"] is not None]
+    named = [
+        row for row in stored_rows(data_dir, "market_snapshots") if row["provider"] is not None
+    ]
     groups = grouped(named, "commodity", "provider")
     estimates = approx_provider_reach(spark, data_dir).collect()
     assert len(estimates) == len(groups)
@@ -92,7 +126,9 @@ def test_the_sample_holds_a_tenth_of_the_places_whole(spark, data_dir):
     places = grouped(stored_rows(data_dir, "market_snapshots"), "zip", "city")
     drawn = set(rows_of(sample, "zip", "city"))
     assert drawn and abs(len(drawn) - len(places) / 10) <= 1 + 1.2 * math.sqrt(len(places))
-    assert rows_of(sample) == tuples_of((row for place in drawn for row in places[place]), sample.columns)
+    assert rows_of(sample) == tuples_of(
+        (row for place in drawn for row in places[place]), sample.columns
+    )
 
 
 @pytest.mark.parametrize("count", [1, 3, 200])

@@ -17,7 +17,9 @@ from bonusgrid.schemas import BIGINT, MONEY
 
 
 def evaluate(spark, function, *columns) -> list:
-    df = spark.createDataFrame(pa.table({f"c{n}": list(values) for n, values in enumerate(columns)}))
+    df = spark.createDataFrame(
+        pa.table({f"c{n}": list(values) for n, values in enumerate(columns)})
+    )
     return df.select(function(*map(F.col, df.columns))).toArrow()[0].to_pylist()
 
 
@@ -43,7 +45,9 @@ def test_rounding_of_negative_values_and_unusable_steps(spark):
     values = [Decimal(text) for text in ("-7", "0.3", "7", "7", "7")]
     steps = [Decimal(5), Decimal("0.1"), Decimal(0), Decimal(-5), None]
     assert evaluate(spark, money.round_up, values, steps) == [-5, Decimal("0.3"), None, None, None]
-    assert evaluate(spark, money.round_down, values, steps) == [-10, Decimal("0.3"), None, None, None]
+    assert evaluate(
+        spark, money.round_down, values, steps
+    ) == [-10, Decimal("0.3"), None, None, None]
 
 
 def test_only_real_dates_in_the_exact_form_are_read(spark):
@@ -91,7 +95,9 @@ def test_numbers_are_strict_and_round_half_up(spark):
     bad = ["1.234,56", "28.5", " 1", "1\n", "1,", ",5", "+1", "1e3", "٣", "9999999999,995", ""]
     good = {"12": Decimal(12), "0,005": Decimal("0.01"), "-0,005": Decimal("-0.01")}
     good |= {"0" * 50 + "1,00" + "4" * 60: Decimal(1)}
-    assert_maps(spark, lambda text: german_text.parse_number(text, MONEY), good | dict.fromkeys(bad))
+    assert_maps(
+        spark, lambda text: german_text.parse_number(text, MONEY), good | dict.fromkeys(bad)
+    )
     integers = {"-007": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1,0": None}
     assert_maps(spark, lambda text: german_text.parse_number(text, BIGINT), integers)
 

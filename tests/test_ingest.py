@@ -68,7 +68,9 @@ def test_packed_and_loose_offers_share_one_table(spark, awkward_dir):
     for _, name, (header, *rows) in readable_members(awkward_dir):
         for fields in rows:
             with suppress(plain_ingest.Fault):
-                expected += [plain_ingest.typed_offer(fields, plain_ingest.column_positions(name, header))]
+                expected += [
+                    plain_ingest.typed_offer(fields, plain_ingest.column_positions(name, header))
+                ]
     columns = plain_ingest.COLUMNS
     loose = rows_of(steps.typed_offers(spark, awkward_dir), *columns)
     both = rows_of(steps.all_delivered_offers(spark, awkward_dir), *columns)
@@ -80,8 +82,12 @@ def test_packed_and_loose_offers_share_one_table(spark, awkward_dir):
 def test_records_do_not_depend_on_where_blocks_end(signs, block_bytes):
     text = "".join(signs)
     blocks = list(archive_blocks(zip_of({"a.csv": text}), block_bytes))
-    numbered = [pair for block in blocks for pair in enumerate(block.records, block.first_record_no)]
-    split = [(n, next(csv.reader(io.StringIO(line, newline=""), delimiter=";"))) for n, line in numbered]
+    numbered = [
+        pair for block in blocks for pair in enumerate(block.records, block.first_record_no)
+    ]
+    split = [
+        (n, next(csv.reader(io.StringIO(line, newline=""), delimiter=";"))) for n, line in numbered
+    ]
     whole = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
     assert split == list(enumerate(whole, 1))
 
@@ -106,6 +112,12 @@ def test_a_rerun_replaces_its_own_snapshots_only(spark, tmp_path):
     assert all(file.endswith(".gz.parquet") for file in stored.inputFiles())
 
 
+def test_a_correction_without_offers_empties_its_snapshot(spark, tmp_path):
+    ingest(spark, tmp_path, "landing", delivery(record()))
+    ingest(spark, tmp_path, "landing", delivery(archive_id=2))
+    assert snapshot_table(spark, f"{tmp_path}/snapshots").partitions() == []
+
+
 def test_a_faulty_correction_is_quarantined_and_supersedes_nothing(spark, tmp_path):
     faulty = delivery(record(1, "late"), record(2, price="1.234,56"))
     report = ingest(spark, tmp_path, "landing", delivery(record(1, "early")), faulty)

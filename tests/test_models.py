@@ -19,7 +19,8 @@ from bonusgrid.sources.tables import read_market
 from tests.builders import YESTERDAY, frame
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 
-HELD_OUT = "snapshot_date = (SELECT max(snapshot_date) FROM market_snapshots m WHERE m.feed = t.feed)"
+HELD_OUT = """snapshot_date = (
+  SELECT max(snapshot_date) FROM market_snapshots m WHERE m.feed = t.feed)"""
 
 FORECAST_CASES = f"""
 FROM (SELECT feed, zip, city, consumption, snapshot_date, lag(price_sum_net) OVER (
@@ -50,11 +51,13 @@ GROUP BY ALL
 
 def test_forecasts_cover_every_series_with_a_history(spark, awkward_dir):
     forecasts = target_price_forecast(spark, awkward_dir)
-    assert assert_matches_sql(forecasts.drop("forecast_price", "low_price"), awkward_dir, FORECAST_CASES)
+    assert assert_matches_sql(
+        forecasts.drop("forecast_price", "low_price"), awkward_dir, FORECAST_CASES
+    )
     assert all(0 < row.low_price <= row.forecast_price < math.inf for row in forecasts.collect())
 
 
-def test_forecasts_match_the_last_price_and_the_low_one_is_rarely_undercut(spark, sample_dir, tmp_path):
+def test_forecasts_are_close_and_the_low_one_is_rarely_undercut(spark, sample_dir, tmp_path):
     rows = backtest_forecast(read_market(spark, sample_dir), str(tmp_path)).collect()
     error = sum(abs(float(row.actual_price) - row.forecast_price) for row in rows)
     assert error <= 1.1 * float(sum(abs(row.actual_price - row.previous_price) for row in rows))
@@ -83,7 +86,9 @@ def test_a_stored_rank_model_serves_known_and_unknown_places(spark, tmp_path):
     unknown = [dict(city=None, price_sum_net=1000), dict(consumption=1), dict(feed="other")]
     model = RankEstimator.load(spark, str(tmp_path))
     estimates = model.predict(frame(spark, "market_snapshots", *prices, *unknown))
-    assert dict(rows_of(estimates, "offer_id", "predicted_rank").keys()) == {1: 1, 2: 2, 3: 6, 4: 6, 5: 3}
+    assert dict(
+        rows_of(estimates, "offer_id", "predicted_rank").keys()
+    ) == {1: 1, 2: 2, 3: 6, 4: 6, 5: 3}
 
 
 def test_repricing_risks_cover_every_held_out_night(spark, awkward_dir):
@@ -119,7 +124,9 @@ def test_no_prediction_depends_on_the_held_out_answers(
 ):
     market = read_market(spark, awkward_dir)
     factor = F.when(in_newest_snapshot(market), 3).otherwise(1)
-    other = market.withColumn(altered, (F.col(altered) * factor).cast(market.schema[altered].dataType))
+    other = market.withColumn(
+        altered, (F.col(altered) * factor).cast(market.schema[altered].dataType)
+    )
     before, after = backtest(market, f"{tmp_path}/a"), backtest(other, f"{tmp_path}/b")
     assert rows_of(before) != rows_of(after)
     assert rows_of(before.drop(truth)) == rows_of(after.drop(truth))
@@ -134,12 +141,16 @@ def test_segments_are_tight_and_numbered_by_price_level(spark, data_dir):
     segments = [points[rows[:, 2] == number] for number in (1, 2, 3, 4)]
     levels = [segment[:, 0].mean() for segment in segments]
     assert levels == sorted(levels)
-    assert sum(len(segment) * segment.var(axis=0).sum() for segment in segments) <= 0.55 * points.size
+    assert sum(
+        len(segment) * segment.var(axis=0).sum() for segment in segments
+    ) <= 0.55 * points.size
 
 
 @pytest.mark.parametrize("prices", [[500] * 3, [500, 500, 700, 900], [500] * 30 + [501, 502, 900]])
 def test_few_distinct_places_each_get_a_segment(spark, tmp_path, prices):
-    offers = (dict(zip=str(n), city=str(price), price_sum_net=price) for n, price in enumerate(prices))
+    offers = (
+        dict(zip=str(n), city=str(price), price_sum_net=price) for n, price in enumerate(prices)
+    )
     places = segment_places(frame(spark, "market_snapshots", *offers), str(tmp_path))
     expected = {(str(price), number) for number, price in enumerate(sorted(set(prices)), 1)}
     assert set(rows_of(places, "city", "segment")) == expected

@@ -25,13 +25,17 @@ def edit_distance(left: str, right: str) -> int:
     for row, letter in enumerate(left, 1):
         above, costs = costs, [row]
         for column, other in enumerate(right):
-            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1))
+            costs.append(
+                min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1)
+            )
     return costs[-1]
 
 
 def test_a_value_takes_the_next_band_up_whatever_its_lower_bound(spark):
     rules = [(None, 0, 3000, 1), (None, None, 9000, 2), (None, 5000, 9000, 3), (None, 0, None, 4)]
-    values = table(spark, "key string, consumption long", [(None, n) for n in (-5, 3000, 4000, 9001)])
+    values = table(
+        spark, "key string, consumption long", [(None, n) for n in (-5, 3000, 4000, 9001)]
+    )
     joined = bands.join_next_band(values, table(spark, BANDS, rules * 2), ["key"], "rule")
     expected = [(-5, 1), (3000, 1), (4000, 3), (9001, None)]
     assert rows_of(joined, "consumption", "label") == Counter(expected)
@@ -39,7 +43,9 @@ def test_a_value_takes_the_next_band_up_whatever_its_lower_bound(spark):
 
 def test_exactly_the_overlapping_bands_are_paired(spark):
     draw = random.Random(1)
-    rows = [(draw.choice(["a", None]), draw.randrange(30), draw.randrange(30), n) for n in range(80)]
+    rows = [
+        (draw.choice(["a", None]), draw.randrange(30), draw.randrange(30), n) for n in range(80)
+    ]
     pairs = bands.overlapping_pairs(table(spark, BANDS, [*rows, ("a", None, 5, -1)]), ["key"])
     labels = (F.least("a.label", "b.label"), F.greatest("a.label", "b.label"))
     assert rows_of(pairs.select(*labels, "overlap_from", "overlap_until")) == Counter(
@@ -65,7 +71,9 @@ def test_medians_from_counts_are_exact(spark):
     df = table(spark, "key string, value long", [(k, v) for k, vs in groups.items() for v in vs])
     middles = ordered.middle_values(df.groupBy("key", "value").count(), ["key"], "value")
     assert rows_of(middles.select("key", "lower_middle", ordered.median())) == Counter(
-        (key, statistics.median_low(values), statistics.median(values)) for key, values in groups.items()
+        (
+            key, statistics.median_low(values), statistics.median(values)
+        ) for key, values in groups.items()
     )
 
 
@@ -76,7 +84,9 @@ def test_components_span_long_chains_that_no_batch_holds_whole(spark, settings_o
     chain, star, alone = nodes[:300], nodes[300:395], nodes[395:]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), (alone[0], alone[0])]
     members = table(spark, "node string", zip(nodes, strict=True))
-    labelled = graph.with_component(members, "node", table(spark, "a string, b string", edges * 2), "root")
+    labelled = graph.with_component(
+        members, "node", table(spark, "a string, b string", edges * 2), "root"
+    )
     groups = [chain, star, *([node] for node in alone)]
     assert rows_of(labelled) == Counter((node, min(group)) for group in groups for node in group)
 
@@ -85,7 +95,9 @@ def test_the_edit_join_misses_no_close_pair(spark):
     draw = random.Random(3)
     words = sorted({"".join(draw.choices("abł", k=draw.randrange(10))) for _ in range(260)})
     left = table(spark, "block long, word string, a string", [(1, word, word) for word in words])
-    joined = similarity.join_within_edits(left, left.withColumnRenamed("a", "b"), "block", "word", 2)
+    joined = similarity.join_within_edits(
+        left, left.withColumnRenamed("a", "b"), "block", "word", 2
+    )
     distances = ((a, b, edit_distance(a, b)) for a, b in itertools.product(words, words))
     assert rows_of(joined, "a", "b", "distance") == Counter(row for row in distances if row[2] <= 2)
 
@@ -93,7 +105,9 @@ def test_the_edit_join_misses_no_close_pair(spark):
 def test_pairs_with_enough_in_common_are_candidates_even_in_crowds(spark):
     draw = random.Random(4)
     held = {member: set(draw.sample(range(14), draw.randrange(9))) for member in range(40)}
-    df = table(spark, "member long, token long", [(m, t) for m, tokens in held.items() for t in tokens])
+    df = table(
+        spark, "member long, token long", [(m, t) for m, tokens in held.items() for t in tokens]
+    )
     needed = {(a, b) for a, b in itertools.combinations(held, 2) if len(held[a] & held[b]) >= 4}
     assert set(rows_of(similarity.pairs_sharing(df, "member", ["token"], 4))) == needed
     for crowd in (3, 11):
@@ -110,7 +124,9 @@ def test_a_frame_is_broadcast_only_if_it_was_measured_as_small(spark, settings_o
     side = spark.range(100).withColumn("nested", F.struct(F.repeat(F.lit("x"), 1000)))
 
     def plan(max_bytes: int) -> str:
-        return final_plan(spark.range(1000).join(placement.broadcast_if_small(side, max_bytes), "id"))
+        return final_plan(
+            spark.range(1000).join(placement.broadcast_if_small(side, max_bytes), "id")
+        )
 
     assert "BroadcastHashJoin" in plan(200_000)
     assert "Broadcast" not in plan(50_000)

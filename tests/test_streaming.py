@@ -44,11 +44,16 @@ def test_a_batch_that_is_delivered_again_after_a_stop_counts_once(
 ):
     table, statement = JOBS[kind]
     config = Configuration.from_folder(spark, awkward_dir)
-    extra = {monitors.BillingUsage: [config.calculations], LiveBonuses: [config, TODAY]}.get(kind, [])
+    extra = {
+        monitors.BillingUsage: [config.calculations],
+        LiveBonuses: [config, TODAY],
+    }.get(kind, [])
     stream = replay(read_table(spark, awkward_dir, table))
     with stopped_at(kind, "apply", call=2, after=True):
         kind(spark, str(tmp_path), *extra).catch_up(stream)
-    assert assert_matches_sql(kind(spark, str(tmp_path), *extra).catch_up(stream), awkward_dir, statement)
+    assert assert_matches_sql(
+        kind(spark, str(tmp_path), *extra).catch_up(stream), awkward_dir, statement
+    )
 
 
 def test_streamed_archives_give_the_snapshots_of_a_plain_ingest(spark, small_dir):
@@ -61,12 +66,16 @@ def test_an_ingest_stopped_between_its_tables_resumes(spark, awkward_dir, tmp_pa
     with stopped_at(Journal, "append", call=6):
         LiveIngest(spark, str(tmp_path)).catch_up(stream)
     job, archives = LiveIngest(spark, str(tmp_path)), stored_rows(awkward_dir, "feed_archives")
-    assert rows_of(job.catch_up(stream)) == tuples_of(plain_ingest.snapshot_offers(archives), OFFERS.names)
+    assert rows_of(job.catch_up(stream)) == tuples_of(
+        plain_ingest.snapshot_offers(archives), OFFERS.names
+    )
     rejected = [verdict for verdict in plain_ingest.judged(archives) if "offers" not in verdict]
-    assert rows_of(job.quarantine(), "archive_id", "reason") == tuples_of(rejected, ["archive_id", "status"])
+    assert rows_of(
+        job.quarantine(), "archive_id", "reason"
+    ) == tuples_of(rejected, ["archive_id", "status"])
 
 
-def test_a_correction_uncovers_another_lot_and_a_late_original_changes_nothing(spark, tmp_path, arrive):
+def test_a_correction_uncovers_another_lot_and_outlasts_a_late_original(spark, tmp_path, arrive):
     job = LiveIngest(spark, f"{tmp_path}/job")
 
     def providers(*archives: dict) -> list[str]:
@@ -75,7 +84,9 @@ def test_a_correction_uncovers_another_lot_and_a_late_original_changes_nothing(s
     def at(hour: int) -> datetime:
         return datetime(2024, 1, 16, hour, tzinfo=UTC)
 
-    assert providers(delivery(record(1, "first")), delivery(record(1, "hidden"), lot_id=2)) == ["first"]
+    assert providers(
+        delivery(record(1, "first")), delivery(record(1, "hidden"), lot_id=2)
+    ) == ["first"]
     assert providers(delivery(archive_id=3, received_at=at(12))) == ["hidden"]
     assert providers(delivery(record(5, "late"), archive_id=4, received_at=at(10))) == ["hidden"]
 
