@@ -11,9 +11,11 @@ from bonusgrid.sources.files import Location
 from bonusgrid.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 1024**2
-CROWDED_GROUP_ROWS = 20_000
+HARMLESS_GROUP_ROWS = 20_000
+HARMLESS_SHARE_OF_TASK = 0.25
 FEWEST_ROWS_PER_TASK = 5_000
-MOST_ROWS_PER_TASK = 1_000_000
+MOST_ROWS_PER_TASK = 2_000_000
+MOST_TASKS = 100_000
 FEWEST_BYTES_PER_SCAN_TASK = 16 * 1024**2
 
 
@@ -31,21 +33,21 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks keep all cores busy with these rows, none of them too small or too large."""
     busy = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(1, busy, math.ceil(rows / MOST_ROWS_PER_TASK))
+    return min(max(1, busy, math.ceil(rows / MOST_ROWS_PER_TASK)), MOST_TASKS)
 
 
-def colocate(df: DataFrame, keys: Sequence[str], crowded: int = CROWDED_GROUP_ROWS) -> DataFrame:
+def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle once by `keys`, so that later windows and aggregations within them need no shuffle.
 
-    That puts each group into one task, so it is done only if no group has more than `crowded`
-    rows. Otherwise `df` stays as it is, and each later step thins out its input before its own
-    shuffle. The check reads only the keys and shuffles one counter per group.
+    That puts each group into one task, so it is done only if no group would crowd its task.
+    Otherwise `df` stays as it is, and each later step thins out its input before its own shuffle.
+    The check reads only the keys and shuffles one counter per group.
     """
     sizes = df.groupBy(F.xxhash64(*keys)).count()
-    rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if not rows or largest > crowded:
-        return df
-    return df.repartition(tasks_for(df.sparkSession, rows), *keys)
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    tasks = tasks_for(df.sparkSession, rows)
+    crowded = largest > max(HARMLESS_GROUP_ROWS, HARMLESS_SHARE_OF_TASK * rows / tasks)
+    return df if crowded else df.repartition(tasks, *keys)
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ class CurrentBonuses:
             new = stage(_recalculate(calculation, scope, day))
             old = join_null_safe(self.read(), scope, [CALCULATION, *PLACE], "left_semi")
             changes = count_difference(old, new).withColumn("date_calculated", F.lit(day))
-            self._changes.replace(changes, clear=[(day,)])
+            self._changes.replace(changes, clear=[(day,)], rebalance=False)
             self._bonuses.upsert(day.toordinal(), new, touched=scope)
         return self._changes.read([(day,)]).drop("date_calculated")
 

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The jobs themselves run on any session."""
+"""Spark sessions for the command line and for trials. The jobs themselves run on any session."""
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,15 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, changes: dict[str, str]) -> SparkSession:
+    """A sibling of `spark` with some SQL settings changed. `spark` itself stays as it is."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | changes).items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
     """A session on this machine, sized for trials and tests."""
     return build_session(

@@ -5,6 +5,7 @@ Table data never passes through here. Spark reads and writes that itself.
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -68,19 +69,29 @@ class Journal:
 
     def append(self, entry: dict, position: int | None = None) -> None:
         """Add an entry. With a `position`, fail if another writer has taken it meanwhile."""
-        if position is None:
-            position = len(self._folder.names())
         draft = self._folder / f"_draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(entry, default=str))
-        draft.move_to(self._folder / f"{position:010d}.json")
+        draft.move_to(self._file(self._count() if position is None else position))
 
     def entries(self) -> list[dict]:
-        return [self._read(name) for name in self._folder.names()]
+        return [self._read(position) for position in range(self._count())]
 
     def head(self) -> tuple[int, dict | None]:
         """The number of entries and the last of them."""
-        names = self._folder.names()
-        return len(names), self._read(names[-1]) if names else None
-
-    def _read(self, name: str) -> dict:
-        return json.loads((self._folder / name).read_text())
+        count = self._count()
+        return count, self._read(count - 1) if count else None
+
+    def _count(self) -> int:
+        """Entries are numbered without gaps, so a few probes replace listing them all."""
+        limit = 1
+        while self._file(limit - 1).exists():
+            limit *= 2
+        return bisect_left(
+            range(limit - 1), True, limit // 2, key=lambda n: not self._file(n).exists()
+        )
+
+    def _file(self, position: int) -> Location:
+        return self._folder / f"{position:010d}.json"
+
+    def _read(self, position: int) -> dict:
+        return json.loads(self._file(position).read_text())

@@ -73,16 +73,13 @@ class StoredTable:
         Returns the keys of the partitions that received rows.
         """
         position, folders, _ = self._state()
-        if self._schema is not None:
-            rows = rows.to(self._schema)
         balanced = rows.hint("rebalance", *self.keys) if rebalance and self.keys else rows
-        written = self._write_version(balanced)
-        folders |= dict.fromkeys(map(_as_key, clear)) | written
-        partitions = [{"key": key, "folder": folder} for key, folder in folders.items()]
-        self._commits.append(
-            {"schema": rows.schema.jsonValue(), "partitions": partitions}, position
-        )
-        return list(written)
+        return self._commit(position, folders | dict.fromkeys(map(_as_key, clear)), balanced)
+
+    def start_over(self, rows: DataFrame, clear: Iterable[Sequence] = ()) -> list[Key]:
+        """Like `replace` on a table that has never been written."""
+        position, _ = self._commits.head()
+        return self._commit(position, dict.fromkeys(map(_as_key, clear)), rows)
 
     def read_over(
         self, history: DataFrame | None, partitions: Iterable[Sequence] | None = None
@@ -107,6 +104,13 @@ class StoredTable:
         folders = {tuple(entry["key"]): entry["folder"] for entry in commit["partitions"]}
         return position, folders, self._schema or StructType.fromJson(commit["schema"])
 
+    def _commit(self, position: int, kept: dict[Key, str | None], rows: DataFrame) -> list[Key]:
+        rows = rows if self._schema is None else rows.to(self._schema)
+        written = self._write_version(rows)
+        listed = [{"key": key, "folder": folder} for key, folder in (kept | written).items()]
+        self._commits.append({"schema": rows.schema.jsonValue(), "partitions": listed}, position)
+        return list(written)
+
     def _write_version(self, rows: DataFrame) -> dict[Key, str]:
         version = f"version={uuid.uuid4().hex}"
         encoded = rows.withColumns(
@@ -143,13 +147,14 @@ class UpsertTable:
         self._updates = StoredTable(spark, folder, ["update_no"])
 
     def read(self) -> DataFrame:
-        return self._resolve(self._updates.read()).drop("update_no", "is_row")
+        updates, several = self._updates.read(), len(self._updates.partitions()) > 1
+        current = self._resolve(updates) if several else updates.where("is_row")
+        return current.drop("update_no", "is_row")
 
     def last_update(self) -> int:
         """The number of the newest update, or -1 before the first."""
-        return max(
-            (int(number) for (number,) in self._updates.partitions(cleared=True)), default=-1
-        )
+        numbers = (int(number) for (number,) in self._updates.partitions(cleared=True))
+        return max(numbers, default=-1)
 
     def upsert(self, update_no: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the groups that occur in `rows`, and remove the other groups of `touched`.
@@ -164,12 +169,11 @@ class UpsertTable:
             update = update.unionByName(markers, allowMissingColumns=True)
         number = F.lit(update_no).cast("long")
         update = update.withColumn("update_no", number)
-        stored = self._updates.partitions()
-        if len(stored) < self._fold_after:
-            self._updates.replace(update, clear=[(update_no,)])
+        if len(self._updates.partitions(cleared=True)) < self._fold_after:
+            self._updates.replace(update, clear=[(update_no,)], rebalance=False)
         else:
             folded = self._resolve(self._updates.read().unionByName(update))
-            self._updates.replace(folded.withColumn("update_no", number), [(update_no,), *stored])
+            self._updates.start_over(folded.withColumn("update_no", number), clear=[(update_no,)])
 
     def _resolve(self, updates: DataFrame) -> DataFrame:
         return keep_best(updates, self._group, [F.desc("update_no")]).where("is_row")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bonusgrid.operators.placement import tasks_for
+from bonusgrid.session import session_with
 from bonusgrid.sources.files import Location
 from bonusgrid.sources.store import UpsertTable
 from bonusgrid.sources.workspace import new_folder
@@ -85,11 +86,16 @@ def stream_folder(
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to bring a new job up to date."""
-    spark = table.sparkSession
+    """A stored table as a stream of several batches, to bring a new job up to date.
+
+    Spark cannot adapt the number of state partitions later, so it is set from the table's size.
+    """
+    spark, rows = table.sparkSession, table.count()
     folder = new_folder(spark, "replay")
-    batch_rows = math.ceil(table.count() / batches)
+    batch_rows = math.ceil(rows / batches)
     file_rows = math.ceil(batch_rows / tasks_for(spark, batch_rows))
     table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     files = len(Location(spark, folder).names())
-    return stream_folder(spark, folder, table.schema, math.ceil(files / batches))
+    partitions = max(tasks_for(spark, rows), spark.sparkContext.defaultParallelism)
+    sized = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    return stream_folder(sized, folder, table.schema, math.ceil(files / batches))
