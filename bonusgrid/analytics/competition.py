@@ -5,10 +5,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bonusgrid.analytics.market_quality import SHOWN_RANKING
 from bonusgrid.functions.money import at_least_zero, round_up
 from bonusgrid.operators.rankings import is_own, ranked_offers
-from bonusgrid.schemas import MONEY_SUM, RANKING, SNAPSHOT
+from bonusgrid.schemas import MONEY_SUM, RANKING, SHOWN_RANKING, SNAPSHOT
 from bonusgrid.settings import OWN_PROVIDER, TOP_RANK
 from bonusgrid.sources.tables import read_market
 from bonusgrid.sources.workspace import checkpoint

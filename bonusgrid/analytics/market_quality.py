@@ -9,16 +9,13 @@ from bonusgrid.functions.dates import parse_compact_date
 from bonusgrid.functions.money import at_least_zero
 from bonusgrid.operators.ordered import middle_values
 from bonusgrid.operators.placement import broadcast_if_small, colocate
-from bonusgrid.operators.rankings import place
+from bonusgrid.operators.rankings import load_order, place
 from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.plans.calculation.engine import with_snapshot
-from bonusgrid.schemas import MONEY_SUM, RANKING, SNAPSHOT
+from bonusgrid.schemas import MONEY_SUM, RANKING, SHOWN_RANKING, SNAPSHOT
 from bonusgrid.sources.tables import read_market, read_table
 from bonusgrid.sources.workspace import checkpoint, stage
 
-# A ranking's key in the order in which reports show it.
-SHOWN_RANKING = ("feed", "snapshot_date", "zip", "city", "consumption")
-
 SUM_TOLERANCE = Decimal("0.01")
 OUTLIER_FACTOR = 2
 FEWEST_OFFERS_FOR_OUTLIERS = 5
@@ -85,7 +82,7 @@ def faulty_rankings(market: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("copies"),
             (F.min(content) != F.max(content)).alias("conflicting"),
-            F.min_by("price_sum_net", "offer_id").alias("price"),
+            F.min_by("price_sum_net", load_order(market)).alias("price"),
         )
     )
     by_rank = Window.partitionBy(*RANKING).orderBy("offer_rank")

@@ -13,7 +13,7 @@ from bonusgrid.operators.rankings import place_hash
 from bonusgrid.operators.relational import keep_first, union_all
 from bonusgrid.operators.similarity import join_within_edits
 from bonusgrid.plans.calculation.configuration import Configuration, on_sale, open_areas
-from bonusgrid.schemas import PLACE
+from bonusgrid.schemas import PLACE, SHOWN_RANKING
 from bonusgrid.settings import RUN_DATE
 from bonusgrid.sources.tables import read_market, read_table
 from bonusgrid.sources.workspace import checkpoint
@@ -23,17 +23,7 @@ MOST_EDITS = 2
 TRANSLITERATIONS = {"ä": "ae", "ö": "oe", "ü": "ue", "ß": "ss"}
 
 SAMPLE_SHARE = 0.1
-SAMPLE_COLUMNS = (
-    "offer_id",
-    "feed",
-    "snapshot_date",
-    "zip",
-    "city",
-    "consumption",
-    "offer_rank",
-    "provider",
-    "price_sum_net",
-)
+SAMPLE_COLUMNS = ("offer_id", *SHOWN_RANKING, "offer_rank", "provider", "price_sum_net")
 
 
 def coverage_gaps(market: DataFrame, config: Configuration, day: date) -> DataFrame:
@@ -81,12 +71,10 @@ def overlapping_tariffs(config: Configuration, day: date) -> DataFrame:
     product = (*PLACE, "tariff_name", "commodity")
     tariffs = config.tariffs.where(on_sale(F.lit(day)) & F.col("tariff_name").isNotNull())
     areas = open_areas(config.assignments, config.definitions, day)
-    offered = areas.join(
-        tariffs, ["area_collection", "commodity"]
-    ).select(*product, "pid", FROM, UNTIL)
+    offered = areas.join(tariffs, ["area_collection", "commodity"])
     pids = (F.least("a.pid", "b.pid").alias("pid_a"), F.greatest("a.pid", "b.pid").alias("pid_b"))
     return (
-        overlapping_pairs(offered.distinct(), product)
+        overlapping_pairs(offered.select(*product, "pid", FROM, UNTIL).distinct(), product)
         .where("a.pid != b.pid")
         .select(*product, *pids, "overlap_from", "overlap_until")
         .distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bonusgrid.operators.placement import colocate
-from bonusgrid.operators.rankings import calendar_of, face_previous_day
+from bonusgrid.operators.rankings import calendar_of, face_previous_day, load_order
 from bonusgrid.schemas import PLACE, SERIES
 from bonusgrid.sources.store import save_table
 from bonusgrid.sources.tables import read_market
@@ -22,7 +22,7 @@ def offers_side_by_side(market: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each offer's price and rank in a snapshot and in the one before. A null rank means absent."""
 
     def first(column: str, side: Column) -> Column:
-        return F.min_by(column, F.when(side, F.col("offer_id")))
+        return F.min_by(column, F.when(side, load_order(market)))
 
     new = F.col("is_new")
     return (
@@ -81,7 +81,7 @@ def chained_index(market: DataFrame) -> DataFrame:
 
 def price_periods(market: DataFrame) -> DataFrame:
     """One row for each longest run of a feed's snapshots that list an offer at the same price."""
-    priced = (*OFFER, "feed", "price_sum_net")
+    priced, first = (*OFFER, "feed", "price_sum_net"), load_order(market)
     in_order = Window.partitionBy(*priced).orderBy("day_no")
     figures = {
         "valid_from": F.min("snapshot_date"),
@@ -94,7 +94,7 @@ def price_periods(market: DataFrame) -> DataFrame:
     return (
         colocate(market, SERIES)
         .groupBy(*OFFER, "feed", "snapshot_date")
-        .agg(*(F.min_by(name, "offer_id").alias(name) for name in ("price_sum_net", "offer_rank")))
+        .agg(*(F.min_by(name, first).alias(name) for name in ("price_sum_net", "offer_rank")))
         .join(_feed_calendar(market), ["feed", "snapshot_date"])
         # Within an unbroken run, the snapshot's number and the row's number rise together.
         .withColumn("run", F.col("day_no") - F.row_number().over(in_order))

@@ -1,10 +1,11 @@
 """Price levels by region, rank and consumption."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.analytics.market_quality import listed_bonus
-from bonusgrid.operators.ordered import median, middle_values
+from bonusgrid.functions.money import price_bracket
+from bonusgrid.operators.ordered import median, middle_values_of_large_groups
 from bonusgrid.operators.rankings import first_per_rank, ranked_offers
 from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.schemas import PLACE, SNAPSHOT
@@ -16,6 +17,9 @@ LEVEL = ("feed", "snapshot_date", "consumption")
 # How many leading characters of the postcode name an area. The country has no code.
 AREA_CODE_LENGTHS = {"district": 2, "zone": 1, "country": None}
 
+# The search for a median narrows down to prices within about this fraction of each other.
+MEDIAN_BUCKET_WIDTH = 0.02
+
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # An estimated quantile is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 1_000
@@ -24,42 +28,27 @@ QUANTILE_ACCURACY = 1_000
 def regional_prices(market: DataFrame) -> DataFrame:
     """Price and bonus levels of every postcode district and zone, and of the whole country."""
     price = F.col("price_sum_net")
-    district = F.left("zip", F.lit(AREA_CODE_LENGTHS["district"])).alias("district")
-    area = (*LEVEL, "area_level", "area_code")
-
-    def areas_of(code: Column) -> Column:
-        areas = (
-            (F.lit(level).alias("area_level"), F.left(code, F.lit(length)).alias("area_code"))
-            for level, length in AREA_CODE_LENGTHS.items()
-        )
-        return F.array(*(F.struct(*labels) for labels in areas))
-
     priced = first_per_rank(market).where(price.isNotNull()).withColumn("bonus", listed_bonus())
-    offers = stage(priced.select(*LEVEL, district, "provider", price, "bonus"))
-    counts = (
-        offers.groupBy(*LEVEL, "district", price)
-        .agg(F.count("*").alias("count"), F.sum("bonus").alias("bonus"))
-        .select("*", F.inline(areas_of(F.col("district"))))
-    )
-    prices = middle_values(
-        counts,
-        area,
-        "price_sum_net",
-        F.sum("count").alias("offers"),
+    offers = stage(priced.select(*LEVEL, "zip", "provider", price, "bonus"))
+    codes = (F.left("zip", F.lit(length)) for length in AREA_CODE_LENGTHS.values())
+    areas = F.map_from_arrays(F.lit(list(AREA_CODE_LENGTHS)), F.array(*codes))
+    in_areas = offers.select("*", F.explode(areas).alias("area_level", "area_code"))
+    area = (*LEVEL, "area_level", "area_code")
+    figures = in_areas.groupBy(*area).agg(
+        F.count("*").alias("offers"),
         F.min(price).alias("min_price"),
-        (F.sum(price * F.col("count")).cast("double") / F.sum("count")).alias("mean_price"),
-        (F.sum("bonus").cast("double") / F.sum("count")).alias("mean_bonus"),
-    )
-    served = F.array_distinct(F.flatten(F.collect_set(areas_of(F.col("district")))))
-    providers = (
-        offers.groupBy(*LEVEL, "provider")
-        .agg(served.alias("areas"))
-        .select(*LEVEL, "provider", F.inline("areas"))
-        .groupBy(*area)
-        .agg(F.count("provider").alias("providers"))
+        F.avg(price.cast("double")).alias("mean_price"),
+        F.avg(F.col("bonus").cast("double")).alias("mean_bonus"),
     )
+    providers = in_areas.groupBy(*area).agg(F.count_distinct("provider").alias("providers"))
+    bucket = price_bracket(price, MEDIAN_BUCKET_WIDTH)
+    middles = middle_values_of_large_groups(in_areas, area, "price_sum_net", bucket)
     levels = ("min_price", "mean_price", median().alias("median_price"), "mean_bonus")
-    return join_null_safe(prices, providers, area).select(*area, "offers", "providers", *levels)
+    return (
+        figures.transform(join_null_safe, providers, area)
+        .transform(join_null_safe, middles, area)
+        .select(*area, "offers", "providers", *levels)
+    )
 
 
 def price_quantiles(market: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def clamp(value: Column, low: Column, high: Column) -> Column:
     return F.least(F.greatest(value, low), high)
 
 
+def price_bracket(price: Column, width: float) -> Column:
+    """A number that rises by one each time the price grows by about the fraction `width`."""
+    return F.floor(F.log(F.greatest(price.cast("double"), F.lit(1.0))) / width)
+
+
 def cents_to_euro(cents: Column) -> Column:
     """A decimal amount of cents in euros, without rounding."""
     return cents * F.lit(Decimal("0.01"))

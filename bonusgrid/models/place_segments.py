@@ -59,9 +59,8 @@ class Segmentation:
             return model
         points = profiles.select(array_to_vector(F.array(*model._point())).alias("features"))
         centres = KMeans(k=segments, seed=SEED, tol=0.01).fit(points).clusterCenters()
-        return replace(
-            model, centres=[centre.tolist() for centre in centres]
-        )._settle(profiles, segments)
+        fitted = replace(model, centres=[centre.tolist() for centre in centres])
+        return fitted._settle(profiles, segments)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Segmentation":

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bonusgrid.functions.money import clamp
 from bonusgrid.models.holdout import in_newest_snapshot
+from bonusgrid.operators.rankings import load_order
 from bonusgrid.schemas import PLACE, SERIES
 from bonusgrid.settings import TOP_RANK
 from bonusgrid.sources.store import StoredTable, save_table
@@ -33,7 +34,7 @@ def price_steps(market: DataFrame, rank: int = TOP_RANK) -> DataFrame:
     return (
         market.where(F.col("offer_rank") == rank)
         .groupBy(*SERIES, "snapshot_date")
-        .agg(F.min_by("price_sum_net", "offer_id").alias("actual_price"))
+        .agg(F.min_by("price_sum_net", load_order(market)).alias("actual_price"))
         .where("actual_price > 0")
         .withColumns(
             {
@@ -75,9 +76,8 @@ class PriceForecaster:
             return F.col("level") * F.coalesce("factors", pooled, F.lit([1.0, 1.0]))[index]
 
         known = steps.join(self.factors.select("feed", "factors"), "feed", "left")
-        return known.withColumns(
-            {"forecast_price": price(1), "low_price": price(0)}
-        ).drop("factors")
+        prices = {"forecast_price": price(1), "low_price": price(0)}
+        return known.withColumns(prices).drop("factors")
 
 
 def backtest_forecast(market: DataFrame, folder: str) -> DataFrame:

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bonusgrid.functions.money import price_bracket
 from bonusgrid.models.holdout import in_newest_snapshot
 from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.rankings import first_per_rank, ranked_offers
 from bonusgrid.operators.relational import join_null_safe
-from bonusgrid.schemas import PLACE, SERIES
+from bonusgrid.schemas import SERIES, SHOWN_RANKING
 from bonusgrid.sources.store import StoredTable, save_table
 from bonusgrid.sources.tables import read_market
 from bonusgrid.sources.workspace import new_folder
@@ -73,10 +74,8 @@ def backtest_ranks(market: DataFrame, folder: str) -> DataFrame:
     """Train on earlier snapshots, store the model in `folder`, and rank the newest offers."""
     held_out, priced = in_newest_snapshot(market), F.col("price_sum_net").isNotNull()
     model = RankEstimator.fit(ranked_offers(market.where(~held_out), SERIES).where(priced), folder)
-    offer = (
-        "offer_id", "feed", "snapshot_date", *PLACE, "consumption", "price_sum_net", "offer_rank"
-    )
-    return model.predict(first_per_rank(market.where(held_out)).where(priced).select(*offer))
+    newest = first_per_rank(market.where(held_out)).where(priced)
+    return model.predict(newest.select("offer_id", *SHOWN_RANKING, "price_sum_net", "offer_rank"))
 
 
 def offer_rank_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +84,4 @@ def offer_rank_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bracket(price: Column) -> Column:
-    return F.floor(F.log(F.greatest(price, F.lit(1.0))) / BRACKET_WIDTH).alias("bracket")
+    return price_bracket(price, BRACKET_WIDTH).alias("bracket")

@@ -48,21 +48,52 @@ def middle_values(
     Each row of `counts` stands for `count` offers with one non-null value. The work on a group
     therefore depends on how many different prices there are, not on how many offers.
     """
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
-    past_half = 2 * F.sum("count").over(so_far) - F.sum("count").over(whole)
+    return _middles(counts.withColumn("_past_half", _past_half(keys, value)), keys, value, *figures)
+
+
+def middle_values_of_large_groups(
+    df: DataFrame, keys: Sequence[str], value: str, bucket: Column
+) -> DataFrame:
+    """The middle values of plain rows, in two passes that never sort or shuffle most of them.
+
+    `bucket` must not fall as the value rises. The first pass counts rows per bucket to find the
+    buckets that hold the middle. Only their rows take part in the second.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    past, count = F.col("_past_half"), F.col("count")
+    central = (
+        rows.groupBy(*keys, "_bucket")
+        .count()
+        .withColumn("_past_half", _past_half(keys, "_bucket"))
+        .where((past >= 0) & (past <= 2 * count))
+        .select(*keys, "_bucket", (past - 2 * count).alias("_before"))
+    )
+    so_far = Window.partitionBy("_bucket", *keys).orderBy(value)
     return (
-        counts.withColumn("_past_half", past_half)
-        .groupBy(*keys)
-        .agg(
-            F.min(F.when(F.col("_past_half") >= 0, F.col(value))).alias("lower_middle"),
-            F.min(F.when(F.col("_past_half") > 0, F.col(value))).alias("upper_middle"),
-            *figures,
-        )
+        join_null_safe(rows, broadcast_if_small(central), ["_bucket", *keys])
+        .groupBy(*keys, "_bucket", "_before", value)
+        .count()
+        .withColumn("_past_half", F.col("_before") + 2 * F.sum(count).over(so_far))
+        .transform(_middles, keys, value)
     )
 
 
 def median() -> Column:
-    """The exact median of a row of `middle_values`."""
+    """The exact median, from a group's two middle values."""
     return (F.col("lower_middle") + F.col("upper_middle")).cast("double") / 2
+
+
+def _past_half(keys: Sequence[str], order: str) -> Column:
+    """By how many the group's offers up to and including this row outnumber the later ones."""
+    ascending = Window.partitionBy(*keys).orderBy(order)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
+    return 2 * F.sum("count").over(so_far) - F.sum("count").over(whole)
+
+
+def _middles(df: DataFrame, keys: Sequence[str], value: str, *figures: Column) -> DataFrame:
+    return df.groupBy(*keys).agg(
+        F.min(F.when(F.col("_past_half") >= 0, F.col(value))).alias("lower_middle"),
+        F.min(F.when(F.col("_past_half") > 0, F.col(value))).alias("upper_middle"),
+        *figures,
+    )

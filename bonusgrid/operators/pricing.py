@@ -8,7 +8,7 @@ limit does not apply.
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusgrid.functions.money import at_least_zero, clamp, round_down, round_up
@@ -139,15 +139,23 @@ def is_alternative(policy: MarginPolicy) -> Column:
 
 
 def shortlist(candidates: DataFrame, level: Sequence[str], policy: MarginPolicy) -> DataFrame:
-    """Each level's best-ranked candidates together with its alternatives, in one pass."""
-    best_rank = F.min("offer_rank").over(Window.partitionBy(*level))
-    ranked = candidates.withColumn("_is_best", F.col("offer_rank") == best_rank)
-    return ranked.where(F.col("_is_best") | is_alternative(policy)).drop("_is_best")
+    """Each level's best-ranked candidates together with its alternatives."""
+    best_ranked = keep_best(candidates, level, ["offer_rank"])
+    return best_ranked.unionByName(candidates.where(is_alternative(policy))).distinct()
 
 
 def choose_targets(candidates: DataFrame, level: Sequence[str], policy: MarginPolicy) -> DataFrame:
-    """Each level's shortlisted offers with the smallest bonus and then the best rank. Ties stay."""
-    return keep_best(shortlist(candidates, level, policy), level, ["needed", "offer_rank"])
+    """Each level's shortlisted offers with the smallest bonus and then the best rank. Ties stay.
+
+    The shortlist itself is never built. All candidates compete for the best rank, the alternatives
+    also for the smallest bonus, and the winners of the two contests meet in a final. That reads
+    the candidates once and holds no more of a level than its leaders.
+    """
+    contests = F.when(is_alternative(policy), F.lit(["rank", "bonus"])).otherwise(F.lit(["rank"]))
+    entries = candidates.withColumn("_contest", F.explode(contests))
+    order = [F.when(F.col("_contest") == "bonus", F.col("needed")), "offer_rank"]
+    finalists = keep_best(entries, [*level, "_contest"], order).drop("_contest")
+    return keep_best(finalists, level, ["needed", "offer_rank"]).distinct()
 
 
 def _up(value: Column) -> Column:

@@ -28,10 +28,15 @@ def is_own(own_provider: str) -> Column:
     return F.col("provider").eqNullSafe(own_provider)
 
 
+def load_order(offers: DataFrame) -> Column:
+    """A value that is smaller for the offer of a snapshot that was loaded first."""
+    known = _load_columns(offers)
+    return F.col(known[0]) if len(known) == 1 else F.struct(*known)
+
+
 def first_per_rank(offers: DataFrame, ranking: Sequence[str] = RANKING) -> DataFrame:
     """Of the offers that share a rank in a ranking, the one that was loaded first."""
-    order = [name for name in LOAD_ORDER if name in offers.columns]
-    return keep_first(offers, [*ranking, "offer_rank"], order)
+    return keep_first(offers, [*ranking, "offer_rank"], _load_columns(offers))
 
 
 def ranked_offers(market: DataFrame, together: Sequence[str] = RANKING) -> DataFrame:
@@ -65,16 +70,12 @@ def face_previous_day(df: DataFrame, calendar: DataFrame, series: str, day: str)
     Both sides carry the later day and `previous_date`, so one aggregation can remove repeats and
     compare the days. A series' first day appears only as the old side of its second.
     """
-    sides = F.array(
-        F.struct(
-            F.lit(True).alias("is_new"),
-            F.col(day).alias("new"),
-            F.col("previous_date").alias("old"),
-        ),
-        F.struct(
-            F.lit(False).alias("is_new"), F.col("next_date").alias("new"), F.col(day).alias("old")
-        ),
-    )
+
+    def side(is_new: bool, new: str, old: str) -> Column:
+        days = (F.col(new).alias("new"), F.col(old).alias("old"))
+        return F.struct(F.lit(is_new).alias("is_new"), *days)
+
+    sides = F.array(side(True, day, "previous_date"), side(False, "next_date", day))
     return (
         df.join(calendar, [series, day])
         .withColumn("_side", F.explode(sides))
@@ -104,3 +105,7 @@ def overnight_moves(market: DataFrame) -> DataFrame:
         .where(F.col("move").isNotNull())
         .drop("rate")
     )
+
+
+def _load_columns(offers: DataFrame) -> list[str]:
+    return [name for name in LOAD_ORDER if name in offers.columns]

@@ -49,9 +49,8 @@ def keep_latest(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     latest = broadcast_if_small(latest_dates(df, keys, day))
     # As literals, the few days in question keep all other partitions from being read.
     (days,) = latest.agg(F.collect_set(day)).first()
-    return df.where(F.col(day).isin(days)).join(
-        latest, [*keys, day], "left_semi"
-    ).select(*df.columns)
+    recent = df.where(F.col(day).isin(days))
+    return recent.join(latest, [*keys, day], "left_semi").select(*df.columns)
 
 
 def valid_on(day: Column, first: str, last: str) -> Column:

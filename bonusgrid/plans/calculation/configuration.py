@@ -56,11 +56,9 @@ class Configuration:
 
     def runs_on(self, days: Sequence[date]) -> DataFrame:
         """Every calculation on every one of the days, with the commodity that it prices."""
-        return self.calculations.withColumn(
-            "commodity", priced_commodity(F.col("feed"))
-        ).withColumn(
-            "date_calculated", F.explode(F.lit(list(days)))
-        )
+        commodity = priced_commodity(F.col("feed")).alias("commodity")
+        day = F.explode(F.lit(list(days))).alias("date_calculated")
+        return self.calculations.select("*", commodity, day)
 
 
 def on_sale(day: Column) -> Column:
@@ -80,10 +78,8 @@ def in_open_collections(df: DataFrame, definitions: DataFrame) -> DataFrame:
     periods = definitions.withColumnsRenamed(
         {"area_collection": "_area", "commodity": "_commodity"}
     )
-    same = (
-        F.col("area_collection") == F.col("_area")
-    ) & (F.col("commodity") == F.col("_commodity"))
-    return df.join(periods, same & on_sale(_day()), "left_semi")
+    same = [F.col("area_collection") == F.col("_area"), F.col("commodity") == F.col("_commodity")]
+    return df.join(periods, [*same, on_sale(_day())], "left_semi")
 
 
 def open_areas(assignments: DataFrame, definitions: DataFrame, day: date) -> DataFrame:

@@ -118,9 +118,12 @@ class Calculation:
     @cached_property
     def snapshot_rows(self) -> DataFrame:
         """The market rows of the snapshots in use. No other partition is read."""
-        used = {
-            (run["snapshot_date"], run["feed"]) for run in self.run_list if run["snapshot_date"]
-        }
+        return self.snapshot_rows_for(self.days)
+
+    def snapshot_rows_for(self, days: Sequence[date]) -> DataFrame:
+        """The same for the runs of only some days."""
+        runs = (run for run in self.run_list if run["date_calculated"] in days)
+        used = {(run["snapshot_date"], run["feed"]) for run in runs if run["snapshot_date"]}
         return self.market.where(key_in(self.market, SNAPSHOT, used))
 
     def competitors(self, *details: str, rows: DataFrame | None = None) -> DataFrame:
@@ -193,7 +196,7 @@ class Calculation:
         """The offer that each tariff aims at per place and consumption, with its `nc` and `ib`."""
         level = [*LISTING, *variant, "consumption"]
         chosen = pricing.choose_targets(self.candidates(matches), level, self.policy)
-        return pricing.rebalance(pricing.with_split(chosen.distinct()))
+        return pricing.rebalance(pricing.with_split(chosen))
 
     def bands(self) -> DataFrame:
         """The result rows of all ready runs."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.operators.pricing import MarginPolicy
-from bonusgrid.operators.relational import count_difference, join_null_safe
+from bonusgrid.operators.rankings import place
+from bonusgrid.operators.relational import count_difference, join_null_safe, union_all
 from bonusgrid.plans.calculation.configuration import Configuration
 from bonusgrid.plans.calculation.engine import READY, Calculation, to_bands
 from bonusgrid.schemas import CALCULATION, PLACE, SNAPSHOT
@@ -18,12 +19,13 @@ from bonusgrid.sources.workspace import new_folder, stage
 BONUS = (CALCULATION, "pid", *PLACE, "consumption_from", "consumption_until", "nc", "ib")
 
 
-def changed_places(calculation: Calculation) -> DataFrame:
+def changed_places(calculation: Calculation, stored: DataFrame) -> DataFrame:
     """The calculations and places whose inputs differ between the calculation's two days.
 
     A place has changed if its competing offers have, or if the terms of one of its areas have.
     The terms cover every tariff, area or cost that started or expired. Calculations that fail on
-    the later day are left out.
+    the later day are left out. The `stored` bonuses of one that failed on the earlier day are
+    older still, so all their places count as changed.
     """
     _, today = calculation.days
     sign = F.when(F.col("date_calculated") == today, 1).otherwise(-1)
@@ -36,16 +38,16 @@ def changed_places(calculation: Calculation) -> DataFrame:
     runs = calculation.runs
     readings = runs.select(*SNAPSHOT, "date_calculated").distinct()
     ready = runs.where((sign == 1) & (F.col("status") == READY)).select(CALCULATION, "feed")
-    new_offers = differing(
-        calculation.competitors().join(readings, list(SNAPSHOT)), "feed", "place"
-    )
-    new_terms = differing(calculation.terms, CALCULATION, "area").join(ready, CALCULATION)
-    return (
-        new_offers.join(ready, "feed")
-        .unionByName(calculation.memberships().join(new_terms, "area").drop("area"))
-        .select(CALCULATION, "feed", "place.*")
-        .distinct()
+    offers = calculation.competitors().join(readings, list(SNAPSHOT))
+    areas = differing(calculation.terms, CALCULATION, "area")
+    up_to_date = [number for day, number in calculation.ready_runs() if day != today]
+    behind = stored.where(~F.col(CALCULATION).isin(up_to_date)).select(CALCULATION, place())
+    reasons = (
+        differing(offers, "feed", "place").join(ready, "feed"),
+        calculation.memberships().join(areas, "area").join(ready, CALCULATION),
+        behind.join(ready, CALCULATION),
     )
+    return union_all(reasons).select(CALCULATION, "feed", "place.*").distinct()
 
 
 class CurrentBonuses:
@@ -79,7 +81,7 @@ class CurrentBonuses:
         last_day = date.fromordinal(self._bonuses.last_update())
         if last_day < day:
             calculation = Calculation(market, config, [last_day, day], **self._options)
-            scope = stage(changed_places(calculation))
+            scope = stage(changed_places(calculation, self.read()))
             new = stage(_recalculate(calculation, scope, day))
             old = join_null_safe(self.read(), scope, [CALCULATION, *PLACE], "left_semi")
             changes = count_difference(old, new).withColumn("date_calculated", F.lit(day))
@@ -97,13 +99,10 @@ def bonus_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recalculate(calculation: Calculation, scope: DataFrame, day: date) -> DataFrame:
-    is_today = F.col("date_calculated") == day
-    rows = calculation.snapshot_rows.join(
-        calculation.runs.where(is_today), list(SNAPSHOT), "left_semi"
-    )
-    offers = calculation.competitors(
-        rows=join_null_safe(rows, scope, ["feed", *PLACE], "left_semi")
+    rows = join_null_safe(
+        calculation.snapshot_rows_for([day]), scope, ["feed", *PLACE], "left_semi"
     )
-    matches = calculation.match(calculation.terms.where(is_today), offers)
+    terms = calculation.terms.where(F.col("date_calculated") == day)
+    matches = calculation.match(terms, calculation.competitors(rows=rows))
     bands = to_bands(calculation.targets(matches)).select(*BONUS)
     return join_null_safe(bands, scope, [CALCULATION, *PLACE], "left_semi")

@@ -34,6 +34,7 @@ class RuleChange(NamedTuple):
     lowest_rank_shift: int = 0
 
 
+# Caps a little lower or higher, a finer step, and a narrower window of ranks from either end.
 SEARCH_GRID = tuple(
     RuleChange(*grid) for grid in product((85, 100, 125), (20, 100), (0, 1), (-2, 0))
 )
@@ -89,6 +90,8 @@ def score_changes(calculation: Calculation, changes: Sequence[RuleChange]) -> Da
     some tariff aims at a top rank. `spend` is what the largest bonus of each ranking would cost
     if all its households signed up.
     """
+    households = F.col("households")
+    at_top = F.when(F.col("offer_rank") <= TOP_RANK, households).otherwise(0)
     return (
         targets_under(calculation, changes, "households")
         .groupBy(CALCULATION, "change", "place", "consumption")
@@ -99,10 +102,8 @@ def score_changes(calculation: Calculation, changes: Sequence[RuleChange]) -> Da
         )
         .groupBy(CALCULATION, "change")
         .agg(
-            F.sum(F.when(F.col("offer_rank") <= TOP_RANK, F.col("households")).otherwise(0)).alias(
-                "top_households"
-            ),
-            F.sum(F.col("bonus").cast(MONEY) * F.col("households")).alias("spend"),
+            F.sum(at_top).alias("top_households"),
+            F.sum(F.col("bonus").cast(MONEY) * households).alias("spend"),
         )
     )
 
@@ -119,9 +120,8 @@ def tune_rules(calculation: Calculation, grid: Sequence[RuleChange] = SEARCH_GRI
         value = F.max(F.when(unchanged, F.col(figure))).over(Window.partitionBy(CALCULATION))
         return F.coalesce(value, F.lit(0)).alias(f"current_{figure}")
 
-    affordable = scores.select("*", current("top_households"), current("spend")).where(
-        "spend <= current_spend"
-    )
+    compared = scores.select("*", current("top_households"), current("spend"))
+    affordable = compared.where("spend <= current_spend")
     order = [F.desc("top_households"), "spend", unchanged.desc(), "change"]
     figures = ("top_households", "current_top_households", "spend", "current_spend")
     return keep_first(affordable, [CALCULATION], order).select(CALCULATION, "change.*", *figures)

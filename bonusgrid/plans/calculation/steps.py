@@ -34,9 +34,8 @@ _COMMISSION = ("costmodelprovision_oneoff", "costmodelprovision_pa")
 def rules_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored run, with its number of bands, beside each distinct rule of its calculation."""
     runs, config = _stored_runs(spark, data_dir)
-    return runs.select(
-        CALCULATION, "date_calculated", "bands"
-    ).join(config.rules.distinct(), CALCULATION)
+    sizes = runs.select(CALCULATION, "date_calculated", "bands")
+    return sizes.join(config.rules.distinct(), CALCULATION)
 
 
 def tariffs_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:

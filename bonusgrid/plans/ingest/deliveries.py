@@ -55,9 +55,8 @@ def parse_archives(archives: DataFrame) -> DataFrame:
             "path": F.col("path" if "path" in archives.columns else "file_name"),
         }
     )
-    blocks = with_layout(
-        unpack_blocks(labelled.select(*DELIVERY, "zip_bytes")), "header", "member_name"
-    )
+    unpacked = unpack_blocks(labelled.select(*DELIVERY, "zip_bytes"))
+    blocks = with_layout(unpacked, "header", "member_name")
     reason = F.col("reason")
     fault = F.coalesce(
         F.col("fault"),
@@ -92,9 +91,8 @@ def accepted_archives(inspected: DataFrame) -> DataFrame:
 
 def rejected_archives(inspected: DataFrame) -> DataFrame:
     """The faulty archives, each with its `reason` and the `path` where it can be examined."""
-    return inspected.where(F.col("fault").isNotNull()).select(
-        *DELIVERY, F.col("fault").alias("reason")
-    )
+    faulty = inspected.where(F.col("fault").isNotNull())
+    return faulty.select(*DELIVERY, F.col("fault").alias("reason"))
 
 
 def judge_archives(inspected: DataFrame) -> DataFrame:

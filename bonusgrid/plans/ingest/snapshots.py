@@ -29,18 +29,8 @@ from bonusgrid.sources.workspace import new_folder
 # Where a stored offer came from. Each source fills in the columns that it knows.
 ORIGIN = struct_of(archive_id=BIGINT, src_file=TEXT, line_no=BIGINT, offer_id=BIGINT)
 
-_LISTED = (
-    "feed",
-    "zip",
-    "city",
-    "consumption",
-    "offer_rank",
-    "snapshot_date",
-    "offer_id",
-    "provider",
-    "tariff_name",
-    "price_sum_net",
-)
+_OFFER = ("snapshot_date", "offer_id", "provider", "tariff_name", "price_sum_net")
+_LISTED = ("feed", "zip", "city", "consumption", "offer_rank", *_OFFER)
 
 
 def snapshot_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -72,9 +62,8 @@ def reconcile(market: DataFrame, stored: DataFrame) -> DataFrame:
     )
     name = snapshot_name(F.col("snapshot_date"), F.col("feed")).alias("snapshot_name")
     figures = ("input_rows", "stored_rows", "places", "price_total")
-    return before.join(after, list(SNAPSHOT), "left").select(
-        "feed", "snapshot_date", name, *figures
-    )
+    both = before.join(after, list(SNAPSHOT), "left")
+    return both.select("feed", "snapshot_date", name, *figures)
 
 
 class CurrentRankings:
@@ -100,15 +89,12 @@ class CurrentRankings:
         # Rank by rank first: that thins out repeats and old days before a series meets in one task.
         newest = F.struct(-F.unix_date("snapshot_date"), "offer_id")
         ranks = both.groupBy(*SERIES, "offer_rank").agg(
-            F.min_by(F.struct(*_LISTED[5:]), newest).alias("offer"),
+            F.min_by(F.struct(*_OFFER), newest).alias("offer"),
             F.min("first_seen").alias("first_seen"),
         )
-        dated = ranks.withColumn(
-            "first_seen", F.min("first_seen").over(Window.partitionBy(*SERIES))
-        )
-        self._table.replace(
-            keep_best(dated.select("*", "offer.*"), SERIES, [F.desc("snapshot_date")])
-        )
+        first_seen = F.min("first_seen").over(Window.partitionBy(*SERIES))
+        dated = ranks.select(*SERIES, "offer_rank", "offer.*", first_seen.alias("first_seen"))
+        self._table.replace(keep_best(dated, SERIES, [F.desc("snapshot_date")]))
 
 
 def snapshot_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

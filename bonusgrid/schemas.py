@@ -13,12 +13,16 @@ MONEY_TOTAL = T.DecimalType(22, 2)
 RATE = T.DecimalType(12, 6)
 EXACT_MONEY = T.DecimalType(18, 6)
 
+# A series is what the portal ranks day after day, and a ranking is one day of a series. A snapshot
+# is all rankings of a feed on one day. A run is one calculation on one day.
 CALCULATION = "bonuscalculation1_id"
 CAMPAIGN = "bonuscampaign_id"
 PLACE = ("zip", "city")
 SNAPSHOT = ("snapshot_date", "feed")
 SERIES = (*PLACE, "consumption", "feed")
 RANKING = (*SERIES, "snapshot_date")
+# The same columns in the order in which reports show them.
+SHOWN_RANKING = ("feed", "snapshot_date", *PLACE, "consumption")
 RUN = ("date_calculated", CALCULATION)
 
 

@@ -80,9 +80,8 @@ def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files in a folder, as the files arrive."""
-    return spark.readStream.schema(schema).option(
-        "maxFilesPerTrigger", files_per_batch
-    ).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.plans.calculation.configuration import Configuration
@@ -53,7 +54,7 @@ class LiveBonuses(StreamJob):
         affected = self._affected_partitions(arrived)
         if not affected:
             return
-        touched = self._offers.read(affected).select(*FEED_PLACE).distinct()
+        touched = broadcast_if_small(self._offers.read(affected).select(*FEED_PLACE).distinct())
         calculation = Calculation(self._offers.read(), *self._arguments)
         rows = join_null_safe(calculation.snapshot_rows, touched, FEED_PLACE, "left_semi")
         matches = calculation.match(calculation.terms, calculation.competitors(rows=rows))

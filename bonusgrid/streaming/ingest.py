@@ -44,10 +44,9 @@ class LiveIngest(StreamJob):
         newly_accepted = accepted.where(F.col("batch_id") == batch_id).select(*SNAPSHOT).distinct()
         changed = {(str(day), feed) for day, feed in newly_accepted.collect()}
         if changed:
-            records = self._records.read(
-                key for key in self._records.partitions() if key[:2] in changed
-            )
-            self.snapshots.replace(snapshot_offers(records, accepted), changed, rebalance=False)
+            kept = [key for key in self._records.partitions() if key[:2] in changed]
+            offers = snapshot_offers(self._records.read(kept), accepted)
+            self.snapshots.replace(offers, clear=changed, rebalance=False)
 
     def read(self) -> DataFrame:
         return self.snapshots.read().select(*OFFERS.names)

@@ -48,9 +48,8 @@ def test_a_day_equals_its_three_jobs_done_plainly(spark, data_dir, tmp_path):
     offers = plain_ingest.snapshot_offers(rows["feed_archives"])
     rows["market_snapshots"] += [offer for offer in offers if offer["snapshot_date"] == DAY]
     calculated = f"WITH {calculation_stages([DAY])} {REPLACED_RESULTS}"
-    rows["bonus_results"] = run_sql(
-        write_tables(tmp_path / "ingested", **rows), calculated
-    ).to_pylist()
+    ingested_dir = write_tables(tmp_path / "ingested", **rows)
+    rows["bonus_results"] = run_sql(ingested_dir, calculated).to_pylist()
     expected_dir = write_tables(tmp_path / "calculated", **rows | {"market_snapshots": []})
     assert assert_matches_sql(daily_bonus_run(spark, data_dir), expected_dir, CAMPAIGN_EXPORT)
 
@@ -61,9 +60,8 @@ def test_a_day_that_is_stopped_in_every_stage_ends_the_same(spark, tables, tmp_p
         with stopped_at(BusinessDay, stage, after=True):
             daily_bonus_run(spark, tables, DAY, work)
     sheets = daily_bonus_run(spark, tables, DAY, work)
-    assert rows_of(
-        sheets, "date_calculated", "Jahresbonus", "SOFORTBONUS"
-    ) == Counter([(DAY, 25, 20)])
+    bonuses = rows_of(sheets, "date_calculated", "Jahresbonus", "SOFORTBONUS")
+    assert bonuses == Counter([(DAY, 25, 20)])
     assert rows_of(ResultStore(spark, work).ledger(), "amount") == Counter([(1,)])
     assert len(Journal(spark, f"{work}/snapshots/commits").entries()) == 2
     failures = [entry.get("failed") for entry in Journal(spark, f"{work}/progress/{DAY}").entries()]
@@ -82,9 +80,8 @@ def test_the_commands_chain_from_landing_folder_to_archive(spark, tables, tmp_pa
     assert command(f"calculate {shared} --date {DAY} --calculations 1") == finished
     days = f"--first 2024-01-15 --last {DAY} --history {tables}"
     assert command(f"backfill {shared} {days} --calculations 1") == finished
-    assert command(
-        f"export {shared} --output {tmp_path}/out"
-    ) == (0, {"exported": [7], "failed": []})
+    exported = command(f"export {shared} --output {tmp_path}/out")
+    assert exported == (0, {"exported": [7], "failed": []})
     status, summary = command(f"day {shared} --date {DAY}")
     assert (status, summary["failed"]) == (1, ["ingest", "calculate"])
     assert (tmp_path / "out" / BUNDLE).read_bytes() == (tmp_path / "exports" / BUNDLE).read_bytes()

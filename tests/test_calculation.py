@@ -164,7 +164,7 @@ def test_a_backfill_resumes_with_the_unfinished_runs(calculation_of, store, stop
     assert sorted(row.date_calculated.day for row in store.results.read().collect()) == [10, 11, 13]
 
 
-def test_only_places_with_other_offers_or_terms_count_as_changed(calculation_of):
+def test_only_places_with_other_offers_or_terms_count_as_changed(spark, calculation_of):
     towns = ("same", "repriced", "vanished", "closed")
     calculation = calculation_of(
         market_snapshots=[dict(city=town, snapshot_date=YESTERDAY) for town in towns]
@@ -174,7 +174,8 @@ def test_only_places_with_other_offers_or_terms_count_as_changed(calculation_of)
         area_definition=[{}, dict(area_collection="south", available_bonus_until=YESTERDAY)],
         tariffs_available=[{}, dict(area_collection="south")],
     )
-    changed = changed_places(replace(calculation, days=[YESTERDAY, TODAY]))
+    stored = frame(spark, "bonus_results", dict(city="same"))
+    changed = changed_places(replace(calculation, days=[YESTERDAY, TODAY]), stored)
     assert rows_of(changed, "city") == Counter((town,) for town in towns[1:])
 
 
@@ -189,6 +190,22 @@ def test_an_updated_table_equals_a_full_run(spark, awkward_dir, tmp_path):
     assert rows_of(bonuses.read()) == rows_of(full.bands(), *BONUS) + kept
 
 
+def test_bonuses_kept_through_a_failed_day_go_once_their_area_has_closed(
+    spark, calculation_of, tmp_path
+):
+    first = date(2024, 1, 10)
+    calculation = calculation_of(
+        market_snapshots=[dict(snapshot_date=first), {}],
+        area_definition=[dict(available_bonus_until=first)],
+    )
+    inputs = (calculation.market, calculation.config)
+    bonuses = CurrentBonuses(spark, f"{tmp_path}/bonuses")
+    bonuses.start(*inputs, first)
+    assert bonuses.update(*inputs, YESTERDAY).isEmpty()
+    assert rows_of(bonuses.update(*inputs, TODAY), "copies_delta") == Counter([(-1,)])
+    assert bonuses.read().isEmpty()
+
+
 def plain_scores(calculation: Calculation) -> dict[int, tuple]:
     offers = calculation.competitors("households")
     rankings = defaultdict(list)

@@ -51,13 +51,9 @@ def test_strengths_equal_a_plain_power_iteration(spark, data_dir):
 
     result = provider_strength(spark, data_dir)
     assert result.columns == ["provider", "votes_cast", "votes_received", "strength"]
-    assert {name: rest for name, *rest in result.collect()} == {
-        name: [
-            cast[name],
-            received[name],
-            pytest.approx(scores[name], rel=1e-10),
-        ] for name in providers
-    }
+    rows = result.collect()
+    assert sorted(row[:3] for row in rows) == sorted((p, cast[p], received[p]) for p in providers)
+    assert {row.provider: row.strength for row in rows} == pytest.approx(scores, rel=1e-10)
 
 
 def test_twins_and_their_partners_are_grouped_as_if_all_pairs_were_compared(spark, tmp_path):

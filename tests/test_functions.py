@@ -44,10 +44,9 @@ def test_rounding_agrees_with_exact_fractions(spark, cases):
 def test_rounding_of_negative_values_and_unusable_steps(spark):
     values = [Decimal(text) for text in ("-7", "0.3", "7", "7", "7")]
     steps = [Decimal(5), Decimal("0.1"), Decimal(0), Decimal(-5), None]
-    assert evaluate(spark, money.round_up, values, steps) == [-5, Decimal("0.3"), None, None, None]
-    assert evaluate(
-        spark, money.round_down, values, steps
-    ) == [-10, Decimal("0.3"), None, None, None]
+    either_way = [Decimal("0.3"), None, None, None]
+    assert evaluate(spark, money.round_up, values, steps) == [-5, *either_way]
+    assert evaluate(spark, money.round_down, values, steps) == [-10, *either_way]
 
 
 def test_only_real_dates_in_the_exact_form_are_read(spark):

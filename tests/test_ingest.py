@@ -11,6 +11,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bonusgrid.analytics.price_history import changed_offers
 from bonusgrid.plans.ingest import deliveries, steps
 from bonusgrid.plans.ingest.lines import ingest_lines
 from bonusgrid.plans.ingest.snapshots import CurrentRankings, compact_history, snapshot_table
@@ -141,6 +142,14 @@ def test_a_plain_archive_is_dated_by_its_file_time(spark, tmp_path):
     )
 
 
+def test_reports_run_on_ingested_snapshots_in_their_load_order(spark, tmp_path):
+    next_day = datetime(2024, 1, 17, 8, tzinfo=UTC)
+    listed_twice = delivery(record(2, price="700"), record(1, price="650"), received_at=next_day)
+    ingest(spark, tmp_path, "landing", delivery(record(1, price="750")), listed_twice)
+    changes = changed_offers(snapshot_table(spark, f"{tmp_path}/snapshots").read())
+    assert rows_of(changes, "old_price", "new_price") == Counter([(750, 700)])
+
+
 def test_a_corrected_line_leaves_the_quarantine(spark, tmp_path):
     quarantine = StoredTable(spark, f"{tmp_path}/quarantine", SNAPSHOT)
 

@@ -86,9 +86,8 @@ def test_a_stored_rank_model_serves_known_and_unknown_places(spark, tmp_path):
     unknown = [dict(city=None, price_sum_net=1000), dict(consumption=1), dict(feed="other")]
     model = RankEstimator.load(spark, str(tmp_path))
     estimates = model.predict(frame(spark, "market_snapshots", *prices, *unknown))
-    assert dict(
-        rows_of(estimates, "offer_id", "predicted_rank").keys()
-    ) == {1: 1, 2: 2, 3: 6, 4: 6, 5: 3}
+    ranks = {row.offer_id: row.predicted_rank for row in estimates.collect()}
+    assert ranks == {1: 1, 2: 2, 3: 6, 4: 6, 5: 3}
 
 
 def test_repricing_risks_cover_every_held_out_night(spark, awkward_dir):
@@ -141,9 +140,8 @@ def test_segments_are_tight_and_numbered_by_price_level(spark, data_dir):
     segments = [points[rows[:, 2] == number] for number in (1, 2, 3, 4)]
     levels = [segment[:, 0].mean() for segment in segments]
     assert levels == sorted(levels)
-    assert sum(
-        len(segment) * segment.var(axis=0).sum() for segment in segments
-    ) <= 0.55 * points.size
+    scatter = sum(len(segment) * segment.var(axis=0).sum() for segment in segments)
+    assert scatter <= 0.55 * points.size
 
 
 @pytest.mark.parametrize("prices", [[500] * 3, [500, 500, 700, 900], [500] * 30 + [501, 502, 900]])

@@ -71,9 +71,21 @@ def test_medians_from_counts_are_exact(spark):
     df = table(spark, "key string, value long", [(k, v) for k, vs in groups.items() for v in vs])
     middles = ordered.middle_values(df.groupBy("key", "value").count(), ["key"], "value")
     assert rows_of(middles.select("key", "lower_middle", ordered.median())) == Counter(
-        (
-            key, statistics.median_low(values), statistics.median(values)
-        ) for key, values in groups.items()
+        (key, statistics.median_low(values), statistics.median(values))
+        for key, values in groups.items()
+    )
+
+
+@pytest.mark.parametrize("width", [1, 4, 100])
+def test_two_pass_medians_do_not_depend_on_the_buckets(spark, width):
+    draw = random.Random(5)
+    groups = {size: [draw.randrange(-9, 20) for _ in range(size)] for size in range(1, 40)}
+    df = table(spark, "key long, value long", [(k, v) for k, vs in groups.items() for v in vs])
+    bucket = F.floor(F.col("value") / width)
+    middles = ordered.middle_values_of_large_groups(df, ["key"], "value", bucket)
+    assert rows_of(middles) == Counter(
+        (key, statistics.median_low(values), statistics.median_high(values))
+        for key, values in groups.items()
     )
 
 

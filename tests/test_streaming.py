@@ -44,10 +44,8 @@ def test_a_batch_that_is_delivered_again_after_a_stop_counts_once(
 ):
     table, statement = JOBS[kind]
     config = Configuration.from_folder(spark, awkward_dir)
-    extra = {
-        monitors.BillingUsage: [config.calculations],
-        LiveBonuses: [config, TODAY],
-    }.get(kind, [])
+    arguments = {monitors.BillingUsage: [config.calculations], LiveBonuses: [config, TODAY]}
+    extra = arguments.get(kind, [])
     stream = replay(read_table(spark, awkward_dir, table))
     with stopped_at(kind, "apply", call=2, after=True):
         kind(spark, str(tmp_path), *extra).catch_up(stream)
@@ -70,9 +68,8 @@ def test_an_ingest_stopped_between_its_tables_resumes(spark, awkward_dir, tmp_pa
         plain_ingest.snapshot_offers(archives), OFFERS.names
     )
     rejected = [verdict for verdict in plain_ingest.judged(archives) if "offers" not in verdict]
-    assert rows_of(
-        job.quarantine(), "archive_id", "reason"
-    ) == tuples_of(rejected, ["archive_id", "status"])
+    quarantined = rows_of(job.quarantine(), "archive_id", "reason")
+    assert quarantined == tuples_of(rejected, ["archive_id", "status"])
 
 
 def test_a_correction_uncovers_another_lot_and_outlasts_a_late_original(spark, tmp_path, arrive):
@@ -84,9 +81,8 @@ def test_a_correction_uncovers_another_lot_and_outlasts_a_late_original(spark, t
     def at(hour: int) -> datetime:
         return datetime(2024, 1, 16, hour, tzinfo=UTC)
 
-    assert providers(
-        delivery(record(1, "first")), delivery(record(1, "hidden"), lot_id=2)
-    ) == ["first"]
+    two_lots = (delivery(record(1, "first")), delivery(record(1, "hidden"), lot_id=2))
+    assert providers(*two_lots) == ["first"]
     assert providers(delivery(archive_id=3, received_at=at(12))) == ["hidden"]
     assert providers(delivery(record(5, "late"), archive_id=4, received_at=at(10))) == ["hidden"]
 
