@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bonusgrid.functions.money import at_least_zero, round_up
-from bonusgrid.operators.rankings import is_own, ranked_offers
+from bonusgrid.operators.rankings import gathered_rankings, is_own, ranked_offers
 from bonusgrid.schemas import MONEY_SUM, RANKING, SHOWN_RANKING, SNAPSHOT
 from bonusgrid.settings import OWN_PROVIDER, TOP_RANK
 from bonusgrid.sources.tables import read_market
@@ -44,11 +44,11 @@ def cost_of_ranks(
 ) -> DataFrame:
     """The further bonus that the retailer's cheapest listed offer needs to match each rank."""
     own, price, need = is_own(own_provider), F.col("price_sum_net"), F.col("need")
-    own_price = F.min(F.when(own, price)).over(Window.partitionBy(*RANKING))
+    offers, rankings = gathered_rankings(market)
     weighted = F.sum(need.cast("double") * F.col("households"))
     return (
-        ranked_offers(market)
-        .withColumn("gap", own_price - price)
+        rankings.with_figures(offers, own_price=F.min(F.when(own, price)))
+        .withColumn("gap", F.col("own_price") - price)
         .where(~own & F.col("gap").isNotNull())
         .withColumn("need", round_up(at_least_zero(F.col("gap")), F.lit(step)))
         .groupBy("feed", "snapshot_date", "consumption", "offer_rank")
@@ -62,24 +62,20 @@ def cost_of_ranks(
     )
 
 
-def provider_ranks(market: DataFrame) -> DataFrame:
+def provider_ranks(offers: DataFrame) -> DataFrame:
     """Each provider's best rank in every ranking, and the most households its offers name."""
-    return (
-        ranked_offers(market)
-        .groupBy(*RANKING, "provider")
-        .agg(F.min("offer_rank").alias("rank"), F.max("households").alias("households"))
+    return offers.groupBy(*RANKING, "provider").agg(
+        F.min("offer_rank").alias("rank"), F.max("households").alias("households")
     )
 
 
 def visibility(market: DataFrame) -> DataFrame:
     """How often, and before how many households, each provider is at the top per snapshot."""
-    ranking = Window.partitionBy(*RANKING)
+    offers, rankings = gathered_rankings(market)
     rank, weight = F.col("rank"), F.col("weight")
     # Exactly one provider leads a ranking, so the led weights add up to the snapshot's weight.
     providers = checkpoint(
-        provider_ranks(market)
-        .withColumn("weight", F.max("households").over(ranking))
-        .withColumn("leads", rank == F.min(rank).over(ranking))
+        rankings.with_figures(provider_ranks(offers), weight=F.max("households"), lead=F.min(rank))
         .groupBy("feed", "snapshot_date", "provider")
         .agg(
             F.count("*").alias("rankings"),
@@ -87,7 +83,7 @@ def visibility(market: DataFrame) -> DataFrame:
             F.count_if(rank <= TOP_RANK).alias("top3_places"),
             F.avg(rank).alias("mean_rank"),
             _sum_if(rank <= TOP_RANK, weight).alias("top_weight"),
-            _sum_if(F.col("leads"), weight).alias("led_weight"),
+            _sum_if(rank == F.col("lead"), weight).alias("led_weight"),
         )
     )
     totals = providers.groupBy(*SNAPSHOT).agg(F.sum("led_weight").alias("all_weight"))
@@ -104,11 +100,10 @@ def top_rivals(
 ) -> DataFrame:
     """Per town, the competitors that rank ahead of the retailer most often."""
     own = is_own(own_provider)
-    own_rank = F.min(F.when(own, F.col("rank"))).over(Window.partitionBy(*RANKING))
+    offers, rankings = gathered_rankings(market)
     strongest = Window.partitionBy("city").orderBy(F.desc("wins"), "meetings", "provider")
     return (
-        provider_ranks(market)
-        .withColumn("own_rank", own_rank)
+        rankings.with_figures(provider_ranks(offers), own_rank=F.min(F.when(own, F.col("rank"))))
         .where(~own & F.col("provider").isNotNull() & F.col("own_rank").isNotNull())
         .groupBy("city", "provider")
         .agg(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bonusgrid.functions.dates import parse_compact_date
 from bonusgrid.functions.money import at_least_zero
+from bonusgrid.operators.groups import gather
 from bonusgrid.operators.ordered import middle_values
-from bonusgrid.operators.placement import broadcast_if_small, colocate
+from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.rankings import load_order, place
 from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.plans.calculation.engine import with_snapshot
@@ -76,28 +77,21 @@ def export_ages(market: DataFrame) -> DataFrame:
 def faulty_rankings(market: DataFrame) -> DataFrame:
     """The rankings with repeated, conflicting, missing or unpriced ranks, or unordered prices."""
     content = F.struct("provider", "tariff_name", "price_sum_net")
-    ranks = (
-        colocate(market, RANKING)
-        .groupBy(*RANKING, "offer_rank")
-        .agg(
-            F.count("*").alias("copies"),
-            (F.min(content) != F.max(content)).alias("conflicting"),
-            F.min_by("price_sum_net", load_order(market)).alias("price"),
-        )
+    rows, rankings = gather(market, RANKING, ["offer_rank"])
+    ranks = rows.groupBy(*RANKING, "offer_rank").agg(
+        F.count("*").alias("copies"),
+        (F.min(content) != F.max(content)).alias("conflicting"),
+        F.min_by("price_sum_net", load_order(market)).alias("price"),
     )
-    by_rank = Window.partitionBy(*RANKING).orderBy("offer_rank")
-    better = by_rank.rowsBetween(Window.unboundedPreceding, -1)
     faults = {
         "repeated_rows": F.sum("copies") - F.count("*"),
         "conflicting_ranks": F.count_if("conflicting"),
         "missing_ranks": at_least_zero(F.max("offer_rank")) - F.count_if(F.col("offer_rank") >= 1),
         "unpriced_ranks": F.count_if(F.col("price").isNull()),
-        "price_inversions": F.count_if("undercuts"),
+        "price_inversions": F.count_if(F.col("price") < F.col("price_above")),
     }
     return (
-        ranks.withColumn(
-            "undercuts", F.col("price") < F.last("price", ignorenulls=True).over(better)
-        )
+        rankings.with_previous(ranks, "offer_rank", "price", "price_above")
         .groupBy(*SHOWN_RANKING)
         .agg(
             F.sum("copies").alias("offers"), *(count.alias(name) for name, count in faults.items())

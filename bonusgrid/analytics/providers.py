@@ -1,10 +1,10 @@
 """Providers as a network: who beats whom, who moves together, and how far each reaches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.operators.graph import page_rank, with_component
-from bonusgrid.operators.rankings import overnight_moves, place_hash, ranked_offers
+from bonusgrid.operators.rankings import gathered_rankings, overnight_moves, place_hash
 from bonusgrid.operators.similarity import pairs_sharing, set_signature
 from bonusgrid.schemas import PLACE, RANKING, SNAPSHOT
 from bonusgrid.settings import TOP_RANK
@@ -21,12 +21,14 @@ SKETCH_PRECISION = 14
 
 def strengths(market: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
     """PageRank over votes: every offer votes for the provider that is listed just above it."""
-    above = F.lag("provider").over(Window.partitionBy(*RANKING).orderBy("offer_rank"))
+    offers, rankings = gathered_rankings(market)
+    provider = F.col("provider")
+    named = offers.where(provider.isNotNull()).select(
+        *RANKING, "offer_rank", provider.alias("source")
+    )
     # Offers that cast no vote stay, with a null target, so that every provider is a source.
     ballots = stage(
-        ranked_offers(market)
-        .where(F.col("provider").isNotNull())
-        .select(F.col("provider").alias("source"), above.alias("above"))
+        rankings.with_previous(named, "offer_rank", "source", "above")
         .groupBy("source", F.nullif(F.col("above"), F.col("source")).alias("target"))
         .agg(F.count_if(F.col("above") != F.col("source")).alias("votes"))
     )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from bonusgrid.functions.money import at_least_zero
 from bonusgrid.operators.bands import (
+    BOUNDS,
     FROM,
     UNTIL,
-    earlier_bands,
     is_forward,
     merge_touching,
     overlapping_pairs,
 )
+from bonusgrid.operators.groups import gather
 from bonusgrid.operators.pricing import total_bonus
 from bonusgrid.operators.rankings import calendar_of, face_previous_day
 from bonusgrid.operators.relational import keep_latest
@@ -24,16 +25,17 @@ LISTING = (CALCULATION, "date_calculated", "pid", *PLACE)
 
 def faulty_bands(results: DataFrame) -> DataFrame:
     """The tariffs and places of a run whose bands repeat, overlap, leave gaps or run backwards."""
-    start, end = (F.when(is_forward(), F.col(bound)) for bound in (FROM, UNTIL))
+    start, end = (F.when(is_forward(), F.col(bound)) for bound in BOUNDS)
     covered, doubled, shared = F.col("covered_to"), F.col("doubled_to"), F.col("shared_to")
+    rows, listings = gather(results, LISTING, BOUNDS)
     # Going up by start, a band shares a stretch with the earlier ones. Only what reaches beyond
     # the stretches shared so far is new overlap.
     swept = (
-        results.groupBy(*LISTING, FROM, UNTIL)
+        rows.groupBy(*LISTING, *BOUNDS)
         .count()
-        .withColumn("covered_to", F.max(end).over(earlier_bands(LISTING)))
+        .transform(listings.with_earlier_maxima, BOUNDS, covered_to=end)
         .withColumn("shared_to", F.when(start <= covered, F.least(end, covered)))
-        .withColumn("doubled_to", F.max(shared).over(earlier_bands(LISTING)))
+        .transform(listings.with_earlier_maxima, BOUNDS, doubled_to=shared)
     )
     faults = {
         "repeated_bands": F.sum("count") - F.count("*"),

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.groups import gather
 from bonusgrid.operators.relational import join_null_safe
+from bonusgrid.sources.workspace import stage
 
 FROM = "consumption_from"
 UNTIL = "consumption_until"
+BOUNDS = (FROM, UNTIL)
 
 
 def holds(value: str) -> Column:
@@ -21,11 +24,6 @@ def is_forward() -> Column:
     return F.col(FROM) <= F.col(UNTIL)
 
 
-def earlier_bands(keys: Sequence[str]) -> WindowSpec:
-    """The bands of the same group that start before the row's own."""
-    return Window.partitionBy(*keys).orderBy(FROM, UNTIL).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def join_next_band(df: DataFrame, bands: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     """Give each row the band with the smallest upper bound at or above its `consumption`.
 
@@ -58,12 +56,13 @@ def close_bands(
 
 def merge_touching(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the bands of a group that overlap or touch, counting them in `source_rows`."""
-    distinct = df.where(is_forward()).groupBy(*keys, FROM, UNTIL).count()
-    reached = F.max(UNTIL).over(earlier_bands(keys))
-    so_far = Window.partitionBy(*keys).orderBy(FROM, UNTIL)
+    rows, groups = gather(df.where(is_forward()), keys, BOUNDS)
+    detached = F.when(F.try_subtract(FROM, F.lit(1)) > F.col("_reached"), 1).otherwise(0)
     return (
-        distinct.withColumn("_detached", F.try_subtract(FROM, F.lit(1)) > reached)
-        .withColumn("_stretch", F.count_if("_detached").over(so_far))
+        rows.groupBy(*keys, *BOUNDS)
+        .count()
+        .transform(groups.with_earlier_maxima, BOUNDS, _reached=F.col(UNTIL))
+        .transform(groups.with_running_totals, BOUNDS, _stretch=detached)
         .groupBy(*keys, "_stretch")
         .agg(
             F.min(FROM).alias(FROM), F.max(UNTIL).alias(UNTIL), F.sum("count").alias("source_rows")
@@ -81,14 +80,15 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     The rows of `df` must be distinct.
     """
     details = [name for name in df.columns if name not in (*keys, FROM, UNTIL)]
-    bounds = df.where(is_forward()).select(
+    rows, groups = gather(stage(df.where(is_forward())), keys, [*BOUNDS, *details])
+    bounds = rows.select(
         *keys,
         F.struct(FROM, UNTIL, *details).alias("band"),
         F.posexplode(F.array(FROM, UNTIL)).alias("_is_end", "_bound"),
     )
-    sweep = Window.partitionBy(*keys).orderBy("_bound", "_is_end", "band")
+    sweep = ("_bound", "_is_end", "band")
     numbered = (
-        bounds.withColumn("_started", F.count_if(F.col("_is_end") == 0).over(sweep))
+        groups.with_running_totals(bounds, sweep, _started=1 - F.col("_is_end"))
         .groupBy(*keys, "band")
         .agg(F.min("_started").alias("_number"), F.max("_started").alias("_last_partner"))
     )

@@ -1,6 +1,6 @@
 """Running totals and medians for groups that are too large to be sorted in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,31 +13,19 @@ from bonusgrid.sources.workspace import checkpoint
 def running_totals(
     df: DataFrame, keys: Sequence[str], order: Ordering, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, for each non-null amount, its sum over the group's rows up to and including this one.
+    """Add, for each non-null amount, its sum over the group's rows up to and including this one."""
 
-    The rows are cut into sorted slices. Each slice adds up its own rows, starting from the totals
-    of the slices before it, so only one row per slice and group is ever brought together.
-    """
-    # Range boundaries come from a sample. The checkpoint keeps them the same for both readers.
-    sliced = checkpoint(
-        df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sliced.groupBy(*keys, "_slice").agg(
-        *(
-            F.sum(F.sum(amount)).over(earlier).alias(f"_start_{name}")
-            for name, amount in amounts.items()
-        )
-    )
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    return join_null_safe(sliced, broadcast_if_small(starts), ["_slice", *keys]).select(
-        *df.columns,
-        *(
-            (F.sum(amount).over(so_far) + F.coalesce(f"_start_{name}", F.lit(0))).alias(name)
-            for name, amount in amounts.items()
-        ),
-    )
+    def add(own: Column, carried: Column) -> Column:
+        return own + F.coalesce(carried, F.lit(0))
+
+    return _in_slices(df, keys, order, amounts, F.sum, add, last_row=Window.currentRow)
+
+
+def earlier_maxima(
+    df: DataFrame, keys: Sequence[str], order: Ordering, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add, for each value, the greatest one among the group's rows before this one."""
+    return _in_slices(df, keys, order, values, F.max, F.greatest, last_row=-1)
 
 
 def middle_values(
@@ -83,6 +71,37 @@ def median() -> Column:
     return (F.col("lower_middle") + F.col("upper_middle")).cast("double") / 2
 
 
+def _in_slices(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Ordering,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    last_row: int,
+) -> DataFrame:
+    """A running aggregate over rows that are cut into sorted slices.
+
+    Each slice runs over its own rows and combines that with what the slices before it carry over,
+    so only one row per slice and group is ever brought together.
+    """
+    # Range boundaries come from a sample. The checkpoint keeps them the same for both readers.
+    ranged = df.repartitionByRange(*keys, *order)
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, last_row)
+    carries, results = [], []
+    for name, value in values.items():
+        carries.append(aggregate(aggregate(value)).over(earlier).alias(f"_carry_{name}"))
+        results.append(combine(aggregate(value).over(so_far), F.col(f"_carry_{name}")).alias(name))
+    # Only the first group of a slice can have begun in an earlier one.
+    per_slice = sliced.groupBy(*keys, "_slice").agg(*carries)
+    carried = per_slice.dropna("all", subset=[f"_carry_{name}" for name in values])
+    joined = join_null_safe(sliced, broadcast_if_small(carried), ["_slice", *keys], "left")
+    return joined.select(*df.columns, *results)
+
+
 def _past_half(keys: Sequence[str], order: str) -> Column:
     """By how many the group's offers up to and including this row outnumber the later ones."""
     ascending = Window.partitionBy(*keys).orderBy(order)

@@ -19,15 +19,15 @@ MOST_TASKS = 100_000
 FEWEST_BYTES_PER_SCAN_TASK = 16 * 1024**2
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a frame once and mark it for broadcast if its rows fit in `max_bytes`.
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a frame once and mark it for broadcast if its rows fit in `BROADCAST_BYTES`.
 
     A larger frame comes back unmarked, so its joins shuffle and Spark splits skewed partitions.
     """
     row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + 16 * len(df.columns)
     stored = checkpoint(df)
     (size,) = stored.agg(F.sum(row_bytes)).first()
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:

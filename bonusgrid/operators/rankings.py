@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.groups import Groups, gather
 from bonusgrid.operators.placement import broadcast_if_small, colocate
 from bonusgrid.operators.relational import keep_first
 from bonusgrid.schemas import PLACE, RANKING
@@ -44,6 +45,12 @@ def ranked_offers(market: DataFrame, together: Sequence[str] = RANKING) -> DataF
     return first_per_rank(colocate(market, together))
 
 
+def gathered_rankings(market: DataFrame) -> tuple[DataFrame, Groups]:
+    """One offer per rank, and the means to compare it with the rest of its ranking."""
+    rows, rankings = gather(market, RANKING, ["offer_rank"])
+    return first_per_rank(rows), rankings
+
+
 def place_households(market: DataFrame) -> DataFrame:
     """The greatest number of households that the portal ever gave for each place."""
     return market.groupBy(*PLACE).agg(F.max("households").alias("households"))

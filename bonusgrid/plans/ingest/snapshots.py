@@ -3,14 +3,13 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bonusgrid.functions.names import snapshot_name
-from bonusgrid.operators.placement import colocate
+from bonusgrid.operators.groups import gather
 from bonusgrid.operators.rankings import first_per_rank, place
-from bonusgrid.operators.relational import keep_best
 from bonusgrid.schemas import (
     BIGINT,
     DATE,
@@ -85,16 +84,17 @@ class CurrentRankings:
         """
         stored = self._table.read(offers.select("feed").distinct().collect())
         arrived = offers.select(*_LISTED, F.col("snapshot_date").alias("first_seen"))
-        both = colocate(stored.unionByName(arrived), SERIES)
-        # Rank by rank first: that thins out repeats and old days before a series meets in one task.
+        both, series = gather(stored.unionByName(arrived), SERIES, ["offer_rank"])
+        # Rank by rank first: that leaves a series no more rows than it has ranks.
         newest = F.struct(-F.unix_date("snapshot_date"), "offer_id")
         ranks = both.groupBy(*SERIES, "offer_rank").agg(
             F.min_by(F.struct(*_OFFER), newest).alias("offer"),
             F.min("first_seen").alias("first_seen"),
         )
-        first_seen = F.min("first_seen").over(Window.partitionBy(*SERIES))
-        dated = ranks.select(*SERIES, "offer_rank", "offer.*", first_seen.alias("first_seen"))
-        self._table.replace(keep_best(dated, SERIES, [F.desc("snapshot_date")]))
+        day = F.col("offer.snapshot_date")
+        dated = series.with_figures(ranks, earliest=F.min("first_seen"), latest=F.max(day))
+        current = dated.where(day == F.col("latest")).withColumn("first_seen", F.col("earliest"))
+        self._table.replace(current.select(*SERIES, "offer_rank", "offer.*", "first_seen"))
 
 
 def snapshot_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,14 +131,13 @@ def test_a_token_that_everyone_holds_pairs_nobody(spark):
     assert similarity.pairs_sharing(everyone, "member", ["token"], 5).isEmpty()
 
 
-def test_a_frame_is_broadcast_only_if_it_was_measured_as_small(spark, settings_of):
+def test_a_frame_is_broadcast_only_if_it_was_measured_as_small(spark, settings_of, monkeypatch):
     settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     side = spark.range(100).withColumn("nested", F.struct(F.repeat(F.lit("x"), 1000)))
 
     def plan(max_bytes: int) -> str:
-        return final_plan(
-            spark.range(1000).join(placement.broadcast_if_small(side, max_bytes), "id")
-        )
+        monkeypatch.setattr(placement, "BROADCAST_BYTES", max_bytes)
+        return final_plan(spark.range(1000).join(placement.broadcast_if_small(side), "id"))
 
     assert "BroadcastHashJoin" in plan(200_000)
     assert "Broadcast" not in plan(50_000)
