@@ -48,14 +48,14 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
     Headers stay in, as `line_no` 1. Whatever has no records gives one row without a `line_no`.
     """
-    labelled = archives.withColumns(
-        {
-            "feed": feed_of_archive(F.col("file_name")),
-            "snapshot_date": business_date(F.col("received_at")),
-            "path": F.col("path" if "path" in archives.columns else "file_name"),
-        }
-    )
-    unpacked = unpack_blocks(labelled.select(*DELIVERY, "zip_bytes"))
+    labels = {
+        "feed": feed_of_archive(F.col("file_name")),
+        "snapshot_date": business_date(F.col("received_at")),
+        "path": F.col("file_name"),
+    }
+    # Archives from a landing folder bring their own day and path.
+    lacking = {name: label for name, label in labels.items() if name not in archives.columns}
+    unpacked = unpack_blocks(archives.withColumns(lacking).select(*DELIVERY, "zip_bytes"))
     blocks = with_layout(unpacked, "header", "member_name")
     reason = F.col("reason")
     fault = F.coalesce(

@@ -8,6 +8,7 @@ from contextlib import suppress
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -130,15 +131,18 @@ def test_a_faulty_correction_is_quarantined_and_supersedes_nothing(spark, tmp_pa
     assert rows_of(stored, "provider") == Counter([("early",)])
 
 
-def test_a_plain_archive_is_dated_by_its_file_time(spark, tmp_path):
-    (tmp_path / "landing").mkdir()
-    archive = tmp_path / "landing" / "Gas_Gewerbe.zip"
+@pytest.mark.parametrize(
+    ("folder", "day"), [("new", date(2024, 3, 2)), ("2024-02-01", date(2024, 2, 1))]
+)
+def test_a_plain_archive_is_dated_by_its_folder_or_its_file_time(spark, tmp_path, folder, day):
+    archive = tmp_path / "landing" / folder / "Gas_Gewerbe.zip"
+    archive.parent.mkdir(parents=True)
     archive.write_bytes(delivery(record())["zip_bytes"])
     os.utime(archive, (0, datetime(2024, 3, 1, 23, 30, tzinfo=UTC).timestamp()))
-    deliveries.ingest_landing(spark, str(archive.parent), f"{tmp_path}/snapshots")
+    deliveries.ingest_landing(spark, f"{tmp_path}/landing", f"{tmp_path}/snapshots")
     stored = snapshot_table(spark, f"{tmp_path}/snapshots").read()
     assert rows_of(stored, *SNAPSHOT, "export_date", "zip", "price_sum_net", "kwh_rate") == Counter(
-        [(date(2024, 3, 2), "Gas_Gewerbe", "20240116", "01067", Decimal("742.5"), Decimal("0.285"))]
+        [(day, "Gas_Gewerbe", "20240116", "01067", Decimal("742.5"), Decimal("0.285"))]
     )
 
 
