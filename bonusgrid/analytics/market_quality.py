@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bonusgrid.functions.dates import parse_compact_date
 from bonusgrid.functions.money import at_least_zero
 from bonusgrid.operators.groups import gather
-from bonusgrid.operators.ordered import middle_values
+from bonusgrid.operators.ordered import middle_prices
 from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.rankings import load_order, place
 from bonusgrid.operators.relational import join_null_safe
@@ -117,8 +117,7 @@ def suspect_prices(market: DataFrame) -> DataFrame:
         .where("doubt")
     )
     examined = stage(priced.join(broadcast_if_small(doubtful), "ranking_hash", "left_semi"))
-    counts = examined.groupBy(*RANKING, price).count()
-    medians = middle_values(counts, RANKING, "price_sum_net", F.sum("count").alias("offers"))
+    medians = middle_prices(examined, RANKING, "price_sum_net", F.count("*").alias("offers"))
     return (
         join_null_safe(examined, broadcast_if_small(medians), RANKING)
         .select(

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.analytics.market_quality import listed_bonus
-from bonusgrid.functions.money import price_bracket
-from bonusgrid.operators.ordered import median, middle_values_of_large_groups
+from bonusgrid.operators.ordered import median, middle_prices_of_large_groups
 from bonusgrid.operators.rankings import first_per_rank, ranked_offers
 from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.schemas import PLACE, SNAPSHOT
@@ -17,9 +16,6 @@ LEVEL = ("feed", "snapshot_date", "consumption")
 # How many leading characters of the postcode name an area. The country has no code.
 AREA_CODE_LENGTHS = {"district": 2, "zone": 1, "country": None}
 
-# The search for a median narrows down to prices within about this fraction of each other.
-MEDIAN_BUCKET_WIDTH = 0.02
-
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # An estimated quantile is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 1_000
@@ -41,8 +37,7 @@ def regional_prices(market: DataFrame) -> DataFrame:
         F.avg(F.col("bonus").cast("double")).alias("mean_bonus"),
     )
     providers = in_areas.groupBy(*area).agg(F.count_distinct("provider").alias("providers"))
-    bucket = price_bracket(price, MEDIAN_BUCKET_WIDTH)
-    middles = middle_values_of_large_groups(in_areas, area, "price_sum_net", bucket)
+    middles = middle_prices_of_large_groups(in_areas, area, "price_sum_net")
     levels = ("min_price", "mean_price", median().alias("median_price"), "mean_bonus")
     return (
         figures.transform(join_null_safe, providers, area)

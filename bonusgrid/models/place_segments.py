@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonusgrid.operators.ordered import median, middle_values
-from bonusgrid.operators.placement import broadcast_if_small, colocate
+from bonusgrid.operators.ordered import median, middle_prices
+from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.schemas import PLACE, RANKING, SNAPSHOT
 from bonusgrid.sources.files import Journal
 from bonusgrid.sources.tables import read_market
@@ -25,11 +25,8 @@ def place_profiles(market: DataFrame) -> DataFrame:
     A ranking's level is its median price relative to all places with that feed, day and
     consumption. Its discount is how far its lowest price lies below its median.
     """
-    priced = colocate(market.where("price_sum_net > 0"), RANKING)
-    counts = priced.groupBy(*RANKING, "price_sum_net").count()
-    rankings = stage(
-        middle_values(counts, RANKING, "price_sum_net", F.min("price_sum_net").alias("lowest"))
-    )
+    priced, lowest = market.where("price_sum_net > 0"), F.min("price_sum_net").alias("lowest")
+    rankings = stage(middle_prices(priced, RANKING, "price_sum_net", lowest))
     peers = [*SNAPSHOT, "consumption"]
     middles = F.sum(F.col("lower_middle") + F.col("upper_middle")).cast("double")
     usual = rankings.groupBy(*peers).agg((middles / F.count("*") / 2).alias("usual"))

@@ -7,18 +7,19 @@ had anywhere for that consumption, and failing that the mean rank of the feed.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.functions.money import price_bracket
 from bonusgrid.models.holdout import in_newest_snapshot
+from bonusgrid.operators.groups import gather
 from bonusgrid.operators.placement import broadcast_if_small
-from bonusgrid.operators.rankings import first_per_rank, ranked_offers
-from bonusgrid.operators.relational import join_null_safe
+from bonusgrid.operators.rankings import first_per_rank
+from bonusgrid.operators.relational import union_all
 from bonusgrid.schemas import SERIES, SHOWN_RANKING
 from bonusgrid.sources.store import StoredTable, save_table
 from bonusgrid.sources.tables import read_market
-from bonusgrid.sources.workspace import new_folder
+from bonusgrid.sources.workspace import new_folder, stage
 
 # Prices within about this fraction of each other share a bracket.
 BRACKET_WIDTH = 0.02
@@ -26,16 +27,17 @@ BRACKET_WIDTH = 0.02
 
 @dataclass(frozen=True)
 class RankEstimator:
-    """The stored `ladders`: per series, the rank of the prices above `low` and up to `high`."""
+    """The stored `ladders`: per series, the rank of the prices from each `low` to the next."""
 
     ladders: DataFrame
 
     @classmethod
-    def fit(cls, offers: DataFrame, folder: str) -> "RankEstimator":
-        """Learn from priced offers, of which there is one per ranking and rank."""
-        upwards, price = Window.partitionBy(*SERIES).orderBy("price"), F.col("price")
-        ladders = (
-            offers.groupBy(*SERIES, "offer_rank")
+    def fit(cls, market: DataFrame, folder: str) -> "RankEstimator":
+        """Learn from the priced offers of `market`, and store the model in `folder`."""
+        rows, series = gather(market, SERIES, ["offer_rank"])
+        rungs = (
+            _priced_offers(rows)
+            .groupBy(*SERIES, "offer_rank")
             .agg(F.max_by("price_sum_net", "snapshot_date").cast("double").alias("price"))
             .groupBy(*SERIES, "price")
             .agg(
@@ -43,10 +45,10 @@ class RankEstimator:
                 F.count("*").alias("ranks"),
                 F.sum("offer_rank").alias("rank_sum"),
             )
-            .withColumn("low", (price + F.lag(price).over(upwards)) / 2)
-            .withColumn("high", (price + F.lead(price).over(upwards)) / 2)
         )
-        return cls(save_table(ladders, folder))
+        halfway = F.coalesce((F.col("price") + F.col("cheaper")) / 2, F.lit(float("-inf")))
+        ladders = series.with_previous(rungs, "price", "price", "cheaper")
+        return cls(save_table(ladders.withColumn("low", halfway).drop("cheaper"), folder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RankEstimator":
@@ -55,15 +57,18 @@ class RankEstimator:
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_rank` to the offers of the feeds that the model has seen."""
         price = F.col("price_sum_net").cast("double")
-        on_rung = F.coalesce((price > F.col("low")) & (price <= F.col("high")), F.lit(True))
-        rungs = self.ladders.select(*SERIES, "low", "high", "rung")
+        # Sorted among the rungs of its series, an offer takes the last rung before it.
+        asked = offers.select("*", _bracket(price), F.array(price, F.lit(1.0)).alias("position"))
+        rungs = self.ladders.select(*SERIES, F.array("low", F.lit(0.0)).alias("position"), "rung")
+        rows, series = gather(stage(union_all([asked, rungs])), SERIES, asked.columns)
         mean_rank = F.sum("rank_sum") / F.sum("ranks")
         similar = self.ladders.groupBy("feed", "consumption", _bracket(F.col("price")))
         by_bracket = broadcast_if_small(similar.agg(mean_rank.alias("bracket_rank")))
         by_feed = broadcast_if_small(self.ladders.groupBy("feed").agg(mean_rank.alias("feed_rank")))
-        estimate = F.greatest(F.coalesce("rung", "bracket_rank", "feed_rank"), F.lit(1.0))
+        estimate = F.greatest(F.coalesce("local_rank", "bracket_rank", "feed_rank"), F.lit(1.0))
         return (
-            join_null_safe(offers.select("*", _bracket(price)), rungs, SERIES, "left", on_rung)
+            series.with_previous(rows, "position", "rung", "local_rank")
+            .where(F.col("rung").isNull())
             .join(by_bracket, ["feed", "consumption", "bracket"], "left")
             .join(by_feed, "feed")
             .select(*offers.columns, estimate.alias("predicted_rank"))
@@ -72,9 +77,9 @@ class RankEstimator:
 
 def backtest_ranks(market: DataFrame, folder: str) -> DataFrame:
     """Train on earlier snapshots, store the model in `folder`, and rank the newest offers."""
-    held_out, priced = in_newest_snapshot(market), F.col("price_sum_net").isNotNull()
-    model = RankEstimator.fit(ranked_offers(market.where(~held_out), SERIES).where(priced), folder)
-    newest = first_per_rank(market.where(held_out)).where(priced)
+    held_out = in_newest_snapshot(market)
+    model = RankEstimator.fit(market.where(~held_out), folder)
+    newest = _priced_offers(market.where(held_out))
     return model.predict(newest.select("offer_id", *SHOWN_RANKING, "price_sum_net", "offer_rank"))
 
 
@@ -83,5 +88,9 @@ def offer_rank_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_ranks(read_market(spark, data_dir), new_folder(spark, "rank-model"))
 
 
+def _priced_offers(market: DataFrame) -> DataFrame:
+    return first_per_rank(market).where(F.col("price_sum_net").isNotNull())
+
+
 def _bracket(price: Column) -> Column:
     return price_bracket(price, BRACKET_WIDTH).alias("bracket")

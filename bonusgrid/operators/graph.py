@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.placement import salted_join
 from bonusgrid.sources.workspace import checkpoint, stage
 from bonusgrid.tasks.forest import to_stars
 
@@ -87,8 +88,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     scores = nodes.sparkSession.range(1).select(
         everyone.alias("id"), F.lit(1 / count).alias("score")
     )
+    with_links = salted_join(links, "id")
     for iteration in range(1, iterations + 1):
-        received = scores.hint("shuffle_hash").join(links, "id").groupBy(F.col("next").alias("id"))
+        received = with_links(scores).groupBy(F.col("next").alias("id"))
         scores = received.agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             scores = checkpoint(scores)

@@ -46,9 +46,9 @@ class Groups:
         if self.small:
             earlier = self._up_to([order], -1)
             return df.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
-        known = F.when(F.col(value).isNotNull(), F.struct(order, value))
+        known = F.when(F.col(value).isNotNull(), F.struct(order, F.col(value).alias("_value")))
         latest = self.with_earlier_maxima(df, [order], **{name: known})
-        return latest.withColumn(name, F.col(name)[value])
+        return latest.withColumn(name, F.col(name)["_value"])
 
     def _up_to(self, order: Ordering, last_row: int) -> WindowSpec:
         in_order = Window.partitionBy(*self.keys).orderBy(*order)
@@ -60,8 +60,8 @@ def gather(df: DataFrame, keys: Sequence[str], member: Sequence[str]) -> tuple[D
 
     A group that is crowded only by repeats is small by then.
     """
-    rows = placement.colocate(df, keys)
-    if rows is not df:
-        return rows, Groups(keys, small=True)
+    together = placement.try_colocate(df, keys)
+    if together is not None:
+        return together, Groups(keys, small=True)
     (members,) = df.agg(F.approx_count_distinct(F.xxhash64(*member))).first()
-    return rows, Groups(keys, small=members <= placement.HARMLESS_GROUP_ROWS)
+    return df, Groups(keys, small=members <= placement.HARMLESS_GROUP_ROWS)

@@ -5,10 +5,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bonusgrid.operators.placement import broadcast_if_small
+from bonusgrid.functions.money import price_bracket
+from bonusgrid.operators.placement import broadcast_if_small, try_colocate
 from bonusgrid.operators.relational import Ordering, join_null_safe
 from bonusgrid.sources.workspace import checkpoint
 
+MEDIAN_BRACKET_WIDTH = 0.02
+
 
 def running_totals(
     df: DataFrame, keys: Sequence[str], order: Ordering, amounts: Mapping[str, Column]
@@ -28,41 +31,39 @@ def earlier_maxima(
     return _in_slices(df, keys, order, values, F.max, F.greatest, last_row=-1)
 
 
-def middle_values(
-    counts: DataFrame, keys: Sequence[str], value: str, *figures: Column
-) -> DataFrame:
-    """Each group's `lower_middle` and `upper_middle` value, beside any further `figures`.
+def middle_prices(df: DataFrame, keys: Sequence[str], price: str, figure: Column) -> DataFrame:
+    """Each group's `lower_middle` and `upper_middle` non-null price, and one further aggregate."""
+    together = try_colocate(df, keys)
+    if together is None:
+        middles = middle_prices_of_large_groups(df, keys, price)
+        return join_null_safe(middles, df.groupBy(*keys).agg(figure), keys)
+    counted = together.withColumn("count", F.lit(1))
+    placed = counted.withColumn("_past_half", _past_half(keys, price))
+    return _middles(placed, keys, price, figure)
 
-    Each row of `counts` stands for `count` offers with one non-null value. The work on a group
-    therefore depends on how many different prices there are, not on how many offers.
-    """
-    return _middles(counts.withColumn("_past_half", _past_half(keys, value)), keys, value, *figures)
 
+def middle_prices_of_large_groups(df: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
+    """The middle prices, found in two passes that never sort or shuffle most of the rows.
 
-def middle_values_of_large_groups(
-    df: DataFrame, keys: Sequence[str], value: str, bucket: Column
-) -> DataFrame:
-    """The middle values of plain rows, in two passes that never sort or shuffle most of them.
-
-    `bucket` must not fall as the value rises. The first pass counts rows per bucket to find the
-    buckets that hold the middle. Only their rows take part in the second.
+    The first pass counts rows per price bracket to find the brackets that hold the middle. The
+    second counts the distinct prices within those.
     """
-    rows = df.withColumn("_bucket", bucket)
+    rows = df.withColumn("_bracket", price_bracket(F.col(price), MEDIAN_BRACKET_WIDTH))
     past, count = F.col("_past_half"), F.col("count")
     central = (
-        rows.groupBy(*keys, "_bucket")
+        rows.groupBy(*keys, "_bracket")
         .count()
-        .withColumn("_past_half", _past_half(keys, "_bucket"))
+        .withColumn("_past_half", _past_half(keys, "_bracket"))
         .where((past >= 0) & (past <= 2 * count))
-        .select(*keys, "_bucket", (past - 2 * count).alias("_before"))
+        .select(*keys, "_bracket", (past - 2 * count).alias("_before"))
     )
-    so_far = Window.partitionBy("_bucket", *keys).orderBy(value)
+    so_far = Window.partitionBy("_bracket", *keys).orderBy(price)
     return (
-        join_null_safe(rows, broadcast_if_small(central), ["_bucket", *keys])
-        .groupBy(*keys, "_bucket", "_before", value)
+        join_null_safe(rows, broadcast_if_small(central), ["_bracket", *keys])
+        .groupBy(*keys, "_bracket", "_before", price)
         .count()
         .withColumn("_past_half", F.col("_before") + 2 * F.sum(count).over(so_far))
-        .transform(_middles, keys, value)
+        .transform(_middles, keys, price)
     )
 
 
@@ -110,9 +111,9 @@ def _past_half(keys: Sequence[str], order: str) -> Column:
     return 2 * F.sum("count").over(so_far) - F.sum("count").over(whole)
 
 
-def _middles(df: DataFrame, keys: Sequence[str], value: str, *figures: Column) -> DataFrame:
+def _middles(df: DataFrame, keys: Sequence[str], price: str, *figures: Column) -> DataFrame:
     return df.groupBy(*keys).agg(
-        F.min(F.when(F.col("_past_half") >= 0, F.col(value))).alias("lower_middle"),
-        F.min(F.when(F.col("_past_half") > 0, F.col(value))).alias("upper_middle"),
+        F.min(F.when(F.col("_past_half") >= 0, F.col(price))).alias("lower_middle"),
+        F.min(F.when(F.col("_past_half") > 0, F.col(price))).alias("upper_middle"),
         *figures,
     )

@@ -1,14 +1,14 @@
 """Decisions about where rows go, each taken only after measuring the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.sources.files import Location
-from bonusgrid.sources.workspace import checkpoint
+from bonusgrid.sources.workspace import checkpoint, stage
 
 BROADCAST_BYTES = 64 * 1024**2
 HARMLESS_GROUP_ROWS = 20_000
@@ -36,18 +36,47 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(max(1, busy, math.ceil(rows / MOST_ROWS_PER_TASK)), MOST_TASKS)
 
 
-def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def try_colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Shuffle once by `keys`, so that later windows and aggregations within them need no shuffle.
 
-    That puts each group into one task, so it is done only if no group would crowd its task.
-    Otherwise `df` stays as it is, and each later step thins out its input before its own shuffle.
+    That puts each group into one task, so the answer is None if a group would crowd its task.
     The check reads only the keys and shuffles one counter per group.
     """
     sizes = df.groupBy(F.xxhash64(*keys)).count()
     rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     tasks = tasks_for(df.sparkSession, rows)
     crowded = largest > max(HARMLESS_GROUP_ROWS, HARMLESS_SHARE_OF_TASK * rows / tasks)
-    return df if crowded else df.repartition(tasks, *keys)
+    return None if crowded else df.repartition(tasks, *keys)
+
+
+def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Colocate if no group is crowded. Otherwise each later step thins out and shuffles itself."""
+    together = try_colocate(df, keys)
+    return df if together is None else together
+
+
+def salted_join(many: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Prepare a stored table for repeated joins with frames that have one row per `key`.
+
+    The rows of a busy key are dealt into parts, and its one partner row is sent to each part.
+    """
+    parts = F.ceil(F.count("*") / HARMLESS_GROUP_ROWS).alias("_parts")
+    busy = broadcast_if_small(many.groupBy(key).agg(parts).where("_parts > 1"))
+    if busy.isEmpty():
+        return lambda one: one.hint("shuffle_hash").join(many, key)
+
+    def salted(df: DataFrame, part: Column) -> DataFrame:
+        counted = df.join(busy, key, "left").fillna({"_parts": 1})
+        return counted.withColumn("_part", part).drop("_parts")
+
+    dealt = stage(salted(many, F.pmod(F.xxhash64(*many.columns), "_parts")))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+
+    def join(one: DataFrame) -> DataFrame:
+        copies = salted(one, every_part).hint("shuffle_hash")
+        return copies.join(dealt, [key, "_part"]).drop("_part")
+
+    return join
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tests.comparison import assert_matches_sql
         competition.provider_visibility,
         competition.rank_cost_curve,
         market_quality.ranking_integrity,
+        market_quality.offer_price_anomalies,
         result_audits.result_band_audit,
         result_audits.bonus_band_compaction,
         result_audits.campaign_conflicts,

@@ -66,27 +66,29 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, settings_of):
     assert max(rows_of(totals.select(F.spark_partition_id())).values()) < len(rows) / 4
 
 
-def test_medians_from_counts_are_exact(spark):
-    groups = {"odd": [1, 1, 9], "even": [1, 2, 4, 4], "split": [1, 1, 5, 5], None: [3]}
-    df = table(spark, "key string, value long", [(k, v) for k, vs in groups.items() for v in vs])
-    middles = ordered.middle_values(df.groupBy("key", "value").count(), ["key"], "value")
-    assert rows_of(middles.select("key", "lower_middle", ordered.median())) == Counter(
-        (key, statistics.median_low(values), statistics.median(values))
-        for key, values in groups.items()
+@pytest.mark.parametrize("spread", [3, 40, 2000])
+def test_medians_are_exact_in_one_pass_and_in_two(spark, spread):
+    draw = random.Random(5)
+    groups = {n: [500 + draw.randint(-spread, spread) for _ in range(n)] for n in range(1, 40)}
+    df = table(spark, "key long, price long", [(k, v) for k, vs in groups.items() for v in vs])
+    expected = Counter(
+        (key, statistics.median_low(prices), statistics.median(prices))
+        for key, prices in groups.items()
     )
+    for middles in (
+        ordered.middle_prices(df, ["key"], "price", F.count("*")),
+        ordered.middle_prices_of_large_groups(df, ["key"], "price"),
+    ):
+        assert rows_of(middles.select("key", "lower_middle", ordered.median())) == expected
 
 
-@pytest.mark.parametrize("width", [1, 4, 100])
-def test_two_pass_medians_do_not_depend_on_the_buckets(spark, width):
-    draw = random.Random(5)
-    groups = {size: [draw.randrange(-9, 20) for _ in range(size)] for size in range(1, 40)}
-    df = table(spark, "key long, value long", [(k, v) for k, vs in groups.items() for v in vs])
-    bucket = F.floor(F.col("value") / width)
-    middles = ordered.middle_values_of_large_groups(df, ["key"], "value", bucket)
-    assert rows_of(middles) == Counter(
-        (key, statistics.median_low(values), statistics.median_high(values))
-        for key, values in groups.items()
-    )
+def test_a_salted_join_spreads_a_busy_key_and_loses_nothing(spark, settings_of, monkeypatch):
+    monkeypatch.setattr(placement, "HARMLESS_GROUP_ROWS", 20)
+    settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    many = spark.range(2000).selectExpr("greatest(id - 1989, 0) AS key", "id")
+    joined = placement.salted_join(many, "key")(spark.range(11).selectExpr("id AS key", "-id AS x"))
+    assert rows_of(joined, "id", "x") == Counter((n, min(1989 - n, 0)) for n in range(2000))
+    assert max(rows_of(joined.select(F.spark_partition_id())).values()) < 600
 
 
 def test_components_span_long_chains_that_no_batch_holds_whole(spark, settings_of):
