@@ -113,10 +113,10 @@ def sample_places(market: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
     return market.where(place_hash() <= bar)
 
 
-def area_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_coverage_gaps(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The places that can get no bonus, for lack of a sales area or of market data."""
     config = Configuration.from_folder(spark, data_dir)
-    return coverage_gaps(read_market(spark, data_dir), config, RUN_DATE)
+    return coverage_gaps(read_market(spark, data_dir), config, day)
 
 
 def place_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +125,9 @@ def place_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_spellings(assignments, read_market(spark, data_dir))
 
 
-def tariff_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_overlaps(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The places where two tariffs of one product would each get a bonus."""
-    return overlapping_tariffs(Configuration.from_folder(spark, data_dir), RUN_DATE)
+    return overlapping_tariffs(Configuration.from_folder(spark, data_dir), day)
 
 
 def pricing_zones(spark: SparkSession, data_dir: str) -> DataFrame:

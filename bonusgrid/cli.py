@@ -1,6 +1,7 @@
 """The command line. Each command prints a JSON summary and exits with 1 if a part of it failed."""
 
 import argparse
+import inspect
 import json
 import pkgutil
 from collections.abc import Sequence
@@ -112,7 +113,8 @@ def day(spark: SparkSession, arguments: argparse.Namespace) -> dict:
 def report(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Write the rows of a ready-made query to a new Parquet folder."""
     query = pkgutil.resolve_name(f"bonusgrid.{arguments.query}")
-    query(spark, arguments.tables).write.parquet(arguments.output)
+    dated = {"day": arguments.date} if "day" in inspect.signature(query).parameters else {}
+    query(spark, arguments.tables, **dated).write.parquet(arguments.output)
     return {"output": arguments.output}
 
 
@@ -148,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         export: (*stored, "--output", "--campaigns", "--format", *sheets),
         publish: ("--work", "--database", "--date"),
         day: (*stored, "--date", *pricing, *sheets),
-        report: ("query", "--tables", "--output"),
+        report: ("query", "--tables", "--output", "--date"),
     }
     parser = argparse.ArgumentParser(prog="bonusgrid", description=__doc__)
     subparsers = parser.add_subparsers(required=True)

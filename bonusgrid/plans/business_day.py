@@ -110,12 +110,12 @@ class BusinessDay:
 
 
 def daily_bonus_run(
-    spark: SparkSession, data_dir: str, run_date: date = DELIVERY_DATE, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, day: date = DELIVERY_DATE, work_dir: str | None = None
 ) -> DataFrame:
     """Run or resume a business day over the tables in `data_dir`, and return its price sheets."""
     return BusinessDay(
         spark,
-        run_date,
+        day,
         work_dir or new_folder(spark, "business-day"),
         Configuration.from_folder(spark, data_dir),
         archives=read_archives(spark, data_dir),

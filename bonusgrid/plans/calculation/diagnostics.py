@@ -1,5 +1,7 @@
 """Reports that explain a calculation: what it matched, where rows got lost, what it aims at."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from bonusgrid.plans.calculation.configuration import (
 )
 from bonusgrid.plans.calculation.engine import LIMITS, READY, Calculation
 from bonusgrid.schemas import CALCULATION, EXACT_MONEY, MONEY, SNAPSHOT
+from bonusgrid.settings import RUN_DATE
 from bonusgrid.sources.workspace import stage
 
 OFFER = ("consumption", "offer_rank", "price_sum_net")
@@ -46,20 +49,20 @@ def as_money(df: DataFrame, *columns: str) -> DataFrame:
     return df.withColumns({name: F.col(name).cast(MONEY) for name in columns})
 
 
-def offer_tariff_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_tariff_match(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each competing offer beside the retailer's tariffs that it competes with, priced alike."""
-    return spell_out_place(distinct_matches(Calculation.from_folder(spark, data_dir)))
+    return spell_out_place(distinct_matches(Calculation.from_folder(spark, data_dir, day)))
 
 
-def bonus_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_caps(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each matched offer with its rule and the caps on the bonus."""
-    caps = spell_out_place(distinct_caps(Calculation.from_folder(spark, data_dir)))
+    caps = spell_out_place(distinct_caps(Calculation.from_folder(spark, data_dir, day)))
     return as_money(caps, "nc_cap", "sum_cap", "margin_cap")
 
 
-def bonus_target_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_target_offers(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The competing offer behind every bonus, and the soft limits that the bonus breaks."""
-    calculation = Calculation.from_folder(spark, data_dir)
+    calculation = Calculation.from_folder(spark, data_dir, day)
     offers = calculation.competitors("provider", "tariff_name")
     targets = calculation.targets(calculation.match(calculation.terms, offers))
     needed, ib = F.col("needed"), F.col("ib")
@@ -76,9 +79,9 @@ def bonus_target_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_money(explained, "margin_cap", "needed")
 
 
-def unreachable_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreachable_levels(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The places and consumptions where no allowed bonus matches any offer, and by how much."""
-    calculation = Calculation.from_folder(spark, data_dir)
+    calculation = Calculation.from_folder(spark, data_dir, day)
     allowed = pricing.is_allowed_rank()
     level = (CALCULATION, "pid", "place", "consumption")
     reason = (
@@ -100,9 +103,9 @@ def unreachable_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_band_coverage(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Whether each matched consumption lies inside a rule and a commission band, or borrows one."""
-    calculation = Calculation.from_folder(spark, data_dir)
+    calculation = Calculation.from_folder(spark, data_dir, day)
     config = calculation.config
 
     def state(band: str) -> Column:
@@ -126,9 +129,9 @@ def rule_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calculation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def calculation_funnel(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """How many rows each calculation has left after every stage."""
-    calculation = Calculation.from_folder(spark, data_dir)
+    calculation = Calculation.from_folder(spark, data_dir, day)
     offers = colocate(stage(calculation.competitors()), ["place"])
     reachable = pricing.is_reachable()
     capped = distinct_caps(calculation, offers).groupBy(CALCULATION)
@@ -181,9 +184,9 @@ def preflight(calculation: Calculation) -> DataFrame:
     )
 
 
-def calculation_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+def calculation_preflight(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Before a run: which calculations would fail or stay empty, and why."""
-    return preflight(Calculation.from_folder(spark, data_dir))
+    return preflight(Calculation.from_folder(spark, data_dir, day))
 
 
 def _rows(df: DataFrame, name: str) -> DataFrame:

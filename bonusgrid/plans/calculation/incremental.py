@@ -90,12 +90,12 @@ class CurrentBonuses:
         return self._changes.read([(day,)]).drop("date_calculated")
 
 
-def bonus_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_incremental_update(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The bands that come and go overnight, found by redoing only the places that changed."""
     market, config = read_market(spark, data_dir), Configuration.from_folder(spark, data_dir)
     bonuses = CurrentBonuses(spark, new_folder(spark, "current-bonuses"))
-    bonuses.start(market, config, RUN_DATE - timedelta(days=1))
-    return bonuses.update(market, config, RUN_DATE)
+    bonuses.start(market, config, day - timedelta(days=1))
+    return bonuses.update(market, config, day)
 
 
 def _recalculate(calculation: Calculation, scope: DataFrame, day: date) -> DataFrame:

@@ -14,7 +14,7 @@ from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.plans.calculation.configuration import Configuration
 from bonusgrid.plans.calculation.engine import READY, Calculation
 from bonusgrid.schemas import BILLING, CALCULATION, RESULTS, RUN, TEXT
-from bonusgrid.settings import FIRST_RUN_DATE, OWN_PROVIDER, RUN_DATE, RUN_TIME
+from bonusgrid.settings import BACKFILL_PERIOD, OWN_PROVIDER, RUN_DATE, RUN_TIME
 from bonusgrid.sources.files import Journal
 from bonusgrid.sources.store import StoredTable
 from bonusgrid.sources.tables import local_frame, read_market, read_results
@@ -148,33 +148,36 @@ def run_backfill(
     return outcomes
 
 
-def bonus_calculation(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_calculation(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The bonus of every tariff, place and consumption band, as stored by a fresh run."""
-    return _run_into(_new_store(spark), spark, data_dir).results.read()
+    return _run_into(_new_store(spark), spark, data_dir, day).results.read()
 
 
-def bonus_calculation_within_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_calculation_within_margin(
+    spark: SparkSession, data_dir: str, day: date = RUN_DATE
+) -> DataFrame:
     """The bonuses when a cheaper target is accepted only if its bonus pays back in time."""
     policy = MarginPolicy.WITHIN_MARGIN
-    return _run_into(_new_store(spark), spark, data_dir, policy=policy).results.read()
+    return _run_into(_new_store(spark), spark, data_dir, day, policy=policy).results.read()
 
 
-def billing_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after one run of all calculations."""
-    return _run_into(_new_store(spark), spark, data_dir).ledger()
+def billing_append(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """The ledger after the day's scheduled run of all calculations."""
+    run_time = datetime.combine(day, RUN_TIME)
+    return _run_into(_new_store(spark), spark, data_dir, day, run_time=run_time).ledger()
 
 
-def bonus_results_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_results_replace(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """A stored copy of the results history after the day's runs have replaced their own rows."""
     store = _new_store(spark)
     store.results.replace(read_results(spark, data_dir))
-    return _run_into(store, spark, data_dir).results.read()
+    return _run_into(store, spark, data_dir, day).results.read()
 
 
-def bonus_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bonuses of every day of the reporting period."""
+def bonus_backfill(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """The bonuses of the day and of each day in the week before it."""
     store, config = _new_store(spark), Configuration.from_folder(spark, data_dir)
-    run_backfill(read_market(spark, data_dir), config, store, FIRST_RUN_DATE, RUN_DATE)
+    run_backfill(read_market(spark, data_dir), config, store, day - BACKFILL_PERIOD, day)
     return store.results.read()
 
 
@@ -182,7 +185,9 @@ def _new_store(spark: SparkSession) -> ResultStore:
     return ResultStore(spark, new_folder(spark, "calculation"))
 
 
-def _run_into(store: ResultStore, spark: SparkSession, data_dir: str, **options) -> ResultStore:
+def _run_into(
+    store: ResultStore, spark: SparkSession, data_dir: str, day: date, **options
+) -> ResultStore:
     market, config = read_market(spark, data_dir), Configuration.from_folder(spark, data_dir)
-    run_calculations(market, config, store, RUN_DATE, run_time=RUN_TIME, **options)
+    run_calculations(market, config, store, day, **options)
     return store

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from bonusgrid.functions.dates import days_between
-from bonusgrid.settings import FIRST_RUN_DATE, OWN_PROVIDER, RUN_DATE, RUN_TIME
+from bonusgrid.settings import BACKFILL_PERIOD, OWN_PROVIDER, RUN_DATE, RUN_TIME
 
 AVAILABLE = f"DATE '{RUN_DATE}' BETWEEN available_bonus_from AND available_bonus_until"
 
@@ -142,7 +142,7 @@ BONUS_CALCULATION = f"{WITH_STAGES} SELECT * FROM bands"
 BONUS_CALCULATION_WITHIN_MARGIN = f"WITH {calculation_stages(margin_test='<=')} SELECT * FROM bands"
 
 BONUS_BACKFILL = f"""
-WITH {calculation_stages(days_between(FIRST_RUN_DATE, RUN_DATE))} SELECT * FROM bands
+WITH {calculation_stages(days_between(RUN_DATE - BACKFILL_PERIOD, RUN_DATE))} SELECT * FROM bands
 """
 
 REPLACED_RESULTS = """
@@ -154,7 +154,7 @@ SELECT * FROM bands
 BONUS_RESULTS_REPLACE = f"{WITH_STAGES} {REPLACED_RESULTS}"
 
 BILLING_APPEND = f"""{WITH_STAGES}
-SELECT TIMESTAMP '{RUN_TIME:%Y-%m-%d %H:%M:%S}' AS inserted, suffix AS department_responsible,
+SELECT TIMESTAMP '{RUN_DATE} {RUN_TIME:%H:%M:%S}' AS inserted, suffix AS department_responsible,
   'bonuscalculation ' || bonuscalculation1_id AS billing_name,
   (SELECT count(*) FROM bands b WHERE b.bonuscalculation1_id = f.bonuscalculation1_id) AS amount
 FROM finished f

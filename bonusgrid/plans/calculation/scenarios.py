@@ -1,6 +1,7 @@
 """What-if calculations. Variants only multiply the terms, so the market is still read once."""
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 from itertools import product
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from bonusgrid.operators.pricing import MarginPolicy, is_alternative
 from bonusgrid.operators.relational import keep_first
 from bonusgrid.plans.calculation.engine import LISTING, Calculation
 from bonusgrid.schemas import CALCULATION, MONEY, MONEY_TOTAL
-from bonusgrid.settings import TOP_RANK
+from bonusgrid.settings import RUN_DATE, TOP_RANK
 
 CAP_PERCENTS = (50, 100, 150)
 
@@ -151,19 +152,19 @@ def compare_policies(calculation: Calculation) -> DataFrame:
     )
 
 
-def margin_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_policy_comparison(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """What switching the margin policy would save or cost, before anyone switches it."""
-    return compare_policies(Calculation.from_folder(spark, data_dir))
+    return compare_policies(Calculation.from_folder(spark, data_dir, day))
 
 
-def bonus_cap_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_cap_scenarios(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """What halving the bonus limits, or raising them by half, would do to each calculation."""
-    return compare_caps(Calculation.from_folder(spark, data_dir))
+    return compare_caps(Calculation.from_folder(spark, data_dir, day))
 
 
-def rule_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_tuning(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The caps, steps and rank targets that would get most out of each calculation's spend."""
-    return tune_rules(Calculation.from_folder(spark, data_dir))
+    return tune_rules(Calculation.from_folder(spark, data_dir, day))
 
 
 def _as_struct(change: RuleChange) -> Column:

@@ -1,5 +1,6 @@
 """The calculation one step at a time, for tracing how a bonus came about."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -71,180 +72,187 @@ def results_with_valid_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.where(configuration.on_sale(F.col("date_calculated")))
 
 
-def areas_on_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def areas_on_sale(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The area assignments that are open on the run date, per commodity."""
     config = Configuration.from_folder(spark, data_dir)
-    return configuration.open_areas(config.assignments, config.definitions, RUN_DATE)
+    return configuration.open_areas(config.assignments, config.definitions, day)
 
 
-def snapshots_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshots_in_use(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The snapshot that each calculation reads, and its size; nulls where there is none."""
-    calculation = Calculation.from_folder(spark, data_dir)
+    calculation = Calculation.from_folder(spark, data_dir, day)
     sizes = calculation.snapshot_rows.groupBy(*SNAPSHOT).agg(F.count("*").alias("offers"))
     return calculation.runs.join(sizes, list(SNAPSHOT), "left").select(CALCULATION, *sizes.columns)
 
 
-def offers_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_in_use(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The rows and columns of the market that the day's calculations read."""
-    rows = Calculation.from_folder(spark, data_dir).snapshot_rows
+    rows = Calculation.from_folder(spark, data_dir, day).snapshot_rows
     return rows.select(*SNAPSHOT, *PLACE, "provider", *OFFER)
 
 
-def competing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def competing_offers(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The offers in use without repeats and without the retailer's own. Ranks keep their gaps."""
-    offers = Calculation.from_folder(spark, data_dir).competitors()
+    offers = Calculation.from_folder(spark, data_dir, day).competitors()
     return offers.select(*SNAPSHOT, "place.*", *OFFER)
 
 
-def offers_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_in_areas(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each competing offer once for every open area that its place belongs to."""
-    offers = Calculation.from_folder(spark, data_dir).competitors()
+    offers = Calculation.from_folder(spark, data_dir, day).competitors()
     area = ("area_collection", "area_type")
-    areas = areas_on_sale(spark, data_dir).select(place(), "commodity", *area).distinct()
+    areas = areas_on_sale(spark, data_dir, day).select(place(), "commodity", *area).distinct()
     priced = offers.withColumn("commodity", priced_commodity(F.col("feed")))
     return priced.join(areas, ["place", "commodity"]).select(*SNAPSHOT, "place.*", *OFFER, *area)
 
 
-def offers_with_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_tariff(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each competing offer with the tariffs whose band holds its consumption."""
-    return _after(spark, data_dir, Calculation.price_list, "tariff_until")
+    calculation = Calculation.from_folder(spark, data_dir, day)
+    return _matched(calculation, calculation.price_list(), "tariff_until")
 
 
-def offers_with_own_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_own_price(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each match with the tariff's yearly price at the offer's consumption."""
-    return _after(spark, data_dir, Calculation.price_list, "own_price")
+    calculation = Calculation.from_folder(spark, data_dir, day)
+    return _matched(calculation, calculation.price_list(), "own_price")
 
 
-def offers_with_common_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_common_rule(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The matches of calculations that treat all area types alike, with their rule or nulls."""
-    return _after(
-        spark, data_dir, lambda c: _with_rules(c).where("by_area_type IS NOT TRUE"), *_RULE
-    )
+    calculation = Calculation.from_folder(spark, data_dir, day)
+    return _matched(calculation, _with_rules(calculation).where("by_area_type IS NOT TRUE"), *_RULE)
 
 
-def offers_with_area_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_area_rule(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The matches of calculations that work by area type, with their rule or nulls."""
-    return _after(spark, data_dir, lambda c: _with_rules(c).where("by_area_type"), *_RULE)
+    calculation = Calculation.from_folder(spark, data_dir, day)
+    return _matched(calculation, _with_rules(calculation).where("by_area_type"), *_RULE)
 
 
-def offers_with_internal_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_internal_cost(
+    spark: SparkSession, data_dir: str, day: date = RUN_DATE
+) -> DataFrame:
     """The matches of the calculations that have an internal cost, with that cost."""
-    ready = F.col("status") == READY
-    return _after(spark, data_dir, lambda c: c.price_list().where(ready), *_INTERNAL_COST)
+    calculation = Calculation.from_folder(spark, data_dir, day)
+    ready = calculation.price_list().where(F.col("status") == READY)
+    return _matched(calculation, ready, *_INTERNAL_COST)
 
 
-def offers_with_commission(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_commission(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each match with its commission band; nulls above the last band."""
-
-    def commissioned(calculation: Calculation) -> DataFrame:
-        bands = calculation.config.commissions
-        return configuration.with_commission(calculation.price_list(), calculation.runs, bands)
-
-    return _after(spark, data_dir, commissioned, "commission_until", *_COMMISSION)
+    calculation = Calculation.from_folder(spark, data_dir, day)
+    bands = calculation.config.commissions
+    prices = configuration.with_commission(calculation.price_list(), calculation.runs, bands)
+    return _matched(calculation, prices, "commission_until", *_COMMISSION)
 
 
-def offers_with_total_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_total_cap(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each ruled match with the rule's limit on both bonuses together."""
-    return _after(spark, data_dir, _with_caps, "own_price", "total_cap")
+    return _capped(spark, data_dir, day, "own_price", "total_cap")
 
 
-def offers_with_new_customer_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_new_customer_cap(
+    spark: SparkSession, data_dir: str, day: date = RUN_DATE
+) -> DataFrame:
     """Each ruled match with the limit on its new-customer bonus."""
-    return _after(spark, data_dir, _with_caps, "own_price", "nc_cap")
+    return _capped(spark, data_dir, day, "own_price", "nc_cap")
 
 
-def offers_with_combined_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_combined_cap(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each ruled match with the largest bonus that all limits allow, and how that arises."""
-    return _after(spark, data_dir, _with_caps, "total_cap", "nc_cap", "max_bonus_ib_abs", "sum_cap")
+    return _capped(spark, data_dir, day, "total_cap", "nc_cap", "max_bonus_ib_abs", "sum_cap")
 
 
-def offers_with_margin_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_with_margin_cap(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each ruled match with the largest bonus that pays back in time."""
-    return _after(spark, data_dir, _with_caps, "gross_margin", "margin_cap")
+    return _capped(spark, data_dir, day, "gross_margin", "margin_cap")
 
 
-def reachable_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reachable_offers(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The matches whose price an allowed bonus can meet."""
-    return _shown(_matches(spark, data_dir).where(pricing.is_reachable()), "own_price", "sum_cap")
+    return _shown(
+        _matches(spark, data_dir, day).where(pricing.is_reachable()), "own_price", "sum_cap"
+    )
 
 
-def allowed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def allowed_offers(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The matches whose rank the rules allow aiming at."""
-    return _shown(_matches(spark, data_dir).where(pricing.is_allowed_rank()), "highest_rank")
+    return _shown(_matches(spark, data_dir, day).where(pricing.is_allowed_rank()), "highest_rank")
 
 
-def candidate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_bands(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The reachable and allowed matches as bands that still run to the end of their tariff."""
     limits = (name for name in LIMITS if name != "highest_rank")
     bounds = {"consumption": FROM, "tariff_until": UNTIL}
-    return _shown(_candidates(spark, data_dir), *limits).withColumnsRenamed(bounds)
+    return _shown(_candidates(spark, data_dir, day), *limits).withColumnsRenamed(bounds)
 
 
-def needed_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def needed_bonuses(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each candidate with the smallest bonus that matches it."""
-    return _shown(_candidates(spark, data_dir), "own_price", "needed")
+    return _shown(_candidates(spark, data_dir, day), "own_price", "needed")
 
 
-def split_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_bonuses(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Each candidate's bonus in its two parts, which rounding may have made too large."""
-    return _shown(pricing.with_split(_candidates(spark, data_dir)), "needed", "nc", "ib")
+    return _shown(pricing.with_split(_candidates(spark, data_dir, day)), "needed", "nc", "ib")
 
 
-def covering_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def covering_bonuses(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The candidates whose two parts reach the needed bonus, with what they add up to."""
-    covering = pricing.with_split(_candidates(spark, data_dir)).where(pricing.covers_need())
+    covering = pricing.with_split(_candidates(spark, data_dir, day)).where(pricing.covers_need())
     return _shown(covering.withColumn("granted", pricing.total_bonus()), "needed", "granted")
 
 
-def level_minimums(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_minimums(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Per tariff, place and consumption, the best rank and the smallest bonus of any candidate."""
     minimums = (F.min(name).alias(name) for name in ("offer_rank", "needed"))
-    levels = _candidates(spark, data_dir).groupBy(*LEVEL).agg(*minimums)
+    levels = _candidates(spark, data_dir, day).groupBy(*LEVEL).agg(*minimums)
     return as_money(spell_out_place(levels), "needed")
 
 
-def best_ranked_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_ranked_candidates(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The candidates with the best rank of their level."""
-    return _shown(keep_best(_candidates(spark, data_dir), LEVEL, ["offer_rank"]), "needed")
+    return _shown(keep_best(_candidates(spark, data_dir, day), LEVEL, ["offer_rank"]), "needed")
 
 
-def alternative_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def alternative_candidates(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The candidates that the lowest rank and the margin policy admit."""
     admitted = pricing.is_alternative(Calculation.policy)
-    return _shown(_candidates(spark, data_dir).where(admitted), "needed", "margin_cap")
+    return _shown(_candidates(spark, data_dir, day).where(admitted), "needed", "margin_cap")
 
 
-def shortlisted_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortlisted_candidates(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The best-ranked and the alternative candidates together."""
     return _shown(
-        pricing.shortlist(_candidates(spark, data_dir), LEVEL, Calculation.policy), "needed"
+        pricing.shortlist(_candidates(spark, data_dir, day), LEVEL, Calculation.policy), "needed"
     )
 
 
-def cheapest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheapest_candidates(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The shortlisted candidates with the smallest bonus, and of those the best rank."""
-    return _shown(_targets(spark, data_dir), "needed")
+    return _shown(_targets(spark, data_dir, day), "needed")
 
 
-def rebalanced_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalanced_bonuses(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The chosen candidates with parts that add up to exactly the needed bonus."""
-    return _shown(_targets(spark, data_dir), "needed", "nc", "ib")
+    return _shown(_targets(spark, data_dir, day), "needed", "nc", "ib")
 
 
-def closed_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_bands(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The bounds of the day's bands, each ending just below the next."""
-    return stamped_results(spark, data_dir).drop("nc", "ib", CAMPAIGN, "date_calculated")
+    return stamped_results(spark, data_dir, day).drop("nc", "ib", CAMPAIGN, "date_calculated")
 
 
-def stamped_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamped_results(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The day's result rows as a dry run: nothing is stored or billed."""
-    return Calculation.from_folder(spark, data_dir).bands()
+    return Calculation.from_folder(spark, data_dir, day).bands()
 
 
-def history_with_new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_with_new_runs(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The results history, left in place, as it reads once the day's runs are stored over it."""
     store = ResultStore(spark, new_folder(spark, "calculation"))
-    store.save(Calculation.from_folder(spark, data_dir))
+    store.save(Calculation.from_folder(spark, data_dir, day))
     return store.results.read_over(read_results(spark, data_dir))
 
 
@@ -294,28 +302,28 @@ def _with_rules(calculation: Calculation) -> DataFrame:
     return configuration.with_rule(calculation.price_list(), calculation.config.rules)
 
 
-def _with_caps(calculation: Calculation) -> DataFrame:
-    return pricing.with_caps(calculation.ruled_prices())
+def _matched(calculation: Calculation, prices: DataFrame, *columns: str) -> DataFrame:
+    """The matches with some columns of one stage of the price list."""
+    return _shown(calculation.match(calculation.lookup(prices, *columns)), *columns)
 
 
-def _after(spark: SparkSession, data_dir: str, prices_of, *columns: str) -> DataFrame:
-    """The matches with some columns of the price list as `prices_of` the calculation gives it."""
-    calculation = Calculation.from_folder(spark, data_dir)
-    return _shown(calculation.match(calculation.lookup(prices_of(calculation), *columns)), *columns)
+def _capped(spark: SparkSession, data_dir: str, day: date, *columns: str) -> DataFrame:
+    calculation = Calculation.from_folder(spark, data_dir, day)
+    return _matched(calculation, pricing.with_caps(calculation.ruled_prices()), *columns)
 
 
-def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    calculation = Calculation.from_folder(spark, data_dir)
+def _matches(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    calculation = Calculation.from_folder(spark, data_dir, day)
     return calculation.match(calculation.terms)
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    calculation = Calculation.from_folder(spark, data_dir)
+def _candidates(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    calculation = Calculation.from_folder(spark, data_dir, day)
     return calculation.candidates(calculation.match(calculation.terms))
 
 
-def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    calculation = Calculation.from_folder(spark, data_dir)
+def _targets(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    calculation = Calculation.from_folder(spark, data_dir, day)
     return calculation.targets(calculation.match(calculation.terms))
 
 

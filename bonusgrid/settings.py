@@ -1,6 +1,6 @@
 """Defaults that describe the retailer. Every job takes them as arguments."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, time, timedelta
 
 # The name under which the portal lists the retailer's own offers.
 OWN_PROVIDER = "OWN"
@@ -15,8 +15,10 @@ BUSINESS_TIME_ZONE = "Europe/Berlin"
 # An offer at this rank or a better one counts as being at the top of its ranking.
 TOP_RANK = 3
 
-# The days that the ready-made queries report on unless the caller names others.
-FIRST_RUN_DATE = date(2024, 1, 8)
+# When the daily calculation is scheduled, and how far back a routine backfill goes.
+RUN_TIME = time(12, tzinfo=UTC)
+BACKFILL_PERIOD = timedelta(weeks=1)
+
+# The days that the ready-made queries work on unless the caller names another.
 RUN_DATE = date(2024, 1, 15)
-RUN_TIME = datetime(2024, 1, 15, 12, tzinfo=UTC)
 DELIVERY_DATE = date(2024, 1, 16)

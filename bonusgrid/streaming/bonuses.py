@@ -83,8 +83,8 @@ class LiveBonuses(StreamJob):
         ]
 
 
-def stream_bonus_calculation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bonus_calculation(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The day's bonuses after the market history has been streamed in."""
     config = Configuration.from_folder(spark, data_dir)
-    job = LiveBonuses(spark, new_folder(spark, "live-bonuses"), config, RUN_DATE)
+    job = LiveBonuses(spark, new_folder(spark, "live-bonuses"), config, day)
     return job.catch_up(replay(read_market(spark, data_dir).select(*OFFER_COLUMNS)))
