@@ -1,10 +1,14 @@
 """The German CSV dialect as column expressions: semicolons, decimal commas and cp1252."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEPARATOR = ";"
+_SIGNS_TO_QUOTE = ';"\r\n'
 
 # Only a quote that opens a field starts a quoted section, and one that is never closed runs to
 # the end of the record.
@@ -56,14 +60,15 @@ def format_record(schema: T.StructType) -> Column:
         if isinstance(column.dataType, T.StringType):
             doubled = F.replace(text, F.lit('"'), F.lit('""'))
             quoted = F.concat(F.lit('"'), doubled, F.lit('"'))
-            text = F.when(text.rlike(r'[;"\r\n]'), quoted).otherwise(text)
+            needs_quotes = reduce(or_, map(text.contains, _SIGNS_TO_QUOTE))
+            text = F.when(needs_quotes, quoted).otherwise(text)
         fields.append(F.coalesce(text, F.lit("")))
     return F.concat_ws(SEPARATOR, *fields)
 
 
 def outside_cp1252(*texts: Column | str) -> Column:
     """Whether any of the texts holds a character that cp1252 cannot encode."""
-    return F.concat_ws("", *texts).rlike(_OUTSIDE_CP1252)
+    return _has_wide_sign(F.concat_ws("", *texts), _OUTSIDE_CP1252)
 
 
 def cp1252_as_latin1(text: Column) -> Column:
@@ -75,10 +80,15 @@ def cp1252_as_latin1(text: Column) -> Column:
     problem = F.raise_error(F.concat(F.lit("text outside cp1252: "), text))
     recoded = F.translate(text, _WINDOWS_SIGNS, _WINDOWS_SIGN_BYTES)
     checked = F.when(outside_cp1252(text), problem).otherwise(recoded)
-    return F.when(text.rlike(r"[^\x00-\xFF]"), checked).otherwise(text)
+    return F.when(_has_wide_sign(text, r"[^\x00-\xFF]"), checked).otherwise(text)
 
 
 def latin1_as_cp1252(text: Column) -> Column:
     """The true characters of cp1252 text that was read as Latin-1."""
     recoded = F.translate(text, _WINDOWS_SIGN_BYTES, _WINDOWS_SIGNS)
-    return F.when(text.rlike(r"[\x80-\x9F]"), recoded).otherwise(text)
+    return F.when(_has_wide_sign(text, r"[\x80-\x9F]"), recoded).otherwise(text)
+
+
+def _has_wide_sign(text: Column, signs: str) -> Column:
+    """Look for some characters beyond ASCII, sparing plain text the cost of the pattern."""
+    return (F.octet_length(text) > F.length(text)) & text.rlike(signs)

@@ -1,4 +1,4 @@
-"""The split that all models are judged by: learn from the past, predict the newest snapshot."""
+"""The split that all models are tested on: learn from the past, predict the newest snapshot."""
 
 from pyspark.sql import Column, DataFrame
 

@@ -95,7 +95,7 @@ def rejected_archives(inspected: DataFrame) -> DataFrame:
     return faulty.select(*DELIVERY, F.col("fault").alias("reason"))
 
 
-def judge_archives(inspected: DataFrame) -> DataFrame:
+def archive_verdicts(inspected: DataFrame) -> DataFrame:
     """Every archive with its `status`: its fault, `accepted` or `superseded`."""
     winners = accepted_archives(inspected).select("archive_id", F.lit(ACCEPTED).alias("_verdict"))
     status = F.coalesce("fault", "_verdict", F.lit(SUPERSEDED)).alias("status")
@@ -153,7 +153,7 @@ def market_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery log: a verdict on every archive, before anything is loaded."""
     records = parse_archives(read_archives(spark, data_dir))
-    verdicts = judge_archives(checkpoint(inspect_archives(records)))
+    verdicts = archive_verdicts(checkpoint(inspect_archives(records)))
     return save_table(verdicts, new_folder(spark, "delivery-log"))
 
 

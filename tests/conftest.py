@@ -18,7 +18,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Realistic tables, large enough for the models to be judged on."""
+    """Realistic tables, large enough for the models to be scored on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

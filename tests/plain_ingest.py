@@ -65,7 +65,7 @@ def typed_offer(fields: list[str], positions: list[int]) -> dict:
     return offer
 
 
-def judged(archives: list[dict]) -> list[dict]:
+def with_verdicts(archives: list[dict]) -> list[dict]:
     """Every archive with its feed, day, `status`, and if it is faultless its `offers`."""
     verdicts, latest = [], {}
     for archive in sorted(archives, key=lambda row: (row["received_at"], row["archive_id"])):
@@ -84,7 +84,7 @@ def judged(archives: list[dict]) -> list[dict]:
 
 def snapshot_offers(archives: list[dict]) -> list[dict]:
     kept = {}
-    for archive in sorted(judged(archives), key=lambda row: row["archive_id"]):
+    for archive in sorted(with_verdicts(archives), key=lambda row: row["archive_id"]):
         feed = archive["feed"]
         group = next((name for name in ("Gewerbe", "Privat", "Heiz") if name in feed), None)
         labels = {

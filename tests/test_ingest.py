@@ -48,7 +48,7 @@ def test_snapshots_equal_those_of_a_plain_ingest(spark, data_dir):
 
 def test_verdicts_equal_those_of_a_plain_ingest(spark, data_dir):
     verdicts = deliveries.archive_validation(spark, data_dir)
-    expected = plain_ingest.judged(stored_rows(data_dir, "feed_archives"))
+    expected = plain_ingest.with_verdicts(stored_rows(data_dir, "feed_archives"))
     assert rows_of(verdicts) == tuples_of(expected, verdicts.columns)
 
 

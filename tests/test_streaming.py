@@ -67,7 +67,9 @@ def test_an_ingest_stopped_between_its_tables_resumes(spark, awkward_dir, tmp_pa
     assert rows_of(job.catch_up(stream)) == tuples_of(
         plain_ingest.snapshot_offers(archives), OFFERS.names
     )
-    rejected = [verdict for verdict in plain_ingest.judged(archives) if "offers" not in verdict]
+    rejected = [
+        verdict for verdict in plain_ingest.with_verdicts(archives) if "offers" not in verdict
+    ]
     quarantined = rows_of(job.quarantine(), "archive_id", "reason")
     assert quarantined == tuples_of(rejected, ["archive_id", "status"])
 
