@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 from zoneinfo import ZoneInfo
@@ -19,14 +19,15 @@ from bonusgrid.plans.calculation.configuration import Configuration
 from bonusgrid.plans.calculation.engine import usable_days
 from bonusgrid.plans.calculation.job import ResultStore, RunOutcome, run_backfill, run_calculations
 from bonusgrid.plans.export.database_load import publish_to_database
-from bonusgrid.plans.export.job import Export
+from bonusgrid.plans.export.job import Export, mail_drafts, notices
 from bonusgrid.plans.ingest.deliveries import ingest_landing
 from bonusgrid.plans.ingest.snapshots import stored_market
 from bonusgrid.schemas import TABLES
 from bonusgrid.session import build_session
 from bonusgrid.sources.archives import stream_landing
 from bonusgrid.sources.database import Database
-from bonusgrid.sources.tables import read_market, read_results
+from bonusgrid.sources.store import save_table
+from bonusgrid.sources.tables import read_market, read_results, read_table
 from bonusgrid.sources.workspace import stage
 from bonusgrid.streaming.ingest import LiveIngest
 
@@ -79,12 +80,16 @@ def export(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Publish the campaigns' latest bonuses as ZIP archives or CSV folders."""
     history = arguments.history and read_results(spark, arguments.history)
     results = ResultStore(spark, arguments.work).results.read_over(history)
-    tariffs = _configuration(spark, arguments).tariffs
+    read = _table_reader(spark, arguments)
+    tariffs = read("tariffs_available")
     prepared = Export.prepare(results, tariffs, arguments.campaigns, arguments.sales_organisation)
-    if arguments.format == "zip":
-        prepared.write_bundles(arguments.output, arguments.sheet_prefix)
-    else:
+    if arguments.format == "csv":
         prepared.write_sheets(arguments.output)
+    else:
+        members = prepared.write_bundles(arguments.output, arguments.sheet_prefix)
+        if arguments.announce:
+            outbox = notices(prepared.sheets, read("bonus_calculation_1"), read("app_users"))
+            save_table(mail_drafts(outbox, members, arguments.announce), f"{arguments.work}/outbox")
     return {"exported": prepared.exported, "failed": prepared.failed}
 
 
@@ -138,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "--sales-organisation": {"default": settings.SALES_ORGANISATION},
         "--sheet-prefix": {"default": settings.SHEET_PREFIX},
         "--format": {"choices": ["zip", "csv"], "default": "zip"},
+        "--announce": {"help": "draft mails under this name about the ZIPs, in <work>/outbox"},
         "--files-per-batch": {"type": int, "default": 1000},
     }
     stored, pricing = ("--work", "--history"), ("--own-provider", "--policy")
@@ -147,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         watch: ("--landing", "--work", "--files-per-batch"),
         calculate: (*stored, "--date", "--calculations", *pricing),
         backfill: (*stored, "--first", "--last", "--calculations", *pricing),
-        export: (*stored, "--output", "--campaigns", "--format", *sheets),
+        export: (*stored, "--output", "--campaigns", "--format", "--announce", *sheets),
         publish: ("--work", "--database", "--date"),
         day: (*stored, "--date", *pricing, *sheets),
         report: ("query", "--tables", "--output", "--date"),
@@ -166,12 +172,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _configuration(spark: SparkSession, arguments: argparse.Namespace) -> Configuration:
+def _table_reader(spark: SparkSession, arguments: argparse.Namespace) -> Callable[[str], DataFrame]:
     if arguments.tables:
-        return Configuration.from_folder(spark, arguments.tables)
+        return lambda name: read_table(spark, arguments.tables, name)
     database = _database(spark, arguments)
     # A copy is read once, cannot change during the run, and has a size that Spark knows.
-    return Configuration.load(lambda name: stage(database.read(name, TABLES[name])))
+    return lambda name: stage(database.read(name, TABLES[name]))
+
+
+def _configuration(spark: SparkSession, arguments: argparse.Namespace) -> Configuration:
+    return Configuration.load(_table_reader(spark, arguments))
 
 
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:

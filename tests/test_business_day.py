@@ -14,6 +14,7 @@ from bonusgrid.schemas import TABLES
 from bonusgrid.sources.archives import land_archives
 from bonusgrid.sources.database import in_process_database
 from bonusgrid.sources.files import Journal
+from bonusgrid.sources.store import StoredTable
 from bonusgrid.sources.tables import read_archives, read_table
 from tests import plain_ingest
 from tests.builders import delivery, record, stored_rows, write_tables
@@ -80,8 +81,11 @@ def test_the_commands_chain_from_landing_folder_to_archive(spark, tables, tmp_pa
     assert command(f"calculate {shared} --date {DAY} --calculations 1") == finished
     days = f"--first 2024-01-15 --last {DAY} --history {tables}"
     assert command(f"backfill {shared} {days} --calculations 1") == finished
-    exported = command(f"export {shared} --output {tmp_path}/out")
+    exported = command(f"export {shared} --output {tmp_path}/out --announce Januar")
     assert exported == (0, {"exported": [7], "failed": []})
+    assert rows_of(StoredTable(spark, f"{tmp_path}/outbox").read(), "archive_path", "subject") == {
+        (BUNDLE, "Bonusexport 'Januar' ist fertig gestellt"): 1
+    }
     status, summary = command(f"day {shared} --date {DAY}")
     assert (status, summary["failed"]) == (1, ["ingest", "calculate"])
     assert (tmp_path / "out" / BUNDLE).read_bytes() == (tmp_path / "exports" / BUNDLE).read_bytes()

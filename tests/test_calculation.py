@@ -97,6 +97,17 @@ def test_edge_cases(calculation_of, tables, expected):
     assert rows_of(calculation_of(**tables).bands(), *BAND) == Counter(expected)
 
 
+def test_every_bonus_is_the_least_whole_number_of_steps_that_matches(spark, awkward_dir):
+    calculation = Calculation.from_folder(spark, awkward_dir)
+    targets = calculation.targets(calculation.match(calculation.terms)).collect()
+    assert targets
+    for row in targets:
+        gap = max(row.own_price - row.price_sum_net, 0)
+        assert gap <= row.nc + row.ib == row.needed < gap + row.abssteps
+        assert row.nc % row.abssteps == row.ib % row.abssteps == 0
+        assert row.nc_cap is None or row.nc <= row.nc_cap
+
+
 def test_the_market_is_pruned_and_shuffled_once(spark, sample_dir, settings_of):
     settings_of(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
