@@ -60,14 +60,13 @@ class OwnRankAlerts(AggregatingJob):
         def opens_day(entry: Column, index: Column) -> Column:
             return ~entry["snapshot_date"].eqNullSafe(F.get("seen", index - 1)["snapshot_date"])
 
+        def at_top(day: Column) -> Column:
+            return F.coalesce(day["rank"] <= TOP_RANK, F.lit(False))
+
         def against_previous(day: Column, index: Column) -> Column:
             before = F.get("days", index - 1)
-            was_top, is_top = (
-                F.coalesce(d["rank"] <= TOP_RANK, F.lit(False)) for d in (before, day)
-            )
-            alert = F.when(
-                (index > 0) & (was_top != is_top), F.when(is_top, "regained").otherwise("lost")
-            )
+            crossed = (index > 0) & (at_top(before) != at_top(day))
+            alert = F.when(crossed, F.when(at_top(day), "regained").otherwise("lost"))
             return F.struct(
                 day["snapshot_date"].alias("snapshot_date"),
                 before["snapshot_date"].alias("previous_date"),

@@ -13,11 +13,11 @@ def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.concat_arrays(batch.columns)
         nodes = ends.unique().sort()
         left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, batch.num_rows)
+        # Hook the greater root of every edge onto the smaller, then flatten the trees.
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():
-            np.minimum.at(
-                root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right])
-            )
+            low, high = np.sort([root[left], root[right]], axis=0)
+            np.minimum.at(root, high, low)
             while (root[root] != root).any():
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
