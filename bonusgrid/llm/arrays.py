@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+# Small enough for the arrays made from one slice to stay in the processor's cache.
+SLICE_BYTES = 256 << 10
 _BYTES_PER_ROW = 64
 
 

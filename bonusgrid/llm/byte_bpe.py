@@ -6,10 +6,11 @@ is the rule of the rank file. Nothing is trained.
 """
 
 import base64
+import codecs
 import os
 import struct
+from array import array
 from collections.abc import Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +26,16 @@ from bonusgrid.llm.arrays import binary_array, byte_strings, list_array, offsets
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens of the GPT-2 family of vocabularies. No merge crosses their borders.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 300_000
+TEXT_BYTES_PER_BATCH = 8 << 20
+PRE_TOKENS_PER_CALL = 32
 TOKEN_ID = np.dtype("<u4")
 
-_FIRST_LETTER = 0x100
-_TO_LETTERS = {byte: _FIRST_LETTER + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+_TO_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 # The first bytes of the characters that Unicode counts as white space.
-_MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+_MAY_BE_SPACE = bytes(byte in b"\t\n\v\f\r \xc2\xe1\xe2\xe3" for byte in range(256))
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+# UTF-8 never holds this byte, so it can stand between pre-tokens.
+_BORDER = b"\xff"
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -53,7 +56,7 @@ def serialise_model(vocabulary: Sequence[bytes]) -> bytes:
     """A SentencePiece `ModelProto` whose piece ids are the ranks of `vocabulary`."""
     # The numbers are the fields and enum values of sentencepiece_model.proto.
     pieces = [
-        _field(1, _letters(token).encode()) + _field(2, float(-rank))
+        _field(1, token.decode("latin-1").translate(_TO_LETTERS).encode()) + _field(2, float(-rank))
         for rank, token in enumerate(vocabulary)
     ]
     unknown_piece = _field(1, b"<unk>") + _field(3, 2)
@@ -76,7 +79,9 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("binary")
     def to_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Encoder(shared.value), small_arrays(batches, 4 << 20))
+        processor = SentencePieceProcessor(model_proto=shared.value)
+        for texts in small_arrays(batches, TEXT_BYTES_PER_BATCH):
+            yield _encode_texts(processor, texts)
 
     count = F.octet_length("tokens") / TOKEN_ID.itemsize
     return docs.withColumn("tokens", to_tokens("text")).withColumn("n_tokens", count.cast("long"))
@@ -89,7 +94,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """
     processor = SentencePieceProcessor(model_proto=model)
     pieces = processor.id_to_piece(list(range(processor.unk_id())))
-    spellings = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
+    spellings = pa.array([bytes(map(_TO_LETTERS.index, piece)) for piece in pieces])
     shared = encoded.sparkSession.sparkContext.broadcast(spellings)
 
     @F.arrow_udf("binary")
@@ -102,60 +107,67 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     return encoded.withColumn("decoded", to_bytes("tokens"))
 
 
-class _Encoder:
-    """Encodes each distinct word of a batch once, and remembers the first words that it meets."""
-
-    def __init__(self, model: bytes):
-        self._processor = SentencePieceProcessor(model_proto=model)
-        self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        counts, words = _cut_at_spaces(byte_strings(texts))
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        tokens = list(map(self._known.get, distinct))
-        new = [index for index, found in enumerate(tokens) if found is None]
-        for index, found in zip(new, self._encode([distinct[i] for i in new]), strict=True):
-            tokens[index] = found
-            if len(self._known) < REMEMBERED_WORDS and len(distinct[index]) <= 64:
-                self._known[distinct[index]] = found
-        return _joined(counts, pa.array(tokens, pa.binary()).take(coded.indices))
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        split = [self._pre_tokens(word.decode(errors="replace")) for word in words]
-        coded = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
-        spelled = [_letters(piece) for piece in coded.dictionary.to_pylist()]
-        ids = self._processor.encode(spelled, num_threads=1) if spelled else []
-        offsets = offsets_of(list(map(len, ids))) * TOKEN_ID.itemsize
-        packed = binary_array(offsets, np.fromiter(chain.from_iterable(ids), TOKEN_ID))
-        return _joined(list(map(len, split)), packed.take(coded.indices)).to_pylist()
-
-
-def _cut_at_spaces(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
-    """The number of words in each text, and the words, each with its leading space.
-
-    A space before anything but white space always begins a pre-token, and what precedes it splits
-    as if the text ended there. So the words can be split further one by one.
+def _encode_texts(processor: SentencePieceProcessor, texts: pa.Array) -> pa.Array:
+    """The packed ids of each text. A chunk that occurs many times is split and encoded once."""
+    counts, chunks = _chunks(byte_strings(texts))
+    coded = chunks.dictionary_encode()
+    pre_tokens = _split(coded.dictionary)
+    tokens = _encode_pre_tokens(processor, pre_tokens.flatten())
+    per_chunk = _joined(pre_tokens.value_lengths().to_numpy(), tokens)
+    return _joined(counts, per_chunk.take(coded.indices))
+
+
+def _split(chunks: pa.Array) -> pa.ListArray:
+    """The matches of the pattern in each chunk. Most chunks are a plain word, which is one match."""
+    is_word = pc.match_substring_regex(chunks.view(pa.string()), r"^ ?\pL+$")
+    words, others = np.flatnonzero(is_word), np.flatnonzero(pc.invert(is_word))
+    matches = regex.compile(SPLIT_PATTERN).findall
+    split = [matches(chunk.decode(errors="replace")) for chunk in chunks.take(others).to_pylist()]
+    whole = list_array(np.ones(len(words), int), chunks.take(words))
+    both = pa.concat_arrays([whole, pa.array(split, whole.type)])
+    return both.take(np.argsort(np.concatenate([words, others]), kind="stable"))
+
+
+def _encode_pre_tokens(processor: SentencePieceProcessor, pre_tokens: pa.Array) -> pa.Array:
+    """The packed ids of each pre-token.
+
+    Several share a call, each followed by a letter that the model lacks. That letter merges with
+    nothing and comes back as the unknown piece.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    borders = offsets_of(list(map(len, texts)))
+    ids, letters = array("I"), _TO_LETTERS[:-1] + "|"
+    per_call = np.bincount(np.arange(len(pre_tokens)) // PRE_TOKENS_PER_CALL)
+    for joined in pc.binary_join(list_array(per_call, pre_tokens), _BORDER).to_pylist():
+        ids.extend(processor.encode(codecs.charmap_decode(joined + _BORDER, "strict", letters)[0]))
+    ids = np.asarray(ids, TOKEN_ID)
+    borders = np.flatnonzero(ids == processor.unk_id())
+    ends = np.append(0, borders - np.arange(len(borders)))
+    return binary_array(ends * TOKEN_ID.itemsize, np.delete(ids, borders))
+
+
+def _chunks(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """The number of chunks in each text, and the chunks, which split alike when taken alone.
+
+    The pattern always ends a match at an ASCII letter before an ASCII non-letter, and always
+    begins one at the last space or line break before something visible. That break stands alone.
+    """
+    whole = b"".join(texts)
+    data = np.frombuffer(whole, np.uint8)
+    letter = np.frombuffer(whole.translate(_IS_LETTER), bool)
+    before_visible = ~np.frombuffer(whole.translate(_MAY_BE_SPACE), bool)[1:]
+    last_break = (data[:-1] == ord("\n")) & before_visible
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
+    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128) | last_break
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & before_visible | last_break
+    borders = offsets_of(list(map(len, texts)))
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
-    return np.diff(np.searchsorted(cuts, borders)), binary_array(cuts, data)
+    return np.diff(np.searchsorted(cuts, borders)), binary_array(cuts, whole)
 
 
 def _joined(counts: Sequence[int], pieces: pa.Array) -> pa.Array:
     return pc.binary_join(list_array(counts, pieces), b"")
 
 
-def _letters(data: bytes) -> str:
-    return data.decode("latin-1").translate(_TO_LETTERS)
-
-
 def _field(number: int, value: int | float | bytes) -> bytes:
     """One field in the wire format of Protocol Buffers."""
     if isinstance(value, bytes):

@@ -37,6 +37,8 @@ LOOK_ALIKES = {
     "+": "t",
     "*": "aeiou",
 }
+# These are plain punctuation unless the word goes on after them.
+PUNCTUATION = "!*"
 SPACERS = " ._-*"
 # Channel costs and the beam width, in nats.
 SUBSTITUTION_COST = 1.0
@@ -65,6 +67,7 @@ def _byte_class(members: str, non_ascii: bool = False) -> bytes:
 
 _IS_LETTER = _byte_class(string.ascii_letters, non_ascii=True)
 _IS_LOOK_ALIKE = _byte_class("".join(LOOK_ALIKES))
+_IS_PUNCTUATION = _byte_class(PUNCTUATION)
 _IS_SPACER = _byte_class(SPACERS)
 _IS_WHITESPACE = _byte_class(string.whitespace)
 _SINGLE = rf"(?:[^\W_]|[{re.escape(''.join(c for c in LOOK_ALIKES if c not in SPACERS))}])"
@@ -176,12 +179,10 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float, int | None]]]:
     spacings = {match.start() for match in _SPACING.finditer(stretch)}
     for index, character in enumerate(stretch):
         is_repeat = index > 0 and character == stretch[index - 1]
-        alike = "" if index in spacings else LOOK_ALIKES.get(character, "")
-        ends_sentence = character == "!" and not stretch[index + 1 : index + 2].isalnum()
-        literal = LITERAL_COST if alike and not ends_sentence else 0.0
-        readings = [(character, literal, _SYMBOL_OF[min(ord(character), 255)])]
-        if not ends_sentence:
-            readings += [(letter, SUBSTITUTION_COST, _SYMBOL_OF[ord(letter)]) for letter in alike]
+        ends_word = character in PUNCTUATION and not stretch[index + 1 : index + 2].isalnum()
+        alike = "" if ends_word or index in spacings else LOOK_ALIKES.get(character, "")
+        readings = [(character, LITERAL_COST * bool(alike), _SYMBOL_OF[min(ord(character), 255)])]
+        readings += [(letter, SUBSTITUTION_COST, _SYMBOL_OF[ord(letter)]) for letter in alike]
         if index in spacings or is_repeat and (alike or character.isalpha()):
             readings.append(("", DELETION_COST, None))
         yield readings
@@ -192,15 +193,15 @@ def _suspicious_stretches(text: str) -> tuple[np.ndarray, np.ndarray]:
     or belong to three spaced single characters. The text begins and ends with white space."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     narrow = np.minimum(codes, 255).astype(np.uint8).tobytes()
-    letter, alike, spacer, blank = (
+    letter, alike, punctuation, spacer, blank = (
         np.frombuffer(narrow.translate(table), bool)
-        for table in (_IS_LETTER, _IS_LOOK_ALIKE, _IS_SPACER, _IS_WHITESPACE)
+        for table in (_IS_LETTER, _IS_LOOK_ALIKE, _IS_PUNCTUATION, _IS_SPACER, _IS_WHITESPACE)
     )
-    mixed = alike & (np.roll(letter, -1) | np.roll(letter, 1) & (codes != ord("!")))
+    mixed = alike & (np.roll(letter, -1) | np.roll(letter, 1) & ~punctuation)
     repeated = codes == np.roll(codes, 1)
     tripled = letter & repeated & np.roll(repeated, 1)
     solid = (letter | alike) & ~spacer
-    single = solid & ~np.roll(solid, 1) & ~np.roll(solid & (codes != ord("!")), -1)
+    single = solid & ~np.roll(solid, 1) & ~np.roll(solid & ~punctuation, -1)
     joint = spacer & np.roll(single, 1) & np.roll(single, -1)
     spaced = joint & (np.roll(joint, 2) | np.roll(joint, -2))
     gaps = np.flatnonzero(blank & ~spaced)

@@ -81,7 +81,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words of every document repeat an earlier passage, and a digest of the others."""
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
