@@ -153,13 +153,13 @@ def _chunks(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     whole = b"".join(texts)
     data = np.frombuffer(whole, np.uint8)
     letter = np.frombuffer(whole.translate(_IS_LETTER), bool)
-    before_visible = ~np.frombuffer(whole.translate(_MAY_BE_SPACE), bool)[1:]
-    last_break = (data[:-1] == ord("\n")) & before_visible
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128) | last_break
-    is_cut[:-2] |= (data[:-1] == ord(" ")) & before_visible | last_break
     borders = offsets_of(list(map(len, texts)))
+    is_cut = np.zeros(len(data) + 1, bool)
     is_cut[borders] = True
+    before_visible = ~np.frombuffer(whole.translate(_MAY_BE_SPACE), bool)[1:] & ~is_cut[1:-1]
+    last_break = (data[:-1] == ord("\n")) & before_visible
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128) | last_break
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & before_visible | last_break
     cuts = np.flatnonzero(is_cut)
     return np.diff(np.searchsorted(cuts, borders)), binary_array(cuts, whole)
 
