@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bonusgrid.functions.money import clamp
 from bonusgrid.models.holdout import in_newest_snapshot
 from bonusgrid.operators.rankings import load_order
 from bonusgrid.schemas import PLACE, SERIES
@@ -19,8 +18,8 @@ from bonusgrid.sources.tables import read_market
 from bonusgrid.sources.workspace import new_folder, stage
 
 LOW_QUANTILE = 0.1
-# A feed with fewer observed steps uses the factors of all feeds together.
-FEWEST_STEPS = 500
+# In a feed's factors, those of all feeds together weigh as much as this many of its own steps.
+POOLED_WEIGHT = 100
 # A price this many times above or below the median of the last three is taken for a typing error.
 GLITCH_FACTOR = 4
 
@@ -50,19 +49,18 @@ def price_steps(market: DataFrame, rank: int = TOP_RANK) -> DataFrame:
 
 @dataclass(frozen=True)
 class PriceForecaster:
-    """The stored `factors`: one row per feed, and one without a feed for all others."""
+    """The logarithms of the `factors`: one row per feed, and one without a feed for all others."""
 
     factors: DataFrame
 
     @classmethod
     def fit(cls, steps: DataFrame, folder: str) -> "PriceForecaster":
-        # On this grid the exact percentiles need a histogram of at most 10,001 entries.
-        factor = F.round(clamp(F.col("actual_price") / F.col("level"), F.lit(0.5), F.lit(1.5)), 4)
+        # On this grid the exact percentiles need 7,000 histogram entries per doubling at most.
+        factor = F.round(F.log(F.col("actual_price") / F.col("level")), 4)
         factors = steps.rollup("feed").agg(
             F.percentile(factor, [LOW_QUANTILE, 0.5]).alias("factors"), F.count("*").alias("steps")
         )
-        trusted = F.col("feed").isNull() | (F.col("steps") >= FEWEST_STEPS)
-        return cls(save_table(factors.where(trusted), folder))
+        return cls(save_table(factors, folder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PriceForecaster":
@@ -71,13 +69,15 @@ class PriceForecaster:
     def predict(self, steps: DataFrame) -> DataFrame:
         """Add `forecast_price`, and the `low_price` that is undercut one time in ten."""
         pooled = self.factors.where(F.col("feed").isNull()).select("factors").scalar()
+        trust = F.col("steps") / (F.col("steps") + POOLED_WEIGHT)
 
         def price(index: int) -> Column:
-            return F.col("level") * F.coalesce("factors", pooled, F.lit([1.0, 1.0]))[index]
+            common = F.coalesce(pooled[index], F.lit(0.0))
+            blended = trust * F.col("factors")[index] + (1 - trust) * common
+            return F.col("level") * F.exp(F.coalesce(blended, common))
 
-        known = steps.join(self.factors.select("feed", "factors"), "feed", "left")
         prices = {"forecast_price": price(1), "low_price": price(0)}
-        return known.withColumns(prices).drop("factors")
+        return steps.join(self.factors, "feed", "left").withColumns(prices).drop("factors", "steps")
 
 
 def backtest_forecast(market: DataFrame, folder: str) -> DataFrame:

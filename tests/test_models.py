@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from bonusgrid.analytics.providers_sql import OVERNIGHT_MOVES
 from bonusgrid.models.holdout import in_newest_snapshot
 from bonusgrid.models.place_segments import Segmentation, place_price_segments, segment_places
-from bonusgrid.models.price_forecast import backtest_forecast, target_price_forecast
+from bonusgrid.models.price_forecast import PriceForecaster, backtest_forecast, target_price_forecast
 from bonusgrid.models.rank_estimate import RankEstimator, backtest_ranks, offer_rank_model
 from bonusgrid.models.repricing_risk import backtest_repricing, repricing_risk_model
+from bonusgrid.operators.relational import union_all
 from bonusgrid.plans.ingest.snapshots_sql import RANKED_OFFERS
 from bonusgrid.sources.store import StoredTable
 from bonusgrid.sources.tables import read_market
@@ -66,6 +67,23 @@ def test_forecasts_are_close_and_the_low_one_is_rarely_undercut(spark, sample_di
     assert sum(row.mean_error * row.series for row in stored) == pytest.approx(error)
 
 
+def test_a_feed_gains_weight_smoothly_and_no_step_is_too_large_to_learn(spark, tmp_path):
+    def forecasts(**feeds: tuple[int, float]) -> dict[str, float]:
+        steps = union_all(
+            spark.range(count).selectExpr(
+                f"'{feed}' AS feed", "100D AS level", f"{100 * factor} AS actual_price"
+            )
+            for feed, (count, factor) in feeds.items()
+        )
+        predicted = PriceForecaster.fit(steps, str(tmp_path)).predict(steps.distinct())
+        return dict(predicted.select("feed", "forecast_price").collect())
+
+    mixed = forecasts(still=(2000, 1), few=(5, 1.1), below=(499, 1.1), above=(500, 1.1))
+    assert mixed["still"] == 100 < mixed["few"] < 101 < 108 < mixed["below"] < mixed["above"] < 110
+    assert mixed["above"] - mixed["below"] < 0.01
+    assert forecasts(doubling=(10, 2))["doubling"] == pytest.approx(200, rel=1e-4)
+
+
 def test_rank_estimates_cover_every_held_out_offer(spark, awkward_dir):
     estimates = offer_rank_model(spark, awkward_dir)
     assert assert_matches_sql(estimates.drop("predicted_rank"), awkward_dir, RANK_CASES)
