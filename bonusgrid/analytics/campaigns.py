@@ -8,7 +8,7 @@ from bonusgrid.operators.bands import FROM, UNTIL, holds
 from bonusgrid.operators.ordered import running_totals
 from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.rankings import first_per_rank, is_own, place, place_households
-from bonusgrid.operators.relational import join_null_safe, keep_latest
+from bonusgrid.operators.relational import join_null_safe, keep_latest, union_all
 from bonusgrid.plans.calculation.configuration import (
     Configuration,
     newest_internal_cost,
@@ -49,18 +49,22 @@ def ranks_reached(
         .groupBy(*level)
         .agg(F.min("own_price").alias("own_price"), F.max("bonus").alias("bonus"))
     )
+    # Both own prices are sorted in among the competitors', ahead of any that they equal.
+    own_prices = F.array("own_price", F.col("own_price") - F.col("bonus"))
+    own = offered.select("*", F.posexplode(own_prices).alias("with_bonus", "price"))
+    rivals = competitors.withColumnRenamed("price_sum_net", "price")
+    both = union_all([own.withColumn("rival", F.lit(0)), rivals.withColumn("rival", F.lit(1))])
+    ranking = ["feed", "place", "consumption"]
+    counted = running_totals(stage(both), ranking, ["price", "rival"], {"cheaper": F.col("rival")})
 
-    def rank_at(own_price: Column) -> Column:
-        return F.count_if(price < own_price) + 1
+    def rank(with_bonus: int) -> Column:
+        return F.max(F.when(F.col("with_bonus") == with_bonus, F.col("cheaper"))) + 1
 
     figures = ("own_price", "bonus", "rank_before", "rank_after")
     return (
-        offered.join(competitors, ["feed", "place", "consumption", "snapshot_date"])
+        counted.where("rival = 0")
         .groupBy(*level, "own_price", "bonus")
-        .agg(
-            rank_at(F.col("own_price")).alias("rank_before"),
-            rank_at(F.col("own_price") - F.col("bonus")).alias("rank_after"),
-        )
+        .agg(rank(0).alias("rank_before"), rank(1).alias("rank_after"))
         .select(CALCULATION, "pid", "place.*", "consumption", "snapshot_date", *figures)
     )
 

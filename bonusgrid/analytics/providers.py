@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.operators.graph import page_rank, with_component
+from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.rankings import gathered_rankings, overnight_moves, place_hash
-from bonusgrid.operators.similarity import pairs_sharing, set_signature
+from bonusgrid.operators.similarity import pairs_meeting, set_signature
 from bonusgrid.schemas import PLACE, RANKING, SNAPSHOT
 from bonusgrid.settings import TOP_RANK
 from bonusgrid.sources.store import StoredTable
@@ -70,7 +71,8 @@ def lockstep_groups(market: DataFrame, fewest_agreements: int = FEWEST_AGREEMENT
         .groupBy("habit", "moves")
         .agg(F.min("provider").alias("provider"), F.count("*").alias("twins"))
     )
-    links = stage(_links(moves.join(habits, "provider", "left_semi"), habits, fewest_agreements))
+    standing_in = broadcast_if_small(habits.select("provider"))
+    links = stage(_links(moves.join(standing_in, "provider", "left_semi"), fewest_agreements))
     partners = (
         links.union(links.select("b", "a"))
         .join(habits.withColumnRenamed("provider", "b"), "b")
@@ -138,19 +140,18 @@ def approx_provider_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined_reach(sketches.read())
 
 
-def _links(moves: DataFrame, movers: DataFrame, fewest_agreements: int) -> DataFrame:
-    """The linked pairs. A candidate's meetings are found from the partner that moves less."""
-    counts = movers.select("provider", "moves")
-    a, b = (F.struct(F.col(f"moves_{x}").alias("moves"), F.col(x).alias("name")) for x in "ab")
-    agreed = F.count_if(F.col("move_a") == F.col("move_b"))
+def _links(moves: DataFrame, fewest_agreements: int) -> DataFrame:
+    """The linked pairs, from one self-join on the occasion.
+
+    A provider that too seldom agrees with anyone at all is left out of it.
+    """
+    agreements = moves.groupBy("occasion", "move").count().where("count > 1")
+    echoed = moves.join(agreements, ["occasion", "move"], "left_semi").groupBy("provider").count()
+    hopeful = broadcast_if_small(echoed.where(F.col("count") >= fewest_agreements))
+    agreed = F.count_if(F.col("a.move") == F.col("b.move"))
     return (
-        pairs_sharing(moves, "provider", ["occasion", "move"], fewest_agreements)
-        .join(counts.toDF("a", "moves_a"), "a")
-        .join(counts.toDF("b", "moves_b"), "b")
-        .select(F.least(a, b)["name"].alias("a"), F.greatest(a, b)["name"].alias("b"))
-        .join(moves.toDF("a", "occasion", "move_a"), "a")
-        .join(moves.toDF("b", "occasion", "move_b"), ["b", "occasion"])
-        .groupBy("a", "b")
+        pairs_meeting(moves.join(hopeful, "provider", "left_semi"), "occasion", "provider")
+        .groupBy(F.col("a.provider").alias("a"), F.col("b.provider").alias("b"))
         .agg(((agreed >= fewest_agreements) & (2 * agreed >= F.count("*"))).alias("linked"))
         .where("linked")
         .drop("linked")

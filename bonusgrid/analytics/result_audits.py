@@ -10,7 +10,7 @@ from bonusgrid.operators.bands import (
     UNTIL,
     is_forward,
     merge_touching,
-    overlapping_pairs,
+    overlapping_rivals,
 )
 from bonusgrid.operators.groups import gather
 from bonusgrid.operators.pricing import total_bonus
@@ -121,8 +121,8 @@ def export_losses(results: DataFrame, tariffs: DataFrame) -> DataFrame:
 def conflicting_bonuses(results: DataFrame) -> DataFrame:
     """Per tariff and place, the calculations that publish different bonuses for one consumption.
 
-    Rows are never paired. Each distinct band of a calculation is summarised, only summaries of
-    overlapping bands meet, and the row pairs with equal bonuses are counted off afterwards.
+    Rows are never paired. Each distinct band of a calculation is summarised, only overlapping
+    bands of different calculations meet, and the pairs with equal bonuses are counted off.
     """
     listing, band = ("pid", *PLACE), (CALCULATION, FROM, UNTIL)
     parts, total = F.struct("nc", "ib"), total_bonus()
@@ -139,9 +139,8 @@ def conflicting_bonuses(results: DataFrame) -> DataFrame:
     ids = (f"a.{CALCULATION}", f"b.{CALCULATION}")
     rivals = ("calculation_a", "calculation_b")
     return (
-        overlapping_pairs(summaries, [*listing, "equal_to"])
+        overlapping_rivals(summaries, [*listing, "equal_to"], CALCULATION)
         .withColumns({"calculation_a": F.least(*ids), "calculation_b": F.greatest(*ids)})
-        .where("calculation_a != calculation_b")
         .groupBy(*listing, *rivals, "overlap_from", "overlap_until")
         .agg(
             F.sum(F.when(among_all, pairs).otherwise(-pairs)).alias("pairs"),

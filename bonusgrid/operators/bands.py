@@ -79,26 +79,55 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     never compared. The shared stretch comes back as `overlap_from` and `overlap_until`.
     The rows of `df` must be distinct.
     """
-    details = [name for name in df.columns if name not in (*keys, FROM, UNTIL)]
+    return _sweep(df.withColumns({"_side": F.lit(0), "_opposite": F.lit(0)}), keys)
+
+
+def overlapping_rivals(df: DataFrame, keys: Sequence[str], party: str) -> DataFrame:
+    """Those `overlapping_pairs` whose rows differ in `party`. No other pair is ever made.
+
+    Each two parties of a group are swept together, so a group with one party costs nothing.
+    """
+    rows = stage(df)
+    rivals = rows.select(*keys, F.col(party).alias("_rival")).distinct()
+    duels = join_null_safe(rows, rivals, keys, condition=F.col(party) != F.col("_rival"))
+    side = (F.col(party) > F.col("_rival")).cast("int")
+    seats = {"_duel": F.sort_array(F.array(party, "_rival")), "_side": side, "_opposite": 1 - side}
+    return _sweep(duels.withColumns(seats).drop("_rival"), [*keys, "_duel"]).drop("_duel")
+
+
+def _sweep(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each band with those that start inside it on the `_side` that is its `_opposite`."""
+    sides = ("_side", "_opposite")
+    details = [name for name in df.columns if name not in (*keys, *sides, FROM, UNTIL)]
     rows, groups = gather(stage(df.where(is_forward())), keys, [*BOUNDS, *details])
     bounds = rows.select(
         *keys,
+        *sides,
         F.struct(FROM, UNTIL, *details).alias("band"),
         F.posexplode(F.array(FROM, UNTIL)).alias("_is_end", "_bound"),
     )
-    sweep = ("_bound", "_is_end", "band")
+
+    def started(side: str) -> Column:
+        return F.when(F.col(side) == 0, F.col("_started_0")).otherwise(F.col("_started_1"))
+
+    starts = {f"_started_{n}": F.expr(f"int(_is_end = 0 AND _side = {n})") for n in (0, 1)}
     numbered = (
-        groups.with_running_totals(bounds, sweep, _started=1 - F.col("_is_end"))
-        .groupBy(*keys, "band")
-        .agg(F.min("_started").alias("_number"), F.max("_started").alias("_last_partner"))
+        groups.with_running_totals(bounds, ("_bound", "_is_end", "band"), **starts)
+        .groupBy(*keys, *sides, "band")
+        .agg(
+            F.min(started("_side")).alias("_number"),
+            (F.min(started("_opposite")) + 1).alias("_first_partner"),
+            F.max(started("_opposite")).alias("_last_partner"),
+        )
     )
-    wanted = numbered.where("_last_partner > _number").select(
+    wanted = numbered.where("_first_partner <= _last_partner").select(
         *keys,
         F.col("band").alias("a"),
-        F.explode(F.sequence(F.col("_number") + 1, "_last_partner")).alias("_number"),
+        F.col("_opposite").alias("_side"),
+        F.explode(F.sequence("_first_partner", "_last_partner")).alias("_number"),
     )
-    partners = numbered.select(*keys, F.col("band").alias("b"), "_number")
-    return join_null_safe(wanted, partners, [*keys, "_number"]).select(
+    partners = numbered.select(*keys, F.col("band").alias("b"), "_side", "_number")
+    return join_null_safe(wanted, partners, [*keys, "_side", "_number"]).select(
         *keys,
         "a",
         "b",

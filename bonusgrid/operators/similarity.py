@@ -1,8 +1,6 @@
 """Exact similarity joins that find their candidates by equality instead of trying every pair."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusgrid.sources.workspace import stage
@@ -51,49 +49,23 @@ def set_signature(*columns: str) -> Column:
     return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), value)) for seed in (1, 2)))
 
 
-def pairs_sharing(
-    df: DataFrame, member: str, token: Sequence[str], at_least: int, crowd: int = 64
-) -> DataFrame:
-    """Candidates (`a` < `b`) that include every pair of members with `at_least` tokens in common.
+def pairs_meeting(df: DataFrame, occasion: str, member: str, crowd: int = 64) -> DataFrame:
+    """Each two rows of one `occasion` as the structs `a` and `b`, with the smaller `member` first.
 
-    Only members that hold the same token are ever paired, and of tokens with the same holders one
-    stands for all. Among the tokens with more than `crowd` holders, each member stays out of its
-    most widely held `at_least - 1`. A pair with enough in common still meets over another token,
-    and is credited with what it may have missed. Any remaining crowd is cut into tiles that
-    different tasks pair up. The rows of `df` must be distinct.
+    An occasion with more than `crowd` rows is cut into tiles that different tasks pair up.
     """
-    held = df.select(F.col(member).alias("member"), F.struct(*token).alias("token"))
-    kinds = (
-        held.groupBy("token")
-        .agg(F.count("*").alias("holders"), set_signature("member").alias("signature"))
-        .where("holders > 1")
-        .groupBy("holders", "signature")
-        .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
-    )
-    shared = stage(held.join(kinds.drop("signature"), "token"))
-    widest_first = Window.partitionBy("member").orderBy(F.desc("holders"), "token")
-    left_out = (
-        shared.where(F.col("holders") > crowd)
-        .withColumn("position", F.row_number().over(widest_first))
-        .where(F.col("position") < at_least)
-        .withColumn("credit", F.sum("weight").over(widest_first))
-        .where(F.col("credit") < at_least)
-    )
-    credits = left_out.groupBy("member").agg(F.max("credit").alias("credit"))
-    active = shared.join(left_out, ["member", "token"], "left_anti").join(credits, "member", "left")
+    tiles = F.ceil(F.count("*") / crowd).alias("tiles")
+    sizes = df.groupBy(occasion).agg(tiles, F.count("*").alias("rows")).where("rows > 1")
+    rows = df.select(occasion, F.struct(*df.drop(occasion).columns).alias("row"))
+    seated = stage(rows.join(sizes, occasion))
 
-    def side(name: str, tile: Column) -> DataFrame:
-        labels = (F.col("member").alias(name), F.col("credit").alias(f"credit_{name}"))
-        return active.select("token", "weight", tile.alias("tile"), *labels)
+    def side(name: str, own: str, other: str) -> DataFrame:
+        return seated.select(
+            occasion,
+            F.col("row").alias(name),
+            F.pmod(F.xxhash64(f"row.{member}"), "tiles").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other),
+        )
 
-    tiles = F.ceil(F.col("holders") / crowd)
-    credit = F.greatest("credit_a", "credit_b", F.lit(0))
-    return (
-        side("a", F.pmod(F.xxhash64("member"), tiles))
-        .join(side("b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["token", "weight", "tile"])
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg((F.sum("weight") + F.max(credit)).alias("at_most"))
-        .where(F.col("at_most") >= at_least)
-        .select("a", "b")
-    )
+    met = side("a", "down", "across").join(side("b", "across", "down"), [occasion, "down", "across"])
+    return met.where(f"a.{member} < b.{member}").select("a", "b")

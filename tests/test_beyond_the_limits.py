@@ -3,13 +3,33 @@
 import importlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from bonusgrid.analytics import campaigns, competition, market_quality, result_audits
+from bonusgrid.analytics import campaigns, competition, market_quality, places, result_audits
+from bonusgrid.analytics.providers import provider_strength
+from bonusgrid.models.place_segments import place_price_segments
+from bonusgrid.models.rank_estimate import offer_rank_model
 from bonusgrid.operators import placement
 from bonusgrid.operators.groups import gather
 from bonusgrid.plans.calculation import job
 from bonusgrid.plans.ingest import snapshots
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
+
+
+@pytest.fixture
+def count_everything_as_large(settings_of, monkeypatch):
+    def change() -> None:
+        for limit in ("BROADCAST_BYTES", "HARMLESS_SHARE_OF_TASK"):
+            monkeypatch.setattr(placement, limit, 0)
+        monkeypatch.setattr(placement, "HARMLESS_GROUP_ROWS", 0.9)
+        settings_of(
+            {
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            }
+        )
+
+    return change
 
 
 @pytest.mark.parametrize(
@@ -25,23 +45,31 @@ from tests.comparison import assert_matches_sql
         result_audits.bonus_band_compaction,
         result_audits.campaign_conflicts,
         campaigns.campaign_budget_curve,
+        campaigns.rank_after_bonus,
+        competition.town_top_rivals,
+        places.tariff_overlaps,
     ],
 )
 def test_nothing_changes_when_everything_counts_as_large(
-    spark, awkward_dir, settings_of, monkeypatch, query
+    spark, awkward_dir, count_everything_as_large, query
 ):
-    for limit in ("BROADCAST_BYTES", "HARMLESS_GROUP_ROWS", "HARMLESS_SHARE_OF_TASK"):
-        monkeypatch.setattr(placement, limit, 0)
-    settings_of(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    count_everything_as_large()
     statement = getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper())
     assert assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
 
 
+@pytest.mark.parametrize("query", [provider_strength, offer_rank_model, place_price_segments])
+def test_no_estimate_changes_either(spark, awkward_dir, count_everything_as_large, query):
+    def rounded_rows():
+        df = query(spark, awkward_dir)
+        inexact = (name for name, kind in df.dtypes if kind == "double")
+        return rows_of(df.withColumns({name: F.round(name, 8) for name in inexact}))
+
+    usual = rounded_rows()
+    count_everything_as_large()
+    assert usual and rounded_rows() == usual
+
+
 @pytest.mark.parametrize(("members", "small"), [(10, True), (50_000, False)])
 def test_a_crowded_group_is_small_only_if_its_crowd_is_repeats(spark, members, small):
     rows = spark.range(50_000).selectExpr("sign(id) AS key", f"id % {members} AS member")

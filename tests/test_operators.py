@@ -116,21 +116,22 @@ def test_the_edit_join_misses_no_close_pair(spark):
     assert rows_of(joined, "a", "b", "distance") == Counter(row for row in distances if row[2] <= 2)
 
 
-def test_pairs_with_enough_in_common_are_candidates_even_in_crowds(spark):
+@pytest.mark.parametrize("crowd", [3, 64])
+def test_members_meet_once_per_occasion_however_crowds_are_tiled(spark, crowd):
     draw = random.Random(4)
     held = {member: set(draw.sample(range(14), draw.randrange(9))) for member in range(40)}
-    df = table(
-        spark, "member long, token long", [(m, t) for m, tokens in held.items() for t in tokens]
-    )
-    needed = {(a, b) for a, b in itertools.combinations(held, 2) if len(held[a] & held[b]) >= 4}
-    assert set(rows_of(similarity.pairs_sharing(df, "member", ["token"], 4))) == needed
-    for crowd in (3, 11):
-        assert needed <= set(rows_of(similarity.pairs_sharing(df, "member", ["token"], 4, crowd)))
+    df = table(spark, "member long, day long", [(m, day) for m in held for day in held[m]])
+    expected = Counter({(a, b): len(held[a] & held[b]) for a, b in itertools.combinations(held, 2)})
+    met = similarity.pairs_meeting(df, "day", "member", crowd)
+    assert rows_of(met.select("a.member", "b.member").toDF("a", "b")) == expected
 
 
-def test_a_token_that_everyone_holds_pairs_nobody(spark):
-    everyone = spark.range(3000).select(F.col("id").alias("member"), F.lit(1).alias("token"))
-    assert similarity.pairs_sharing(everyone, "member", ["token"], 5).isEmpty()
+def test_overlapping_bands_of_one_party_are_never_paired(spark):
+    crowd = spark.range(20_001).selectExpr(
+        "1 AS key", "sign(id) AS party", "-id AS consumption_from", "id AS consumption_until"
+    )
+    assert bands.overlapping_rivals(crowd.where("party = 1"), ["key"], "party").isEmpty()
+    assert bands.overlapping_rivals(crowd, ["key"], "party").count() == 20_000
 
 
 def test_a_frame_is_broadcast_only_if_it_was_measured_as_small(spark, settings_of, monkeypatch):
