@@ -4,7 +4,9 @@ The portal sends each feed in lots, and may send a lot again. An archive with an
 rejected whole. Of a lot's faultless archives of one day, the latest counts.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,16 @@ from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.rankings import first_per_rank
 from bonusgrid.operators.relational import keep_first
 from bonusgrid.plans.ingest.feed_format import FIELDS, as_offers, parse_records, with_layout
-from bonusgrid.plans.ingest.snapshots import snapshot_table
+from bonusgrid.plans.ingest.snapshots import replace_delivered, snapshot_table
 from bonusgrid.schemas import OFFERS, SNAPSHOT
 from bonusgrid.sources.archives import explode_records, land_archives, read_landing, unpack_blocks
-from bonusgrid.sources.store import Key, StoredTable, save_table
+from bonusgrid.sources.files import Location
+from bonusgrid.sources.store import Key, StoredTable, fits_folder_name, save_table
 from bonusgrid.sources.tables import read_archives
 from bonusgrid.sources.workspace import checkpoint, new_folder, stage
 
 # What can be wrong with an archive. The first that applies is reported.
-FAULTS = ["unreadable", "no_csv", "bad_encoding", "missing_column", "bad_number"]
+FAULTS = ["unreadable", "no_csv", "bad_encoding", "missing_column", "bad_number", "name_too_long"]
 ACCEPTED = "accepted"
 SUPERSEDED = "superseded"
 
@@ -46,7 +49,7 @@ class IngestReport:
 def parse_archives(archives: DataFrame) -> DataFrame:
     """Every record of every CSV member, typed, with its archive's labels and its own `fault`.
 
-    Headers stay in, as `line_no` 1. Whatever has no records gives one row without a `line_no`.
+    Headers stay, marked `is_header`. Whatever has no records gives one row without a `line_no`.
     """
     labels = {
         "feed": feed_of_archive(F.col("file_name")),
@@ -56,16 +59,19 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     # Archives from a landing folder bring their own day and path.
     lacking = {name: label for name, label in labels.items() if name not in archives.columns}
     unpacked = unpack_blocks(archives.withColumns(lacking).select(*DELIVERY, "zip_bytes"))
-    blocks = with_layout(unpacked, "header", "member_name")
-    reason = F.col("reason")
+    blocks = with_layout(unpacked, "header", "member_name").withColumnRenamed("header_no", "top")
+    reason, is_header = F.col("reason"), F.col("record_no") == F.col("top")
     fault = F.coalesce(
         F.col("fault"),
-        F.when(reason != "bad_number", "missing_column").when(F.col("record_no") > 1, reason),
+        F.when(reason != "bad_number", "missing_column")
+        .when(~is_header, reason)
+        .when(~fits_folder_name("feed"), "name_too_long"),
     )
     return parse_records(explode_records(blocks), "record").select(
         *DELIVERY,
         F.col("member_name").alias("src_file"),
         F.col("record_no").alias("line_no"),
+        is_header.alias("is_header"),
         fault.alias("fault"),
         *(field.column for field in FIELDS),
     )
@@ -78,8 +84,8 @@ def inspect_archives(records: DataFrame) -> DataFrame:
     sound = F.count("fault") == 0
     return records.groupBy(*DELIVERY).agg(
         first_fault.alias("fault"),
-        F.when(sound, F.count_if(F.col("line_no") == 1)).alias("csv_members"),
-        F.when(sound, F.count_if(F.col("line_no") > 1)).alias("data_rows"),
+        F.when(sound, F.count_if("is_header")).alias("csv_members"),
+        F.when(sound, F.count_if(~F.col("is_header"))).alias("data_rows"),
     )
 
 
@@ -107,28 +113,43 @@ def archive_verdicts(inspected: DataFrame) -> DataFrame:
 def snapshot_offers(records: DataFrame, accepted: DataFrame) -> DataFrame:
     """The offers of the accepted archives. Of those that share a rank, the first one counts."""
     accepted_ids = broadcast_if_small(accepted.select("archive_id"))
-    data = records.where(F.col("line_no") > 1).join(accepted_ids, "archive_id", "left_semi")
+    data = records.where(~F.col("is_header")).join(accepted_ids, "archive_id", "left_semi")
     return as_offers(first_per_rank(data), "archive_id", "src_file", "line_no")
 
 
 def ingest_landing(
-    spark: SparkSession, landing_dir: str, snapshot_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    snapshot_dir: str,
+    quarantine_dir: str | None = None,
+    days: Iterable[date] | None = None,
 ) -> IngestReport:
     """Turn the archives in a landing folder into snapshots, and quarantine the faulty ones.
 
-    Each feed and day with an accepted archive is replaced, all in one step. Other snapshots stay.
+    With `days`, only the folders of those days are read. Each feed and day with an accepted archive
+    is replaced, all in one step. Other snapshots stay.
     """
-    records = stage(parse_archives(read_landing(spark, landing_dir)))
+    folders = [landing_dir]
+    if days is not None:
+        present = set(map(str, days)).intersection(Location(spark, landing_dir).names())
+        folders = [f"{landing_dir}/{name}" for name in sorted(present)]
+    records = stage(parse_archives(read_landing(spark, *folders)))
     inspected = checkpoint(inspect_archives(records))
-    days = inspected.groupBy(*SNAPSHOT).agg(F.bool_or(F.col("fault").isNull())).collect()
-    delivered = {(str(day), feed): any_accepted for day, feed, any_accepted in days}
-    quarantine = StoredTable(spark, quarantine_dir or f"{snapshot_dir}/quarantine", SNAPSHOT)
-    quarantine.replace(rejected_archives(inspected), clear=delivered)
-    snapshots = snapshot_table(spark, snapshot_dir)
-    outdated = [key for key in snapshots.partitions() if delivered.get(key)]
-    offers = snapshot_offers(records, accepted_archives(inspected))
-    written = snapshots.replace(offers, clear=outdated, rebalance=False)
-    return IngestReport(written, quarantine.read(delivered))
+    # A feed's own name may be too long to name a partition.
+    feed_hash = F.md5("feed").alias("feed_hash")
+    any_sound = F.bool_or(F.col("fault").isNull()).alias("any_sound")
+    delivered = inspected.groupBy(*SNAPSHOT).agg(feed_hash, any_sound).collect()
+    cells = [(row.snapshot_date, row.feed_hash) for row in delivered]
+    folder = quarantine_dir or f"{snapshot_dir}/quarantine"
+    quarantine = StoredTable(spark, folder, ["snapshot_date", "feed_hash"])
+    quarantine.replace(rejected_archives(inspected).select("*", feed_hash), clear=cells)
+    written = replace_delivered(
+        snapshot_table(spark, snapshot_dir),
+        snapshot_offers(records, accepted_archives(inspected)),
+        [(row.snapshot_date, row.feed) for row in delivered if row.any_sound],
+        rebalance=False,
+    )
+    return IngestReport(written, quarantine.read(cells).drop("feed_hash"))
 
 
 def unpack_raw(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

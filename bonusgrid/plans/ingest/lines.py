@@ -7,7 +7,7 @@ from bonusgrid.functions.names import prices_net
 from bonusgrid.operators.placement import use_all_cores
 from bonusgrid.operators.rankings import first_per_rank
 from bonusgrid.plans.ingest.feed_format import NET, as_offers, parse_records, with_layout
-from bonusgrid.plans.ingest.snapshots import snapshot_table
+from bonusgrid.plans.ingest.snapshots import replace_delivered, snapshot_table
 from bonusgrid.schemas import OFFERS, SNAPSHOT
 from bonusgrid.sources.store import StoredTable, save_table
 from bonusgrid.sources.tables import read_lines
@@ -50,7 +50,8 @@ def ingest_lines(lines: DataFrame, snapshot_dir: str, quarantine_dir: str) -> Da
         first_per_rank(parsed.where(F.col("reason").isNull())), "src_file", "line_no"
     )
     snapshots = snapshot_table(spark, snapshot_dir)
-    return snapshots.read(snapshots.replace(offers)).select(*OFFERS.names, "src_file", "line_no")
+    written = replace_delivered(snapshots, offers, delivered)
+    return snapshots.read(written).select(*OFFERS.names, "src_file", "line_no")
 
 
 def header_drift(lines: DataFrame) -> DataFrame:

@@ -37,6 +37,14 @@ def snapshot_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, SNAPSHOT, StructType([*OFFERS, *ORIGIN]), compression="gzip")
 
 
+def replace_delivered(
+    snapshots: StoredTable, offers: DataFrame, delivered: Iterable[tuple], **options
+) -> list[Key]:
+    """Store `offers`, and empty the stored snapshots that were delivered again without any."""
+    again = {(str(day), feed) for day, feed in delivered}.intersection(snapshots.partitions())
+    return snapshots.replace(offers, clear=again, **options)
+
+
 def stored_market(
     spark: SparkSession, folder: str, days: Iterable[date], history: DataFrame | None = None
 ) -> DataFrame:

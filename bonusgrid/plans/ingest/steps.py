@@ -72,7 +72,7 @@ def typed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_delivered_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records of all archive members and loose files in one table, repeats included."""
     records = stage(parse_archives(read_archives(spark, data_dir)))
-    packed = records.where(F.col("fault").isNull() & (F.col("line_no") > 1))
+    packed = records.where(F.col("fault").isNull() & ~F.col("is_header"))
     both = union_all([packed, _loadable_lines(spark, data_dir)])
     return feed_format.as_offers(both, "archive_id", "src_file", "line_no")
 

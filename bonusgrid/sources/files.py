@@ -6,9 +6,14 @@ Table data never passes through here. Spark reads and writes that itself.
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# Spark ignores entries whose names begin like this.
+HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder, resolved the way Spark resolves the paths of its readers and writers."""
@@ -27,14 +32,33 @@ class Location:
         return self._files.exists(self._path)
 
     def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted entries of this folder, without the ones that Spark treats as hidden."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(HIDDEN))
+
+    def empty_files(self) -> Iterator[tuple[str, datetime]]:
+        """The files without bytes below this folder, which Spark's readers pass over in silence,
+        each with the time of its last change."""
+        folders = [self._path]
+        while folders:
+            for status in self._files.listStatus(folders.pop()):
+                is_folder = status.isDirectory()
+                if not is_folder and status.getLen():
+                    continue
+                path = status.getPath()
+                if path.getName().startswith(HIDDEN):
+                    continue
+                if is_folder:
+                    folders.append(path)
+                else:
+                    changed = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+                    yield path.toString(), changed
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -21,6 +21,7 @@ from bonusgrid.sources.tables import local_frame
 Key = tuple[str, ...]
 
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_LONGEST_FOLDER_NAME = 255
 
 
 class StoredTable:
@@ -33,11 +34,13 @@ class StoredTable:
         keys: Sequence[str] = (),
         schema: StructType | None = None,
         compression: str = "snappy",
+        sorted_by: Sequence[str] = (),
     ):
         self.keys = tuple(keys)
         self._spark = spark
         self._schema = schema
         self._compression = compression
+        self._sorted_by = sorted_by
         self._data = Location(spark, f"{folder}/data")
         self._commits = Journal(spark, f"{folder}/commits")
 
@@ -116,6 +119,8 @@ class StoredTable:
         encoded = rows.withColumns(
             {key: _as_folder_text(key) for key in self._text_keys(rows.schema)}
         )
+        if self._sorted_by:
+            encoded = encoded.sortWithinPartitions(*self.keys, *self._sorted_by)
         writer = encoded.write.partitionBy(*self.keys)
         writer.parquet(f"{self._data.uri}/{version}", compression=self._compression)
         folders = {(): version}
@@ -186,6 +191,12 @@ def save_table(df: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
+def fits_folder_name(key: str) -> Column:
+    """Whether a text key is short enough to name a partition. Spark triples each percent sign."""
+    escaped = F.regexp_replace(_as_folder_text(key), "[%*]", "%25")
+    return F.length(escaped) + len(f"{key}=") <= _LONGEST_FOLDER_NAME
+
+
 def _as_key(values: Sequence) -> Key:
     return tuple(map(str, values))
 

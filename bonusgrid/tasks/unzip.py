@@ -1,11 +1,12 @@
-"""Unpacking ZIP archives into blocks of CSV records. Fields are split later, in Spark."""
+"""Cutting ZIP archives and CSV files into blocks of records. Fields are split later, in Spark."""
 
 import io
 import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from typing import IO, NamedTuple
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ _UNDEFINED_IN_CP1252 = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
 _RECORD = re.compile(r'(?:[^"\r\n]++|(?<![^;\n])"(?:[^"]++|"")*+"?|"|\r(?!\n))++')
 
 # What the standard library raises on truncated, corrupted or encrypted archives.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -37,6 +38,7 @@ class Block(NamedTuple):
     member_name: str | None = None
     fault: str | None = None
     header: str | None = None
+    header_no: int = 1
     first_record_no: int = 1
     records: tuple[str, ...] = ()
 
@@ -46,19 +48,22 @@ BLOCK_SCHEMA = pa.schema(
         "member_name": pa.string(),
         "fault": pa.string(),
         "header": pa.string(),
+        "header_no": pa.int64(),
         "first_record_no": pa.int64(),
         "records": pa.list_(pa.string()),
     }
 )
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each row's `zip_bytes` by one row per block, keeping its other columns."""
+def unpack(
+    column: str, cut: Callable[[bytes], Iterable[Block]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row's bytes in `column` by one row per block, keeping its other columns."""
     for batch in batches:
-        labels = batch.drop_columns(["zip_bytes"])
+        labels = batch.drop_columns([column])
         rows, blocks, size = [], [], 0
-        for row, content in enumerate(batch["zip_bytes"]):
-            for block in archive_blocks(content.as_py()):
+        for row, content in enumerate(batch[column]):
+            for block in cut(content.as_py()):
                 rows.append(row)
                 blocks.append(block)
                 size += sum(map(len, block.records))
@@ -72,22 +77,41 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def archive_blocks(content: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """The blocks of an archive's top-level CSV members. Members are streamed, never held whole.
 
-    A first pass checks every member, so that no record of a damaged one is ever handed on.
+    A first pass checks them all, so that no record of a damaged archive is ever handed on. Other
+    members are never opened. Members of one name are ordered by their checksums, not by where they
+    lie, and their records are numbered through.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        decodable = {name: _is_cp1252(archive.open(name)) for name in archive.namelist()}
-    except _DAMAGE:
+        members = sorted(filter(is_csv, archive.infolist()), key=lambda m: (m.CRC, m.file_size))
+        decodable = [_is_cp1252(archive.open(member)) for member in members]
+    except DAMAGE:
         yield Block(fault="unreadable")
         return
-    members = [name for name in decodable if name.endswith(".csv") and "/" not in name]
     if not members:
         yield Block(fault="no_csv")
-    for name in members:
-        if decodable[name]:
-            yield from _member_blocks(name, archive.open(name), block_bytes)
-        else:
+    numbered = Counter()
+    for member, is_text in zip(members, decodable, strict=True):
+        name = member.filename
+        if not is_text:
             yield Block(name, "bad_encoding")
+            continue
+        for block in _member_blocks(name, archive.open(member), block_bytes, numbered[name]):
+            numbered[name] += len(block.records)
+            yield block
+
+
+def file_blocks(content: bytes) -> Iterator[Block]:
+    """The blocks of one loose CSV file."""
+    if _is_cp1252(io.BytesIO(content)):
+        yield from _member_blocks(None, io.BytesIO(content), BLOCK_BYTES, before=0)
+    else:
+        yield Block(fault="bad_encoding")
+
+
+def is_csv(member: zipfile.ZipInfo) -> bool:
+    """Whether a member is a CSV file at the top level of its archive."""
+    return member.filename.endswith(".csv") and "/" not in member.filename
 
 
 def _is_cp1252(member: IO[bytes]) -> bool:
@@ -95,8 +119,10 @@ def _is_cp1252(member: IO[bytes]) -> bool:
     return not sum(byte in chunk for chunk in chunks for byte in _UNDEFINED_IN_CP1252)
 
 
-def _member_blocks(name: str, member: IO[bytes], block_bytes: int) -> Iterator[Block]:
-    header, count, text = None, 0, ""
+def _member_blocks(
+    name: str | None, member: IO[bytes], block_bytes: int, before: int
+) -> Iterator[Block]:
+    header, count, text = None, before, ""
     while True:
         wanted = max(block_bytes, len(text))
         chunk = member.read(wanted)
@@ -108,11 +134,11 @@ def _member_blocks(name: str, member: IO[bytes], block_bytes: int) -> Iterator[B
         records = tuple(match.group() for match in found)
         if records:
             header = header or records[0]
-            yield Block(name, None, header, count + 1, records)
+            yield Block(name, None, header, before + 1, count + 1, records)
             count += len(records)
         if finished:
             break
-    if not count:
+    if header is None:
         yield Block(name)
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import zipfile
 from collections import Counter
 from contextlib import suppress
 from datetime import UTC, date, datetime
@@ -14,11 +15,13 @@ from hypothesis import strategies as st
 
 from bonusgrid.analytics.price_history import changed_offers
 from bonusgrid.plans.ingest import deliveries, steps
+from bonusgrid.plans.ingest.folders import CsvFolder, ingest_folders
 from bonusgrid.plans.ingest.lines import ingest_lines
 from bonusgrid.plans.ingest.snapshots import CurrentRankings, compact_history, snapshot_table
 from bonusgrid.schemas import OFFERS, SNAPSHOT
 from bonusgrid.sources.archives import land_archives
 from bonusgrid.sources.store import StoredTable
+from bonusgrid.tasks.output import is_reachable
 from bonusgrid.tasks.unzip import archive_blocks
 from tests import plain_ingest
 from tests.builders import HEADER, TODAY, YESTERDAY, delivery, frame, record, stored_rows, zip_of
@@ -187,3 +190,79 @@ def test_rankings_can_be_merged_in_any_order_and_twice(spark, tmp_path):
         for snapshot in order:
             rankings.merge(snapshot)
         assert rows_of(rankings.read(), "offer_id", "snapshot_date", "first_seen") == expected
+
+
+def test_empty_archives_and_very_long_names_are_quarantined(spark, tmp_path):
+    name = "ü" * 100
+    broken, sound = dict(zip_bytes=b"?", file_name=f"{name}.zip"), delivery(file_name=f"{name}.zip")
+    report = ingest(spark, tmp_path, "landing", dict(zip_bytes=b""), broken, sound, delivery(record()))
+    assert report.snapshots == [("2024-01-16", "Gas_Privat")]
+    assert rows_of(report.rejected, "archive_id", "feed", "reason") == Counter(
+        [(1, "Gas_Privat", "unreadable"), (2, name, "unreadable"), (3, name, "name_too_long")]
+    )
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_members_of_one_name_all_count_and_other_members_are_not_opened(spark, tmp_path):
+    def archive_of(ranks: list[int]) -> bytes:
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as archive:
+            for rank in ranks:
+                archive.writestr("a.csv", f"{HEADER}\n{record(rank)}".encode("cp1252"))
+            archive.writestr("notes.pdf", "marked as Deflate64, which cannot be inflated")
+            archive.getinfo("notes.pdf").compress_type = 9
+        return buffer.getvalue()
+
+    assert list(archive_blocks(archive_of([1, 2]))) == list(archive_blocks(archive_of([2, 1])))
+    ingest(spark, tmp_path, "landing", dict(zip_bytes=archive_of([1, 2])))
+    stored = snapshot_table(spark, f"{tmp_path}/snapshots").read()
+    assert rows_of(stored, "offer_rank") == Counter([(1,), (2,)])
+    assert rows_of(stored, "line_no") == Counter([(2,), (4,)])
+
+
+def test_loose_lines_without_offers_empty_their_snapshot(spark, tmp_path):
+    for texts in ([HEADER, record()], [HEADER]):
+        lines = frame(spark, "feed_lines", *(dict(line_text=text) for text in texts))
+        ingest_lines(lines, f"{tmp_path}/snapshots", f"{tmp_path}/quarantine")
+        assert snapshot_table(spark, f"{tmp_path}/snapshots").read().count() == len(texts) - 1
+
+
+def test_one_folder_may_mix_all_four_headers_and_broken_files(spark, tmp_path):
+    peak = HEADER.replace("Arbeitspreis", "Arbeitspreis HT")
+    backwards = [";".join(line.split(";")[::-1]) for line in (HEADER, record(1, "first"))]
+    files = {
+        "a.csv": "\r\n".join(backwards),
+        "b.csv": f"{HEADER.replace('netto', 'brutto')}\n{record(1)}\n\n{record('x')}\n{record(2)}",
+        "Strom_c.csv": f"{peak}\n" + record(3, '"two\nlines"'),
+        "Strom_d.csv": f"{peak.replace('netto', 'brutto')}\n{record(4)}",
+        "Strom_wrong.csv": f"{HEADER}\n{record(5)}\n{record(6)}",
+        "empty.csv": "",
+        "notes.txt": "no offers",
+    }
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode("cp1252"))
+    (folder / "binary.csv").write_bytes(b"\x81")
+    outputs = (f"{tmp_path}/snapshots", f"{tmp_path}/quarantine")
+    report = ingest_folders(spark, [CsvFolder(str(folder), "Gas_Privat", TODAY)], *outputs)
+    snapshots = snapshot_table(spark, outputs[0])
+    assert rows_of(snapshots.read(), "offer_rank", "provider", "line_no") == Counter(
+        [(1, "first", 2), (2, "A", 4), (3, "two\nlines", 2), (4, "A", 2)]
+    )
+    assert rows_of(report.rejected, "src_file", "line_no", "reason") == Counter(
+        [
+            ("b.csv", 3, "bad_number"),
+            ("Strom_wrong.csv", None, "missing_column"),
+            ("empty.csv", None, "no_header"),
+            ("binary.csv", None, "bad_encoding"),
+        ]
+    )
+    (tmp_path / "nothing").mkdir()
+    report = ingest_folders(spark, [CsvFolder(f"{tmp_path}/nothing", "Gas_Privat", TODAY)], *outputs)
+    assert snapshots.read().isEmpty() and report.rejected.isEmpty()
+
+
+def test_a_folder_that_only_hadoop_can_open_is_recognised(tmp_path):
+    assert is_reachable(f"file:{tmp_path}")
+    assert not is_reachable("madeup://cluster/landing")
