@@ -14,7 +14,8 @@ SHEET_CODES = {"Strom": "EPS", "Gas": "EPE"}
 
 # The names that the receivers of an export expect.
 SHEET_NAME = "%s_%s_%s_öko_online_%s.csv"
-BUNDLE_PATH = "KampagnenID_%d/Bonustabellen_%s.zip"
+BUNDLE_FOLDER = "KampagnenID_%d"
+BUNDLE_NAME = "Bonustabellen_%s.zip"
 
 
 def feed_of_archive(file_name: Column) -> Column:
@@ -56,4 +57,4 @@ def sheet_name(sheet: Column, day: Column, prefix: str) -> Column:
 
 def bundle_path(campaign: Column, day: Column) -> Column:
     """Where a campaign's archive lies below the export folder."""
-    return F.format_string(BUNDLE_PATH, campaign, compact_date(day))
+    return F.format_string(f"{BUNDLE_FOLDER}/{BUNDLE_NAME}", campaign, compact_date(day))

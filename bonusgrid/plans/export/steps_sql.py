@@ -60,9 +60,9 @@ FROM ({CAMPAIGN_EXPORT})
 RESULTS_IN_DATABASE = "SELECT * FROM bonus_results"
 
 DEPARTMENT_RECIPIENTS = f"""
-SELECT suffix, bands, {RECIPIENTS}
-FROM (SELECT suffix, count(*) AS bands
-      FROM {PUBLISHED_RESULTS} JOIN bonus_calculation_1 USING (bonuscalculation1_id) GROUP BY ALL)
+SELECT suffix, {RECIPIENTS}
+FROM (SELECT suffix FROM bonus_calculation_1
+      UNION SELECT suffix FROM app_users WHERE suffix IS NOT NULL)
 LEFT JOIN app_users USING (suffix)
 GROUP BY ALL
 """
