@@ -43,7 +43,13 @@ def try_colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     The check reads only the keys and shuffles one counter per group.
     """
     sizes = df.groupBy(F.xxhash64(*keys)).count()
-    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    return colocate_counted(df, keys, *sizes.agg(F.sum("count"), F.max("count")).fillna(0).first())
+
+
+def colocate_counted(
+    df: DataFrame, keys: Sequence[str], rows: int, largest: int
+) -> DataFrame | None:
+    """`try_colocate` for a caller that knows the number of rows and a bound on the largest group."""
     tasks = tasks_for(df.sparkSession, rows)
     crowded = largest > max(HARMLESS_GROUP_ROWS, HARMLESS_SHARE_OF_TASK * rows / tasks)
     return None if crowded else df.repartition(tasks, *keys)

@@ -84,7 +84,8 @@ class BusinessDay:
         days, folder = [self.run_date], f"{self.work_dir}/snapshots"
         market = stored_market(self.spark, folder, usable_days(days), self.market_history)
         calculation = Calculation(market, self.config, days, self.own_provider, self.policy)
-        failures = {str(run.calculation_id): run.failure for run in self._store.save(calculation)}
+        outcomes = self._store.save(calculation, self.run_date)
+        failures = {str(run.calculation_id): run.failure for run in outcomes}
         return {"failed": {key: reason for key, reason in failures.items() if reason}}
 
     def _bill(self) -> dict:
@@ -97,7 +98,7 @@ class BusinessDay:
     def _export(self) -> dict:
         export = self._prepared_export
         export.write_bundles(f"{self.work_dir}/exports", self.sheet_prefix)
-        return {"campaigns": export.exported, "failed": export.failed}
+        return export.outcome()
 
     @cached_property
     def _store(self) -> ResultStore:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,21 @@ from pyspark.sql import functions as F
 from bonusgrid.functions.names import priced_commodity
 from bonusgrid.operators.bands import join_next_band
 from bonusgrid.operators.relational import keep_first, only, valid_on
-from bonusgrid.schemas import CALCULATION, RUN
-from bonusgrid.sources.tables import read_table
+from bonusgrid.schemas import BIGINT, CALCULATION, CAMPAIGN, RUN, TEXT, struct_of
+from bonusgrid.sources.tables import local_frame, read_table
 
 AVAILABILITY = ("available_bonus_from", "available_bonus_until")
 
 
+class RunRequest(NamedTuple):
+    """A calculation to run. Arguments that are left out are those stored with the calculation."""
+
+    calculation_id: int
+    campaign_id: int | None = None
+    feed: str | None = None
+    department: str | None = None
+
+
 @dataclass(frozen=True)
 class Configuration:
     """Everything that a calculation needs besides the market."""
@@ -54,6 +64,16 @@ class Configuration:
         """The same configuration for some calculations only. None keeps them all."""
         return replace(self, calculations=only(self.calculations, **{CALCULATION: calculation_ids}))
 
+    def as_requested(self, requests: Sequence[RunRequest]) -> "Configuration":
+        """The configuration for one request per calculation. The stored tables are not changed."""
+        schema = struct_of(**{CALCULATION: BIGINT}, _campaign=BIGINT, _feed=TEXT, _suffix=TEXT)
+        rows = (dict(zip(schema.names, request, strict=True)) for request in requests)
+        asked = local_frame(self.calculations.sparkSession, rows, schema)
+        given = {CAMPAIGN: "_campaign", "feed": "_feed", "suffix": "_suffix"}
+        arguments = {name: F.coalesce(other, name) for name, other in given.items()}
+        chosen = self.calculations.join(asked, CALCULATION).withColumns(arguments)
+        return replace(self, calculations=chosen.drop(*given.values()))
+
     def runs_on(self, days: Sequence[date]) -> DataFrame:
         """Every calculation on every one of the days, with the commodity that it prices."""
         commodity = priced_commodity(F.col("feed")).alias("commodity")

@@ -3,11 +3,12 @@
 Prices and caps depend on the tariff, the area type and the consumption, but not on the place or
 on the competitor. They are therefore worked out once, in a small table of *terms*. The market is
 shuffled once, by place, and meets the terms through its places' area assignments. Removing
-repeats, choosing the target offer and closing the bands all reuse that one shuffle.
+repeats, choosing the target offer and closing the bands all reuse that one shuffle. All that
+has to be known about the market beforehand comes from one more scan, its *census*.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from bonusgrid.operators import pricing
 from bonusgrid.operators.bands import FROM, UNTIL, close_bands, holds
-from bonusgrid.operators.placement import broadcast_if_small, colocate
+from bonusgrid.operators.placement import broadcast_if_small, colocate, colocate_counted
 from bonusgrid.operators.pricing import MarginPolicy
-from bonusgrid.operators.rankings import first_per_rank, is_own, place
+from bonusgrid.operators.rankings import first_per_rank, is_own, place, place_hash
 from bonusgrid.operators.relational import key_in, latest_dates
 from bonusgrid.plans.calculation.configuration import (
     Configuration,
@@ -31,6 +32,7 @@ from bonusgrid.plans.calculation.configuration import (
 from bonusgrid.schemas import CALCULATION, CAMPAIGN, PLACE, RESULTS, RUN, SNAPSHOT
 from bonusgrid.settings import OWN_PROVIDER, RUN_DATE
 from bonusgrid.sources.tables import local_frame, read_market
+from bonusgrid.sources.workspace import stage
 
 READY = "ready"
 NO_SNAPSHOT = "no_snapshot"
@@ -54,6 +56,8 @@ LIMITS = (
     "margin_cap",
 )
 
+_SIZES = ("offers", "most_at_a_place")
+
 
 def with_snapshot(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the `snapshot_date` of each run: its own day, else the day before, else null."""
@@ -72,6 +76,20 @@ def usable_days(days: Sequence[date]) -> list[date]:
     return sorted({*days, *(day - timedelta(days=1) for day in days)})
 
 
+def take_census(market: DataFrame) -> DataFrame:
+    """Per snapshot, a row for each quoted `consumption`, and one row with the number of `offers`
+    and the `most_at_a_place`."""
+    by_level, by_place = [*SNAPSHOT, "consumption"], [*SNAPSHOT, "place"]
+    at_place = F.when(F.col("place").isNotNull(), F.col("count"))
+    return (
+        market.withColumn("place", place_hash())
+        .groupingSets([by_level, by_place], *by_level, "place")
+        .count()
+        .groupBy(*by_level)
+        .agg(F.sum(at_place).alias("offers"), F.max(at_place).alias("most_at_a_place"))
+    )
+
+
 def to_bands(targets: DataFrame, *extra: str) -> DataFrame:
     """Turn the targets of single consumption levels into result rows with adjoining bands."""
     starts = targets.withColumnRenamed("consumption", FROM)
@@ -83,7 +101,8 @@ def to_bands(targets: DataFrame, *extra: str) -> DataFrame:
 class Calculation:
     """All calculations of a configuration on one or more days.
 
-    `skip` names runs, as (day, calculation id), that are left out.
+    `skip` names runs, as (day, calculation id), that are left out. A caller that keeps the census
+    of the market up to date passes it as `known_census`.
     """
 
     market: DataFrame
@@ -92,6 +111,7 @@ class Calculation:
     own_provider: str = OWN_PROVIDER
     policy: MarginPolicy = MarginPolicy.SPEND_MARGIN
     skip: Sequence[tuple] = ()
+    known_census: DataFrame | None = field(default=None, kw_only=True)
 
     @classmethod
     def from_folder(
@@ -100,6 +120,14 @@ class Calculation:
         config = Configuration.from_folder(spark, data_dir)
         return cls(read_market(spark, data_dir), config, [day], **options)
 
+    @cached_property
+    def census(self) -> DataFrame:
+        """The census of the snapshots that the runs may read."""
+        if self.known_census is not None:
+            return self.known_census
+        recent = self.market.where(F.col("snapshot_date").isin(usable_days(self.days)))
+        return stage(take_census(recent))
+
     @cached_property
     def run_list(self) -> list[dict]:
         """One entry per run: its calculation's arguments, snapshot, internal cost and `status`."""
@@ -108,7 +136,8 @@ class Calculation:
     @cached_property
     def runs(self) -> DataFrame:
         """`run_list` as a frame."""
-        return local_frame(self.market.sparkSession, self.run_list, self._planned_runs.schema)
+        schema = self._planned_runs.drop(*_SIZES).schema
+        return local_frame(self.market.sparkSession, self.run_list, schema)
 
     def ready_runs(self) -> list[tuple[date, int]]:
         """The runs that can be calculated. The others count as failed."""
@@ -122,20 +151,15 @@ class Calculation:
 
     def snapshot_rows_for(self, days: Sequence[date]) -> DataFrame:
         """The same for the runs of only some days."""
-        runs = (run for run in self.run_list if run["date_calculated"] in days)
-        used = {(run["snapshot_date"], run["feed"]) for run in runs if run["snapshot_date"]}
-        return self.market.where(key_in(self.market, SNAPSHOT, used))
+        return self.market.where(key_in(self.market, SNAPSHOT, self._snapshots_for(days)))
 
     def competitors(self, *details: str, rows: DataFrame | None = None) -> DataFrame:
         """The competing offers in the snapshots in use, or in the given part of their rows.
 
         Repeats go first, so a rank that the retailer holds is not filled by a repeat of it.
         """
-        rows = self.snapshot_rows if rows is None else rows
-        by_place = colocate(rows.withColumn("place", place()).drop(*PLACE), ["place"])
-        ranking = ["consumption", "place", *SNAPSHOT]
-        others = first_per_rank(by_place, ranking).where(~is_own(self.own_provider))
-        return others.select(*ranking, "offer_rank", "price_sum_net", *details)
+        by_place = self._by_place(self.days) if rows is None else colocate(_placed(rows), ["place"])
+        return self._competing(by_place, *details)
 
     def memberships(self) -> DataFrame:
         """Which `area`, a collection together with an area type, each place belongs to."""
@@ -145,7 +169,8 @@ class Calculation:
     def price_list(self) -> DataFrame:
         """Each run's tariffs on sale, priced for every area and quoted consumption."""
         config = self.config
-        levels = self.snapshot_rows.select("feed", "consumption").distinct()
+        in_use = key_in(self.census, SNAPSHOT, self._snapshots_for(self.days))
+        levels = self.census.where(in_use).select("feed", "consumption").distinct()
         areas = config.assignments.select("area_collection", "area_type").distinct()
         return (
             valid_tariffs(self.runs.where(F.col("status") != NO_SNAPSHOT), config.tariffs)
@@ -198,15 +223,33 @@ class Calculation:
         chosen = pricing.choose_targets(self.candidates(matches), level, self.policy)
         return pricing.rebalance(pricing.with_split(chosen))
 
-    def bands(self) -> DataFrame:
-        """The result rows of all ready runs."""
-        return to_bands(self.targets(self.match(self.terms)))
+    def bands(self, day: date | None = None) -> DataFrame:
+        """The result rows of all ready runs, or of those of one day."""
+        days = self.days if day is None else [day]
+        terms = self.terms.where(F.col("date_calculated").isin(list(days)))
+        return to_bands(self.targets(self.match(terms, self._competing(self._by_place(days)))))
+
+    def _snapshots_for(self, days: Sequence[date]) -> dict[tuple, dict]:
+        """The snapshots that these days read, each with one of its runs."""
+        runs = (run for run in self.run_list if run["date_calculated"] in days)
+        return {(run["snapshot_date"], run["feed"]): run for run in runs if run["snapshot_date"]}
+
+    def _by_place(self, days: Sequence[date]) -> DataFrame:
+        rows, counted = _placed(self.snapshot_rows_for(days)), self._snapshots_for(days).values()
+        sizes = (sum(run[name] for run in counted) for name in _SIZES)
+        together = colocate_counted(rows, ["place"], *sizes)
+        return rows if together is None else together
+
+    def _competing(self, by_place: DataFrame, *details: str) -> DataFrame:
+        ranking = ["consumption", "place", *SNAPSHOT]
+        others = first_per_rank(by_place, ranking).where(~is_own(self.own_provider))
+        return others.select(*ranking, "offer_rank", "price_sum_net", *details)
 
     @cached_property
     def _planned_runs(self) -> DataFrame:
         runs = self.config.runs_on(self.days)
         runs = runs.where(~key_in(runs, RUN, self.skip))
-        recent = self.market.where(F.col("snapshot_date").isin(usable_days(self.days)))
+        sizes = self.census.groupBy(*SNAPSHOT).agg(*(F.sum(name).alias(name) for name in _SIZES))
         costs = newest_internal_cost(runs, self.config.internal_costs)
         status = (
             F.when(F.col("snapshot_date").isNull(), NO_SNAPSHOT)
@@ -214,8 +257,13 @@ class Calculation:
             .otherwise(READY)
         )
         return (
-            with_snapshot(runs, recent)
+            with_snapshot(runs, sizes)
+            .join(sizes, list(SNAPSHOT), "left")
             .join(costs.withColumn("_costed", F.lit(True)), list(RUN), "left")
             .withColumn("status", status)
             .drop("_costed")
         )
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("place", place()).drop(*PLACE)

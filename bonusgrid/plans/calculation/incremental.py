@@ -1,16 +1,19 @@
 """Keeping a table of current bonuses up to date without recalculating unchanged places."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.pricing import MarginPolicy
-from bonusgrid.operators.rankings import place
+from bonusgrid.operators.rankings import first_per_rank, is_own, place
 from bonusgrid.operators.relational import count_difference, join_null_safe, union_all
 from bonusgrid.plans.calculation.configuration import Configuration
 from bonusgrid.plans.calculation.engine import READY, Calculation, to_bands
-from bonusgrid.schemas import CALCULATION, PLACE, SNAPSHOT
+from bonusgrid.schemas import CALCULATION, PLACE, RANKING, SNAPSHOT
 from bonusgrid.settings import OWN_PROVIDER, RUN_DATE
 from bonusgrid.sources.store import StoredTable, UpsertTable
 from bonusgrid.sources.tables import read_market
@@ -19,31 +22,45 @@ from bonusgrid.sources.workspace import new_folder, stage
 BONUS = (CALCULATION, "pid", *PLACE, "consumption_from", "consumption_until", "nc", "ib")
 
 
-def changed_places(calculation: Calculation, stored: DataFrame) -> DataFrame:
-    """The calculations and places whose inputs differ between the calculation's two days.
+def place_digests(offers: DataFrame, own_provider: str) -> DataFrame:
+    """A `digest` of the competing offers of each feed and place, given one snapshot per feed.
 
-    A place has changed if its competing offers have, or if the terms of one of its areas have.
-    The terms cover every tariff, area or cost that started or expired. Calculations that fail on
-    the later day are left out. The `stored` bonuses of one that failed on the earlier day are
-    older still, so all their places count as changed.
+    Tasks sum up each ranking where it lies. Only rankings that may repeat a rank, where the order
+    of loading decides, have their offers shuffled.
+    """
+    rank_bit = F.expr("shiftleft(1L, int(offer_rank & 63))")
+    may_repeat = (F.bit_count(F.bit_or(rank_bit)) < F.count("*")).alias("may_repeat")
+    content = F.xxhash64("consumption", "offer_rank", "price_sum_net")
+    digest = F.bit_xor(F.when(~is_own(own_provider), content)).alias("digest")
+    rankings = stage(offers.groupBy(*RANKING).agg(digest, may_repeat))
+    doubtful = broadcast_if_small(rankings.where("may_repeat").select(*RANKING))
+    settled = first_per_rank(join_null_safe(offers, doubtful, RANKING, "left_semi"))
+    parts = union_all([rankings.where("NOT may_repeat"), settled.groupBy(*RANKING).agg(digest)])
+    return parts.groupBy("feed", place()).agg(F.bit_xor("digest").alias("digest"))
+
+
+def changed_places(
+    calculation: Calculation, last_day: date, digests: Sequence[DataFrame], stored: DataFrame
+) -> DataFrame:
+    """The calculations and places whose inputs differ from those of `last_day`.
+
+    A place has changed if its old and new `digests` differ, or if the terms of one of its areas do.
+    The terms cover every tariff, area or cost that started or expired; the old ones are worked out
+    anew for the consumptions that are quoted now, so the old market is not read. Calculations that
+    fail now are left out. The `stored` bonuses of one that failed on `last_day` are older still, so
+    all their places count as changed.
     """
-    _, today = calculation.days
-    sign = F.when(F.col("date_calculated") == today, 1).otherwise(-1)
-
-    def differing(df: DataFrame, *scope: str) -> DataFrame:
-        content = [name for name in df.columns if name not in ("date_calculated", "snapshot_date")]
-        balance = df.groupBy(*content).agg(F.sum(sign).alias("_balance"))
-        return balance.where("_balance != 0").select(*scope).distinct()
-
     runs = calculation.runs
-    readings = runs.select(*SNAPSHOT, "date_calculated").distinct()
-    ready = runs.where((sign == 1) & (F.col("status") == READY)).select(CALCULATION, "feed")
-    offers = calculation.competitors().join(readings, list(SNAPSHOT))
-    areas = differing(calculation.terms, CALCULATION, "area")
-    up_to_date = [number for day, number in calculation.ready_runs() if day != today]
+    ready = runs.where(F.col("status") == READY).select(CALCULATION, "feed")
+    quoted = calculation.census.join(runs, list(SNAPSHOT), "left_semi")
+    then = quoted.join(digests[0], "feed", "left_semi").withColumn("snapshot_date", F.lit(last_day))
+    earlier = replace(calculation, days=[last_day], known_census=stage(then))
+    terms = (side.terms.drop("date_calculated", "snapshot_date") for side in (earlier, calculation))
+    areas = count_difference(*terms).select(CALCULATION, "area").distinct()
+    up_to_date = [number for _, number in earlier.ready_runs()]
     behind = stored.where(~F.col(CALCULATION).isin(up_to_date)).select(CALCULATION, place())
     reasons = (
-        differing(offers, "feed", "place").join(ready, "feed"),
+        count_difference(*digests).join(ready, "feed"),
         calculation.memberships().join(areas, "area").join(ready, CALCULATION),
         behind.join(ready, CALCULATION),
     )
@@ -67,28 +84,37 @@ class CurrentBonuses:
         self._options = {"own_provider": own_provider, "policy": policy}
         self._bonuses = UpsertTable(spark, f"{folder}/bonuses", [*PLACE, CALCULATION])
         self._changes = StoredTable(spark, f"{folder}/changes", ["date_calculated"])
+        self._digests = StoredTable(spark, f"{folder}/digests", ["date_calculated"])
 
     def read(self) -> DataFrame:
         return self._bonuses.read()
 
     def start(self, market: DataFrame, config: Configuration, day: date) -> None:
         """Fill the table with a full calculation."""
-        bands = Calculation(market, config, [day], **self._options).bands()
-        self._bonuses.upsert(day.toordinal(), bands.select(*BONUS))
+        calculation = Calculation(market, config, [day], **self._options)
+        self._store_digests(calculation, day)
+        self._bonuses.upsert(day.toordinal(), calculation.bands().select(*BONUS))
 
     def update(self, market: DataFrame, config: Configuration, day: date) -> DataFrame:
         """Bring the table from its last day up to `day`, and return that day's change set."""
         last_day = date.fromordinal(self._bonuses.last_update())
         if last_day < day:
-            calculation = Calculation(market, config, [last_day, day], **self._options)
-            scope = stage(changed_places(calculation, self.read()))
-            new = stage(_recalculate(calculation, scope, day))
+            calculation = Calculation(market, config, [day], **self._options)
+            self._store_digests(calculation, day)
+            digests = [self._digests.read([(on,)]).drop("date_calculated") for on in (last_day, day)]
+            scope = broadcast_if_small(changed_places(calculation, last_day, digests, self.read()))
+            new = stage(_recalculate(calculation, scope))
             old = join_null_safe(self.read(), scope, [CALCULATION, *PLACE], "left_semi")
             changes = count_difference(old, new).withColumn("date_calculated", F.lit(day))
             self._changes.replace(changes, clear=[(day,)], rebalance=False)
             self._bonuses.upsert(day.toordinal(), new, touched=scope)
         return self._changes.read([(day,)]).drop("date_calculated")
 
+    def _store_digests(self, calculation: Calculation, day: date) -> None:
+        digests = place_digests(calculation.snapshot_rows, calculation.own_provider)
+        dated = digests.withColumn("date_calculated", F.lit(day))
+        self._digests.replace(dated, clear=[(day,)], rebalance=False)
+
 
 def bonus_incremental_update(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The bands that come and go overnight, found by redoing only the places that changed."""
@@ -98,11 +124,8 @@ def bonus_incremental_update(spark: SparkSession, data_dir: str, day: date = RUN
     return bonuses.update(market, config, day)
 
 
-def _recalculate(calculation: Calculation, scope: DataFrame, day: date) -> DataFrame:
-    rows = join_null_safe(
-        calculation.snapshot_rows_for([day]), scope, ["feed", *PLACE], "left_semi"
-    )
-    terms = calculation.terms.where(F.col("date_calculated") == day)
-    matches = calculation.match(terms, calculation.competitors(rows=rows))
+def _recalculate(calculation: Calculation, scope: DataFrame) -> DataFrame:
+    rows = stage(join_null_safe(calculation.snapshot_rows, scope, ["feed", *PLACE], "left_semi"))
+    matches = calculation.match(calculation.terms, calculation.competitors(rows=rows))
     bands = to_bands(calculation.targets(matches)).select(*BONUS)
     return join_null_safe(bands, scope, [CALCULATION, *PLACE], "left_semi")

@@ -22,6 +22,9 @@ from bonusgrid.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# How a calculation is named on an invoice.
+BILLING_NAME = "bonuscalculation %d"
+
 
 @dataclass(frozen=True)
 class RunOutcome:
@@ -43,14 +46,14 @@ class ResultStore:
         self._charges = StoredTable(spark, f"{folder}/billing", ["charge_id"], self._charge_schema)
         self._log = Journal(spark, f"{folder}/run_log")
 
-    def save(self, calculation: Calculation) -> list[RunOutcome]:
-        """Replace the rows of every run that can be calculated, in one step, and log all runs.
+    def save(self, calculation: Calculation, day: date) -> list[RunOutcome]:
+        """Replace the rows of the day's runs that can be calculated, in one step, and log its runs.
 
         A run without rows clears its day. A failed run leaves its stored rows as they are.
         """
-        ready = calculation.ready_runs()
+        ready = [run for run in calculation.ready_runs() if run[0] == day]
         if ready:
-            self.results.replace(calculation.bands(), clear=ready)
+            self.results.replace(calculation.bands(day), clear=ready)
         outcomes = [
             RunOutcome(
                 run["date_calculated"],
@@ -59,6 +62,7 @@ class ResultStore:
                 failure=None if run["status"] == READY else run["status"],
             )
             for run in calculation.run_list
+            if run["date_calculated"] == day
         ]
         for run in outcomes:
             if run.failure:
@@ -88,7 +92,7 @@ class ResultStore:
             {
                 "inserted": run_time,
                 "department_responsible": run.department,
-                "billing_name": f"bonuscalculation {run.calculation_id}",
+                "billing_name": BILLING_NAME % run.calculation_id,
                 "amount": amounts.get(key, 0),
                 "charge_id": charge_id,
             }
@@ -96,9 +100,9 @@ class ResultStore:
         )
         self._charges.replace(local_frame(self._spark, charges, self._charge_schema))
 
-    def ledger(self) -> DataFrame:
-        """All charges so far. They are only ever added to."""
-        return self._charges.read().drop("charge_id")
+    def ledger(self, charge_id: str | None = None) -> DataFrame:
+        """All charges so far, or those made under one id. They are only ever added to."""
+        return self._charges.read(charge_id and [(charge_id,)]).drop("charge_id")
 
 
 def run_calculations(
@@ -118,7 +122,7 @@ def run_calculations(
     no valid internal cost. The others go on.
     """
     chosen = config.limited_to(calculation_ids)
-    outcomes = store.save(Calculation(market, chosen, [run_date], own_provider, policy))
+    outcomes = store.save(Calculation(market, chosen, [run_date], own_provider, policy), run_date)
     store.bill(outcomes, run_time or datetime.now(UTC), charge_id=uuid.uuid4().hex)
     return outcomes
 
@@ -136,7 +140,8 @@ def run_backfill(
 ) -> list[RunOutcome]:
     """Calculate a range of days, each with its own market and configuration. Nothing is billed.
 
-    Runs that the store has logged as finished are skipped, so a restart loses one pass at most.
+    The days of one pass share their census and their terms, but each day is stored by itself. Runs
+    that the store has logged as finished are skipped, so a restart repeats one day at most.
     """
     finished = store.finished_runs()
     days = days_between(first_day, last_day)
@@ -144,7 +149,9 @@ def run_backfill(
     for start in range(0, len(days), days_per_pass):
         chunk = days[start : start + days_per_pass]
         skip = [run for run in finished if run[0] in chunk]
-        outcomes += store.save(Calculation(market, config, chunk, own_provider, policy, skip))
+        calculation = Calculation(market, config, chunk, own_provider, policy, skip)
+        for day in chunk:
+            outcomes += store.save(calculation, day)
     return outcomes
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bonusgrid.functions.money import clamp, round_down, round_up
-from bonusgrid.functions.names import priced_commodity
 from bonusgrid.operators import pricing
 from bonusgrid.operators.bands import FROM, UNTIL
 from bonusgrid.operators.ordered import running_totals
@@ -32,37 +31,36 @@ _INTERNAL_COST = ("costmodelinternal_oneoff", "costmodelinternal_pa")
 _COMMISSION = ("costmodelprovision_oneoff", "costmodelprovision_pa")
 
 
-def rules_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored run, with its number of bands, beside each distinct rule of its calculation."""
-    runs, config = _stored_runs(spark, data_dir)
-    sizes = runs.select(CALCULATION, "date_calculated", "bands")
-    return sizes.join(config.rules.distinct(), CALCULATION)
+def rules_of_runs(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """Every calculation of the day beside each of its distinct rules."""
+    config = Configuration.from_folder(spark, data_dir)
+    return config.runs_on([day]).select(*RUN).join(config.rules.distinct(), CALCULATION)
 
 
-def tariffs_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored run beside the tariffs that were available to it."""
-    runs, config = _stored_runs(spark, data_dir)
+def tariffs_of_runs(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """Every calculation beside the tariffs that are available to it on the day."""
+    config = Configuration.from_folder(spark, data_dir)
     prices = ("basicrate", "basicrate_margin", "kwhrate", "kwhrate_margin")
-    tariffs = configuration.valid_tariffs(runs, config.tariffs)
-    return tariffs.select(*RUN, "bands", "pid", "area_collection", *prices, FROM, UNTIL)
+    tariffs = configuration.valid_tariffs(config.runs_on([day]), config.tariffs)
+    return tariffs.select(*RUN, "pid", "area_collection", *prices, FROM, UNTIL)
 
 
-def internal_costs_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored run beside all internal cost rows that were valid for it."""
-    runs, config = _stored_runs(spark, data_dir)
-    return configuration.valid_internal_costs(runs, config.internal_costs)
+def internal_costs_of_runs(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """Every calculation beside all internal cost rows that are valid for it on the day."""
+    config = Configuration.from_folder(spark, data_dir)
+    return configuration.valid_internal_costs(config.runs_on([day]), config.internal_costs)
 
 
-def applied_costs_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored run with the one internal cost row that applies to it."""
-    runs, config = _stored_runs(spark, data_dir)
-    return configuration.newest_internal_cost(runs, config.internal_costs)
+def applied_costs_of_runs(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """Every calculation with the one internal cost row that applies to it on the day."""
+    config = Configuration.from_folder(spark, data_dir)
+    return configuration.newest_internal_cost(config.runs_on([day]), config.internal_costs)
 
 
-def commissions_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored run beside the commission bands that were valid for it."""
-    runs, config = _stored_runs(spark, data_dir)
-    return configuration.valid_commissions(runs, config.commissions)
+def commissions_of_runs(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """Every calculation beside the commission bands that are valid for it on the day."""
+    config = Configuration.from_folder(spark, data_dir)
+    return configuration.valid_commissions(config.runs_on([day]), config.commissions)
 
 
 def results_with_valid_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +250,7 @@ def stamped_results(spark: SparkSession, data_dir: str, day: date = RUN_DATE) ->
 def history_with_new_runs(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The results history, left in place, as it reads once the day's runs are stored over it."""
     store = ResultStore(spark, new_folder(spark, "calculation"))
-    store.save(Calculation.from_folder(spark, data_dir, day))
+    store.save(Calculation.from_folder(spark, data_dir, day), day)
     return store.results.read_over(read_results(spark, data_dir))
 
 
@@ -291,13 +289,6 @@ def bonus_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_market(spark, data_dir).select("offer_id", *extremes, paid.alias("basic_rate_paid"))
 
 
-def _stored_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Configuration]:
-    config = Configuration.from_folder(spark, data_dir)
-    runs = read_results(spark, data_dir).groupBy(*RUN).agg(F.count("*").alias("bands"))
-    known = runs.join(config.calculations, CALCULATION)
-    return known.withColumn("commodity", priced_commodity(F.col("feed"))), config
-
-
 def _with_rules(calculation: Calculation) -> DataFrame:
     return configuration.with_rule(calculation.price_list(), calculation.config.rules)
 

@@ -8,6 +8,7 @@ from bonusgrid.plans.calculation.job_sql import (
     down,
     up,
 )
+from bonusgrid.settings import RUN_DATE
 
 _OFFER = "consumption, offer_rank, price_sum_net"
 _OWN_PRICE = "own_price::DECIMAL(18, 6) AS own_price"
@@ -15,11 +16,10 @@ _RULE = "area_type, rule_until, abssteps, highest_rank, lowest_rank"
 _TYPED = """bonuscalculation1_id IN (
   SELECT bonuscalculation1_id FROM bonus_calculation_2_market WHERE area_type IS NOT NULL)"""
 
-_STORED_RUNS = """(
-  SELECT *, if(starts_with(feed, 'Strom'), 'Strom', 'Gas') AS commodity
-  FROM (SELECT date_calculated, bonuscalculation1_id, count(*) AS bands
-        FROM bonus_results GROUP BY ALL)
-  JOIN bonus_calculation_1 USING (bonuscalculation1_id))
+_RUNS = f"""(
+  SELECT *, if(starts_with(feed, 'Strom'), 'Strom', 'Gas') AS commodity,
+    DATE '{RUN_DATE}' AS date_calculated
+  FROM bonus_calculation_1)
 """
 
 
@@ -33,21 +33,21 @@ def _shown(columns: str, source: str) -> str:
 
 
 RULES_OF_RUNS = f"""
-SELECT DISTINCT bonuscalculation1_id, date_calculated, bands, r.* EXCLUDE (bonuscalculation1_id)
-FROM {_STORED_RUNS} JOIN bonus_calculation_2_market r USING (bonuscalculation1_id)
+SELECT DISTINCT bonuscalculation1_id, date_calculated, r.* EXCLUDE (bonuscalculation1_id)
+FROM {_RUNS} JOIN bonus_calculation_2_market r USING (bonuscalculation1_id)
 """
 
 TARIFFS_OF_RUNS = f"""
-SELECT date_calculated, bonuscalculation1_id, bands, pid, area_collection, basicrate,
+SELECT date_calculated, bonuscalculation1_id, pid, area_collection, basicrate,
   basicrate_margin, kwhrate, kwhrate_margin, consumption_from, consumption_until
-FROM {_STORED_RUNS} JOIN tariffs_available USING (commodity)
+FROM {_RUNS} JOIN tariffs_available USING (commodity)
 WHERE tariff_name = product_ext_name
   AND date_calculated BETWEEN available_bonus_from AND available_bonus_until
 """
 
 INTERNAL_COSTS_OF_RUNS = f"""
 SELECT date_calculated, bonuscalculation1_id, c.* EXCLUDE (costmodelinternal_name)
-FROM {_STORED_RUNS} JOIN cost_model_internal c USING (costmodelinternal_name)
+FROM {_RUNS} JOIN cost_model_internal c USING (costmodelinternal_name)
 WHERE date_calculated
   BETWEEN costmodelinternal_bonus_validfrom AND costmodelinternal_bonus_validuntil
 """
@@ -62,7 +62,7 @@ ORDER BY costmodelinternal_bonus_validfrom DESC, costmodelinternal_oneoff, costm
 COMMISSIONS_OF_RUNS = f"""
 SELECT date_calculated, bonuscalculation1_id, consumption_from, consumption_until,
   costmodelprovision_oneoff, costmodelprovision_pa
-FROM {_STORED_RUNS} JOIN cost_model_provision USING (costmodelprovision_name)
+FROM {_RUNS} JOIN cost_model_provision USING (costmodelprovision_name)
 WHERE date_calculated
   BETWEEN costmodelprovision_bonus_validfrom AND costmodelprovision_bonus_validuntil
 """

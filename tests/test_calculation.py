@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bonusgrid.operators.pricing import MarginPolicy
+from bonusgrid.plans.calculation.configuration import RunRequest
 from bonusgrid.plans.calculation.engine import Calculation
-from bonusgrid.plans.calculation.incremental import BONUS, CurrentBonuses, changed_places
+from bonusgrid.plans.calculation.incremental import BONUS, CurrentBonuses, changed_places, place_digests
 from bonusgrid.plans.calculation.job import ResultStore, run_backfill, run_calculations
 from bonusgrid.plans.calculation.scenarios import RuleChange, rule_tuning, tune_rules
+from bonusgrid.plans.calculation.requests import run_requests
 from bonusgrid.schemas import CALCULATION
 from bonusgrid.sources.files import Journal
 from tests.builders import TODAY, YESTERDAY, frame, write_tables
@@ -166,8 +168,8 @@ def test_a_backfill_resumes_with_the_unfinished_runs(calculation_of, store, stop
     days = [date(2024, 1, day) for day in (10, 11, 12, 13)]
     calculation = calculation_of(market_snapshots=[dict(snapshot_date=day) for day in days[::3]])
     arguments = (calculation.market, calculation.config, store, days[0], days[-1])
-    with stopped_at(ResultStore, "save", call=2):
-        run_backfill(*arguments, days_per_pass=2)
+    with stopped_at(ResultStore, "save", call=3):
+        run_backfill(*arguments)
     files = set(store.results.read().inputFiles())
     resumed = run_backfill(*arguments)
     assert {run.day.day: run.failure for run in resumed} == {12: "no_snapshot", 13: None}
@@ -186,10 +188,35 @@ def test_only_places_with_other_offers_or_terms_count_as_changed(spark, calculat
         tariffs_available=[{}, dict(area_collection="south")],
     )
     stored = frame(spark, "bonus_results", dict(city="same"))
-    changed = changed_places(replace(calculation, days=[YESTERDAY, TODAY]), stored)
+    days = (calculation.market.where(F.col("snapshot_date") == day) for day in (YESTERDAY, TODAY))
+    digests = [place_digests(offers, "OWN") for offers in days]
+    changed = changed_places(calculation, YESTERDAY, digests, stored)
     assert rows_of(changed, "city") == Counter((town,) for town in towns[1:])
 
 
+def test_a_digest_follows_the_first_loaded_competitor_of_each_rank(spark):
+    prices = {"plain": [550], "repeated": [550, 560, 550], "swapped": [560, 550, 550]}
+    offers = [dict(city=town, price_sum_net=price) for town in prices for price in prices[town]]
+    own = dict(city="plain", provider="OWN", offer_rank=1)
+    digests = place_digests(frame(spark, "market_snapshots", *offers, own), "OWN")
+    digest = dict(digests.select("place.city", "digest").collect())
+    assert digest["plain"] == digest["repeated"] != digest["swapped"]
+
+
+def test_later_requests_replace_earlier_ones_and_failed_ones_change_nothing(calculation_of, store):
+    calculation = calculation_of()
+    requests = [RunRequest(1), RunRequest(1, 8, department="web"), RunRequest(1, 9, "Gas_Privat")]
+    report = run_requests(calculation.market, calculation.config, store, TODAY, requests)
+    assert rows_of(report) == Counter(
+        [
+            (1, 1, 7, "sales", "Strom_Privat", "done", 1, 50, 0),
+            (1, 2, 8, "web", "Strom_Privat", "done", 1, 50, 1),
+            (1, 3, 9, "sales", "Gas_Privat", "no_snapshot", None, None, 0),
+        ]
+    )
+    assert rows_of(store.ledger(), "department_responsible") == Counter([("sales",), ("web",)])
+
+
 def test_an_updated_table_equals_a_full_run(spark, awkward_dir, tmp_path):
     full = Calculation.from_folder(spark, awkward_dir)
     bonuses = CurrentBonuses(spark, str(tmp_path))
