@@ -5,18 +5,25 @@ No job sets a watermark, because late rows always count.
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bonusgrid.operators.placement import tasks_for
+from bonusgrid.operators.rankings import place_hash
+from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.session import session_with
 from bonusgrid.sources.files import Location
 from bonusgrid.sources.store import UpsertTable
+from bonusgrid.sources.tables import read_table
 from bonusgrid.sources.workspace import new_folder
 
 REPLAY_BATCHES = 3
+MOST_BYTES_PER_BATCH = 16 * 1024**3
+PLACE_BUCKETS = 1024
 
 
 class StreamJob(ABC):
@@ -76,6 +83,22 @@ class AggregatingJob(StreamJob):
         return self.table.read()
 
 
+def place_bucket() -> Column:
+    """A `bucket` of places. In files that are sorted by it, readers can skip the other buckets."""
+    return F.pmod(place_hash(), F.lit(PLACE_BUCKETS)).cast("int").alias("bucket")
+
+
+def rows_in_buckets_of(kept: DataFrame, places: DataFrame) -> DataFrame:
+    """The kept rows whose `bucket` holds any of these places, as a filter that reaches the scan."""
+    (buckets,) = places.agg(F.collect_set(place_bucket())).first()
+    return kept.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
+
+def rows_touched(kept: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The kept rows whose `keys`, which include the place, are `touched`."""
+    return join_null_safe(rows_in_buckets_of(kept, touched), touched, keys, "left_semi")
+
+
 def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
@@ -84,17 +107,32 @@ def stream_folder(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to bring a new job up to date.
+def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """An input table as a stream of several batches, to bring a new job up to date.
 
-    Spark cannot adapt the number of state partitions later, so it is set from the table's size.
+    A table of several files is read in place. A file is never cut, so any other is copied first.
     """
+    table, stored = read_table(spark, data_dir, name), Location(spark, f"{data_dir}/{name}.parquet")
+    if len(table.inputFiles()) < REPLAY_BATCHES:
+        return replay(table.select(*columns or "*"))
+    limit = min(math.ceil(stored.size() / REPLAY_BATCHES), MOST_BYTES_PER_BATCH)
+    reader = _sized_session(spark, table.count()).readStream.schema(table.schema)
+    return reader.option("maxBytesPerTrigger", limit).parquet(stored.uri).select(*columns or "*")
+
+
+def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A copy of any frame as a stream of several batches."""
     spark, rows = table.sparkSession, table.count()
     folder = new_folder(spark, "replay")
     batch_rows = math.ceil(rows / batches)
     file_rows = math.ceil(batch_rows / tasks_for(spark, batch_rows))
     table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     files = len(Location(spark, folder).names())
-    partitions = max(tasks_for(spark, rows), spark.sparkContext.defaultParallelism)
-    sized = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    sized = _sized_session(spark, rows)
     return stream_folder(sized, folder, table.schema, math.ceil(files / batches))
+
+
+def _sized_session(spark: SparkSession, rows: int) -> SparkSession:
+    """Spark cannot adapt the number of state partitions later, so it is set from the rows."""
+    partitions = max(tasks_for(spark, rows), spark.sparkContext.defaultParallelism)
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.operators.pricing import MarginPolicy
-from bonusgrid.operators.relational import join_null_safe
 from bonusgrid.plans.calculation.configuration import Configuration
-from bonusgrid.plans.calculation.engine import Calculation, to_bands, usable_days
+from bonusgrid.plans.calculation.engine import Calculation, take_census, to_bands, usable_days
 from bonusgrid.schemas import PLACE, RANKING, RESULTS, SNAPSHOT
 from bonusgrid.settings import OWN_PROVIDER, RUN_DATE
 from bonusgrid.sources.store import Key, StoredTable, UpsertTable
-from bonusgrid.sources.tables import local_frame, read_market
-from bonusgrid.sources.workspace import new_folder
-from bonusgrid.streaming.base import StreamJob, replay
+from bonusgrid.sources.tables import local_frame
+from bonusgrid.sources.workspace import new_folder, stage
+from bonusgrid.streaming.base import StreamJob, place_bucket, replay_table, rows_touched
 
 OFFER_COLUMNS = (*RANKING, "offer_rank", "offer_id", "provider", "price_sum_net")
 FEED_PLACE = (*PLACE, "feed")
@@ -24,8 +23,9 @@ FEED_PLACE = (*PLACE, "feed")
 class LiveBonuses(StreamJob):
     """Keeps the bonuses of `run_date` equal to a batch calculation over all offers so far.
 
-    The offers of that day and the day before are kept. Each batch recalculates only the places
-    that it touches, from all their offers, and replaces just those places' bonuses.
+    The offers of that day and the day before are kept in buckets of places, beside a census of
+    each batch. A batch reads only the buckets that it touches, recalculates its places from all
+    their offers, and replaces just those places' bonuses.
     """
 
     def __init__(
@@ -40,7 +40,9 @@ class LiveBonuses(StreamJob):
         super().__init__(spark, folder)
         self._run_date = run_date
         self._arguments = (config, [run_date], own_provider, policy)
-        self._offers = StoredTable(spark, f"{folder}/offers", [*SNAPSHOT, "batch_id"])
+        keys = [*SNAPSHOT, "batch_id"]
+        self._offers = StoredTable(spark, f"{folder}/offers", keys, sorted_by=["bucket"])
+        self._census = StoredTable(spark, f"{folder}/census", ["batch_id"])
         self._bonuses = UpsertTable(spark, f"{folder}/bonuses", FEED_PLACE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -48,15 +50,17 @@ class LiveBonuses(StreamJob):
         return stream.where(usable).select(*OFFER_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._offers.replace(
-            batch.withColumn("batch_id", F.lit(batch_id)), rebalance=False
-        )
+        number = F.lit(batch_id).alias("batch_id")
+        arrived = self._offers.replace(batch.select("*", number, place_bucket()), rebalance=False)
         affected = self._affected_partitions(arrived)
         if not affected:
             return
+        counted = take_census(self._offers.read(arrived)).select("*", number)
+        self._census.replace(counted, rebalance=False)
         touched = broadcast_if_small(self._offers.read(affected).select(*FEED_PLACE).distinct())
-        calculation = Calculation(self._offers.read(), *self._arguments)
-        rows = join_null_safe(calculation.snapshot_rows, touched, FEED_PLACE, "left_semi")
+        offers, census = self._offers.read(), self._census.read()
+        calculation = Calculation(offers, *self._arguments, known_census=census)
+        rows = stage(rows_touched(calculation.snapshot_rows, touched, FEED_PLACE))
         matches = calculation.match(calculation.terms, calculation.competitors(rows=rows))
         self._bonuses.upsert(batch_id, to_bands(calculation.targets(matches), "feed"), touched)
 
@@ -87,4 +91,4 @@ def stream_bonus_calculation(spark: SparkSession, data_dir: str, day: date = RUN
     """The day's bonuses after the market history has been streamed in."""
     config = Configuration.from_folder(spark, data_dir)
     job = LiveBonuses(spark, new_folder(spark, "live-bonuses"), config, day)
-    return job.catch_up(replay(read_market(spark, data_dir).select(*OFFER_COLUMNS)))
+    return job.catch_up(replay_table(spark, data_dir, "market_snapshots", *OFFER_COLUMNS))

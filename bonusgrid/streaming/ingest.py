@@ -3,60 +3,104 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonusgrid.operators.relational import key_in
+from bonusgrid.operators.placement import broadcast_if_small
+from bonusgrid.operators.relational import count_difference, key_in, union_all
 from bonusgrid.plans.ingest.deliveries import (
+    IngestReport,
     accepted_archives,
     inspect_archives,
     parse_archives,
     rejected_archives,
     snapshot_offers,
 )
-from bonusgrid.plans.ingest.snapshots import snapshot_table
-from bonusgrid.schemas import OFFERS, SNAPSHOT
-from bonusgrid.sources.store import StoredTable, UpsertTable
-from bonusgrid.sources.tables import read_archives
-from bonusgrid.sources.workspace import new_folder
-from bonusgrid.streaming.base import StreamJob, replay
+from bonusgrid.plans.ingest.snapshots import replace_delivered, snapshot_table
+from bonusgrid.schemas import OFFERS, RANKING, SNAPSHOT
+from bonusgrid.sources.archives import empty_deliveries, stream_landing
+from bonusgrid.sources.files import Journal, Location
+from bonusgrid.sources.store import Key, StoredTable, UpsertTable
+from bonusgrid.sources.workspace import checkpoint, new_folder
+from bonusgrid.streaming.base import StreamJob, place_bucket, replay_table, rows_touched
 
 
 class LiveIngest(StreamJob):
     """Keeps the daily snapshots equal to a batch ingest of all archives so far.
 
-    Each archive is parsed once and its records are kept. A correction can uncover offers of
-    another lot that the replaced archive had hidden, so a snapshot whose accepted archives have
-    changed is put together again from the kept records.
+    Each archive is parsed once and its records are kept, because a correction can uncover offers
+    of another lot that the replaced archive had hidden. A batch puts together again only the
+    rankings that its accepted archives, or those that they replace, hold.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.snapshots = snapshot_table(spark, f"{folder}/snapshots")
-        self._records = StoredTable(spark, f"{folder}/records", [*SNAPSHOT, "batch_id"])
+        keys = [*SNAPSHOT, "batch_id"]
+        self._records = StoredTable(spark, f"{folder}/records", keys, sorted_by=["bucket"])
         self._deliveries = UpsertTable(spark, f"{folder}/deliveries", ["archive_id"])
+        self._empty = StoredTable(spark, f"{folder}/empty_deliveries")
+        self._published = Journal(spark, f"{folder}/published")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_archives(batch).withColumn("batch_id", F.lit(batch_id))
+        number = F.lit(batch_id).alias("batch_id")
+        parsed = parse_archives(batch).select("*", number, place_bucket())
         arrived = self._records.replace(parsed, rebalance=False)
         inspected = inspect_archives(self._records.read(arrived))
-        self._deliveries.upsert(batch_id, inspected.withColumn("batch_id", F.lit(batch_id)))
-        deliveries = self._deliveries.read()
-        rivals = deliveries.where(key_in(deliveries, SNAPSHOT, {key[:2] for key in arrived}))
-        accepted = accepted_archives(rivals)
-        newly_accepted = accepted.where(F.col("batch_id") == batch_id).select(*SNAPSHOT).distinct()
-        changed = {(str(day), feed) for day, feed in newly_accepted.collect()}
-        if changed:
-            kept = [key for key in self._records.partitions() if key[:2] in changed]
-            offers = snapshot_offers(self._records.read(kept), accepted)
-            self.snapshots.replace(offers, clear=changed, rebalance=False)
+        self._deliveries.upsert(batch_id, inspected.select("*", number))
+
+        deliveries, snapshots = self._deliveries.read(), {key[:2] for key in arrived}
+        rivals = checkpoint(deliveries.where(key_in(deliveries, SNAPSHOT, snapshots)))
+        accepted, before = map(accepted_archives, (rivals, rivals.where(f"batch_id < {batch_id}")))
+        swapped = broadcast_if_small(count_difference(before, accepted))
+        sources = swapped.select(*self._records.keys).distinct().collect()
+        held = self._records.read(sources).join(swapped, "archive_id", "left_semi")
+        touched = broadcast_if_small(held.where("NOT is_header").select(*RANKING).distinct())
+        kept = self._records.read(k for k in self._records.partitions() if k[:2] in snapshots)
+        offers = snapshot_offers(rows_touched(kept, touched, RANKING), accepted)
+        for day in sorted({source.snapshot_date for source in sources}):
+            of_day = F.col("snapshot_date") == day
+            self._rankings(str(day)).upsert(batch_id, offers.where(of_day), touched.where(of_day))
 
     def read(self) -> DataFrame:
-        return self.snapshots.read().select(*OFFERS.names)
+        return self._offers(self._days()).select(*OFFERS.names)
+
+    def watch(self, landing_dir: str, files_per_batch: int) -> IngestReport:
+        """Take in what has reached a landing folder since the last call, and publish it."""
+        self.catch_up(stream_landing(self.spark, landing_dir, files_per_batch))
+        empty = empty_deliveries(self.spark, landing_dir)
+        self._empty.replace(inspect_archives(parse_archives(empty)))
+        return IngestReport(self.publish(), self.quarantine())
+
+    def publish(self) -> list[Key]:
+        """Write the snapshots that have changed to `snapshots`, where the batch jobs read them."""
+        _, last = self._published.head()
+        newest, published = self._deliveries.last_update(), last["batch_id"] if last else -1
+        if newest == published:
+            return []
+        sound = self._deliveries.read().where(f"batch_id > {published} AND fault IS NULL")
+        changed = sound.select(*SNAPSHOT).distinct().collect()
+        offers = self._offers({str(day) for day, _ in changed})
+        offers = offers.where(key_in(offers, SNAPSHOT, changed))
+        written = replace_delivered(self.snapshots, offers, changed, rebalance=False)
+        self._published.append({"batch_id": newest})
+        return written
 
     def quarantine(self) -> DataFrame:
         """The rejected archives, with the reason and the path of each."""
-        return rejected_archives(self._deliveries.read())
+        streamed = [self._deliveries.read()] if self._deliveries.last_update() >= 0 else []
+        listed = [self._empty.read()] if self._empty.partitions() else []
+        return rejected_archives(union_all(streamed + listed))
+
+    def _days(self) -> set[str]:
+        return set(Location(self.spark, f"{self.folder}/rankings").names())
+
+    def _rankings(self, day: str) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/rankings/{day}", RANKING)
+
+    def _offers(self, days: set[str]) -> DataFrame:
+        filled = (table.read() for table in map(self._rankings, days) if table.last_update() >= 0)
+        return union_all([self.snapshots.read([]), *filled])
 
 
 def stream_market_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots after all registered archives have been streamed in."""
     job = LiveIngest(spark, new_folder(spark, "live-ingest"))
-    return job.catch_up(replay(read_archives(spark, data_dir)))
+    return job.catch_up(replay_table(spark, data_dir, "feed_archives"))

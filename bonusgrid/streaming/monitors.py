@@ -9,9 +9,9 @@ from bonusgrid.operators.rankings import is_own
 from bonusgrid.schemas import CALCULATION, MONEY_TOTAL, PLACE, RUN, SERIES
 from bonusgrid.settings import OWN_PROVIDER, TOP_RANK
 from bonusgrid.sources.store import StoredTable
-from bonusgrid.sources.tables import read_market, read_results, read_table
+from bonusgrid.sources.tables import read_table
 from bonusgrid.sources.workspace import new_folder
-from bonusgrid.streaming.base import AggregatingJob, StreamJob, replay
+from bonusgrid.streaming.base import AggregatingJob, StreamJob, replay_table
 
 WINDOW_DAYS = 3
 
@@ -158,25 +158,26 @@ class BillingUsage(StreamJob):
 
 def stream_market_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading competitors after the market history has been streamed in."""
-    offers = read_market(spark, data_dir).select(*SERIES, *MarketLeaders.details)
-    return MarketLeaders(spark, new_folder(spark, "leaders")).catch_up(replay(offers))
+    offers = replay_table(spark, data_dir, "market_snapshots", *SERIES, *MarketLeaders.details)
+    return MarketLeaders(spark, new_folder(spark, "leaders")).catch_up(offers)
 
 
 def stream_own_rank_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that stand after the market history has been streamed in."""
-    offers = read_market(spark, data_dir).select(*SERIES, "snapshot_date", "provider", "offer_rank")
-    return OwnRankAlerts(spark, new_folder(spark, "alerts")).catch_up(replay(offers))
+    columns = (*SERIES, "snapshot_date", "provider", "offer_rank")
+    offers = replay_table(spark, data_dir, "market_snapshots", *columns)
+    return OwnRankAlerts(spark, new_folder(spark, "alerts")).catch_up(offers)
 
 
 def stream_rolling_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-day price windows after the market history has been streamed in."""
     columns = ("feed", "consumption", "snapshot_date", "export_date", "offer_rank", "price_sum_net")
-    offers = read_market(spark, data_dir).select(*columns)
-    return RollingPrices(spark, new_folder(spark, "rolling-prices")).catch_up(replay(offers))
+    offers = replay_table(spark, data_dir, "market_snapshots", *columns)
+    return RollingPrices(spark, new_folder(spark, "rolling-prices")).catch_up(offers)
 
 
 def stream_billing_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's daily usage after the results history has been streamed in."""
     calculations = read_table(spark, data_dir, "bonus_calculation_1")
-    results = read_results(spark, data_dir).select(*RUN, "nc", "ib")
-    return BillingUsage(spark, new_folder(spark, "usage"), calculations).catch_up(replay(results))
+    results = replay_table(spark, data_dir, "bonus_results", *RUN, "nc", "ib")
+    return BillingUsage(spark, new_folder(spark, "usage"), calculations).catch_up(results)
