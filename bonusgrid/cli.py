@@ -15,16 +15,17 @@ from bonusgrid import settings
 from bonusgrid.functions.dates import days_between
 from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.plans.business_day import BusinessDay
-from bonusgrid.plans.calculation.configuration import Configuration
+from bonusgrid.plans.calculation.configuration import Configuration, RunRequest
 from bonusgrid.plans.calculation.engine import usable_days
 from bonusgrid.plans.calculation.job import ResultStore, RunOutcome, run_backfill, run_calculations
 from bonusgrid.plans.export.database_load import publish_to_database
-from bonusgrid.plans.export.job import Export, mail_drafts, notices
-from bonusgrid.plans.ingest.deliveries import ingest_landing
+from bonusgrid.plans.export.from_database import latest_results
+from bonusgrid.plans.export.job import MAIL_SUBJECT, Export, mail_drafts, notices
+from bonusgrid.plans.ingest.deliveries import IngestReport, ingest_landing
+from bonusgrid.plans.ingest.folders import CsvFolder, ingest_folders
 from bonusgrid.plans.ingest.snapshots import stored_market
 from bonusgrid.schemas import TABLES
 from bonusgrid.session import build_session
-from bonusgrid.sources.archives import stream_landing
 from bonusgrid.sources.database import Database
 from bonusgrid.sources.store import save_table
 from bonusgrid.sources.tables import read_market, read_results, read_table
@@ -41,29 +42,33 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def ingest(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Turn the archives in a landing folder into snapshots."""
-    work = arguments.work
-    report = ingest_landing(spark, arguments.landing, f"{work}/snapshots", f"{work}/quarantine")
-    return {"snapshots": report.snapshots, "failed": report.rejections()}
+    work, days = arguments.work, arguments.days and days_between(*arguments.days)
+    folders = (arguments.landing, f"{work}/snapshots", f"{work}/quarantine")
+    return _ingested(ingest_landing(spark, *folders, days))
+
+
+def ingest_csv(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    """Turn a folder of loose CSV files into the snapshot of one feed and day."""
+    work, folder = arguments.work, CsvFolder(arguments.folder, arguments.feed, arguments.date)
+    return _ingested(ingest_folders(spark, [folder], f"{work}/snapshots", f"{work}/csv_quarantine"))
 
 
 def watch(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Ingest only the archives that have reached a landing folder since the last call."""
-    job = LiveIngest(spark, arguments.work)
-    job.catch_up(stream_landing(spark, arguments.landing, arguments.files_per_batch))
-    return {"snapshots": job.snapshots.partitions()}
+    report = LiveIngest(spark, arguments.work).watch(arguments.landing, arguments.files_per_batch)
+    return {"snapshots": report.snapshots, "quarantined": report.rejections()}
 
 
 def calculate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Calculate, store and bill one day's bonuses."""
-    store = ResultStore(spark, arguments.work)
-    outcomes = run_calculations(
-        _market(spark, arguments, [arguments.date]),
-        _configuration(spark, arguments),
-        store,
-        arguments.date,
-        calculation_ids=arguments.calculations,
-        **_pricing(arguments),
-    )
+    config = _configuration(spark, arguments)
+    given = (arguments.campaign, arguments.use_feed, arguments.department)
+    if arguments.calculations:
+        config = config.as_requested([RunRequest(n, *given) for n in set(arguments.calculations)])
+    elif given != (None, None, None):
+        raise SystemExit("name the --calculations that the campaign, feed or department is for")
+    market, store = _market(spark, arguments, [arguments.date]), ResultStore(spark, arguments.work)
+    outcomes = run_calculations(market, config, store, arguments.date, **_pricing(arguments))
     return _summarise(outcomes)
 
 
@@ -78,8 +83,13 @@ def backfill(spark: SparkSession, arguments: argparse.Namespace) -> dict:
 
 def export(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Publish the campaigns' latest bonuses as ZIP archives or CSV folders."""
-    history = arguments.history and read_results(spark, arguments.history)
-    results = ResultStore(spark, arguments.work).results.read_over(history)
+    if arguments.results == "database":
+        if not arguments.database:
+            raise SystemExit("results from the database need --database")
+        results = latest_results(_database(spark, arguments), arguments.campaigns)
+    else:
+        history = arguments.history and read_results(spark, arguments.history)
+        results = ResultStore(spark, arguments.work).results.read_over(history)
     read = _table_reader(spark, arguments)
     tariffs = read("tariffs_available")
     prepared = Export.prepare(results, tariffs, arguments.campaigns, arguments.sales_organisation)
@@ -89,8 +99,9 @@ def export(spark: SparkSession, arguments: argparse.Namespace) -> dict:
         members = prepared.write_bundles(arguments.output, arguments.sheet_prefix)
         if arguments.announce:
             outbox = notices(prepared.sheets, read("bonus_calculation_1"), read("app_users"))
-            save_table(mail_drafts(outbox, members, arguments.announce), f"{arguments.work}/outbox")
-    return {"exported": prepared.exported, "failed": prepared.failed}
+            drafts = mail_drafts(outbox, members, arguments.announce, arguments.subject)
+            save_table(drafts, f"{arguments.work}/outbox")
+    return prepared.outcome()
 
 
 def publish(spark: SparkSession, arguments: argparse.Namespace) -> dict:
@@ -129,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
         "query": {"help": "for example analytics.competition.town_top_rivals"},
         "--work": {"required": True, "help": "the folder of the stored tables and logs"},
         "--landing": {"required": True, "help": "the folder of the delivered archives"},
+        "--days": {"type": date.fromisoformat, "nargs": 2, "help": "the first and last day folder"},
+        "--folder": {"required": True, "help": "the folder of the CSV files"},
+        "--feed": {"required": True},
         "--output": {"required": True, "help": "the folder to write to"},
         "--tables": {"required": True, "help": "a folder of Parquet tables"},
         "--database": {"required": True, "help": "a JSON file with the JDBC url and properties"},
@@ -137,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
         "--first": {"type": date.fromisoformat, "required": True},
         "--last": {"type": date.fromisoformat, "required": True},
         "--calculations": {"type": int, "nargs": "+", "help": "all of them unless given"},
+        "--campaign": {"type": int, "help": "in place of the calculations' own"},
+        "--use-feed": {"help": "in place of the calculations' own"},
+        "--department": {"help": "in place of the calculations' own"},
+        "--results": {"choices": ["work", "database"], "default": "work", "help": "their source"},
         "--campaigns": {"type": int, "nargs": "+", "help": "all of them unless given"},
         "--own-provider": {"default": settings.OWN_PROVIDER},
         "--policy": {"choices": list(MarginPolicy), "default": MarginPolicy.SPEND_MARGIN},
@@ -144,16 +162,20 @@ def _parser() -> argparse.ArgumentParser:
         "--sheet-prefix": {"default": settings.SHEET_PREFIX},
         "--format": {"choices": ["zip", "csv"], "default": "zip"},
         "--announce": {"help": "draft mails under this name about the ZIPs, in <work>/outbox"},
+        "--subject": {"default": MAIL_SUBJECT, "help": "of the mails, with %%s for the name"},
         "--files-per-batch": {"type": int, "default": 1000},
     }
     stored, pricing = ("--work", "--history"), ("--own-provider", "--policy")
     sheets = ("--sales-organisation", "--sheet-prefix")
+    request = ("--calculations", "--campaign", "--use-feed", "--department")
+    mails = ("--announce", "--subject")
     commands = {
-        ingest: ("--landing", "--work"),
+        ingest: ("--landing", "--work", "--days"),
+        ingest_csv: ("--folder", "--feed", "--date", "--work"),
         watch: ("--landing", "--work", "--files-per-batch"),
-        calculate: (*stored, "--date", "--calculations", *pricing),
+        calculate: (*stored, "--date", *request, *pricing),
         backfill: (*stored, "--first", "--last", "--calculations", *pricing),
-        export: (*stored, "--output", "--campaigns", "--format", "--announce", *sheets),
+        export: (*stored, "--results", "--output", "--campaigns", "--format", *mails, *sheets),
         publish: ("--work", "--database", "--date"),
         day: (*stored, "--date", *pricing, *sheets),
         report: ("query", "--tables", "--output", "--date"),
@@ -161,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bonusgrid", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     for command, names in commands.items():
-        subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
+        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
         for name in names:
             subparser.add_argument(name, **options[name])
@@ -197,6 +219,10 @@ def _pricing(arguments: argparse.Namespace) -> dict:
     return {"own_provider": arguments.own_provider, "policy": MarginPolicy(arguments.policy)}
 
 
+def _ingested(report: IngestReport) -> dict:
+    return {"snapshots": report.snapshots, "failed": report.rejections()}
+
+
 def _summarise(outcomes: Sequence[RunOutcome]) -> dict:
     failed = [(run.day, run.calculation_id, run.failure) for run in outcomes if run.failure]
     return {"finished": len(outcomes) - len(failed), "failed": sorted(failed)}

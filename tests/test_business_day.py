@@ -17,7 +17,7 @@ from bonusgrid.sources.files import Journal
 from bonusgrid.sources.store import StoredTable
 from bonusgrid.sources.tables import read_archives, read_table
 from tests import plain_ingest
-from tests.builders import delivery, record, stored_rows, write_tables
+from tests.builders import HEADER, delivery, record, stored_rows, write_tables
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 
 DAY = date(2024, 1, 16)
@@ -82,7 +82,7 @@ def test_the_commands_chain_from_landing_folder_to_archive(spark, tables, tmp_pa
     days = f"--first 2024-01-15 --last {DAY} --history {tables}"
     assert command(f"backfill {shared} {days} --calculations 1") == finished
     exported = command(f"export {shared} --output {tmp_path}/out --announce Januar")
-    assert exported == (0, {"exported": [7], "failed": []})
+    assert exported == (0, {"exported": [7], "empty": [], "failed": []})
     assert rows_of(StoredTable(spark, f"{tmp_path}/outbox").read(), "archive_path", "subject") == {
         (BUNDLE, "Bonusexport 'Januar' ist fertig gestellt"): 1
     }
@@ -112,3 +112,42 @@ def test_watching_picks_up_what_has_landed(spark, tables, tmp_path, command):
     land_archives(read_archives(spark, tables), f"{tmp_path}/landing")
     _, summary = command(f"watch --landing {tmp_path}/landing --work {tmp_path}/live")
     assert summary["snapshots"] == [["2024-01-16", "Strom_Privat"]]
+
+
+def test_an_archive_without_bytes_is_quarantined_by_every_command(tables, tmp_path, command):
+    for day in (DAY, "2024-01-01"):
+        (tmp_path / f"landing/{day}").mkdir(parents=True)
+        (tmp_path / f"landing/{day}/Strom_Privat.zip").touch()
+    folders = f"--landing {tmp_path}/landing --work {tmp_path}"
+    assert command(f"ingest {folders} --days {DAY} 2024-01-20")[1]["failed"] == {"unreadable": 1}
+    assert command(f"ingest {folders} --days 2023-01-01 2023-01-02")[1]["failed"] == {}
+    assert command(f"watch {folders}")[1]["quarantined"] == {"unreadable": 2}
+    _, stages = command(f"day --work {tmp_path} --tables {tables} --date {DAY}")
+    assert stages["ingest"]["failed"] == {"unreadable": 1}
+
+
+def test_loose_files_feed_a_calculation_for_another_campaign(spark, tables, tmp_path, command):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/a.csv").write_text(f"{HEADER}\n{record(rank=2, price='680')}", "cp1252")
+    shared = f"--work {tmp_path} --date {DAY}"
+    assert command(f"ingest-csv {shared} --folder {tmp_path}/csv --feed Strom_Heiz")[0] == 0
+    request = "--calculations 1 --campaign 8 --use-feed Strom_Heiz --department web"
+    assert command(f"calculate {shared} --tables {tables} {request}")[0] == 0
+    store = ResultStore(spark, str(tmp_path))
+    assert rows_of(store.results.read(), "bonuscampaign_id", "nc") == Counter([(8, 25)])
+    assert rows_of(store.ledger(), "department_responsible") == Counter([("web",)])
+
+
+def test_an_export_takes_its_results_from_a_database_with_other_names(
+    spark, tables, tmp_path, command
+):
+    names = {"bonus_results": "bands", "commodity": "type"}
+    with in_process_database(spark) as database:
+        for name in ("bonus_results", "tariffs_available"):
+            rows = read_table(spark, tables, name).withColumnsRenamed(names)
+            database.append(rows, names.get(name, name))
+        (tmp_path / "database.json").write_text(json.dumps({"url": database.url, "names": names}))
+        source = f"--database {tmp_path}/database.json --results database"
+        _, summary = command(f"export --work {tmp_path} {source} --output {tmp_path} --campaigns 7 8")
+    assert summary == {"exported": [7], "empty": [8], "failed": []}
+    assert (tmp_path / "KampagnenID_7/Bonustabellen_20240115.zip").exists()
