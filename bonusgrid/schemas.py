@@ -146,5 +146,14 @@ TABLES = {
         costmodelprovision_bonus_validfrom=DATE,
         costmodelprovision_bonus_validuntil=DATE,
     ),
+    "signups": struct_of(
+        signup_id=BIGINT,
+        signup_date=DATE,
+        pid=TEXT,
+        zip=TEXT,
+        city=TEXT,
+        consumption=BIGINT,
+        feed=TEXT,
+    ),
     "app_users": struct_of(user_id=BIGINT, suffix=TEXT, email_canonical=TEXT),
 }

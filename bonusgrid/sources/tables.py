@@ -41,6 +41,11 @@ def read_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tariffs_available")
 
 
+def read_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers' orders of the retailer's tariffs, one row per order."""
+    return read_table(spark, data_dir, "signups")
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A frame of a few rows whose size the optimizer knows and that needs no Python worker."""
     rows = list(rows)

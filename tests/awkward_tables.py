@@ -48,6 +48,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "cost_model_internal": [{}] + [draw.internal_cost() for _ in range(8)],
         "cost_model_provision": [draw.commission() for _ in range(14)],
         "app_users": [draw.user() for _ in range(14)],
+        "signups": [draw.signup() for _ in range(600)],
     }
     for name in ("bonus_results", "tariffs_available", "bonus_calculation_2_market"):
         tables[name] += tables[name][::9]
@@ -58,6 +59,17 @@ class _Draw(random.Random):
     def pick(self, *values):
         return self.choice(values)
 
+    def signup(self) -> dict:
+        postcode, town = self.choice(PLACES + STRAY_PLACES[:1])
+        return dict(
+            signup_date=TODAY - timedelta(days=self.randrange(7)),
+            pid=self.choice(PIDS),
+            zip=postcode,
+            city=town,
+            consumption=self.pick(None, -5, 500, 501, 1500, 1999, 4000, 9999, *LEVELS),
+            feed=self.pick(None, *FEED_DAYS),
+        )
+
     def mostly(self, usual, *rare, odds: float = 0.15):
         return self.choice(rare or [None]) if self.random() < odds else usual
 

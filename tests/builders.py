@@ -111,6 +111,7 @@ DEFAULTS = {
         costmodelprovision_bonus_validfrom=YEAR_START,
         costmodelprovision_bonus_validuntil=YEAR_END,
     ),
+    "signups": dict(_PLACE, signup_date=TODAY, pid="P1", consumption=2000, feed="Strom_Privat"),
     "app_users": dict(suffix="sales", email_canonical="sales@example.org"),
 }
 
@@ -119,6 +120,7 @@ _NUMBERED = {
     "feed_archives": "archive_id",
     "feed_lines": "line_no",
     "bonus_calculation_1": "bonuscalculation1_id",
+    "signups": "signup_id",
     "app_users": "user_id",
 }
 _EMPTY_UNLESS_GIVEN = ("feed_archives", "feed_lines", "bonus_results")

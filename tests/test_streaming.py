@@ -11,9 +11,11 @@ from bonusgrid.schemas import OFFERS, TABLES
 from bonusgrid.sources.files import Journal
 from bonusgrid.sources.tables import read_table
 from bonusgrid.streaming import monitors, monitors_sql
-from bonusgrid.streaming.base import replay, stream_folder
+from bonusgrid.streaming.base import replay, replay_table, stream_folder
 from bonusgrid.streaming.bonuses import LiveBonuses
 from bonusgrid.streaming.ingest import LiveIngest, stream_market_ingest
+from bonusgrid.streaming.spend import CampaignSpend
+from bonusgrid.streaming.spend_sql import STREAM_CAMPAIGN_SPEND
 from tests import plain_ingest
 from tests.builders import TODAY, YESTERDAY, delivery, frame, record, stored_rows, write_tables
 from tests.comparison import assert_matches_sql, rows_of, tuples_of
@@ -24,6 +26,7 @@ JOBS = {
     monitors.RollingPrices: ("market_snapshots", monitors_sql.STREAM_ROLLING_PRICES),
     monitors.BillingUsage: ("bonus_results", monitors_sql.STREAM_BILLING_USAGE),
     LiveBonuses: ("market_snapshots", BONUS_CALCULATION),
+    CampaignSpend: ("signups", STREAM_CAMPAIGN_SPEND),
 }
 
 
@@ -45,6 +48,7 @@ def test_a_batch_that_is_delivered_again_after_a_stop_counts_once(
     table, statement = JOBS[kind]
     config = Configuration.from_folder(spark, awkward_dir)
     arguments = {monitors.BillingUsage: [config.calculations], LiveBonuses: [config, TODAY]}
+    arguments[CampaignSpend] = [read_table(spark, awkward_dir, "bonus_results")]
     extra = arguments.get(kind, [])
     stream = replay(read_table(spark, awkward_dir, table))
     with stopped_at(kind, "apply", call=2, after=True):
@@ -108,3 +112,24 @@ def test_a_late_row_withdraws_an_alert(spark, tmp_path, arrive):
     alerts = arrive(job, "market_snapshots", dict(snapshot_date=YESTERDAY, provider="OWN"), {})
     assert rows_of(alerts, "alert", "previous_rank", "own_rank") == Counter([("lost", 2, None)])
     assert arrive(job, "market_snapshots", dict(provider="OWN", offer_rank=3)).isEmpty()
+
+
+def test_a_late_lot_rewrites_only_its_own_rankings(spark, tmp_path, arrive):
+    job = LiveIngest(spark, f"{tmp_path}/job")
+    first = arrive(job, "feed_archives", delivery(*(record(town=f"town {n}") for n in range(50))))
+    both = arrive(job, "feed_archives", delivery(record(), archive_id=2, lot_id=2))
+    written = spark.read.parquet(*set(both.inputFiles()) - set(first.inputFiles()))
+    assert both.count() == 51
+    assert set(rows_of(written, "city")) == {("Müden",)}
+    assert job.publish() == [("2024-01-16", "Gas_Privat")] and job.publish() == []
+    assert job.snapshots.read().count() == 51
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path):
+    frame(spark, "signups", *[{}] * 12).repartition(6).write.parquet(f"{tmp_path}/signups.parquet")
+    batches = []
+    stream = replay_table(spark, str(tmp_path), "signups").selectExpr("input_file_name()")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert len(batches) >= 3
+    assert sum("/signups.parquet/" in file for batch in batches for (file,) in batch) == 12
