@@ -1,7 +1,9 @@
 """A toxicity classifier that reads texts after their disguised words have been restored.
 
-The model is a noisy OR over *cues*, which are words and word beginnings. One insult therefore marks
-a text however long the rest is, and a long clean text gathers nothing.
+The classifier learns *cues*: words and word beginnings that mark toxic texts. Each distinct word of
+a text that shows a cue is evidence, the more the less likely a clean text of that length is to hold
+it by accident. So a word that only ever insults counts in a text of any length, while an ambiguous
+one needs company. A logistic curve turns the evidence into a score.
 """
 
 from collections.abc import Iterator
@@ -15,29 +17,52 @@ from pyspark.sql import functions as F
 
 from bonusgrid.llm.arrays import list_array, run_starts, small_arrays, small_batches
 from bonusgrid.llm.deobfuscation import Restorer, restored, train_character_model
+from bonusgrid.llm.signatures import ShingleSets
 from bonusgrid.llm.words import ALPHANUMERIC, Words
 from bonusgrid.operators.placement import broadcast_if_small
+from bonusgrid.operators.relational import keep_first
 from bonusgrid.sources.workspace import stage
 
 TRAINING_ROWS = 30_000
 CANDIDATE_CUES = 4_096
-PREFIX_BYTES = range(4, 11)
+PREFIX_BYTES = range(3, 13)
 FEWEST_TOXIC_TEXTS = 3
-# How much likelier, in nats, a cue must make the labels than the base rate does.
-LEAST_GAIN = 8.0
+FAMILY_WORDS = 5
+# How much likelier, in nats, a cue must make the labels than the base rate does: those of the texts
+# that no other cue explains, or else all labels.
+LEAST_NEW_GAIN = 8.0
+LEAST_TOTAL_GAIN = 12.0
 THRESHOLD = 0.5
 
 # The low bits of a cue hold the length of the beginning, or this for a whole word.
 _WHOLE_WORD = 15
 
 
+class Lexicon(NamedTuple):
+    """The cues, how often a clean word shows each, and the doubt that is left by few examples."""
+
+    cues: np.ndarray
+    clean_rates: np.ndarray
+    doubts: np.ndarray
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the logarithm of one plus the surprise that its cues would be if clean."""
+        words = Words(texts, ALPHANUMERIC)
+        word, cue = _find_cues(words, self.cues)
+        row = words.row[word]
+        absent = (1 - self.doubts[cue]) * np.exp(-words.counts[row] * self.clean_rates[cue])
+        order = np.lexsort([-absent, words.hashes[word], row])
+        once = order[run_starts(words.hashes[word[order]], row[order])]
+        return np.log1p(np.bincount(row[once], -np.log1p(-absent[once]), len(texts)))
+
+
 class ToxicityModel(NamedTuple):
-    """The character model, the cues, and the chances that a text with each, or none, is toxic."""
+    """The character model, the lexicon, and the line that maps evidence to log-odds."""
 
     surprise: np.ndarray
-    cues: np.ndarray
-    strengths: np.ndarray
-    base_rate: float
+    lexicon: Lexicon
+    intercept: float
+    slope: float
 
 
 def train_toxicity(
@@ -47,7 +72,7 @@ def train_toxicity(
 
     `labels` has `doc_id` and `toxic`, 0 or 1. At most `training_rows` documents, chosen by a hash
     of their id, are learned from. Labels with a null are ignored, and an id that is labelled both
-    ways counts as toxic. Equal texts count once. Without labels there are no cues, and nothing is
+    ways counts as toxic. Near copies count once. Without labels there are no cues, and nothing is
     toxic.
     """
     surprise = train_character_model(docs)
@@ -60,35 +85,31 @@ def train_toxicity(
         .agg(_any_toxic())
         .select(restored(docs.sparkSession, surprise).alias("text"), "toxic")
     )
-    candidates = _candidate_cues(sample)
+    lexicon = _learn_lexicon(sample)
 
-    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            rows, found = _find_cues(batch["text"], candidates)
-            lists = list_array(np.bincount(rows, minlength=len(batch)), found.astype(np.int16))
-            yield pa.record_batch({"found": lists, "toxic": batch["toxic"]})
+    @F.arrow_udf("double")
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(lexicon.evidence(texts)) for texts in small_arrays(batches))
 
-    patterns = sample.mapInArrow(presence, "found array<short>, toxic int")
-    counted = patterns.groupBy("found", "toxic").count().toArrow()
-    picked, strengths, base_rate = _cover(counted, len(candidates))
-    return ToxicityModel(surprise, candidates[picked], strengths, base_rate)
+    histogram = sample.select(F.round(evidence("text"), 2).alias("evidence"), "toxic")
+    counted = histogram.groupBy("evidence", "toxic").count().toArrow()
+    return ToxicityModel(surprise, lexicon, *_fit_logistic(*map(np.asarray, counted.columns)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance that the whole `text` is toxic, and `predicted`, 1 from 0.5 up.
 
-    A null or empty text gets the base rate. Every row is scored by itself, so ids may be null or
-    repeat. Columns of the two names are replaced, and all others pass through. No rows give no rows.
+    A null or empty text has no evidence and gets the lowest score. Every row is scored by itself,
+    so ids may be null or repeat. Columns of the two names are replaced, and all others pass
+    through. No rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model.surprise)
+    _, lexicon, intercept, slope = model
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        surprise, cues, strengths, base_rate = shared.value
-        for texts in map(Restorer(surprise), small_arrays(batches)):
-            rows, found = _find_cues(texts, cues)
-            innocence = np.exp(np.bincount(rows, np.log1p(-strengths)[found], len(texts)))
-            yield pa.array(1 - (1 - base_rate) * innocence)
+        for texts in map(Restorer(shared.value), small_arrays(batches)):
+            yield pa.array(_logistic(intercept + slope * lexicon.evidence(texts)))
 
     scored = docs.withColumn("score", score("text"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -104,26 +125,23 @@ def _any_toxic() -> Column:
     return F.max(F.col("toxic").cast("int")).alias("toxic")
 
 
-def _cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and word beginning."""
-    words = Words(texts, ALPHANUMERIC)
-    lengths = words.ends - words.starts
-    rows, cues = [words.row], [words.hashes | np.uint64(_WHOLE_WORD)]
-    longer = np.arange(len(words))
+def _cues(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and of their proper beginnings, and the word of each."""
+    lengths, longer = words.ends - words.starts, np.arange(len(words))
+    owners, cues = [longer], [words.hashes | np.uint64(_WHOLE_WORD)]
     for size in PREFIX_BYTES:
-        longer = longer[lengths[longer] >= size]
+        longer = longer[lengths[longer] > size]
         hashes = words.hash_bytes(words.starts[longer], np.full(len(longer), size))
-        rows.append(words.row[longer])
+        owners.append(longer)
         cues.append(hashes & ~np.uint64(_WHOLE_WORD) | np.uint64(size))
-    return np.concatenate(rows), np.concatenate(cues).view(np.int64)
+    return np.concatenate(owners), np.concatenate(cues).view(np.int64)
 
 
-def _find_cues(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the index of a `wanted` cue in it."""
-    rows, cues = _cues(texts)
+def _find_cues(words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a word and the index of a `wanted` cue that it shows."""
+    owners, cues = _cues(words)
     index = pc.index_in(cues, pa.array(wanted)).fill_null(-1).to_numpy()
-    pairs = np.unique(rows[index >= 0] * len(wanted) + index[index >= 0])
-    return np.divmod(pairs, max(len(wanted), 1))
+    return owners[index >= 0], index[index >= 0]
 
 
 def _candidate_cues(sample: DataFrame) -> np.ndarray:
@@ -131,8 +149,9 @@ def _candidate_cues(sample: DataFrame) -> np.ndarray:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4 << 20):
-            rows, cues = _cues(batch["text"])
-            coded = pa.array(cues).dictionary_encode()
+            words = Words(batch["text"], ALPHANUMERIC)
+            owners, cues = _cues(words)
+            coded, rows = pa.array(cues).dictionary_encode(), words.row[owners]
             pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + rows)
             cue, row = np.divmod(pairs[run_starts(pairs)], len(batch))
             is_toxic = batch["toxic"].to_numpy()[row] > 0
@@ -153,30 +172,76 @@ def _candidate_cues(sample: DataFrame) -> np.ndarray:
     return cues[np.argsort(-(cues & _WHOLE_WORD), kind="stable")]
 
 
-def _cover(patterns: pa.Table, candidates: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The chosen candidates, their strengths, and the share of toxic texts that has none of them.
+def _learn_lexicon(sample: DataFrame) -> Lexicon:
+    candidates = _candidate_cues(sample)
 
-    This is sequential covering: take the cue that best explains the labels, set its texts aside,
-    and go on. A word that merely stands beside insults has nothing left to explain.
+    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = Words(batch["text"], ALPHANUMERIC)
+            word, cue = _find_cues(words, candidates)
+            row, cue = np.divmod(np.unique(words.row[word] * CANDIDATE_CUES + cue), CANDIDATE_CUES)
+            found = list_array(np.bincount(row, minlength=len(batch)), cue.astype(np.int16))
+            # Near copies mostly have the same smallest shingle.
+            sets, family = ShingleSets(batch["text"], FAMILY_WORDS), np.zeros(len(batch), np.int64)
+            family[sets.sizes > 0] = sets.shingles[run_starts(sets.row)].view(np.int64)
+            columns = {"found": found, "words": words.counts, "family": family}
+            yield pa.record_batch(columns | {"toxic": batch["toxic"]})
+
+    schema = "found array<short>, words long, family long, toxic int"
+    described = sample.mapInArrow(presence, schema)
+    texts = keep_first(described, ["family", "toxic"], ["words", "found"]).toArrow()
+    found, is_toxic = texts["found"].combine_chunks(), texts["toxic"].to_numpy() > 0
+    text, cue = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
+    picked = _pick_cues(text, cue, is_toxic)
+    toxic, clean = (np.bincount(cue, side[text])[picked] for side in (is_toxic, ~is_toxic))
+    clean_words = max(texts["words"].to_numpy()[~is_toxic].sum(), 1)
+    return Lexicon(candidates[picked], clean / clean_words, 1 / (toxic + 1) ** 2)
+
+
+def _pick_cues(text: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> list[int]:
+    """Choose among the candidates, given the pairs of a text and a candidate in it.
+
+    First come the cues that are strong by themselves, unless a stronger one stands in all their
+    toxic texts, as a stem does for its words. Then, one at a time, comes the cue that best explains
+    the toxic texts which none of the chosen ones marks.
     """
-    found = patterns["found"].combine_chunks()
-    pattern, cue = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    texts = patterns["count"].to_numpy().astype(float)
-    toxic = texts * (patterns["toxic"].to_numpy() > 0)
-
-    def per_cue(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(cue, amounts[pattern], candidates)
-
-    strengths = (per_cue(toxic) + 0.5) / (per_cue(texts) + 1)
-    clean, picked = texts - toxic, []
-    while True:
-        base_rate = (toxic.sum() + 0.1) / (toxic.sum() + clean.sum() + 1)
-        hits, misses = per_cue(toxic), per_cue(clean)
+
+    def holders(among: np.ndarray) -> np.ndarray:
+        return np.bincount(cue, among[text])
+
+    def gains(toxic: np.ndarray) -> np.ndarray:
+        base_rate = (toxic.sum() + 0.5) / (toxic.sum() + (~is_toxic).sum() + 1)
+        hits = holders(toxic)
         precision = (hits + 0.5) / (hits + misses + 1)
         gain = hits * np.log(precision / base_rate)
         gain += misses * np.log((1 - precision) / (1 - base_rate))
-        gain[(precision <= max(base_rate, THRESHOLD)) | (hits < FEWEST_TOXIC_TEXTS)] = 0
-        if gain.max(initial=0) < LEAST_GAIN:
-            return np.array(picked, int), strengths[picked], float(base_rate)
+        return gain * (precision > max(base_rate, THRESHOLD)) * (hits >= FEWEST_TOXIC_TEXTS)
+
+    def marked(cues: list[int]) -> np.ndarray:
+        return np.bincount(text[np.isin(cue, cues)], minlength=len(is_toxic)) > 0
+
+    misses, support = holders(~is_toxic), holders(is_toxic)
+    gain, picked = gains(is_toxic), []
+    while gain.max(initial=0) >= LEAST_TOTAL_GAIN:
         picked.append(gain.argmax())
-        toxic[pattern[cue == picked[-1]]] = 0
+        gain[holders(is_toxic & marked(picked[-1:])) == support] = 0
+    while (gain := gains(is_toxic & ~marked(picked))).max(initial=0) >= LEAST_NEW_GAIN:
+        picked.append(gain.argmax())
+    return picked
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> list[float]:
+    """The intercept and slope, by damped Newton steps. A weak prior calls texts clean."""
+    prior, belief = np.array([-2.0, 1.0]), 0.01
+    inputs, line = np.column_stack([np.ones(len(texts)), evidence]), prior.copy()
+    for _ in range(100):
+        chance = _logistic(inputs @ line)
+        gradient = inputs.T @ (texts * (chance - toxic)) + belief * (line - prior)
+        curvature = inputs.T * (texts * chance * (1 - chance)) @ inputs + belief * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
+        line -= step / max(1, np.linalg.norm(step))
+    return line.tolist()
