@@ -118,7 +118,7 @@ def _encode_texts(processor: SentencePieceProcessor, texts: pa.Array) -> pa.Arra
 
 
 def _split(chunks: pa.Array) -> pa.ListArray:
-    """The matches of the pattern in each chunk. Most chunks are a plain word, which is one match."""
+    """The matches of the pattern in each chunk. Most are a plain word, which is one match."""
     is_word = pc.match_substring_regex(chunks.view(pa.string()), r"^ ?\pL+$")
     words, others = np.flatnonzero(is_word), np.flatnonzero(pc.invert(is_word))
     matches = regex.compile(SPLIT_PATTERN).findall

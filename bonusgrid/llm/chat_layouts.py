@@ -6,7 +6,7 @@ that says where its turns are. Supporting another data set means adding one entr
 
 import hashlib
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import chain, combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -73,11 +73,16 @@ LAYOUTS: Layouts = {
     ),
     "completion": (_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("completion",))),
     "response": (_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("response",))),
-    "question": (Turn("user", ("question",), optional=("context",)), Turn("assistant", ("answer",))),
+    "question": (
+        Turn("user", ("question",), optional=("context",)),
+        Turn("assistant", ("answer",)),
+    ),
 }
 
 
-def canonical_turns(records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS) -> DataFrame:
+def canonical_turns(
+    records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS
+) -> DataFrame:
     """Add the `fingerprint`, the `layout` and the `turns` (role, text) of the JSON in `column`.
 
     Only paths that some layout reads go into the fingerprint, so field order and metadata play no
@@ -86,7 +91,8 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Layouts
     Every row is converted whole and by itself. Columns of the three names are replaced, and all
     others pass through. No rows give no rows.
     """
-    known = sorted({path for parts in layouts.values() for p in parts for path in p.required + p.optional})
+    all_parts = chain.from_iterable(layouts.values())
+    known = sorted({path for part in all_parts for path in part.required + part.optional})
     selector = _fingerprints(layouts)
 
     def convert(record: Column) -> Column:
@@ -97,7 +103,9 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Layouts
                 for name, parts in layouts.items()
             ]
             return F.struct(
-                fingerprint.alias("fingerprint"), layout.alias("layout"), first_case(cases).alias("turns")
+                fingerprint.alias("fingerprint"),
+                layout.alias("layout"),
+                first_case(cases).alias("turns"),
             )
 
         relevant = F.array_intersect(F.lit(known), field_paths(record))
@@ -106,7 +114,9 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Layouts
     return with_fields(records, bind(F.try_parse_json(column), convert))
 
 
-def unknown_layouts(records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS) -> DataFrame:
+def unknown_layouts(
+    records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS
+) -> DataFrame:
     """The `paths` of the records that no layout converts, and the `count` of each."""
     missed = canonical_turns(records.select(F.col(column).alias("json")), "json", layouts)
     paths = field_paths(F.try_parse_json("json")).alias("paths")
@@ -130,15 +140,16 @@ def field_paths(record: Column) -> Column:
         path = F.concat(now.stack[0], F.left(token, F.length(token) - 2))
         members = F.when(now.current == "", "").otherwise(F.concat(now.current, F.lit(".")))
         opened = F.array_prepend(now.stack, members)
+        closed = F.slice(now.stack, 2, F.size(now.stack))
         return (
             F.when(token == "OBJECT<", state(opened, now.current, now.paths))
             .when(token == "ARRAY<", state(opened, F.concat(now.current, F.lit("[]")), now.paths))
-            .when(token == ">", state(F.slice(now.stack, 2, F.size(now.stack)), now.current, now.paths))
+            .when(token == ">", state(closed, now.current, now.paths))
             .otherwise(state(now.stack, path, F.array_append(now.paths, path)))
         )
 
     nothing = F.array().cast("array<string>")
-    return F.aggregate(tokens, state(nothing, F.lit(""), nothing), read, lambda end: F.sort_array(end.paths))
+    return F.sort_array(F.aggregate(tokens, state(nothing, F.lit(""), nothing), read).paths)
 
 
 def _fingerprints(layouts: Layouts) -> dict[str, str]:
@@ -161,7 +172,8 @@ def _text(record: Column, path: str) -> Column:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    empty = F.lit("")
+    return F.struct(F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))
 
 
 def _lookup(table: dict[str, str], key: Column) -> Column:

@@ -71,7 +71,7 @@ def parse_turns(formatted: Column) -> Column:
 
     def turn(written: Column) -> Column:
         role = F.substring_index(written, "\n", 1)
-        body = written.substr(F.length(role) + 2, F.length(written) - F.length(role) - 1 - len(TURN_END))
+        body = F.substr(F.left(written, F.length(written) - len(TURN_END)), F.length(role) + 2)
         return F.struct(F.url_decode(role).alias("role"), unescape(body).alias("text"))
 
     written = F.split(formatted, rf"\Q{TURN_START}\E")

@@ -41,7 +41,7 @@ def find_contamination(
 
     Each row of `docs` gives `doc_id`, `n_words`, `hit_words` (the covered word numbers, from 0),
     `n_hit`, the sorted `item_ids`, and `contaminated`: whether there is a hit and at least
-    `percent` percent of the words are hit.
+    `percent` percent of the words are hit. `variant` tells apart the texts under one id.
 
     Null and empty texts have no words. Repeated rows and rows without an id are judged like any
     other. An item id is listed once; an item without one hits words but is not listed. Other

@@ -55,9 +55,11 @@ def train_language_model(
     """
     labelled = docs.select("text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
-    sizes = broadcast_if_small(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")))
+    distinct_texts = F.approx_count_distinct("draw").alias("texts")
+    sizes = broadcast_if_small(drawn.groupBy("lang").agg(distinct_texts))
     if (count := sizes.count()) > landmarks:
         raise ValueError(f"{count} languages need more than {landmarks} landmarks")
+    letters = docs.sparkSession.sparkContext.broadcast(_letter_table())
 
     @F.arrow_udf("binary")
     def bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -65,8 +67,7 @@ def train_language_model(
             packed = np.packbits(present > 0, axis=1)
             yield binary_array(np.arange(len(packed) + 1) * packed.shape[1], packed.ravel())
 
-    letters = docs.sparkSession.sparkContext.broadcast(_letter_table())
-    chosen = drawn.join(sizes, "lang").where(F.col("draw") * F.col("n") < texts_per_language)
+    chosen = drawn.join(sizes, "lang").where(F.col("draw") * F.col("texts") < texts_per_language)
     sample = stage(chosen.select("lang", "draw", bits("text").alias("bits")).distinct())
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     first = sample.withColumn("place", place).where(F.col("place") <= landmarks // max(count, 1))
@@ -159,6 +160,6 @@ def _moments(sample: DataFrame, landmark_bits: list[bytes], languages: list[str]
 
     # A task sends a whole matrix, so it should have many texts to sum.
     tasks = max(1, sample.count() // (8 * len(landmark_bits)))
-    partial = sample.select("lang", "bits").coalesce(tasks).mapInArrow(accumulate, "cells array<double>")
+    partial = sample.coalesce(tasks).mapInArrow(accumulate, "cells array<double>")
     cells = partial.select(F.posexplode("cells")).groupBy("pos").agg(F.sum("col").alias("sum"))
     return cells.toArrow().sort_by("pos")["sum"].to_numpy().reshape(shape)

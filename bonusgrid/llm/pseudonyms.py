@@ -100,9 +100,9 @@ def _rewrite(docs: DataFrame, secret: str, direction: int) -> DataFrame:
     text = F.col("text")
 
     def assemble(values: Column) -> Column:
-        pieces = F.zip_with(F.split(text, anywhere), values.text, lambda a, b: F.concat_ws("", a, b))
+        replaced = _interleaved(F.split(text, anywhere), values.text)
         return F.struct(
-            F.when(F.size(values) > 0, F.array_join(pieces, "")).otherwise(text).alias("text"),
+            F.when(F.size(values) > 0, replaced).otherwise(text).alias("text"),
             F.array_compact(values.kind).alias("kinds"),
         )
 
@@ -162,10 +162,13 @@ def _spelled(numerals: Column) -> Column:
     return F.array_join(numerals.cast("array<string>"), "")
 
 
+def _interleaved(gaps: Column, fillings: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, fillings, lambda gap, new: F.concat_ws("", gap, new)), "")
+
+
 def _in_layout(value: Column, digits: Column) -> Column:
     """`value` with its digits replaced, one for one."""
-    pairs = F.zip_with(F.split(value, r"\d"), _characters(digits), lambda a, b: F.concat_ws("", a, b))
-    return F.array_join(pairs, "")
+    return _interleaved(F.split(value, r"\d"), _characters(digits))
 
 
 def _read_card(value: Column) -> Column:

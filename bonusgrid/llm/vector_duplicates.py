@@ -116,9 +116,8 @@ def _codes(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
                     codes[lengths == length, number] = signs @ (1 << np.arange(CODE_BITS))
             yield list_array(np.full(len(codes), passes), codes.ravel())
 
-    coded = nodes.select(
-        "node", "first_id", "label", F.size("embedding").alias("length"), project("embedding").alias("codes")
-    )
+    shape = {"length": F.size("embedding"), "codes": project("embedding")}
+    coded = nodes.withColumns(shape).select("node", "first_id", "label", *shape)
     return stage(coded).select("*", F.posexplode("codes").alias("pass", "code")).drop("codes")
 
 
@@ -129,7 +128,8 @@ def _window_links(nodes: DataFrame, codes: DataFrame, cosine: float, window: int
     first window of the next one, so no neighbour is lost at a border.
     """
     size = VECTORS_PER_BLOCK
-    ranked = running_totals(codes, ["pass", "length"], ["label", "code", "first_id"], {"rank": F.lit(1)})
+    order = ["label", "code", "first_id"]
+    ranked = running_totals(codes, ["pass", "length"], order, {"rank": F.lit(1)})
     rank = F.col("rank")
     seats = ranked.groupBy("node").agg(F.collect_list(F.struct("pass", "rank")).alias("seats"))
     blocks = F.sequence(F.floor(F.greatest(rank - window, F.lit(0)) / size), F.floor(rank / size))
@@ -169,7 +169,7 @@ def _count_links(members: DataFrame, cosine: float) -> DataFrame:
     def seated(side: DataFrame, is_rim_seat: bool, own: str, others: str) -> DataFrame:
         """Each node in its own block of one side, against every block of the other."""
         return side.select(
-            "group", "node", "embedding", "copies", "in_core",
+            *("group", "node", "embedding", "copies", "in_core"),
             F.lit(is_rim_seat).alias("is_rim_seat"),
             F.pmod(F.xxhash64("node"), own).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others),
@@ -184,10 +184,10 @@ def _count_links(members: DataFrame, cosine: float) -> DataFrame:
         reached[~rim] = (copies[rim] @ linked) * tile["in_core"].to_numpy()[~rim]
         return pa.table({"node": tile["node"], "reached": reached})
 
-    tiles = seated(described.where("NOT in_core"), True, "rim_blocks", "blocks").unionByName(
-        seated(described.where("rim_blocks > 0"), False, "blocks", "rim_blocks")
-    )
-    with_rim = tiles.groupBy("group", "rim_blocks", "blocks").applyInArrow(count, "node long, reached long")
+    rim = seated(described.where("NOT in_core"), True, "rim_blocks", "blocks")
+    everyone = seated(described.where("rim_blocks > 0"), False, "blocks", "rim_blocks")
+    tiles = rim.unionByName(everyone).groupBy("group", "rim_blocks", "blocks")
+    with_rim = tiles.applyInArrow(count, "node long, reached long")
     in_core = described.select(
         "node", "component_id", F.when(F.col("in_core"), F.col("core_rows")).alias("reached")
     )
@@ -202,7 +202,8 @@ def _with_core(members: DataFrame, cosine: float) -> DataFrame:
     """Add `in_core`: whether a node is within half the linking angle of its group's centre."""
 
     def dot(one: Column, other: Column) -> Column:
-        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        products = F.zip_with(one, other, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     def unit(vector: Column) -> Column:
         def divided(numbers: Column, divisor: Column) -> Column:
@@ -213,9 +214,8 @@ def _with_core(members: DataFrame, cosine: float) -> DataFrame:
 
     direction = unit(F.col("embedding"))
     sums = members.select("group", F.posexplode(direction)).groupBy("group", "pos").sum("col")
-    centres = sums.groupBy("group").agg(
-        F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("sum"))))["sum"].alias("centre")
-    )
+    numbered = F.collect_list(F.struct("pos", F.col("sum(col)").alias("sum")))
+    centres = sums.groupBy("group").agg(F.sort_array(numbered)["sum"].alias("centre"))
     # The margin keeps rounding errors on the safe side.
     near = dot(direction, unit(F.col("centre"))) > math.cos(math.acos(cosine) / 2) + 1e-9
     return members.join(stage(centres), "group").select(

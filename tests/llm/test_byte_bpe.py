@@ -11,7 +11,8 @@ from tests.llm.corpora import documents, odd_documents
 AWKWARD_PIECES = [
     *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u200b\x00",
     *"'sa1²é|ß中😀▁.€",
-    *["  ", "\n\n", "'ll", "'S", " the", "ing", "2024", "e\u0301", "<unk>", "<|endoftext|>", "\ufffd"],
+    *["  ", "\n\n", "'ll", "'S", " the", "ing", "2024", "e\u0301"],
+    *["<unk>", "<|endoftext|>", "\ufffd"],
 ]
 
 

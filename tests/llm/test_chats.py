@@ -54,7 +54,8 @@ def test_layouts_with_the_same_paths_are_refused(spark):
 
 
 def turn_rows(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashing_columns(frame(spark, rows, schema))
 
 
 def test_the_template_and_its_mask(spark):
@@ -69,7 +70,7 @@ def test_the_template_and_its_mask(spark):
 
 def test_hostile_texts_and_roles_are_read_back_unchanged(spark):
     rng = random.Random(7)
-    pieces = ["<", "|", "\\", "\n", "\r", "$1", "😀", "<|im_end|>", "<|im_start|>assistant\n", "<\\|"]
+    pieces = [*"<|\\\n\r😀", "$1", "<|im_end|>", "<|im_start|>assistant\n", "<\\|"]
     roles = ["user", "assistant", "assistant", "a b+%\n<|im_end|>", ""]
 
     def turn():

@@ -30,7 +30,8 @@ def test_items_of_every_length_equal_brute_force(spark, monkeypatch, benchmark_i
         monkeypatch.setattr(decontamination, "BITMAP_WORDS", 1)
         monkeypatch.setattr(placement, "BROADCAST_BYTES", -1)
     rng = random.Random(4)
-    passages = [prose(rng, length) for length in [*range(1, 17), 40, 90]] + [["a"] * 15, ["Ä", "ß"]]
+    passages = [prose(rng, length) for length in [*range(1, 17), 40, 90]]
+    passages += [["a"] * 15, ["Ä", "ß"]]
     items = [(number, " ".join(words)) for number, words in enumerate(passages)]
     items += [items[17], (50, items[17][1]), (51, None), (52, "?!"), (None, "nameless item")]
     rows = [(-1, "A nameless item."), (-2, "ä ß")]
@@ -43,7 +44,8 @@ def test_items_of_every_length_equal_brute_force(spark, monkeypatch, benchmark_i
 
 
 def test_a_twentieth_is_enough_and_only_the_contaminated_row_of_an_id_goes(spark):
-    rows = [(1, "leak" + " x" * 19), (2, "leak" + " x" * 20), (1, "x"), (None, "leak"), (None, None)]
+    rows = [(1, "leak" + " x" * 19), (2, "leak" + " x" * 20), (1, "x")]
+    rows += [(None, "leak"), (None, None)]
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, [(0, "Leak!")]))
     assert kept.columns == docs.columns

@@ -41,7 +41,8 @@ def test_anchors_that_stand_in_many_surroundings(spark, window, anchor):
 def test_the_rest_keeps_its_white_space_and_one_of_two_texts_under_an_id_counts_as_earlier(spark):
     rows = [(1, "a b c"), (2, "x\n\na b  c\ty"), (3, None), (4, "p q r"), (4, "p q r ")]
     result = remove_repeats(documents(spark, rows), window=3, anchor=2).collect()
-    assert {r.doc_id: r.text for r in result if r.doc_id < 4} == {1: "a b c", 2: "x\n\n\ty", 3: None}
+    texts = {row.doc_id: row.text for row in result if row.doc_id < 4}
+    assert texts == {1: "a b c", 2: "x\n\n\ty", 3: None}
     assert sorted(row.n_removed for row in result if row.doc_id == 4) == [0, 3]
 
 

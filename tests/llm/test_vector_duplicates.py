@@ -11,7 +11,8 @@ from tests.llm.corpora import frame, with_clashing_columns
 
 
 def vectors(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<double>, label int"))
+    schema = "vec_id long, embedding array<double>, label int"
+    return with_clashing_columns(frame(spark, rows, schema))
 
 
 def brute_force(rows) -> list[tuple]:
