@@ -1,7 +1,7 @@
 """From raw documents to training tokens.
 
-Each stage takes what the one before it kept. Its result is stored as Parquet in the cluster's shared
-folder, so a lost executor costs at most part of one stage.
+Each stage takes what the one before it kept. Its result is stored as Parquet in the cluster's
+shared folder, so a lost executor costs at most part of one stage.
 
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES OUTPUT
 """
@@ -38,7 +38,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into `text`, and bring `n_chars` up to date where it changed. All rows stay."""
+    """Put pseudonyms into `text`, and update `n_chars` where it changed. All rows stay."""
     done = pseudonymise(docs.select(F.struct("*").alias("row"), "text"), session_secret(spark))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
