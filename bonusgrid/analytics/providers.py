@@ -95,18 +95,16 @@ def daily_reach(market: DataFrame) -> DataFrame:
     """Per commodity, provider and day, HyperLogLog sketches of the places where it is listed."""
 
     def sketch(test: Column) -> Column:
-        return F.hll_sketch_agg(F.when(test, F.col("place")), SKETCH_PRECISION)
+        return F.hll_sketch_agg(F.when(test, place_hash()), SKETCH_PRECISION)
 
     listing = ("commodity", "provider", "snapshot_date")
     return (
         market.where(F.col("provider").isNotNull())
-        .groupBy(*listing, place_hash().alias("place"))
-        .agg(F.count("*").alias("offers"), F.min("offer_rank").alias("best_rank"))
         .groupBy(*listing)
         .agg(
-            F.sum("offers").alias("offers"),
+            F.count("*").alias("offers"),
             sketch(F.lit(True)).alias("places"),
-            sketch(F.col("best_rank") <= TOP_RANK).alias("top3_places"),
+            sketch(F.col("offer_rank") <= TOP_RANK).alias("top3_places"),
         )
     )
 

@@ -50,7 +50,7 @@ class DemandModel:
         return cls({name: StoredTable(spark, f"{folder}/{name}").read() for name in FACTORS})
 
     def predict(self, rankings: DataFrame, column: str) -> DataFrame:
-        """Add the expected sign-ups as `column`. A value never seen in training has the factor 1."""
+        """Add the expected sign-ups as `column`. A value not seen in training has the factor 1."""
         rows = rankings.withColumn(column, F.greatest("households", F.lit(0.0)))
         for name, table in self.factors.items():
             known = join_null_safe(rows, table, FACTORS[name][0], "left").fillna({"factor": 1.0})

@@ -49,7 +49,7 @@ def try_colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def colocate_counted(
     df: DataFrame, keys: Sequence[str], rows: int, largest: int
 ) -> DataFrame | None:
-    """`try_colocate` for a caller that knows the number of rows and a bound on the largest group."""
+    """`try_colocate` for a caller that has counted the rows and bounded the largest group."""
     tasks = tasks_for(df.sparkSession, rows)
     crowded = largest > max(HARMLESS_GROUP_ROWS, HARMLESS_SHARE_OF_TASK * rows / tasks)
     return None if crowded else df.repartition(tasks, *keys)

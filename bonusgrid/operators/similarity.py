@@ -67,5 +67,6 @@ def pairs_meeting(df: DataFrame, occasion: str, member: str, crowd: int = 64) ->
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other),
         )
 
-    met = side("a", "down", "across").join(side("b", "across", "down"), [occasion, "down", "across"])
+    tile = [occasion, "down", "across"]
+    met = side("a", "down", "across").join(side("b", "across", "down"), tile)
     return met.where(f"a.{member} < b.{member}").select("a", "b")

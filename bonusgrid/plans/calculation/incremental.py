@@ -101,7 +101,7 @@ class CurrentBonuses:
         if last_day < day:
             calculation = Calculation(market, config, [day], **self._options)
             self._store_digests(calculation, day)
-            digests = [self._digests.read([(on,)]).drop("date_calculated") for on in (last_day, day)]
+            digests = [self._digests.read([(d,)]).drop("date_calculated") for d in (last_day, day)]
             scope = broadcast_if_small(changed_places(calculation, last_day, digests, self.read()))
             new = stage(_recalculate(calculation, scope))
             old = join_null_safe(self.read(), scope, [CALCULATION, *PLACE], "left_semi")

@@ -46,7 +46,8 @@ def run_requests(
         calculation = Calculation(market, chosen, [day], known_census=census, **pricing)
         charge_id = uuid.uuid4().hex
         store.bill(store.save(calculation, day), datetime.now(UTC), charge_id)
-        reports.append(_report(calculation, store, charge_id).withColumn("request_no", F.lit(number)))
+        report = _report(calculation, store, charge_id)
+        reports.append(report.withColumn("request_no", F.lit(number)))
 
     stored = store.results.read().groupBy(CALCULATION, CAMPAIGN).count()
     done = F.col("status") == READY

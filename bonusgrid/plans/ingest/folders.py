@@ -70,11 +70,12 @@ def parse_folders(spark: SparkSession, folders: Sequence[CsvFolder]) -> DataFram
     )
     records = explode_records(blocks).where("fault IS NOT NULL OR record_no > 1")
     reason = F.coalesce("fault", "reason")
+    bad_column = F.when(reason.isin("missing_column", "bad_number"), F.col("bad_column"))
     return parse_records(records, "record").select(
         *FILE,
         F.col("record_no").alias("line_no"),
         reason.alias("reason"),
-        F.when(reason.isin("missing_column", "bad_number"), F.col("bad_column")).alias("bad_column"),
+        bad_column.alias("bad_column"),
         "bad_value",
         F.when(reason.isNotNull(), F.col("record")).alias("line_text"),
         *(field.column for field in FIELDS),

@@ -49,7 +49,7 @@ def settle(signups: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def book_signups(signups: DataFrame, results: DataFrame, ledger_dir: str) -> DataFrame:
-    """Enter the sign-ups in the ledger, in place of their earlier entries, and return the ledger."""
+    """Enter the sign-ups, in place of their earlier entries, and return the ledger."""
     entries = settle(signups, bands_in_force(results))
     ledger = StoredTable(signups.sparkSession, ledger_dir, ["signup_date"])
     if ledger.partitions():

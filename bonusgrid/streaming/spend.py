@@ -31,7 +31,7 @@ class CampaignSpend(StreamJob):
         )
         totals = stage(_summed(entries))
         if self._totals.last_update() >= 0:
-            earlier = join_null_safe(self._totals.read(), totals.select(*CAMPAIGN_DAY), CAMPAIGN_DAY)
+            earlier = join_null_safe(self._totals.read(), totals, CAMPAIGN_DAY, "left_semi")
             totals = _summed(totals.unionByName(earlier))
         self._totals.upsert(batch_id, totals)
 

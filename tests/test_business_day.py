@@ -147,7 +147,7 @@ def test_an_export_takes_its_results_from_a_database_with_other_names(
             rows = read_table(spark, tables, name).withColumnsRenamed(names)
             database.append(rows, names.get(name, name))
         (tmp_path / "database.json").write_text(json.dumps({"url": database.url, "names": names}))
-        source = f"--database {tmp_path}/database.json --results database"
-        _, summary = command(f"export --work {tmp_path} {source} --output {tmp_path} --campaigns 7 8")
+        source = f"--database {tmp_path}/database.json --results database --campaigns 7 8"
+        _, summary = command(f"export --work {tmp_path} {source} --output {tmp_path}")
     assert summary == {"exported": [7], "empty": [8], "failed": []}
     assert (tmp_path / "KampagnenID_7/Bonustabellen_20240115.zip").exists()

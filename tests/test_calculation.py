@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.plans.calculation.configuration import RunRequest
 from bonusgrid.plans.calculation.engine import Calculation
-from bonusgrid.plans.calculation.incremental import BONUS, CurrentBonuses, changed_places, place_digests
+from bonusgrid.plans.calculation.incremental import (
+    BONUS,
+    CurrentBonuses,
+    changed_places,
+    place_digests,
+)
 from bonusgrid.plans.calculation.job import ResultStore, run_backfill, run_calculations
 from bonusgrid.plans.calculation.scenarios import RuleChange, rule_tuning, tune_rules
 from bonusgrid.plans.calculation.requests import run_requests

@@ -195,7 +195,8 @@ def test_rankings_can_be_merged_in_any_order_and_twice(spark, tmp_path):
 def test_empty_archives_and_very_long_names_are_quarantined(spark, tmp_path):
     name = "ü" * 100
     broken, sound = dict(zip_bytes=b"?", file_name=f"{name}.zip"), delivery(file_name=f"{name}.zip")
-    report = ingest(spark, tmp_path, "landing", dict(zip_bytes=b""), broken, sound, delivery(record()))
+    archives = [dict(zip_bytes=b""), broken, sound, delivery(record())]
+    report = ingest(spark, tmp_path, "landing", *archives)
     assert report.snapshots == [("2024-01-16", "Gas_Privat")]
     assert rows_of(report.rejected, "archive_id", "feed", "reason") == Counter(
         [(1, "Gas_Privat", "unreadable"), (2, name, "unreadable"), (3, name, "name_too_long")]
@@ -258,8 +259,8 @@ def test_one_folder_may_mix_all_four_headers_and_broken_files(spark, tmp_path):
             ("binary.csv", None, "bad_encoding"),
         ]
     )
-    (tmp_path / "nothing").mkdir()
-    report = ingest_folders(spark, [CsvFolder(f"{tmp_path}/nothing", "Gas_Privat", TODAY)], *outputs)
+    (tmp_path / "none").mkdir()
+    report = ingest_folders(spark, [CsvFolder(f"{tmp_path}/none", "Gas_Privat", TODAY)], *outputs)
     assert snapshots.read().isEmpty() and report.rejected.isEmpty()
 
 

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from bonusgrid.analytics.providers_sql import OVERNIGHT_MOVES
 from bonusgrid.models.holdout import in_newest_snapshot
 from bonusgrid.models.place_segments import Segmentation, place_price_segments, segment_places
-from bonusgrid.models.price_forecast import PriceForecaster, backtest_forecast, target_price_forecast
+from bonusgrid.models.price_forecast import (
+    PriceForecaster,
+    backtest_forecast,
+    target_price_forecast,
+)
 from bonusgrid.models.rank_estimate import RankEstimator, backtest_ranks, offer_rank_model
 from bonusgrid.models.repricing_risk import backtest_repricing, repricing_risk_model
 from bonusgrid.operators.relational import union_all

@@ -22,7 +22,8 @@ def test_the_band_in_force_is_booked_once_however_often_the_job_runs(spark, tmp_
         dict(consumption_until=2999, nc=50, ib=50, bonuscampaign_id=8),
     )
     first = [{}, dict(consumption=3000), dict(signup_date=YESTERDAY)]
-    later = [{}, dict(signup_id=4, signup_date=date(2024, 1, 13)), dict(signup_id=5, consumption=None)]
+    later = [{}, dict(signup_id=4, signup_date=date(2024, 1, 13))]
+    later.append(dict(signup_id=5, consumption=None))
     for signups in (first, later):
         ledger = book_signups(frame(spark, "signups", *signups), results, str(tmp_path))
     assert rows_of(ledger, "signup_id", "matches", "bonuscampaign_id", "nc") == Counter(

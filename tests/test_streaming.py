@@ -130,6 +130,7 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path):
     batches = []
     stream = replay_table(spark, str(tmp_path), "signups").selectExpr("input_file_name()")
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
-    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/state")
+    query.awaitTermination()
     assert len(batches) >= 3
     assert sum("/signups.parquet/" in file for batch in batches for (file,) in batch) == 12

@@ -103,7 +103,7 @@ REPORTS = {
         [(1000, 100, 30, 140, 140 / 30)] * 2
         + [(2500, 100, 60, 140, 140 / 60), (1000, 90, 30, 130, 130 / 30), (2000, 100, 50, 140, 2.8)]
         + [(1000, 20, None, 60, None), (1000, 10, None, None, None)]
-        + [(start, bonus, None, None, None) for start, bonus in [(4000, 100), (5000, 0), (7000, 10)]],
+        + [(*start, None, None, None) for start in [(4000, 100), (5000, 0), (7000, 10)]],
     ),
     campaigns.campaign_bonus_summary: (
         "",
