@@ -201,9 +201,9 @@ def _learn_lexicon(sample: DataFrame) -> Lexicon:
 def _pick_cues(text: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> list[int]:
     """Choose among the candidates, given the pairs of a text and a candidate in it.
 
-    First come the cues that are strong by themselves, unless a stronger one stands in all their
-    toxic texts, as a stem does for its words. Then, one at a time, comes the cue that best explains
-    the toxic texts which none of the chosen ones marks.
+    First come the cues that are strong by themselves, unless a stronger one stands in nearly all
+    their toxic texts, as a stem does for its words. Then, one at a time, comes the cue that best
+    explains the toxic texts which none of the chosen ones marks.
     """
 
     def holders(among: np.ndarray) -> np.ndarray:
@@ -224,7 +224,7 @@ def _pick_cues(text: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> list[
     gain, picked = gains(is_toxic), []
     while gain.max(initial=0) >= LEAST_TOTAL_GAIN:
         picked.append(gain.argmax())
-        gain[holders(is_toxic & marked(picked[-1:])) == support] = 0
+        gain[holders(is_toxic & marked(picked[-1:])) >= 0.9 * support] = 0
     while (gain := gains(is_toxic & ~marked(picked))).max(initial=0) >= LEAST_NEW_GAIN:
         picked.append(gain.argmax())
     return picked
