@@ -30,7 +30,9 @@ def session_with(spark: SparkSession, changes: dict[str, str]) -> SparkSession:
     return sibling
 
 
-def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "4g", options: dict[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, sized for trials and tests."""
     return build_session(
         f"local[{cores}]",
@@ -41,5 +43,6 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.driver.memory": memory,
             "spark.ui.enabled": "false",
+            **(options or {}),
         },
     )

@@ -9,8 +9,13 @@ from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(memory="6g")
+def spark(tmp_path_factory):
+    options = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Thousands of tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(memory="6g", options=options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
