@@ -26,7 +26,7 @@ from bonusgrid.llm.arrays import binary_array, byte_strings, list_array, offsets
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens of the GPT-2 family of vocabularies. No merge crosses their borders.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXT_BYTES_PER_BATCH = 8 << 20
+TEXT_BYTES_PER_BATCH = 2 << 20
 PRE_TOKENS_PER_CALL = 32
 TOKEN_ID = np.dtype("<u4")
 
