@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from bonusgrid.llm.arrays import list_array, ragged, run_starts, small_batches
 from bonusgrid.llm.components import with_duplicate_group
 from bonusgrid.llm.postings import bucket_count, group_postings
-from bonusgrid.llm.signatures import BANDS, ShingleSets, quorum, sign
+from bonusgrid.llm.signatures import BANDS, PARITY_WORDS, ShingleSets, quorum, sign
 from bonusgrid.operators.placement import broadcast_if_small
 from bonusgrid.sources.workspace import stage
 
@@ -43,6 +43,8 @@ class JaccardJoin:
     64-bit hashes. A shorter text is one shingle. A null or blank text has an empty set and links
     with nothing, and neither does a row without an id. Rows that share an id are one document with
     the links of all its texts. No rows give no rows.
+
+    `docs` is read several times and must give its rows in the same order, as a stored table does.
     """
 
     def __init__(self, docs: DataFrame, percent: int = 80, shingle_words: int = 5):
@@ -115,22 +117,22 @@ class JaccardJoin:
             "set_id", "representative", "size", F.explode("shingles").alias("shingle")
         )
         shared = stage(held.groupBy("shingle").count().where("count > 1"))
-        frequent_first = Window.partitionBy("set_id", "representative").orderBy(
-            F.desc("count"), "shingle"
-        )
+        member = ["set_id", "representative"]
+        frequent_first = Window.partitionBy(member).orderBy(F.desc("count"), "shingle")
         overlap, percent = F.col("overlap").cast("long"), self._percent
         return stage(
             held.join(shared, "shingle")
             .withColumn("overlap", F.dense_rank().over(frequent_first))
             .where(100 * overlap >= percent * F.col("size"))
             .withColumn("reach", F.floor(overlap * (100 + percent) / percent) - F.col("size"))
+            .join(self._sets.select(*member, "parity"), member)
         )
 
     def _pairs_with_centres(self) -> DataFrame:
-        other = _most_central(F.struct("set_id", "size", "reach")).alias("other")
+        other = _most_central(F.struct("set_id", "size", "reach", "parity")).alias("other")
         centres = stage(self._crowd.groupBy("shingle").agg(other))
         met = self._crowd.join(centres, "shingle").where("set_id != other.set_id")
-        return _within_reach(met)
+        return self._plausible(met)
 
     def _pairs_across_groups(self, crowd: DataFrame) -> DataFrame:
         """The pairs of each bucket that could be similar and are not yet in one `group`.
@@ -152,12 +154,26 @@ class JaccardJoin:
         members = crowd.select(
             "shingle",
             F.pmod("set_id", parts).alias("part"),
-            F.struct("set_id", "size", "reach", "group").alias("other"),
+            F.struct("set_id", "size", "reach", "parity", "group").alias("other"),
         )
         met = outsiders.join(members, ["shingle", "part"]).where(
             "group != other.group AND (other.group = central_group OR set_id < other.set_id)"
         )
-        return _within_reach(met)
+        return self._plausible(met)
+
+    def _plausible(self, met: DataFrame) -> DataFrame:
+        """The pairs of a member and an `other` that neither reach nor parity rules out."""
+        flipped = sum(
+            F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other.parity")[word]))
+            for word in range(PARITY_WORDS)
+        )
+        allowed = (100 - self._percent) * (F.col("size") + F.col("other.size"))
+        ends = ["set_id", "other.set_id"]
+        return (
+            met.where("size <= other.reach AND other.size <= reach")
+            .where((100 + self._percent) * flipped <= allowed)
+            .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
+        )
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         def side(name: str) -> DataFrame:
@@ -201,12 +217,6 @@ def _most_central(value: Column) -> Column:
     return F.min_by(value, F.struct(F.col("size") - F.col("overlap"), "size", "set_id"))
 
 
-def _within_reach(met: DataFrame) -> DataFrame:
-    close = met.where("size <= other.reach AND other.size <= reach")
-    ends = ["set_id", "other.set_id"]
-    return close.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
-
-
 def _describe_sets(texts: DataFrame, shingle_words: int, with_shingles: bool) -> DataFrame:
     """Each row's set size, a 128-bit digest as `set_id` and `check`, and perhaps its shingles."""
 
@@ -221,10 +231,12 @@ def _describe_sets(texts: DataFrame, shingle_words: int, with_shingles: bool) ->
             }
             if with_shingles:
                 columns["shingles"] = list_array(sets.sizes, sets.shingles.view(np.int64))
+                columns["parity"] = list_array([PARITY_WORDS] * len(batch), sets.parities().ravel())
             yield pa.record_batch(columns)
 
     schema = "doc_id long, set_id long, check long, size long"
-    return texts.mapInArrow(describe, schema + (", shingles array<long>" if with_shingles else ""))
+    content = ", shingles array<long>, parity array<long>" if with_shingles else ""
+    return texts.mapInArrow(describe, schema + content)
 
 
 def _match_signatures(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:

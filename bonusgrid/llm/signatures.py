@@ -23,6 +23,7 @@ from bonusgrid.llm.words import CASELESS, Words
 PARTS = 3
 SUBSETS = tuple(combinations(range(PARTS), PARTS - 1))
 BANDS = 32
+PARITY_WORDS = 8
 
 
 class ShingleSets:
@@ -52,6 +53,16 @@ class ShingleSets:
         np.add.at(sums, self.row, mix(self.shingles + np.uint64(seed)))
         return sums.view(np.int64)
 
+    def parities(self) -> np.ndarray:
+        """For each set, `PARITY_WORDS` words in which every shingle has flipped one bit.
+
+        Two sets differ in at least as many shingles as their parities differ in bits.
+        """
+        words = np.zeros((len(self.sizes), PARITY_WORDS), np.uint64)
+        word = ((self.shingles >> 6) % PARITY_WORDS).astype(np.int64)
+        np.bitwise_xor.at(words, (self.row, word), np.uint64(1) << (self.shingles & 63))
+        return words.view(np.int64)
+
 
 def quorum(band: int) -> int:
     """How many signatures two similar sets are sure to share in the band of the smaller one."""
