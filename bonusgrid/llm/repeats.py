@@ -34,10 +34,10 @@ _SOURCE_PLACE = [f"source_{name}" for name in _PLACE]
 _SOURCE = [*_SOURCE_PLACE, "source_from", "source_to"]
 # An occurrence points at the earliest known one with its key, and at the bytes around that one.
 _OCCURRENCE = np.dtype(
-    [("key", "u8"), ("check", "u8")]
+    [("key", "u8"), ("check", "u8"), ("is_source", "?")]
     + [(name, "i8" if name.endswith("doc") else "i4") for name in _PLACE + _SOURCE]
 )
-_LINK = ", ".join(
+_LINK = "is_source boolean, " + ", ".join(
     f"{name} {'long' if name.endswith('doc') else 'int'}" for name in _PLACE + _SOURCE
 )
 _RESULT = (
@@ -59,6 +59,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, anchor: int = 8) -> DataFr
     A null or empty text has no words and stays as it is. Rows equal in id and text are one
     document and get the same result. Different texts under one id are ordered by their hash, and
     rows without an id come last. Other columns are ignored. No rows give no rows.
+
+    `docs` is read several times and must give its rows in the same order, as a stored table does.
     """
     if not 1 <= anchor <= window:
         raise ValueError("an anchor needs between one word and a whole window")
@@ -124,14 +126,14 @@ def _later_occurrences(
     def gather(found: np.ndarray) -> pa.Table:
         found = _link(found)
         links = found[_is_linked(found)]
-        return pa.table({name: np.ascontiguousarray(links[name]) for name in _PLACE + _SOURCE})
+        return pa.table({name: links[name].copy() for name in ["is_source", *_PLACE, *_SOURCE]})
 
     return group_postings(texts, buckets, _OCCURRENCE, post, gather, _LINK)
 
 
 def _to_earliest(links: DataFrame) -> DataFrame:
     """Follow each link one step further, where there is one."""
-    onward = links.select(
+    onward = links.where("is_source").select(
         *(F.col(name).alias(f"source_{name}") for name in _PLACE), F.struct(*_SOURCE).alias("next")
     )
     source = F.coalesce("next", F.struct(*_SOURCE)).alias("source")
@@ -155,7 +157,9 @@ def _chains(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     )
     chain = F.struct("diagonal", "first_seed", "last_seed", passage.cast("string").alias("passage"))
     fetched = bounds.join(texts.toDF(*sources, "text"), sources)
-    return fetched.groupBy(_DOCUMENT).agg(F.collect_set(chain).alias("chains"))
+    # Aggregating before this shuffle would sort a copy of the whole source text with every chain.
+    dealt = fetched.select(*_DOCUMENT, chain.alias("chain")).repartition(*_DOCUMENT)
+    return dealt.groupBy(_DOCUMENT).agg(F.collect_set("chain").alias("chains"))
 
 
 def _extend(
@@ -209,6 +213,7 @@ def _link(found: np.ndarray) -> np.ndarray:
     shared, columns = shared[order], [column[order] for column in columns]
     fresh = run_starts(*columns[:2])
     earliest = shared[fresh][np.cumsum(fresh) - 1]
+    found["is_source"][earliest] = True
     for name in _SOURCE:
         found[name][shared] = found[name][earliest]
     doubles = shared[~run_starts(*columns)]
