@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from bonusgrid.llm.arrays import binary_array, byte_strings, list_array, offsets_of, small_arrays
+from bonusgrid.llm.columns import with_fields
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens of the GPT-2 family of vocabularies. No merge crosses their borders.
@@ -83,8 +84,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         for texts in small_arrays(batches, TEXT_BYTES_PER_BATCH):
             yield _encode_texts(processor, texts)
 
-    count = F.octet_length("tokens") / TOKEN_ID.itemsize
-    return docs.withColumn("tokens", to_tokens("text")).withColumn("n_tokens", count.cast("long"))
+    return _counted(docs.withColumn("tokens", to_tokens("text")))
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -92,21 +92,50 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     An id outside the vocabulary is an error.
     """
-    processor = SentencePieceProcessor(model_proto=model)
-    pieces = processor.id_to_piece(list(range(processor.unk_id())))
-    spellings = pa.array([bytes(map(_TO_LETTERS.index, piece)) for piece in pieces])
-    shared = encoded.sparkSession.sparkContext.broadcast(spellings)
+    shared = encoded.sparkSession.sparkContext.broadcast(_spellings(model))
 
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for tokens in small_arrays(batches):
-            packed = byte_strings(tokens)
-            counts = [len(ids) // TOKEN_ID.itemsize for ids in packed]
-            yield _joined(counts, shared.value.take(np.frombuffer(b"".join(packed), TOKEN_ID)))
+            yield _decode_tokens(shared.value, tokens)
 
     return encoded.withColumn("decoded", to_bytes("tokens"))
 
 
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """What `encode` and then `decode` give, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast((model, _spellings(model)))
+
+    @F.arrow_udf("tokens binary, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        serialised, spellings = shared.value
+        processor = SentencePieceProcessor(model_proto=serialised)
+        for texts in small_arrays(batches, TEXT_BYTES_PER_BATCH):
+            tokens = _encode_texts(processor, texts)
+            both = {"tokens": tokens, "decoded": _decode_tokens(spellings, tokens)}
+            yield pa.record_batch(both).to_struct_array()
+
+    return _counted(with_fields(docs, there_and_back("text")))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    count = F.octet_length("tokens") / TOKEN_ID.itemsize
+    return encoded.withColumn("n_tokens", count.cast("long"))
+
+
+def _spellings(model: bytes) -> pa.Array:
+    """The bytes of every id: its piece, with the letters mapped back."""
+    processor = SentencePieceProcessor(model_proto=model)
+    pieces = processor.id_to_piece(list(range(processor.unk_id())))
+    return pa.array([bytes(map(_TO_LETTERS.index, piece)) for piece in pieces])
+
+
+def _decode_tokens(spellings: pa.Array, tokens: pa.Array) -> pa.Array:
+    packed = byte_strings(tokens)
+    counts = [len(ids) // TOKEN_ID.itemsize for ids in packed]
+    return _joined(counts, spellings.take(np.frombuffer(b"".join(packed), TOKEN_ID)))
+
+
 def _encode_texts(processor: SentencePieceProcessor, texts: pa.Array) -> pa.Array:
     """The packed ids of each text. A chunk that occurs many times is split and encoded once."""
     counts, chunks = _chunks(byte_strings(texts))

@@ -32,7 +32,12 @@ def model() -> bytes:
     return byte_bpe.serialise_model(byte_bpe.read_vocabulary())
 
 
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, model):
+def in_two_steps(docs, model):
+    return byte_bpe.decode(byte_bpe.encode(docs, model), model)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, byte_bpe.round_trip])
+def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, model, round_trip):
     rng, encoding = random.Random(5), ranked_encoding()
     texts = ["".join(rng.choices(AWKWARD_PIECES, k=rng.randrange(12))) for _ in range(5_000)]
     tokens = [token.decode(errors="ignore") for token in byte_bpe.read_vocabulary()]
@@ -41,13 +46,13 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, model):
     for doc_id, text in rows:
         ids = encoding.encode_ordinary(text or "")
         expected[doc_id, len(ids), packed(ids), (text or "").encode(), "mine"] += 1
-    coded = byte_bpe.decode(byte_bpe.encode(documents(spark, rows), model), model)
+    coded = round_trip(documents(spark, rows), model)
     found = coded.select("doc_id", "n_tokens", "tokens", "decoded", "size").collect()
     assert Counter(map(tuple, found)) == expected
 
 
 def test_no_documents_give_no_rows(spark, model):
-    assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), model), model).collect() == []
+    assert in_two_steps(documents(spark, []), model).collect() == []
 
 
 def test_a_vocabulary_without_every_byte_is_refused(tmp_path):
