@@ -7,6 +7,7 @@ language model of the corpus, are least. Elsewhere the lattice has one path, the
 """
 
 import re
+import statistics
 import string
 from collections.abc import Iterator
 
@@ -74,6 +75,7 @@ _SINGLE = rf"(?:[^\W_]|[{re.escape(''.join(c for c in LOOK_ALIKES if c not in SP
 _SPACING = re.compile(
     rf"(?<![^\W_]{_SINGLE})(?<={_SINGLE})[{re.escape(SPACERS)}](?={_SINGLE}(?![^\W_]))"
 )
+_STRETCHED = re.compile(r"(.)\1{2,}")
 
 
 def train_character_model(docs: DataFrame) -> np.ndarray:
@@ -176,14 +178,18 @@ class Restorer:
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float, int | None]]]:
     """For each character its readings: the text, the channel's cost and the model's symbol."""
-    spacings = {match.start() for match in _SPACING.finditer(stretch)}
+    joints = [match.start() for match in _SPACING.finditer(stretch)]
+    # A word is spaced out with one kind of character. Any other is a true gap.
+    spacer = statistics.mode(stretch[index] for index in joints) if joints else None
+    spacings = {index for index in joints if stretch[index] == spacer}
+    repeats = {i for run in _STRETCHED.finditer(stretch) for i in range(run.start() + 1, run.end())}
     for index, character in enumerate(stretch):
-        is_repeat = index > 0 and character == stretch[index - 1]
         ends_word = character in PUNCTUATION and not stretch[index + 1 : index + 2].isalnum()
         alike = "" if ends_word or index in spacings else LOOK_ALIKES.get(character, "")
-        readings = [(character, LITERAL_COST * bool(alike), _SYMBOL_OF[min(ord(character), 255)])]
+        is_odd = bool(alike) or (index in spacings and character != " ")
+        readings = [(character, LITERAL_COST * is_odd, _SYMBOL_OF[min(ord(character), 255)])]
         readings += [(letter, SUBSTITUTION_COST, _SYMBOL_OF[ord(letter)]) for letter in alike]
-        if index in spacings or is_repeat and (alike or character.isalpha()):
+        if index in spacings or (index in repeats and (alike or character.isalpha())):
             readings.append(("", DELETION_COST, None))
         yield readings
 
@@ -197,7 +203,8 @@ def _suspicious_stretches(text: str) -> tuple[np.ndarray, np.ndarray]:
         np.frombuffer(narrow.translate(table), bool)
         for table in (_IS_LETTER, _IS_LOOK_ALIKE, _IS_PUNCTUATION, _IS_SPACER, _IS_WHITESPACE)
     )
-    mixed = alike & (np.roll(letter, -1) | np.roll(letter, 1) & ~punctuation)
+    goes_on = ~punctuation | np.roll(alike & ~punctuation, -1)
+    mixed = alike & (np.roll(letter, -1) | np.roll(letter, 1) & goes_on)
     repeated = codes == np.roll(codes, 1)
     tripled = letter & repeated & np.roll(repeated, 1)
     solid = (letter | alike) & ~spacer
