@@ -67,10 +67,16 @@ def train_language_model(
             packed = np.packbits(present > 0, axis=1)
             yield binary_array(np.arange(len(packed) + 1) * packed.shape[1], packed.ravel())
 
-    chosen = drawn.join(sizes, "lang").where(F.col("draw") * F.col("texts") < texts_per_language)
+    # Scaled like this, a draw estimates its text's rank within its language.
+    ranked = drawn.join(sizes, "lang").withColumn("draw", F.col("draw") * F.col("texts"))
+    chosen = ranked.where(F.col("draw") < texts_per_language)
     sample = stage(chosen.select("lang", "draw", bits("text").alias("bits")).distinct())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    first = sample.withColumn("place", place).where(F.col("place") <= landmarks // max(count, 1))
+    quota = landmarks // max(count, 1)
+    first = (
+        sample.where(F.col("draw") < 2 * quota + 20)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= quota)
+    )
     marks = first.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     languages = marks["lang"].unique().to_pylist()
     if not languages:
