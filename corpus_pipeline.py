@@ -21,19 +21,29 @@ from bonusgrid.llm.toxicity import drop_toxic, train_toxicity
 from bonusgrid.session import build_session
 from bonusgrid.sources.workspace import stage
 
+ARROW_BATCH_BYTES = 8 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python in small batches. Both sides keep the memory of the largest."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labelled documents rejects. Null texts stay."""
+    use_small_batches(spark)
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group, once. Rows without words or without an id stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text. Null texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -52,8 +62,9 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
+    use_small_batches(spark)
     model = byte_bpe.serialise_model(byte_bpe.read_vocabulary())
-    coded = byte_bpe.decode(byte_bpe.encode(docs, model), model)
+    coded = byte_bpe.round_trip(docs, model)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "n_tokens", "tokens", lossless.alias("lossless"))
 
