@@ -87,7 +87,7 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SYMBOLS**ORDER, np.int64)
-        for texts in small_arrays((batch["text"] for batch in batches), 4 << 20):
+        for texts in small_arrays((batch["text"] for batch in batches), 1 << 20):
             data = b" ".join([b"", *byte_strings(texts), b""])
             symbols = np.frombuffer(data.translate(_SYMBOL_OF, _CONTINUATION_BYTES), np.uint8)
             grams = symbols.astype(np.int32)

@@ -148,7 +148,7 @@ def _candidate_cues(sample: DataFrame) -> np.ndarray:
     """The cues that lean most towards toxic texts, the longest first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 << 20):
+        for batch in small_batches(batches, 1 << 20):
             words = Words(batch["text"], ALPHANUMERIC)
             owners, cues = _cues(words)
             coded, rows = pa.array(cues).dictionary_encode(), words.row[owners]
