@@ -32,12 +32,14 @@ _DOCUMENT = ["doc", "variant"]
 _PLACE = [*_DOCUMENT, "word"]
 _SOURCE_PLACE = [f"source_{name}" for name in _PLACE]
 _SOURCE = [*_SOURCE_PLACE, "source_from", "source_to"]
+# Whether an occurrence leads others of its own batch, or follows one there.
+_ROLES = ["leads", "follows"]
 # An occurrence points at the earliest known one with its key, and at the bytes around that one.
 _OCCURRENCE = np.dtype(
-    [("key", "u8"), ("check", "u8"), ("is_source", "?")]
+    [("key", "u8"), ("check", "u8"), *((name, "?") for name in _ROLES)]
     + [(name, "i8" if name.endswith("doc") else "i4") for name in _PLACE + _SOURCE]
 )
-_LINK = "is_source boolean, " + ", ".join(
+_LINK = "leads boolean, follows boolean, " + ", ".join(
     f"{name} {'long' if name.endswith('doc') else 'int'}" for name in _PLACE + _SOURCE
 )
 _RESULT = (
@@ -120,25 +122,27 @@ def _later_occurrences(
 
     def post(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found = _link(np.concatenate([find(part) for part in small_batches([batch])]))
-        spread = np.arange(len(found), dtype=np.uint64) * _is_linked(found)
+        found["follows"] = _is_linked(found)
+        spread = np.arange(len(found), dtype=np.uint64) * found["follows"]
         return found, found["key"] + spread
 
     def gather(found: np.ndarray) -> pa.Table:
         found = _link(found)
         links = found[_is_linked(found)]
-        return pa.table({name: links[name].copy() for name in ["is_source", *_PLACE, *_SOURCE]})
+        return pa.table({name: links[name].copy() for name in _ROLES + _PLACE + _SOURCE})
 
     return group_postings(texts, buckets, _OCCURRENCE, post, gather, _LINK)
 
 
 def _to_earliest(links: DataFrame) -> DataFrame:
-    """Follow each link one step further, where there is one."""
-    onward = links.where("is_source").select(
+    """Follow the links that were made within a batch one step further, where there is one."""
+    onward = links.where("leads").select(
         *(F.col(name).alias(f"source_{name}") for name in _PLACE), F.struct(*_SOURCE).alias("next")
     )
     source = F.coalesce("next", F.struct(*_SOURCE)).alias("source")
-    followed = links.join(onward, _SOURCE_PLACE, "left")
-    return followed.select(*_PLACE, source).select(*_PLACE, "source.*")
+    followed = links.where("follows").join(onward, _SOURCE_PLACE, "left").select(*_PLACE, source)
+    direct = links.where("NOT follows").select(*_PLACE, *_SOURCE)
+    return direct.union(followed.select(*_PLACE, "source.*"))
 
 
 def _chains(seeds: DataFrame, texts: DataFrame) -> DataFrame:
@@ -213,7 +217,7 @@ def _link(found: np.ndarray) -> np.ndarray:
     shared, columns = shared[order], [column[order] for column in columns]
     fresh = run_starts(*columns[:2])
     earliest = shared[fresh][np.cumsum(fresh) - 1]
-    found["is_source"][earliest] = True
+    found["leads"][earliest] = True
     for name in _SOURCE:
         found[name][shared] = found[name][earliest]
     doubles = shared[~run_starts(*columns)]
