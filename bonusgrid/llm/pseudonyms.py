@@ -43,7 +43,8 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 
     Covered are card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4
     addresses, calendar dates from 1900 to 2099 and the mailbox part of e-mail addresses. What fails
-    validation stays as it is. A permutation may by chance map a value to itself.
+    validation stays as it is. A permutation may by chance map a value to itself. Where a spaced
+    card or IBAN runs on into a neighbouring number, its check digits tell the two apart.
 
     A null or empty text stays so and has no kinds. Every row is treated whole and by itself, so ids
     may be null or repeat. A column `kinds` is replaced, and all others pass through. No rows give
@@ -53,7 +54,11 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 
 
 def reveal(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo `pseudonymise`. A day-first date whose pseudonym also reads month-first is misread."""
+    """Undo `pseudonymise`.
+
+    A pseudonym with two valid readings is misread: a day-first date that also reads month-first, or
+    a card or IBAN whose check digits by chance also fit together with a neighbouring number.
+    """
     return _rewrite(docs, secret, direction=-1)
 
 
@@ -171,6 +176,37 @@ def _in_layout(value: Column, digits: Column) -> Column:
     return _interleaved(F.split(value, r"\d"), _characters(digits))
 
 
+def _within(form: Format, candidates: Callable[[Column], Column]) -> Format:
+    """`form` for a pattern that may take in neighbouring text.
+
+    Of the parts of a match that `candidates` lists, the first valid one is replaced.
+    """
+
+    def chosen(match: Column) -> Column:
+        return F.get(F.filter(candidates(match), lambda part: form.read(part).isNotNull()), 0)
+
+    def write(match: Column, numerals: Column) -> Column:
+        def replaced(part: Column) -> Column:
+            return F.overlay(match, form.write(part, numerals), F.position(part, match))
+
+        return bind(chosen(match), replaced)
+
+    return form._replace(read=lambda match: bind(chosen(match), form.read), write=write)
+
+
+def _four_of_five_groups(match: Column) -> Column:
+    """The first and the last four. No card begins like a year, so then the last come first."""
+    first, last = match.substr(1, 19), match.substr(6, 19)
+    return F.when(match.startswith("20"), F.array(last, first)).otherwise(F.array(first, last))
+
+
+def _leading_groups(match: Column) -> Column:
+    """All groups, and then ever fewer, down to the four of the shortest IBAN."""
+    groups = F.size(F.split(match, " "))
+    counts = F.sequence(groups, F.least(groups, F.lit(4)))
+    return F.transform(counts, lambda n: F.call_function("substring_index", match, F.lit(" "), n))
+
+
 def _read_card(value: Column) -> Column:
     """The first digit names the network and stays. The last is the check digit."""
     inner = F.regexp_replace(_digits(value), "^.|.$", "")
@@ -301,6 +337,10 @@ def _date_format(pattern: str, layout: str) -> Format:
 
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_LAST_GROUP = r"(?![ -]\d{4}|-\d)"
+# A space inside a value does not lead into a date or a social security number.
+_INNER_SPACE = rf" (?!\d{{4}}-\d\d-\d\d|\d\d/\d\d/|\d\d? {_MONTH} \d{{4}}|\d{{3}}-\d\d-\d{{4}})"
+_NO_CARD = rf"(?![2-6]\d{{3}}(?:[ -]\d{{4}}){{3}}{_LAST_GROUP})"
 
 # The first format whose pattern matches decides.
 FORMATS = (
@@ -310,11 +350,24 @@ FORMATS = (
         _read_email,
         _write_email,
     ),
-    Format(
-        "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
-        _read_iban,
-        _write_iban,
+    _within(
+        Format(
+            "iban",
+            r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}"
+            rf"|(?:{_INNER_SPACE}[A-Z\d]{{4}}){{2,7}}(?:{_INNER_SPACE}[A-Z\d]{{1,3}})?)",
+            _read_iban,
+            _write_iban,
+        ),
+        _leading_groups,
+    ),
+    _within(
+        Format(
+            "card",
+            r"[2-6]\d{3}[ -][2-6]\d{3}(?:[ -]\d{4}){3}" + _LAST_GROUP,
+            _read_card,
+            _write_card,
+        ),
+        _four_of_five_groups,
     ),
     Format(
         "card",
@@ -332,7 +385,8 @@ FORMATS = (
     ),
     Format(
         "phone",
-        r"\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
+        r"\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6}"
+        rf"(?:(?:{_INNER_SPACE}{_NO_CARD}|[.-])?\d){{0,6}}",
         _read_international_phone,
         _write_international_phone,
     ),

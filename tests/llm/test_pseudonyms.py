@@ -72,6 +72,30 @@ def test_pseudonyms_are_valid_keep_their_layout_and_stay_linked(spark):
     assert datetime.strptime(fake["February 29, 2024"], "%B %d, %Y").date() == day
 
 
+def test_neighbouring_numbers_do_not_hide_a_value(spark):
+    card, iban, phone = "4111 1111 1111 1111", "BE68 5390 0754 7034", "+49 30 231250"
+    phrases = [
+        ("2024", card),
+        ("5512", card),
+        ("5555 5555 5555 4444", "2027"),
+        ("5555 5555 5555 4444", card),
+        ("5555 5555 5555 4444", "2024-01-15"),
+        (iban, "100 EUR"),
+        (iban, "BANK 2024"),
+        (iban, "2024-01-15"),
+        (iban, "15 January 2024"),
+        (phone, card),
+        (phone, "2024-01-15"),
+        (phone, "01/15/2024"),
+        (phone, "667-45-6789"),
+    ]
+    texts = {text for phrase in phrases for text in (*phrase, " ".join(phrase))}
+    docs = documents(spark, list(enumerate(texts))).withColumn("plain", F.col("text"))
+    fake = dict(pseudonymise(docs, SECRET).select("plain", "text").collect())
+    together = {phrase: fake[" ".join(phrase)] for phrase in phrases}
+    assert [p for p in phrases if together[p] != " ".join(map(fake.get, p))] == []
+
+
 def test_only_the_right_secret_undoes_them(spark):
     text = "é " * 50_000 + "; ".join(VALUES) + " at 2024-01-15T10:00"
     hidden = pseudonymise(documents(spark, [(1, text)]), SECRET).first().text
