@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusgrid.llm.columns import bind, with_fields
+from bonusgrid.llm.columns import bind, running_sums, with_fields
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -38,19 +38,17 @@ def format_chats(chats: DataFrame) -> DataFrame:
             (role == TRAINED_ROLE).alias("trained"),
         )
 
-    def measure(so_far: Column, turn: Column) -> Column:
-        start, length = so_far.end + F.octet_length(turn.header), F.octet_length(turn.body)
-        span = F.struct(start.alias("start"), length.alias("length"))
-        spans = F.when(turn.trained, F.array_append(so_far.spans, span)).otherwise(so_far.spans)
-        return F.struct((start + length + len(TURN_END)).alias("end"), spans.alias("spans"))
+    def span(turn: Column, end: Column) -> Column:
+        length = F.octet_length(turn.body)
+        start = end - len(TURN_END) - length
+        return F.when(turn.trained, F.struct(start.alias("start"), length.alias("length")))
 
     def render(turns: Column) -> Column:
         written = F.transform(turns, lambda turn: F.concat(turn.header, turn.body, F.lit(TURN_END)))
-        no_spans = F.array().cast("array<struct<start: int, length: int>>")
-        empty = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
+        ends = running_sums(F.transform(written, lambda text: F.octet_length(text)))
         return F.struct(
             F.array_join(written, "").alias("formatted"),
-            F.aggregate(turns, empty, measure).spans.alias("loss_spans"),
+            F.array_compact(F.zip_with(turns, ends, span)).alias("loss_spans"),
         )
 
     return with_fields(chats, bind(F.transform("turns", pieces), render))

@@ -21,6 +21,24 @@ def first_case(cases: Sequence[tuple[Column, Column | int]]) -> Column:
     return chosen
 
 
+def running_sums(numbers: Column) -> Column:
+    """For each element of an array, the sum up to and including it.
+
+    Each step doubles how far back the sums reach. Appending them one by one would copy the array
+    once per element.
+    """
+
+    def widen(sums: Column, step: Column) -> Column:
+        reach = F.pow(F.lit(2), step).cast("int")
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    def scan(values: Column) -> Column:
+        last_step = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))
+        return F.aggregate(F.sequence(F.lit(0), last_step), values, widen)
+
+    return bind(numbers, scan)
+
+
 def spare_name(df: DataFrame, stem: str) -> str:
     """A column name that `df` does not use."""
     taken = {name.lower() for name in df.columns}

@@ -89,6 +89,16 @@ def test_hostile_texts_and_roles_are_read_back_unchanged(spark):
         assert text.count("<|") == 2 * len(turns)
 
 
+def test_the_mask_fits_every_number_of_turns(spark):
+    counts = [*range(35), 100_000]
+    said = F.struct(F.lit("assistant").alias("role"), F.lit("é").alias("text"))
+    chats = frame(spark, [(count,) for count in counts], "n int")
+    header, whole = len("<|im_start|>assistant\n"), len("<|im_start|>assistant\n..<|im_end|>\n")
+    masked = format_chats(chats.withColumn("turns", F.array_repeat(said, F.col("n"))))
+    for count, starts in masked.select("n", "loss_spans.start").collect():
+        assert starts == list(range(header, count * whole, whole))
+
+
 def test_nulls_ties_and_repeated_rows_have_one_order(spark):
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None)]
     chats = gather_turns(turn_rows(spark, [*rows, (None, 0, "user", "c")])).collect()
