@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame
 from bonusgrid.schemas import TABLES
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = TABLES) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> int:
+def assert_matches_sql(
+    df: DataFrame, data_dir: str, statement: str, tables: Iterable[str] = TABLES
+) -> int:
     """Check names, types and rows, in any order. Returns the number of rows."""
-    actual, expected = df.toArrow(), run_sql(data_dir, statement)
+    actual, expected = df.toArrow(), run_sql(data_dir, statement, tables)
     assert _column_types(actual) == _column_types(expected)
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
