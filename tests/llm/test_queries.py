@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bonusgrid.llm import queries
-from bonusgrid.llm.tables import read_corpus_table, read_documents
-from tests.comparison import rows_of
+from bonusgrid.llm import queries, queries_sql
+from bonusgrid.llm.tables import TABLES, read_corpus_table, read_documents
+from tests.comparison import assert_matches_sql, rows_of
 from tests.llm import plain
 from tests.llm.test_byte_bpe import packed, ranked_encoding
 
@@ -24,6 +24,20 @@ def texts(sample_dir) -> list[tuple]:
     return stored_rows(sample_dir, "documents", "doc_id", "text")
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.documents_without_repeats, queries_sql.DOCUMENTS_WITHOUT_REPEATS),
+        (queries.vector_duplicate_groups, queries_sql.VECTOR_DUPLICATE_GROUPS),
+        (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
+    ],
+    ids=["overlap", "repeats", "vectors", "near duplicates"],
+)
+def test_query_matches_its_statement(spark, sample_dir, query, statement):
+    assert assert_matches_sql(query(spark, sample_dir), sample_dir, statement, TABLES)
+
+
 def test_repeats(spark, sample_dir, texts):
     expected = Counter(
         (doc_id, words, len(removed), plain.sha256(kept))
