@@ -7,12 +7,14 @@ import zipfile
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 from typing import IO, NamedTuple
 
 import pyarrow as pa
 
 BLOCK_BYTES = 1024**2
 BATCH_BYTES = 16 * 1024**2
+HELD_BYTES = 64 * 1024**2
 
 _UNDEFINED_IN_CP1252 = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
 
@@ -74,36 +76,44 @@ def unpack(
             yield _labelled(labels.take(rows), blocks)
 
 
-def archive_blocks(content: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The blocks of an archive's top-level CSV members. Members are streamed, never held whole.
+def archive_blocks(
+    content: bytes, block_bytes: int = BLOCK_BYTES, held_bytes: int = HELD_BYTES
+) -> Iterator[Block]:
+    """The blocks of an archive's top-level CSV members.
 
-    A first pass checks them all, so that no record of a damaged archive is ever handed on. Other
-    members are never opened. Members of one name are ordered by their checksums, not by where they
-    lie, and their records are numbered through.
+    A first pass checks them all, so that no record of a damaged archive is ever handed on. It keeps
+    up to `held_bytes` of what it inflates; only members beyond that are streamed a second time.
+    Other members are never opened. Members of one name are ordered by their checksums, not by where
+    they lie, and their records are numbered through.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = sorted(filter(is_csv, archive.infolist()), key=lambda m: (m.CRC, m.file_size))
-        decodable = [_is_cp1252(archive.open(member)) for member in members]
+        totals = accumulate(member.file_size for member in members)
+        checked = [
+            _check(archive.open(member), hold=total <= held_bytes)
+            for member, total in zip(members, totals, strict=True)
+        ]
     except DAMAGE:
         yield Block(fault="unreadable")
         return
     if not members:
         yield Block(fault="no_csv")
     numbered = Counter()
-    for member, is_text in zip(members, decodable, strict=True):
+    for member, (is_text, held) in zip(members, checked, strict=True):
         name = member.filename
         if not is_text:
             yield Block(name, "bad_encoding")
             continue
-        for block in _member_blocks(name, archive.open(member), block_bytes, numbered[name]):
+        stream = archive.open(member) if held is None else io.BytesIO(held)
+        for block in _member_blocks(name, stream, block_bytes, numbered[name]):
             numbered[name] += len(block.records)
             yield block
 
 
 def file_blocks(content: bytes) -> Iterator[Block]:
     """The blocks of one loose CSV file."""
-    if _is_cp1252(io.BytesIO(content)):
+    if _is_cp1252(content):
         yield from _member_blocks(None, io.BytesIO(content), BLOCK_BYTES, before=0)
     else:
         yield Block(fault="bad_encoding")
@@ -114,9 +124,18 @@ def is_csv(member: zipfile.ZipInfo) -> bool:
     return member.filename.endswith(".csv") and "/" not in member.filename
 
 
-def _is_cp1252(member: IO[bytes]) -> bool:
-    chunks = iter(lambda: member.read(BLOCK_BYTES), b"")
-    return not sum(byte in chunk for chunk in chunks for byte in _UNDEFINED_IN_CP1252)
+def _is_cp1252(data: bytes) -> bool:
+    return not any(byte in data for byte in _UNDEFINED_IN_CP1252)
+
+
+def _check(member: IO[bytes], hold: bool) -> tuple[bool, bytes | None]:
+    """Whether a member is cp1252, and on request its bytes. Damage shows only at its very end."""
+    is_text, chunks = True, []
+    while chunk := member.read(BLOCK_BYTES):
+        is_text &= _is_cp1252(chunk)
+        if hold:
+            chunks.append(chunk)
+    return is_text, b"".join(chunks) if hold else None
 
 
 def _member_blocks(

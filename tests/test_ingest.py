@@ -8,6 +8,7 @@ from collections import Counter
 from contextlib import suppress
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -22,7 +23,7 @@ from bonusgrid.schemas import OFFERS, SNAPSHOT
 from bonusgrid.sources.archives import land_archives
 from bonusgrid.sources.store import StoredTable
 from bonusgrid.tasks.output import is_reachable
-from bonusgrid.tasks.unzip import archive_blocks
+from bonusgrid.tasks.unzip import HELD_BYTES, archive_blocks
 from tests import plain_ingest
 from tests.builders import HEADER, TODAY, YESTERDAY, delivery, frame, record, stored_rows, zip_of
 from tests.comparison import rows_of, tuples_of
@@ -97,13 +98,23 @@ def test_records_do_not_depend_on_where_blocks_end(signs, block_bytes):
     assert split == list(enumerate(whole, 1))
 
 
-def test_no_damage_to_an_archive_raises_or_alters_a_record():
+@pytest.mark.parametrize(("held_bytes", "inflations"), [(0, 4), (4, 3), (8, 2)])
+def test_only_members_beyond_the_held_bytes_are_inflated_twice(held_bytes, inflations):
+    content = zip_of({"a.csv": "a\nb\n", "b.csv": "c\nd\n"})
+    with patch.object(zipfile, "ZipExtFile", wraps=zipfile.ZipExtFile) as opened:
+        blocks = list(archive_blocks(content, held_bytes=held_bytes))
+    assert sorted(block.records for block in blocks) == [("a", "b"), ("c", "d")]
+    assert opened.call_count == inflations
+
+
+@pytest.mark.parametrize("held_bytes", [0, HELD_BYTES])
+def test_no_damage_to_an_archive_raises_or_alters_a_record(held_bytes):
     intact = zip_of({"a.csv": f"{HEADER}\n{record()}"})
     for position in range(len(intact)):
         for flipped in (0x01, 0x04, 0xFF):
             damaged = bytearray(intact)
             damaged[position] ^= flipped
-            (block,) = archive_blocks(bytes(damaged))
+            (block,) = archive_blocks(bytes(damaged), held_bytes=held_bytes)
             assert block.fault or block.records == (HEADER, record())
 
 
