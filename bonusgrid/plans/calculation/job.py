@@ -3,8 +3,10 @@
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -14,9 +16,10 @@ from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.plans.calculation.configuration import Configuration
 from bonusgrid.plans.calculation.engine import READY, Calculation
 from bonusgrid.schemas import BILLING, CALCULATION, RESULTS, RUN, TEXT
+from bonusgrid.session import side_by_side
 from bonusgrid.settings import BACKFILL_PERIOD, OWN_PROVIDER, RUN_DATE, RUN_TIME
 from bonusgrid.sources.files import Journal
-from bonusgrid.sources.store import StoredTable
+from bonusgrid.sources.store import Draft, StoredTable
 from bonusgrid.sources.tables import local_frame, read_market, read_results
 from bonusgrid.sources.workspace import new_folder
 
@@ -46,14 +49,17 @@ class ResultStore:
         self._charges = StoredTable(spark, f"{folder}/billing", ["charge_id"], self._charge_schema)
         self._log = Journal(spark, f"{folder}/run_log")
 
-    def save(self, calculation: Calculation, day: date) -> list[RunOutcome]:
+    def save(
+        self, calculation: Calculation, day: date, draft: Draft | None = None
+    ) -> list[RunOutcome]:
         """Replace the rows of the day's runs that can be calculated, in one step, and log its runs.
 
-        A run without rows clears its day. A failed run leaves its stored rows as they are.
+        A run without rows clears its day. A failed run leaves its stored rows as they are. A caller
+        that has already written the day's rows passes their `draft`.
         """
         ready = [run for run in calculation.ready_runs() if run[0] == day]
         if ready:
-            self.results.replace(calculation.bands(day), clear=ready)
+            self.results.publish(draft or self.results.draft(calculation.bands(day)), clear=ready)
         outcomes = [
             RunOutcome(
                 run["date_calculated"],
@@ -135,13 +141,15 @@ def run_backfill(
     last_day: date,
     *,
     days_per_pass: int = 14,
+    days_at_once: int = 4,
     own_provider: str = OWN_PROVIDER,
     policy: MarginPolicy = MarginPolicy.SPEND_MARGIN,
 ) -> list[RunOutcome]:
     """Calculate a range of days, each with its own market and configuration. Nothing is billed.
 
-    The days of one pass share their census and their terms, but each day is stored by itself. Runs
-    that the store has logged as finished are skipped, so a restart repeats one day at most.
+    The days of one pass share their census and their terms. Up to `days_at_once` are calculated
+    side by side, and each is committed by itself, in order. Runs that the store has logged as
+    finished are skipped, so a restart repeats only the days that were under way.
     """
     finished = store.finished_runs()
     days = days_between(first_day, last_day)
@@ -150,8 +158,11 @@ def run_backfill(
         chunk = days[start : start + days_per_pass]
         skip = [run for run in finished if run[0] in chunk]
         calculation = Calculation(market, config, chunk, own_provider, policy, skip)
-        for day in chunk:
-            outcomes += store.save(calculation, day)
+        ready = sorted({day for day, _ in calculation.ready_runs()})
+        writes = (partial(store.results.draft, calculation.bands(day)) for day in ready)
+        with closing(side_by_side(market.sparkSession, writes, days_at_once)) as drafts:
+            for day in chunk:
+                outcomes += store.save(calculation, day, next(drafts) if day in ready else None)
     return outcomes
 
 

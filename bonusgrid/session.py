@@ -1,7 +1,15 @@
 """Spark sessions for the command line and for trials. The jobs themselves run on any session."""
 
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without a master, the one that spark-submit names applies."""
@@ -30,6 +38,25 @@ def session_with(spark: SparkSession, changes: dict[str, str]) -> SparkSession:
     return sibling
 
 
+def side_by_side(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int
+) -> Iterator[Result]:
+    """The results of independent Spark actions in their order, with up to `at_once` under way.
+
+    One action then fills the cores that another leaves idle between its stages. All belong to the
+    caller's job group. Closing the iterator waits for those under way and starts no others.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        started = deque()
+        for action in actions:
+            # Each wrapper has its own copy of the job properties, which a running query changes.
+            started.append(pool.submit(inheritable_thread_target(spark)(action)))
+            if len(started) == at_once:
+                yield started.popleft().result()
+        while started:
+            yield started.popleft().result()
+
+
 def local_session(
     cores: int | str = "*", memory: str = "4g", options: dict[str, str] | None = None
 ) -> SparkSession:

@@ -8,6 +8,7 @@ A table has one writer at a time; a second one fails at its commit.
 
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,13 @@ _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_FOLDER_NAME = 255
 
 
+class Draft(NamedTuple):
+    """Rows that are written but not yet part of their table, with the folder of each partition."""
+
+    schema: StructType
+    folders: dict[Key, str]
+
+
 class StoredTable:
     """A table partitioned by non-null `keys`. Without keys it is replaced as a whole."""
 
@@ -76,13 +84,23 @@ class StoredTable:
         Returns the keys of the partitions that received rows.
         """
         position, folders, _ = self._state()
+        return self._commit(position, folders, clear, self.draft(rows, rebalance))
+
+    def draft(self, rows: DataFrame, rebalance: bool = True) -> Draft:
+        """The first half of `replace`, which no reader notices. Several may run at once."""
         balanced = rows.hint("rebalance", *self.keys) if rebalance and self.keys else rows
-        return self._commit(position, folders | dict.fromkeys(map(_as_key, clear)), balanced)
+        typed = balanced if self._schema is None else balanced.to(self._schema)
+        return Draft(typed.schema, self._write_version(typed))
+
+    def publish(self, draft: Draft, clear: Iterable[Sequence] = ()) -> list[Key]:
+        """The second half of `replace`, which runs no Spark job."""
+        position, folders, _ = self._state()
+        return self._commit(position, folders, clear, draft)
 
     def start_over(self, rows: DataFrame, clear: Iterable[Sequence] = ()) -> list[Key]:
         """Like `replace` on a table that has never been written."""
         position, _ = self._commits.head()
-        return self._commit(position, dict.fromkeys(map(_as_key, clear)), rows)
+        return self._commit(position, {}, clear, self.draft(rows, rebalance=False))
 
     def read_over(
         self, history: DataFrame | None, partitions: Iterable[Sequence] | None = None
@@ -107,12 +125,13 @@ class StoredTable:
         folders = {tuple(entry["key"]): entry["folder"] for entry in commit["partitions"]}
         return position, folders, self._schema or StructType.fromJson(commit["schema"])
 
-    def _commit(self, position: int, kept: dict[Key, str | None], rows: DataFrame) -> list[Key]:
-        rows = rows if self._schema is None else rows.to(self._schema)
-        written = self._write_version(rows)
-        listed = [{"key": key, "folder": folder} for key, folder in (kept | written).items()]
-        self._commits.append({"schema": rows.schema.jsonValue(), "partitions": listed}, position)
-        return list(written)
+    def _commit(
+        self, position: int, kept: dict[Key, str | None], clear: Iterable[Sequence], draft: Draft
+    ) -> list[Key]:
+        folders = kept | dict.fromkeys(map(_as_key, clear)) | draft.folders
+        listed = [{"key": key, "folder": folder} for key, folder in folders.items()]
+        self._commits.append({"schema": draft.schema.jsonValue(), "partitions": listed}, position)
+        return list(draft.folders)
 
     def _write_version(self, rows: DataFrame) -> dict[Key, str]:
         version = f"version={uuid.uuid4().hex}"

@@ -182,6 +182,18 @@ def test_a_backfill_resumes_with_the_unfinished_runs(calculation_of, store, stop
     assert sorted(row.date_calculated.day for row in store.results.read().collect()) == [10, 11, 13]
 
 
+def test_a_backfill_whose_fifth_day_dies_keeps_four(calculation_of, store, monkeypatch):
+    days = [date(2024, 1, day) for day in range(8, 16)]
+    calculation = calculation_of(market_snapshots=[dict(snapshot_date=day) for day in days])
+    bands, lives = Calculation.bands, F.col("date_calculated") != days[4]
+    guarded = F.when(lives, F.col("nc")).otherwise(F.raise_error("stopped by the test"))
+    monkeypatch.setattr(Calculation, "bands", lambda *args: bands(*args).withColumn("nc", guarded))
+    with pytest.raises(Exception, match="stopped by the test"):
+        run_backfill(calculation.market, calculation.config, store, days[0], days[-1])
+    assert rows_of(store.results.read(), "date_calculated") == Counter((day,) for day in days[:4])
+    assert {day for day, _ in store.finished_runs()} == set(days[:4])
+
+
 def test_only_places_with_other_offers_or_terms_count_as_changed(spark, calculation_of):
     towns = ("same", "repriced", "vanished", "closed")
     calculation = calculation_of(

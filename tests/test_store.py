@@ -25,6 +25,15 @@ def table(spark, tmp_path):
     return stored
 
 
+def test_drafts_stay_unseen_until_each_is_published(spark, table):
+    first, second = (table.draft(pairs(spark, (key, 9))) for key in "ab")
+    assert rows_of(table.read()) == Counter([("a", 1), ("b", 2), ("c", 3)])
+    table.publish(second, clear=[("c",)])
+    assert rows_of(table.read()) == Counter([("a", 1), ("b", 9)])
+    table.publish(first)
+    assert rows_of(table.read()) == Counter([("a", 9), ("b", 9)])
+
+
 def test_only_the_written_and_the_cleared_partitions_change(spark, table):
     before = table.read()
     table.replace(pairs(spark, ("a", 7), ("a", 7)), clear=[("a",), ("b",)])
