@@ -67,20 +67,19 @@ def on_sheets(tariffs: DataFrame) -> DataFrame:
 def sheet_rows(
     results: DataFrame, tariffs: DataFrame, sales_organisation: str, *labels: str
 ) -> DataFrame:
-    """Results with their tariffs in the columns of a price sheet, after the given labels.
+    """Results with their tariffs in the columns of a price sheet, after the given labels."""
+    printable = tariffs.withColumn("price_valid_from", german_date(F.col("available_bonus_from")))
+    columns = (value.alias(name) for name, value in sheet_columns(sales_organisation).items())
+    return with_tariff(results, printable).select(*labels, *columns)
 
-    The label `unfit` says whether a row holds text outside cp1252. Whatever depends on the tariff
-    alone is worked out before the join.
+
+def list_sheets(results: DataFrame, tariffs: DataFrame, sales_organisation: str) -> DataFrame:
+    """Each sheet that has lines, and whether it is `unfit` because of text outside cp1252.
+
+    The results shrink to one row per campaign and pid before they meet the tariffs.
     """
+    odd_place = F.bool_or(outside_cp1252(*PLACE)).alias("odd_place")
+    used = results.groupBy(CAMPAIGN, "date_calculated", "pid").agg(odd_place)
     tariff_texts = ("commodity", "tariff_name", "pid", "tac_id", F.lit(sales_organisation))
-    printable = tariffs.withColumns(
-        {
-            "price_valid_from": german_date(F.col("available_bonus_from")),
-            "unfit": outside_cp1252(*tariff_texts),
-        }
-    )
-    pairs = with_tariff(results, printable).withColumn(
-        "unfit", F.col("unfit") | outside_cp1252(*PLACE)
-    )
-    columns = sheet_columns(sales_organisation)
-    return pairs.select(*labels, *(value.alias(name) for name, value in columns.items()))
+    unfit = F.bool_or(F.col("odd_place") | outside_cp1252(*tariff_texts)).alias("unfit")
+    return with_tariff(used, on_sheets(tariffs)).groupBy(*SHEET).agg(unfit)
