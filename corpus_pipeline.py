@@ -1,9 +1,10 @@
 """From raw documents to training tokens.
 
 Each stage takes what the one before it kept. Its result is stored as Parquet in the cluster's
-shared folder, so a lost executor costs at most part of one stage.
+shared folder, so a lost executor costs at most part of one stage. A run with a working folder of
+its own can also be stopped, and then goes on after its last finished stage.
 
-    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES OUTPUT [--work FOLDER]
 """
 
 import argparse
@@ -19,7 +20,8 @@ from bonusgrid.llm.queries import training_labels
 from bonusgrid.llm.tables import read_corpus_table, read_documents
 from bonusgrid.llm.toxicity import drop_toxic, train_toxicity
 from bonusgrid.session import build_session
-from bonusgrid.sources.workspace import stage
+from bonusgrid.sources.store import StoredTable
+from bonusgrid.sources.workspace import new_folder
 
 ARROW_BATCH_BYTES = 8 << 20
 
@@ -78,11 +80,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens of the documents in `sf_dir` that pass every stage."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The tokens of the documents in `sf_dir` that pass every stage.
+
+    Stages whose result is already complete in `work_dir` are not run again, so each corpus and
+    each secret needs its own such folder.
+    """
+    folder = work_dir or new_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        result = StoredTable(spark, f"{folder}/{name}")
+        if not result.partitions():
+            result.replace(apply(spark, docs, sf_dir))
+        docs = result.read()
     return docs
 
 
@@ -90,5 +100,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the tokens")
+    parser.add_argument("--work", help="a shared folder for the stages; name it again to resume")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.work).write.parquet(arguments.output)

@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from bonusgrid.llm.pseudonyms import SECRET_SETTING
 from bonusgrid.llm.tables import TABLES
+from bonusgrid.sources.files import Journal
 from bonusgrid.sources.workspace import stage
 from tests.comparison import rows_of
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
@@ -52,6 +53,24 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert tokens == Counter((doc_id, True) for doc_id, _ in expected.elements())
 
 
+def test_a_stopped_run_repeats_only_its_unfinished_stages(spark, tmp_path, monkeypatch, stopped_at):
+    rows = [(doc_id, "text", None, None, 4) for doc_id in range(4)]
+    folder, work, begun = store(spark, tmp_path, documents=rows), f"{tmp_path}/work", []
+
+    def dropping(doc_id):
+        def apply(spark, docs, sf_dir):
+            begun.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(3))))
+    with stopped_at(Journal, "append", call=2):
+        corpus_pipeline.run(spark, folder, work)
+    assert rows_of(corpus_pipeline.run(spark, folder, work)) == Counter(rows[3:])
+    assert begun == [0, 1, 1, 2]
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     folder = store(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert corpus_pipeline.run(spark, folder).isEmpty()
