@@ -1,5 +1,6 @@
 """The whole-table queries on sample tables, against brute force or held-out labels."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -11,6 +12,7 @@ from bonusgrid.llm import queries, queries_sql
 from bonusgrid.llm.tables import TABLES, read_corpus_table, read_documents
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm import plain
+from tests.llm.corpora import frame
 from tests.llm.test_byte_bpe import packed, ranked_encoding
 
 
@@ -24,6 +26,25 @@ def texts(sample_dir) -> list[tuple]:
     return stored_rows(sample_dir, "documents", "doc_id", "text")
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Made-up tables with null, blank, short and repeated texts, and unusable vectors."""
+    folder = tmp_path_factory.mktemp("odd")
+    texts = [None, "", " \t\n", "A b", "a B", "Ä\u00a0ä\x1c b\x0bc", "a " * 45, "a " * 45 + "Z."]
+    vectors = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 0], [9, 1], [1, 0, 0]]
+    labelled = [(vector, label) for vector in vectors for label in (1, 1, 2, None, None)]
+    tables = {
+        "documents": [(n, text, None, None, None) for n, text in enumerate(texts * 2)],
+        "benchmark": [*enumerate(texts, 5), (8, texts[3])],
+        "embeddings": [(n, *row) for n, row in enumerate(labelled)],
+    }
+    for name, schema in TABLES.items():
+        rows = frame(spark, tables.get(name, []), schema).toArrow()
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -34,8 +55,9 @@ def texts(sample_dir) -> list[tuple]:
     ],
     ids=["overlap", "repeats", "vectors", "near duplicates"],
 )
-def test_query_matches_its_statement(spark, sample_dir, query, statement):
-    assert assert_matches_sql(query(spark, sample_dir), sample_dir, statement, TABLES)
+def test_query_matches_its_statement(request, spark, folder, query, statement):
+    data_dir = request.getfixturevalue(folder)
+    assert assert_matches_sql(query(spark, data_dir), data_dir, statement, TABLES)
 
 
 def test_repeats(spark, sample_dir, texts):
