@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from bonusgrid.llm.arrays import list_array, mix, run_starts, slices, small_batches
 from bonusgrid.llm.columns import document_id, document_key
+from bonusgrid.llm.lookups import look_up
 from bonusgrid.llm.postings import bucket_count, group_postings
 from bonusgrid.llm.words import VERBATIM, Words
 from bonusgrid.sources.workspace import stage
@@ -66,7 +67,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, anchor: int = 8) -> DataFr
     """
     if not 1 <= anchor <= window:
         raise ValueError("an anchor needs between one word and a whole window")
-    texts = docs.select(*document_key(), "text")
+    texts = docs.select(*document_key(), F.col("text").cast("binary"))
     buckets = bucket_count(texts)
 
     def anchors(batch: pa.RecordBatch) -> np.ndarray:
@@ -146,7 +147,10 @@ def _to_earliest(links: DataFrame) -> DataFrame:
 
 
 def _chains(seeds: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each document, its chains of seeds, each with the earlier passage that it leads to."""
+    """For each document, its chains of seeds, each with the earlier passage that it leads to.
+
+    The chains of a whole group of copies lead to one text, so that join is salted.
+    """
     sources = ["source_doc", "source_variant"]
     diagonal = (F.col("word") - F.col("source_word")).alias("diagonal")
     chained = seeds.groupBy(*_DOCUMENT, *sources, diagonal, F.floor(F.col("word") / CHAIN_WORDS))
@@ -156,11 +160,9 @@ def _chains(seeds: DataFrame, texts: DataFrame) -> DataFrame:
         F.min("source_from").alias("start"),
         F.max("source_to").alias("stop"),
     )
-    passage = F.substring(
-        F.col("text").cast("binary"), F.col("start") + 1, F.col("stop") - F.col("start")
-    )
+    passage = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start"))
     chain = F.struct("diagonal", "first_seed", "last_seed", passage.cast("string").alias("passage"))
-    fetched = bounds.join(texts.toDF(*sources, "text"), sources)
+    fetched = look_up(stage(bounds), texts.toDF(*sources, "text"), sources)
     # Aggregating before this shuffle would sort a copy of the whole source text with every chain.
     dealt = fetched.select(*_DOCUMENT, chain.alias("chain")).repartition(*_DOCUMENT)
     return dealt.groupBy(_DOCUMENT).agg(F.collect_set("chain").alias("chains"))

@@ -18,6 +18,7 @@ def outcome(spark, rows, **options) -> Counter:
     return Counter(map(described, remove_repeats(documents(spark, rows), **options).collect()))
 
 
+@pytest.mark.usefixtures("quiet_and_busy_keys")
 def test_edited_passages_and_odd_rows_equal_brute_force(spark):
     rng = random.Random(1)
     passages = [prose(rng, length) for length in (10, 19, 20, 21, 60, 700)] + [["a", "b"] * 40]
