@@ -10,7 +10,8 @@ things is true of every similar pair:
   again, down to single shingles. Each member is tried against the most central one of its bucket,
   and only those that are still not connected with it meet the other members.
 
-Every candidate pair is verified on the two whole sets.
+Every candidate pair is verified on the two whole sets. A set with many copies, a frequent shingle
+and the centre of a large group are busy keys, so every join on one of them is salted.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from bonusgrid.llm.arrays import list_array, ragged, run_starts, small_batches
 from bonusgrid.llm.components import with_duplicate_group
+from bonusgrid.llm.lookups import look_up
 from bonusgrid.llm.postings import bucket_count, group_postings
 from bonusgrid.llm.signatures import BANDS, PARITY_WORDS, ShingleSets, quorum, sign
 from bonusgrid.operators.placement import broadcast_if_small
@@ -32,6 +34,8 @@ from bonusgrid.sources.workspace import stage
 MOST_HOLDERS_OF_RARE = 16
 CROWD_MEMBERS_PER_TASK = 2_000
 
+_SET = ["set_id", "check"]
+_LINKABLE = "size > 0 AND doc_id IS NOT NULL"
 _POSTING = np.dtype([("signature", "u4"), ("set_id", "i8"), ("band", "u1"), ("common", "?")])
 
 
@@ -67,8 +71,9 @@ class JaccardJoin:
     def copies(self) -> DataFrame:
         """Each `doc_id` that has shingles, with the smallest id of an equal set as its
         `representative`."""
-        joined = self._members.join(self._distinct_sets, ["set_id", "check"])
-        return joined.select("doc_id", "representative").dropna()
+        sets = self._distinct_sets
+        joined = look_up(self._members.where(_LINKABLE), sets, _SET, counts=sets)
+        return joined.select("doc_id", "representative")
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives: `left_id`, `right_id` and their `jaccard`.
@@ -84,8 +89,9 @@ class JaccardJoin:
 
     @cached_property
     def _distinct_sets(self) -> DataFrame:
-        linkable = self._members.where("size > 0 AND doc_id IS NOT NULL")
-        return stage(linkable.groupBy("set_id", "check").agg(_representative()))
+        equal = self._members.where(_LINKABLE).groupBy(_SET)
+        first = F.min("doc_id").alias("representative")
+        return stage(equal.agg(first, F.count("*").alias("count")))
 
     @cached_property
     def _candidates(self) -> DataFrame:
@@ -110,7 +116,7 @@ class JaccardJoin:
         """Each set of the crowd under every shingle that can be its rarest in common with another.
 
         The two then share at most that shingle and the more frequent ones, which limits the other
-        set's size to `reach`.
+        set's size to `reach`. The members of a large bucket are dealt over more than one `part`.
         """
         crowded = self._candidates.where("left = right").select(F.col("left").alias("set_id"))
         held = self._sets.join(broadcast_if_small(crowded), "set_id", "left_semi").select(
@@ -121,18 +127,17 @@ class JaccardJoin:
         frequent_first = Window.partitionBy(member).orderBy(F.desc("count"), "shingle")
         overlap, percent = F.col("overlap").cast("long"), self._percent
         return stage(
-            held.join(shared, "shingle")
+            look_up(held, shared, ["shingle"], counts=shared)
             .withColumn("overlap", F.dense_rank().over(frequent_first))
             .where(100 * overlap >= percent * F.col("size"))
             .withColumn("reach", F.floor(overlap * (100 + percent) / percent) - F.col("size"))
+            .withColumn("part", F.pmod("set_id", _parts()))
             .join(self._sets.select(*member, "parity"), member)
         )
 
     def _pairs_with_centres(self) -> DataFrame:
         other = _most_central(F.struct("set_id", "size", "reach", "parity")).alias("other")
-        centres = stage(self._crowd.groupBy("shingle").agg(other))
-        met = self._crowd.join(centres, "shingle").where("set_id != other.set_id")
-        return self._plausible(met)
+        return self._plausible(_with_bucket(self._crowd, other).where("set_id != other.set_id"))
 
     def _pairs_across_groups(self, crowd: DataFrame) -> DataFrame:
         """The pairs of each bucket that could be similar and are not yet in one `group`.
@@ -140,26 +145,19 @@ class JaccardJoin:
         One of the two lies outside the centre's group. Only such outsiders look for partners, and
         only if the bucket has a member that is small enough and one that reaches far enough.
         """
-        buckets = crowd.groupBy("shingle").agg(
+        outsiders = _with_bucket(
+            crowd,
             _most_central(F.col("group")).alias("central_group"),
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
+        ).where("group != central_group AND reach >= least_size AND size <= most_reach")
+        other = F.struct("set_id", "size", "reach", "parity", "group").alias("other")
+        return self._plausible(
+            _in_every_part(outsiders)
+            .join(crowd.select("shingle", "part", other), ["shingle", "part"])
+            .where("group != other.group")
+            .where("other.group = central_group OR set_id < other.set_id")
         )
-        parts = F.ceil(F.col("count") / CROWD_MEMBERS_PER_TASK)
-        outsiders = (
-            crowd.join(stage(buckets), "shingle")
-            .where("group != central_group AND reach >= least_size AND size <= most_reach")
-            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        )
-        members = crowd.select(
-            "shingle",
-            F.pmod("set_id", parts).alias("part"),
-            F.struct("set_id", "size", "reach", "parity", "group").alias("other"),
-        )
-        met = outsiders.join(members, ["shingle", "part"]).where(
-            "group != other.group AND (other.group = central_group OR set_id < other.set_id)"
-        )
-        return self._plausible(met)
 
     def _plausible(self, met: DataFrame) -> DataFrame:
         """The pairs of a member and an `other` that neither reach nor parity rules out."""
@@ -176,12 +174,12 @@ class JaccardJoin:
         )
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        def side(name: str) -> DataFrame:
-            columns = self._sets.select("set_id", "representative", "shingles")
-            return columns.toDF(name, f"{name}_id", f"{name}_set")
-
+        sets = self._sets.select("set_id", "representative", "shingles")
+        met = distinct = stage(pairs.distinct())
+        for side in ("left", "right"):
+            partners = sets.toDF(side, f"{side}_id", f"{side}_set")
+            met = look_up(met, partners, [side], counts=distinct.groupBy(side).count())
         ids = ["left_id", "right_id"]
-        met = pairs.distinct().join(side("left"), "left").join(side("right"), "right")
         shared = F.size(F.array_intersect("left_set", "right_set")).cast("long")
         total = F.size("left_set").cast("long") + F.size("right_set")
         return met.where((100 + self._percent) * shared >= self._percent * total).select(
@@ -208,8 +206,19 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
     return kept
 
 
-def _representative() -> Column:
-    return F.min("doc_id").alias("representative")
+def _parts() -> Column:
+    """Into how many parts the bucket of a shingle with `count` holders is dealt."""
+    return F.ceil(F.col("count") / CROWD_MEMBERS_PER_TASK)
+
+
+def _in_every_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.explode(F.sequence(F.lit(0), _parts() - 1)))
+
+
+def _with_bucket(crowd: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add aggregates over each member's whole bucket. They are sent to each of its parts."""
+    buckets = stage(crowd.groupBy("shingle", "count").agg(*aggregates))
+    return crowd.join(_in_every_part(buckets).drop("count"), ["shingle", "part"])
 
 
 def _most_central(value: Column) -> Column:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -43,6 +44,7 @@ def tangled_corpus() -> list[tuple]:
     return rows + odd_documents(1000)
 
 
+@pytest.mark.usefixtures("quiet_and_busy_keys")
 def test_groups_and_pairs_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CROWD_MEMBERS_PER_TASK", 25)
     rows = tangled_corpus()
