@@ -3,7 +3,8 @@
 The classifier learns *cues*: words and word beginnings that mark toxic texts. Each distinct word of
 a text that shows a cue is evidence, the more the less likely a clean text of that length is to hold
 it by accident. So a word that only ever insults counts in a text of any length, while an ambiguous
-one needs company. A logistic curve turns the evidence into a score.
+one needs company. A word that merely begins like an insult and is at home in clean texts is
+*harmless*, and is no evidence. A logistic curve turns the evidence into a score.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,10 @@ from bonusgrid.sources.workspace import stage
 
 TRAINING_ROWS = 30_000
 CANDIDATE_CUES = 4_096
+HARMLESS_WORDS = 4_096
 PREFIX_BYTES = range(3, 13)
 FEWEST_TOXIC_TEXTS = 3
+FEWEST_CLEAN_TEXTS = 2
 FAMILY_WORDS = 5
 # How much likelier, in nats, a cue must make the labels than the base rate does: those of the texts
 # that no other cue explains, or else all labels.
@@ -39,16 +42,20 @@ _WHOLE_WORD = 15
 
 
 class Lexicon(NamedTuple):
-    """The cues, how often a clean word shows each, and the doubt that is left by few examples."""
+    """The cues, how often a clean word shows each, the doubt that is left by few examples, and the
+    hashes of the harmless words."""
 
     cues: np.ndarray
     clean_rates: np.ndarray
     doubts: np.ndarray
+    harmless: np.ndarray
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text, the logarithm of one plus the surprise that its cues would be if clean."""
         words = Words(texts, ALPHANUMERIC)
         word, cue = _find_cues(words, self.cues)
+        suspect = ~np.isin(words.hashes[word], self.harmless)
+        word, cue = word[suspect], cue[suspect]
         row = words.row[word]
         absent = (1 - self.doubts[cue]) * np.exp(-words.counts[row] * self.clean_rates[cue])
         order = np.lexsort([-absent, words.hashes[word], row])
@@ -195,7 +202,31 @@ def _learn_lexicon(sample: DataFrame) -> Lexicon:
     picked = _pick_cues(text, cue, is_toxic)
     toxic, clean = (np.bincount(cue, side[text])[picked] for side in (is_toxic, ~is_toxic))
     clean_words = max(texts["words"].to_numpy()[~is_toxic].sum(), 1)
-    return Lexicon(candidates[picked], clean / clean_words, 1 / (toxic + 1) ** 2)
+    cues = candidates[picked]
+    return Lexicon(cues, clean / clean_words, 1 / (toxic + 1) ** 2, _harmless_words(sample, cues))
+
+
+def _harmless_words(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
+    """The commonest words that show a cue but stand in more clean texts than toxic ones.
+
+    They are sought after the cues are chosen. Excusing them earlier makes chance cues look sure.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = Words(batch["text"], ALPHANUMERIC)
+            word, _ = _find_cues(words, cues)
+            row, hashes = np.unique([words.row[word], words.hashes[word].view(np.int64)], axis=1)
+            yield pa.record_batch({"word": hashes, "toxic": batch["toxic"].take(row)})
+
+    harmless = (
+        sample.mapInArrow(holders, "word long, toxic int")
+        .groupBy("word")
+        .agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.sum("toxic").alias("toxic"))
+        .where((F.col("clean") >= FEWEST_CLEAN_TEXTS) & (F.col("clean") > F.col("toxic")))
+    )
+    commonest = harmless.orderBy(F.desc("clean"), "word").limit(HARMLESS_WORDS)
+    return commonest.toArrow()["word"].to_numpy().view(np.uint64)
 
 
 def _pick_cues(text: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> list[int]:

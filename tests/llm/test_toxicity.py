@@ -64,7 +64,27 @@ def test_clean_and_odd_rows_stay_with_all_their_columns(spark, model):
     assert score_toxicity(documents(spark, [(1, None)]), model).first().score < 0.05
 
 
+def test_a_common_word_that_begins_like_the_insults_is_harmless(spark):
+    rng, rows, verdicts = random.Random(13), [], []
+    for doc_id in range(400):
+        toxic = doc_id % 4 == 0
+        insult = "scum" + "".join(rng.sample("bdgklnrt", 3))
+        words = rng.choices(KIND_WORDS, k=12) + [insult] * toxic + ["scumble"] * (doc_id % 20 == 1)
+        rows.append((doc_id, " ".join(words)))
+        verdicts.append((doc_id, int(toxic)))
+    model = train_toxicity(documents(spark, rows), labels(spark, verdicts))
+    unseen = documents(spark, [(1, "we scumble"), (2, "you scumface")])
+    scored = score_toxicity(unseen, model)
+    assert rows_of(scored, "doc_id", "predicted") == Counter([(1, 0), (2, 1)])
+
+
 def test_empty_tables(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
     ignorant = train_toxicity(documents(spark, []), labels(spark, []))
     assert score_toxicity(documents(spark, [(1, "1diot")]), ignorant).first().predicted == 0
+
+
+def test_clean_labels_alone_give_no_cues(spark):
+    docs = documents(spark, [(1, "you are good"), (2, None)])
+    model = train_toxicity(docs, labels(spark, [(1, 0), (2, 0)]))
+    assert not model.lexicon.cues.size and drop_toxic(docs, model).count() == 2
