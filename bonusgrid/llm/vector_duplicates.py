@@ -8,6 +8,7 @@ components.
 A window shows only a few links of a dense group. So the links within each component are counted
 afterwards, exactly and without listing them. Two vectors that both lie within half the linking
 angle of their component's centre are certainly linked. All others are compared in bounded tiles.
+Joins on a component or on a vector with copies are salted.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from bonusgrid.llm.arrays import list_array
 from bonusgrid.llm.columns import bind
 from bonusgrid.llm.components import with_duplicate_group
+from bonusgrid.llm.lookups import look_up
 from bonusgrid.operators.ordered import running_totals
 from bonusgrid.sources.workspace import stage
 from bonusgrid.tasks.forest import to_stars
@@ -60,19 +62,20 @@ def link_vectors(
     links = _window_links(nodes, _codes(nodes, passes, seed), cosine, window)
     grouped = stage(with_duplicate_group(nodes.select("node"), "node", links, "group"))
     joined = grouped.where("node != group").select("group").distinct()
-    members = nodes.join(grouped.join(stage(joined), "group"), "node")
+    members = nodes.join(look_up(grouped, stage(joined), ["group"]), "node")
     counted = _count_links(stage(members), cosine)
     results = nodes.select("digest", "first_id", "copies", "node").join(counted, "node", "left")
+    own_key = F.coalesce("digest", F.col("vec_id").cast("string")).alias("digest")
+    copies = nodes.select("digest", F.col("copies").alias("count"))
+    judged = look_up(
+        keyed.select("vec_id", own_key), stage(results), ["digest"], copies, keep_unmatched=True
+    )
     component = F.coalesce("component_id", "first_id", "vec_id")
-    return (
-        keyed.select("vec_id", F.coalesce("digest", F.col("vec_id").cast("string")).alias("digest"))
-        .join(results, "digest", "left")
-        .select(
-            "vec_id",
-            (F.coalesce("reached", "copies", F.lit(1)) - 1).alias("n_links"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        )
+    return judged.select(
+        "vec_id",
+        (F.coalesce("reached", "copies", F.lit(1)) - 1).alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 
@@ -164,7 +167,7 @@ def _count_links(members: DataFrame, cosine: float) -> DataFrame:
         F.ceil(F.count("*") / VECTORS_PER_BLOCK).alias("blocks"),
         F.ceil(F.count_if(~F.col("in_core")) / VECTORS_PER_BLOCK).alias("rim_blocks"),
     )
-    described = placed.join(stage(totals), "group")
+    described = look_up(placed, stage(totals), ["group"])
 
     def seated(side: DataFrame, is_rim_seat: bool, own: str, others: str) -> DataFrame:
         """Each node in its own block of one side, against every block of the other."""
@@ -218,6 +221,6 @@ def _with_core(members: DataFrame, cosine: float) -> DataFrame:
     centres = sums.groupBy("group").agg(F.sort_array(numbered)["sum"].alias("centre"))
     # The margin keeps rounding errors on the safe side.
     near = dot(direction, unit(F.col("centre"))) > math.cos(math.acos(cosine) / 2) + 1e-9
-    return members.join(stage(centres), "group").select(
+    return look_up(members, stage(centres), ["group"]).select(
         "group", "node", "embedding", "copies", "first_id", near.eqNullSafe(True).alias("in_core")
     )

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from bonusgrid.llm import vector_duplicates
 from bonusgrid.llm.vector_duplicates import link_vectors
@@ -24,6 +25,7 @@ def brute_force(rows) -> list[tuple]:
     return [(number, count - 1, roots[number], number == roots[number]) for number, count in counts]
 
 
+@pytest.mark.usefixtures("quiet_and_busy_keys")
 def test_pairs_chains_and_groups_wider_than_a_window_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "VECTORS_PER_BLOCK", 100)
     rng, points = np.random.default_rng(8), []
@@ -36,6 +38,7 @@ def test_pairs_chains_and_groups_wider_than_a_window_equal_brute_force(spark, mo
     assert rows_of(found) == Counter(brute_force(rows))
 
 
+@pytest.mark.usefixtures("quiet_and_busy_keys")
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
