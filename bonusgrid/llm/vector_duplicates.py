@@ -5,6 +5,11 @@ angle agree in most bits and so tend to be neighbours when sorted by code. Each
 with a bounded window of those neighbours, and the verified links of all passes are united into
 components.
 
+Where vectors crowd in one direction, more of them share the leading bits of a code than a window
+spans. Such a range of codes is compared in full, in bounded tiles, except for the pairs within its
+largest component. So two vectors that share the leading bits in any pass are always found, however
+many others lie between them.
+
 A window shows only a few links of a dense group. So the links within each component are counted
 afterwards, exactly and without listing them. Two vectors that both lie within half the linking
 angle of their component's centre are certainly linked. All others are compared in bounded tiles.
@@ -37,8 +42,9 @@ def link_vectors(
 ) -> DataFrame:
     """Link the rows of equal `label` whose `embedding` has at least this cosine, in doubles.
 
-    There are as many passes as it takes to find an isolated pair at the threshold with about the
-    chance `recall`, given the size of the largest label.
+    There are as many passes as it takes to find a pair at the threshold with at least the chance
+    `recall`, however the vectors are spread. A crowd of similar vectors that do not link costs
+    time with the square of its size.
 
     Each row gives `vec_id`, `n_links` (other rows linked directly), `component_id` (the smallest id
     that it reaches) and `kept` (whether that is its own).
@@ -59,8 +65,12 @@ def link_vectors(
     )
     (largest,) = nodes.groupBy("label").count().agg(F.max("count")).first()
     passes = passes_needed(largest or 0, cosine, window, recall)
-    links = _window_links(nodes, _codes(nodes, passes, seed), cosine, window)
-    grouped = stage(with_duplicate_group(nodes.select("node"), "node", links, "group"))
+    codes = _codes(nodes, passes, seed)
+    grouped = _groups(nodes, _window_links(nodes, codes, cosine, window))
+    crowds = _crowds(codes, grouped, _leading_bits(largest or 0, window), window)
+    bridges = stage(_crowd_links(nodes, crowds, cosine))
+    if not bridges.isEmpty():
+        grouped = _groups(nodes, grouped.where("node != group").union(bridges))
     joined = grouped.where("node != group").select("group").distinct()
     members = nodes.join(look_up(grouped, stage(joined), ["group"]), "node")
     counted = _count_links(stage(members), cosine)
@@ -80,12 +90,20 @@ def link_vectors(
 
 
 def passes_needed(vectors: int, cosine: float, window: int, recall: float) -> int:
-    """A pair meets in a pass if it agrees in the leading bits that single out one window."""
-    bits = math.log2(max(2, vectors / window))
-    meets = (1 - math.acos(cosine) / math.pi) ** bits
+    """A pair meets in a pass, in a window or else in a tile, if it agrees in the leading bits."""
+    meets = (1 - math.acos(cosine) / math.pi) ** _leading_bits(vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
+def _leading_bits(vectors: int, window: int) -> int:
+    """How many bits cut evenly spread codes into ranges that fit a window."""
+    return math.ceil(math.log2(max(2, vectors / window)))
+
+
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    return stage(with_duplicate_group(nodes.select("node"), "node", links, "group"))
+
+
 def _is_linkable() -> Column:
     finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     has_length = F.exists("embedding", lambda number: number != 0)
@@ -158,6 +176,56 @@ def _window_links(nodes: DataFrame, codes: DataFrame, cosine: float, window: int
     )
 
 
+def _crowds(codes: DataFrame, grouped: DataFrame, bits: int, window: int) -> DataFrame:
+    """The nodes of each `crowd`: a range of codes wider than a window that holds several groups.
+
+    Each node gets a `block`, which has to meet the crowd's first `partners` blocks. The largest
+    group fills the last blocks and meets only the others, so a mass of near copies stays cheap.
+    """
+    keys, size = ["pass", "length", "label", "prefix"], VECTORS_PER_BLOCK
+    prefixed = codes.withColumn("prefix", F.shiftright("code", CODE_BITS - bits))
+    placed = stage(prefixed.join(grouped, "node").select(*keys, "node", "group"))
+    minor_nodes = F.col("count") - F.col("major.count")
+    crowds = stage(
+        placed.groupBy(*keys, "group")
+        .count()
+        .groupBy(keys)
+        .agg(F.sum("count").alias("count"), F.max(F.struct("count", "group")).alias("major"))
+        .where((F.col("count") > window + 1) & (minor_nodes > 0))
+        .withColumn("crowd", F.monotonically_increasing_id())
+    )
+    minor_blocks, major_blocks = F.ceil(minor_nodes / size), F.ceil(F.col("major.count") / size)
+    in_major, lot = F.col("group") == F.col("major.group"), F.xxhash64("node")
+    block = F.when(in_major, minor_blocks + F.pmod(lot, major_blocks))
+    return look_up(placed, crowds, keys, crowds.select(*keys, "count")).select(
+        *("crowd", "node", "group"),
+        block.otherwise(F.pmod(lot, minor_blocks)).alias("block"),
+        F.when(in_major, minor_blocks).otherwise(minor_blocks + major_blocks).alias("partners"),
+    )
+
+
+def _crowd_links(nodes: DataFrame, crowds: DataFrame, cosine: float) -> DataFrame:
+    """Links that span the groups which touch within a crowd. A tile holds one pair of blocks."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        units, groups = _unit_matrix(tile["embedding"]), tile["group"].to_numpy()
+        low, high = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
+        apart = np.not_equal.outer(groups[low], groups[high])
+        one, other = np.nonzero(apart & (units[low] @ units[high].T >= cosine))
+        links = pa.record_batch([groups[low][one], groups[high][other]], ["one", "other"])
+        return pa.Table.from_batches(to_stars([links]))
+
+    sides = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return (
+        nodes.join(crowds, "node")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns(sides)
+        .select("crowd", "group", "embedding", "block", *sides)
+        .groupBy("crowd", *sides)
+        .applyInArrow(compare, "one long, other long")
+    )
+
+
 def _count_links(members: DataFrame, cosine: float) -> DataFrame:
     """Each node's `component_id`, and how many rows it has `reached`, its own copies included."""
     placed = stage(_with_core(members, cosine))

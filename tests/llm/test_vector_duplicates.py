@@ -38,6 +38,16 @@ def test_pairs_chains_and_groups_wider_than_a_window_equal_brute_force(spark, mo
     assert rows_of(found) == Counter(brute_force(rows))
 
 
+@pytest.mark.usefixtures("quiet_and_busy_keys")
+def test_links_within_a_crowd_of_similar_vectors_equal_brute_force(spark):
+    rng = np.random.default_rng(9)
+    crowd = 1 + 0.22 * rng.normal(size=(3_000, 64))
+    near_copies = crowd[0] + 0.05 * rng.normal(size=(300, 64))
+    points = np.vstack([crowd, near_copies, rng.normal(size=(700, 64))])
+    rows = [(n, point.tolist(), int(n % 10 == 0)) for n, point in enumerate(points)]
+    assert rows_of(link_vectors(vectors(spark, rows))) == Counter(brute_force(rows))
+
+
 @pytest.mark.usefixtures("quiet_and_busy_keys")
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
