@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonusgrid.llm.arrays import byte_strings, offsets_of, small_arrays
+from bonusgrid.llm.arrays import byte_strings, offsets_of, ragged, small_arrays
 
 # The letters that each character is commonly written for. A star hides a vowel.
 LOOK_ALIKES = {
@@ -44,6 +44,7 @@ SPACERS = " ._-*"
 # Channel costs and the beam width, in nats.
 SUBSTITUTION_COST = 1.0
 DELETION_COST = 0.5
+WIDE_DELETION_COST = 3.0
 LITERAL_COST = 8.0
 BEAM = 25.0
 
@@ -73,7 +74,7 @@ _IS_SPACER = _byte_class(SPACERS)
 _IS_WHITESPACE = _byte_class(string.whitespace)
 _SINGLE = rf"(?:[^\W_]|[{re.escape(''.join(c for c in LOOK_ALIKES if c not in SPACERS))}])"
 _SPACING = re.compile(
-    rf"(?<![^\W_]{_SINGLE})(?<={_SINGLE})[{re.escape(SPACERS)}](?={_SINGLE}(?![^\W_]))"
+    rf"(?<![^\W_]{_SINGLE})(?<={_SINGLE})[{re.escape(SPACERS)}]+(?={_SINGLE}(?![^\W_]))"
 )
 _STRETCHED = re.compile(r"(.)\1{2,}")
 
@@ -177,26 +178,52 @@ class Restorer:
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float, int | None]]]:
-    """For each character its readings: the text, the channel's cost and the model's symbol."""
-    joints = [match.start() for match in _SPACING.finditer(stretch)]
-    # A word is spaced out with one kind of character. Any other is a true gap.
-    spacer = statistics.mode(stretch[index] for index in joints) if joints else None
-    spacings = {index for index in joints if stretch[index] == spacer}
+    """For each character its readings: the text, the channel's cost and the model's symbol.
+
+    A run of spacers within a spaced-out word is kept or dropped as a whole.
+    """
+    spacings = dict(_spacings(stretch))
     repeats = {i for run in _STRETCHED.finditer(stretch) for i in range(run.start() + 1, run.end())}
+    resume = 0
     for index, character in enumerate(stretch):
+        if index in spacings:
+            run, kept_cost, dropped_cost = spacings[index]
+            resume = index + len(run)
+            yield [(run, kept_cost, _GAP), ("", dropped_cost, None)]
+        if index < resume:
+            continue
         ends_word = character in PUNCTUATION and not stretch[index + 1 : index + 2].isalnum()
-        alike = "" if ends_word or index in spacings else LOOK_ALIKES.get(character, "")
-        is_odd = bool(alike) or (index in spacings and character != " ")
-        readings = [(character, LITERAL_COST * is_odd, _SYMBOL_OF[min(ord(character), 255)])]
+        alike = "" if ends_word else LOOK_ALIKES.get(character, "")
+        readings = [(character, LITERAL_COST * bool(alike), _SYMBOL_OF[min(ord(character), 255)])]
         readings += [(letter, SUBSTITUTION_COST, _SYMBOL_OF[ord(letter)]) for letter in alike]
-        if index in spacings or (index in repeats and (alike or character.isalpha())):
+        if index in repeats and (alike or character.isalpha()):
             readings.append(("", DELETION_COST, None))
         yield readings
 
 
+def _spacings(stretch: str) -> Iterator[tuple[int, tuple[str, float, float]]]:
+    """The runs of spacers that may lie within a word, by position, each with the costs of keeping
+    and of dropping it."""
+    runs = {match.start(): match[0] for match in _SPACING.finditer(stretch)}
+    # A lone run of several characters spaces nothing out. A star in it may hide a vowel.
+    if not runs or (len(runs) == 1 and len(*runs.values()) > 1):
+        return
+    # A word is spaced out with one kind of character, blanks aside. Any other is a true gap.
+    kinds = {index: frozenset(run) - {" "} for index, run in runs.items()}
+    kind = statistics.mode(kinds.values())
+    runs = {index: run for index, run in runs.items() if kinds[index] == kind}
+    width = statistics.mode(map(len, runs.values()))
+    for index, run in runs.items():
+        # A run that is wider than the others is more likely to part two words.
+        if len(run) > width:
+            yield index, (run, 0.0, WIDE_DELETION_COST)
+        else:
+            yield index, (run, LITERAL_COST * bool(kind), DELETION_COST)
+
+
 def _suspicious_stretches(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Where the words begin and end that mix letters with look-alikes, repeat a letter three times
-    or belong to three spaced single characters. The text begins and ends with white space."""
+    or belong to three spaced single characters. The text begins and ends with a line break."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     narrow = np.minimum(codes, 255).astype(np.uint8).tobytes()
     letter, alike, punctuation, spacer, blank = (
@@ -209,8 +236,19 @@ def _suspicious_stretches(text: str) -> tuple[np.ndarray, np.ndarray]:
     tripled = letter & repeated & np.roll(repeated, 1)
     solid = (letter | alike) & ~spacer
     single = solid & ~np.roll(solid, 1) & ~np.roll(solid & ~punctuation, -1)
-    joint = spacer & np.roll(single, 1) & np.roll(single, -1)
-    spaced = joint & (np.roll(joint, 2) | np.roll(joint, -2))
+    spaced = _spaced_out(spacer, single)
     gaps = np.flatnonzero(blank & ~spaced)
     words = np.unique(np.searchsorted(gaps, np.flatnonzero(mixed | tripled | spaced)))
     return gaps[words - 1] + 1, gaps[words]
+
+
+def _spaced_out(spacer: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Which spacers, in runs of any length, part three or more single characters."""
+    starts, stops = np.flatnonzero(spacer != np.roll(spacer, 1)).reshape(-1, 2).T
+    joint = single[starts - 1] & single[stops]
+    starts, stops = starts[joint], stops[joint]
+    follows = starts == np.roll(stops, 1) + 1
+    run, place = ragged((stops - starts) * (follows | np.roll(follows, -1)))
+    spaced = np.zeros(len(spacer), bool)
+    spaced[starts[run] + place] = True
+    return spaced

@@ -49,6 +49,32 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert restore(pa.array([*plain, "gooood", None])).to_pylist() == [*plain, "good", ""]
 
 
+def test_words_spaced_out_by_runs_of_spacers_are_restored_and_found(spark, model):
+    # These disguises are made up for the test.
+    wide = {
+        "s. t. u. p. i. d": "stupid",
+        "i  d  i  o  t": "idiot",
+        "1 - 0 - 5 - e - r": "loser",
+        "s  t u   p  i d": "stupid",
+        "l..o.s...e..r": "loser",
+        ("_" * 40).join("idiot"): "idiot",
+    }
+    texts = [f"you {disguise}, friend" for disguise in wide]
+    restored = Restorer(model.surprise)(pa.array(texts))
+    assert restored.to_pylist() == [f"you {word}, friend" for word in wide.values()]
+    assert drop_toxic(documents(spark, list(enumerate(texts))), model).isEmpty()
+
+
+def test_true_gaps_hidden_vowels_and_doubled_letters_are_not_dropped(model):
+    restore = Restorer(model.surprise)
+    # These disguises are made up for the test.
+    readings = {"y o u  i d i o t": "you  idiot", "a   l o s e r": "a   loser"}
+    assert restore(pa.array(list(readings))).to_pylist() == list(readings.values())
+    assert len(restore.decode("g**d")) == 4
+    plain = ["a looser friend", "i... a friend", "see  you -- soon", "a. ", " b. ", "c"]
+    assert restore(pa.array(plain)).to_pylist() == plain
+
+
 def test_a_disguised_insult_is_found_at_the_end_of_a_long_text(spark, model):
     rows = [(n, "you are good " * 5_000 + disguise) for n, disguise in enumerate(DISGUISES)]
     scored = score_toxicity(documents(spark, rows), model).select("score", "predicted").collect()
