@@ -8,6 +8,7 @@ its own can also be stopped, and then goes on after its last finished stage.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from bonusgrid.llm.queries import training_labels
 from bonusgrid.llm.tables import read_corpus_table, read_documents
 from bonusgrid.llm.toxicity import drop_toxic, train_toxicity
 from bonusgrid.session import build_session
-from bonusgrid.sources.store import StoredTable
+from bonusgrid.sources.files import Location
 from bonusgrid.sources.workspace import new_folder
 
 ARROW_BATCH_BYTES = 8 << 20
@@ -84,15 +85,19 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """The tokens of the documents in `sf_dir` that pass every stage.
 
     Stages whose result is already complete in `work_dir` are not run again, so each corpus and
-    each secret needs its own such folder.
+    each secret needs its own such folder. Every attempt at a stage writes a new Parquet folder,
+    which is complete once Spark has marked it with `_SUCCESS`. Nothing is overwritten or removed.
     """
     folder = work_dir or new_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        result = StoredTable(spark, f"{folder}/{name}")
-        if not result.partitions():
-            result.replace(apply(spark, docs, sf_dir))
-        docs = result.read()
+        home = Location(spark, f"{folder}/{name}")
+        attempts = (home / attempt for attempt in home.names())
+        result = next((attempt for attempt in attempts if (attempt / "_SUCCESS").exists()), None)
+        if result is None:
+            result = home / f"attempt-{uuid.uuid4().hex}"
+            apply(spark, docs, sf_dir).write.parquet(result.uri)
+        docs = spark.read.parquet(result.uri)
     return docs
 
 

@@ -4,11 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from bonusgrid.llm.pseudonyms import SECRET_SETTING
 from bonusgrid.llm.tables import TABLES
-from bonusgrid.sources.files import Journal
 from bonusgrid.sources.workspace import stage
 from tests.comparison import rows_of
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
@@ -65,12 +65,30 @@ def test_a_stopped_run_repeats_only_its_unfinished_stages(spark, tmp_path, monke
         return f"without_{doc_id}", apply
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(3))))
-    with stopped_at(Journal, "append", call=2):
+    with stopped_at(DataFrameWriter, "parquet", call=2):
         corpus_pipeline.run(spark, folder, work)
     assert rows_of(corpus_pipeline.run(spark, folder, work)) == Counter(rows[3:])
     assert begun == [0, 1, 1, 2]
 
 
+def test_a_stage_is_plain_parquet_and_counts_only_with_its_mark(spark, tmp_path, monkeypatch):
+    rows = [(doc_id, "text", None, None, 4) for doc_id in range(4)]
+    folder, work = store(spark, tmp_path, documents=rows), tmp_path / "work"
+
+    def run_keeping(condition):
+        stages = [("kept", lambda spark, docs, sf_dir: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return rows_of(corpus_pipeline.run(spark, folder, str(work)))
+
+    assert run_keeping("doc_id < 1") == Counter(rows[:1])
+    (mark,) = work.rglob("_SUCCESS")
+    mark.unlink()
+    assert run_keeping("doc_id < 3") == Counter(rows[:3])
+    assert run_keeping("false") == Counter(rows[:3])
+    assert rows_of(spark.read.parquet(str(mark.parent))) == Counter(rows[:1])
+    assert not list(work.rglob("*.json"))
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     folder = store(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert corpus_pipeline.run(spark, folder).isEmpty()
