@@ -15,6 +15,7 @@ HARMLESS_GROUP_ROWS = 20_000
 HARMLESS_SHARE_OF_TASK = 0.25
 FEWEST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 2_000_000
+MOST_HELD_ROWS_PER_TASK = 500_000
 MOST_TASKS = 100_000
 FEWEST_BYTES_PER_SCAN_TASK = 16 * 1024**2
 
@@ -30,34 +31,39 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
-    """How many tasks keep all cores busy with these rows, none of them too small or too large."""
+def tasks_for(spark: SparkSession, rows: int, fan_out: float = 0) -> int:
+    """How many tasks keep all cores busy with these rows, none of them too small or too large.
+
+    `fan_out` is how many wide rows a task will hold in its sorts and hash tables for each of them.
+    """
     busy = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return min(max(1, busy, math.ceil(rows / MOST_ROWS_PER_TASK)), MOST_TASKS)
+    needed = max(rows / MOST_ROWS_PER_TASK, rows * fan_out / MOST_HELD_ROWS_PER_TASK)
+    return min(max(1, busy, math.ceil(needed)), MOST_TASKS)
 
 
-def try_colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def try_colocate(df: DataFrame, keys: Sequence[str], fan_out: float = 0) -> DataFrame | None:
     """Shuffle once by `keys`, so that later windows and aggregations within them need no shuffle.
 
     That puts each group into one task, so the answer is None if a group would crowd its task.
     The check reads only the keys and shuffles one counter per group.
     """
     sizes = df.groupBy(F.xxhash64(*keys)).count()
-    return colocate_counted(df, keys, *sizes.agg(F.sum("count"), F.max("count")).fillna(0).first())
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    return colocate_counted(df, keys, rows, largest, fan_out)
 
 
 def colocate_counted(
-    df: DataFrame, keys: Sequence[str], rows: int, largest: int
+    df: DataFrame, keys: Sequence[str], rows: int, largest: int, fan_out: float = 0
 ) -> DataFrame | None:
     """`try_colocate` for a caller that has counted the rows and bounded the largest group."""
-    tasks = tasks_for(df.sparkSession, rows)
-    crowded = largest > max(HARMLESS_GROUP_ROWS, HARMLESS_SHARE_OF_TASK * rows / tasks)
-    return None if crowded else df.repartition(tasks, *keys)
+    spark = df.sparkSession
+    harmless = max(HARMLESS_GROUP_ROWS, HARMLESS_SHARE_OF_TASK * rows / tasks_for(spark, rows))
+    return None if largest > harmless else df.repartition(tasks_for(spark, rows, fan_out), *keys)
 
 
-def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def colocate(df: DataFrame, keys: Sequence[str], fan_out: float = 0) -> DataFrame:
     """Colocate if no group is crowded. Otherwise each later step thins out and shuffles itself."""
-    together = try_colocate(df, keys)
+    together = try_colocate(df, keys, fan_out)
     return df if together is None else together
 
 

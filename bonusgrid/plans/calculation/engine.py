@@ -4,7 +4,8 @@ Prices and caps depend on the tariff, the area type and the consumption, but not
 on the competitor. They are therefore worked out once, in a small table of *terms*. The market is
 shuffled once, by place, and meets the terms through its places' area assignments. Removing
 repeats, choosing the target offer and closing the bands all reuse that one shuffle. All that
-has to be known about the market beforehand comes from one more scan, its *census*.
+has to be known about the market beforehand comes from one more scan, its *census*. An offer is
+matched anew for every run that reads it, so that shuffle is sized by the matches to come.
 """
 
 from collections.abc import Sequence
@@ -153,13 +154,21 @@ class Calculation:
         """The same for the runs of only some days."""
         return self.market.where(key_in(self.market, SNAPSHOT, self._snapshots_for(days)))
 
-    def competitors(self, *details: str, rows: DataFrame | None = None) -> DataFrame:
+    def competitors(
+        self, *details: str, rows: DataFrame | None = None, variants: int = 1
+    ) -> DataFrame:
         """The competing offers in the snapshots in use, or in the given part of their rows.
 
         Repeats go first, so a rank that the retailer holds is not filled by a repeat of it.
+        `variants` is the number of versions of the terms that the offers are going to meet.
         """
-        by_place = self._by_place(self.days) if rows is None else colocate(_placed(rows), ["place"])
-        return self._competing(by_place, *details)
+        if rows is None:
+            return self._competing(self._by_place(self.days, variants), *details)
+        return self._competing(self.colocated(_placed(rows), variants), *details)
+
+    def colocated(self, offers: DataFrame, variants: int = 1) -> DataFrame:
+        """Any of the offers in use, dealt by `place` to tasks that have room for their matches."""
+        return colocate(offers, ["place"], variants * self._runs_per_offer(self.days))
 
     def memberships(self) -> DataFrame:
         """Which `area`, a collection together with an area type, each place belongs to."""
@@ -234,10 +243,16 @@ class Calculation:
         runs = (run for run in self.run_list if run["date_calculated"] in days)
         return {(run["snapshot_date"], run["feed"]): run for run in runs if run["snapshot_date"]}
 
-    def _by_place(self, days: Sequence[date]) -> DataFrame:
+    def _runs_per_offer(self, days: Sequence[date]) -> float:
+        """How many runs of these days read the average offer."""
+        read = sum(run["offers"] or 0 for run in self.run_list if run["date_calculated"] in days)
+        offers = sum(run["offers"] or 0 for run in self._snapshots_for(days).values())
+        return read / offers if offers else 1
+
+    def _by_place(self, days: Sequence[date], variants: int = 1) -> DataFrame:
         rows, counted = _placed(self.snapshot_rows_for(days)), self._snapshots_for(days).values()
         sizes = (sum(run[name] for run in counted) for name in _SIZES)
-        together = colocate_counted(rows, ["place"], *sizes)
+        together = colocate_counted(rows, ["place"], *sizes, variants * self._runs_per_offer(days))
         return rows if together is None else together
 
     def _competing(self, by_place: DataFrame, *details: str) -> DataFrame:
