@@ -25,10 +25,13 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
     A larger frame comes back unmarked, so its joins shuffle and Spark splits skewed partitions.
     """
-    row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + 16 * len(df.columns)
     stored = checkpoint(df)
-    (size,) = stored.agg(F.sum(row_bytes)).first()
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _bytes_of(stored) <= BROADCAST_BYTES else stored
+
+
+def versions_per_broadcast(df: DataFrame) -> int:
+    """How many altered versions of `df` fit in one broadcast with room to spare. At least one."""
+    return max(1, BROADCAST_BYTES // max(1, 2 * _bytes_of(df)))
 
 
 def tasks_for(spark: SparkSession, rows: int, fan_out: float = 0) -> int:
@@ -102,3 +105,9 @@ def use_all_cores(df: DataFrame) -> DataFrame:
         return df
     size = sum(Location(spark, unquote(file)).size() for file in files)
     return df.repartition(cores) if size < cores * FEWEST_BYTES_PER_SCAN_TASK else df
+
+
+def _bytes_of(df: DataFrame) -> int:
+    row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + 16 * len(df.columns)
+    (size,) = df.agg(F.sum(row_bytes)).first()
+    return size or 0

@@ -1,4 +1,4 @@
-"""What-if calculations. Variants only multiply the terms, so the market is still read once."""
+"""What-if calculations. Variants only multiply the terms, so many share a pass of the market."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,11 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.placement import versions_per_broadcast
 from bonusgrid.operators.pricing import MarginPolicy, is_alternative
-from bonusgrid.operators.relational import keep_first
+from bonusgrid.operators.relational import keep_first, union_all
 from bonusgrid.plans.calculation.engine import LISTING, Calculation
 from bonusgrid.schemas import CALCULATION, MONEY, MONEY_TOTAL
 from bonusgrid.settings import RUN_DATE, TOP_RANK
+from bonusgrid.sources.workspace import checkpoint
 
 CAP_PERCENTS = (50, 100, 150)
 
@@ -67,7 +69,7 @@ def targets_under(
         )
     )
     terms = calculation.terms_under(altered, "change_no")
-    matches = calculation.match(terms, calculation.competitors(*details))
+    matches = calculation.match(terms, calculation.competitors(*details, variants=len(changes)))
     targets = calculation.targets(matches, "change_no")
     return targets.withColumn("change", catalogue[F.col("change_no")])
 
@@ -90,7 +92,16 @@ def score_changes(calculation: Calculation, changes: Sequence[RuleChange]) -> Da
     Every ranking counts once, with its households. `top_households` adds up the rankings in which
     some tariff aims at a top rank. `spend` is what the largest bonus of each ranking would cost
     if all its households signed up.
+
+    Terms that are too large to broadcast would have every match shuffled, once for each change.
+    So one pass over the market takes only as many changes as a broadcast has room for.
     """
+    changes, at_once = list(dict.fromkeys(changes)), versions_per_broadcast(calculation.terms)
+    passes = (changes[start : start + at_once] for start in range(0, len(changes), at_once))
+    return union_all(checkpoint(_score_together(calculation, some)) for some in passes)
+
+
+def _score_together(calculation: Calculation, changes: Sequence[RuleChange]) -> DataFrame:
     households = F.col("households")
     at_top = F.when(F.col("offer_rank") <= TOP_RANK, households).otherwise(0)
     return (
@@ -114,7 +125,7 @@ def tune_rules(calculation: Calculation, grid: Sequence[RuleChange] = SEARCH_GRI
 
     The unchanged rules always take part and win ties, so no advice is worse than doing nothing.
     """
-    scores = score_changes(calculation, list(dict.fromkeys([RuleChange(), *grid])))
+    scores = score_changes(calculation, [RuleChange(), *grid])
     unchanged = F.col("change") == _as_struct(RuleChange())
 
     def current(figure: str) -> Column:

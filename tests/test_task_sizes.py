@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from bonusgrid.operators import placement
-from bonusgrid.plans.calculation import diagnostics
+from bonusgrid.plans.calculation import diagnostics, scenarios
+from bonusgrid.plans.calculation.engine import Calculation
 from tests.builders import write_tables
 from tests.comparison import rows_of
 
@@ -52,3 +53,15 @@ def test_tasks_have_room_for_the_matches_of_every_run(spark, shared_market, task
     matches = rows_of(query(spark, shared_market), "bonuscalculation1_id", "zip")
     assert matches == Counter((run, code) for run in RUNS for code in ZIPS)
     assert task_counts == [TASKS_FOR_MATCHES]
+
+
+def test_a_search_too_large_for_one_broadcast_takes_several_passes(
+    spark, shared_market, task_counts, monkeypatch
+):
+    calculation = Calculation.from_folder(spark, shared_market)
+    changes = [scenarios.RuleChange(cap_percent=percent) for percent in (85, 100, 125, 85)]
+    monkeypatch.setattr(placement, "BROADCAST_BYTES", 4 * placement._bytes_of(calculation.terms))
+    scores = scenarios.score_changes(calculation, changes).select("*", "change.cap_percent")
+    figures = rows_of(scores, "bonuscalculation1_id", "cap_percent", "top_households", "spend")
+    assert figures == Counter((run, cap, 1200, 60_000) for run in RUNS for cap in (85, 100, 125))
+    assert task_counts == [2 * TASKS_FOR_MATCHES, TASKS_FOR_MATCHES]
