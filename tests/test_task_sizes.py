@@ -65,3 +65,9 @@ def test_a_search_too_large_for_one_broadcast_takes_several_passes(
     figures = rows_of(scores, "bonuscalculation1_id", "cap_percent", "top_households", "spend")
     assert figures == Counter((run, cap, 1200, 60_000) for run in RUNS for cap in (85, 100, 125))
     assert task_counts == [2 * TASKS_FOR_MATCHES, TASKS_FOR_MATCHES]
+
+
+def test_tasks_have_room_for_every_scenario(spark, shared_market, task_counts):
+    bands = rows_of(scenarios.bonus_cap_scenarios(spark, shared_market), "cap_percent", "bands")
+    assert bands == {(percent, len(ZIPS)): len(RUNS) for percent in (50, 100, 150)}
+    assert task_counts == [3 * TASKS_FOR_MATCHES]
