@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid.operators import pricing
-from bonusgrid.operators.placement import colocate
 from bonusgrid.operators.rankings import place
 from bonusgrid.operators.relational import union_all
 from bonusgrid.plans.calculation.configuration import (
@@ -132,7 +131,7 @@ def rule_band_coverage(spark: SparkSession, data_dir: str, day: date = RUN_DATE)
 def calculation_funnel(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """How many rows each calculation has left after every stage."""
     calculation = Calculation.from_folder(spark, data_dir, day)
-    offers = colocate(stage(calculation.competitors()), ["place"])
+    offers = calculation.colocated(stage(calculation.competitors()))
     reachable = pricing.is_reachable()
     capped = distinct_caps(calculation, offers).groupBy(CALCULATION)
     return _figures_per_calculation(

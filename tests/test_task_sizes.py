@@ -71,3 +71,9 @@ def test_tasks_have_room_for_every_scenario(spark, shared_market, task_counts):
     bands = rows_of(scenarios.bonus_cap_scenarios(spark, shared_market), "cap_percent", "bands")
     assert bands == {(percent, len(ZIPS)): len(RUNS) for percent in (50, 100, 150)}
     assert task_counts == [3 * TASKS_FOR_MATCHES]
+
+
+def test_the_funnel_leaves_room_for_the_matches_of_staged_offers(spark, shared_market, task_counts):
+    funnel = diagnostics.calculation_funnel(spark, shared_market)
+    assert rows_of(funnel, "matched_rows", "result_rows") == {(len(ZIPS), len(ZIPS)): len(RUNS)}
+    assert task_counts == [TASKS_FOR_MATCHES] * 2
