@@ -47,6 +47,7 @@ def task_counts(spark, monkeypatch) -> list[int]:
     "query",
     [
         diagnostics.bonus_caps,
+        diagnostics.offer_tariff_match,
     ],
 )
 def test_tasks_have_room_for_the_matches_of_every_run(spark, shared_market, task_counts, query):
