@@ -78,3 +78,9 @@ def test_the_funnel_leaves_room_for_the_matches_of_staged_offers(spark, shared_m
     funnel = diagnostics.calculation_funnel(spark, shared_market)
     assert rows_of(funnel, "matched_rows", "result_rows") == {(len(ZIPS), len(ZIPS)): len(RUNS)}
     assert task_counts == [TASKS_FOR_MATCHES] * 2
+
+
+def test_band_coverage_is_counted_in_tasks_with_room(spark, shared_market, task_counts):
+    coverage = diagnostics.rule_band_coverage(spark, shared_market)
+    assert rows_of(coverage, "matched_rows", "places") == {(len(ZIPS), len(ZIPS)): len(RUNS)}
+    assert task_counts == [TASKS_FOR_MATCHES]
