@@ -7,7 +7,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bonusgrid.schemas import BIGINT, struct_of
 from bonusgrid.sources.files import Location
+from bonusgrid.sources.tables import local_frame
 from bonusgrid.sources.workspace import checkpoint, stage
 
 BROADCAST_BYTES = 64 * 1024**2
@@ -19,6 +21,8 @@ MOST_HELD_ROWS_PER_TASK = 500_000
 MOST_TASKS = 100_000
 FEWEST_BYTES_PER_SCAN_TASK = 16 * 1024**2
 
+SLICE = "_slice"
+
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a frame once and mark it for broadcast if its rows fit in `BROADCAST_BYTES`.
@@ -70,6 +74,31 @@ def colocate(df: DataFrame, keys: Sequence[str], fan_out: float = 0) -> DataFram
     return df if together is None else together
 
 
+def try_slice(df: DataFrame, partition: Sequence[str], keys: Sequence[str]) -> DataFrame | None:
+    """`try_colocate` for rows that will be stored by `partition`, so that no second shuffle is due.
+
+    Each partition gets tasks of its own, as many as it takes to sort their rows in memory. The
+    column `SLICE` numbers them, and windows that include it among their keys need no shuffle.
+    """
+    home, group = F.xxhash64(*partition).alias("_home"), F.xxhash64(*keys)
+    sizes = df.groupBy(home, group).count().groupBy("_home").agg(F.sum("count"), F.max("count"))
+    layout, tasks = [], 0
+    for key, rows, largest in sizes.collect():
+        if largest > MOST_HELD_ROWS_PER_TASK:
+            return None
+        slices = math.ceil(rows / MOST_HELD_ROWS_PER_TASK)
+        layout.append({"_home": key, "_first": tasks, "_slices": slices})
+        tasks += slices
+    schema = struct_of(_home=BIGINT, _first=BIGINT, _slices=BIGINT)
+    return (
+        df.select("*", home)
+        .join(F.broadcast(local_frame(df.sparkSession, layout, schema)), "_home")
+        .withColumn(SLICE, (F.col("_first") + F.pmod(group, "_slices")).cast("int"))
+        .drop(*schema.names)
+        .repartitionById(min(max(1, tasks), MOST_TASKS), SLICE)
+    )
+
+
 def salted_join(many: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare a stored table for repeated joins with frames that have one row per `key`.
 

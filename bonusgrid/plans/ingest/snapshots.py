@@ -9,12 +9,15 @@ from pyspark.sql.types import StructType
 
 from bonusgrid.functions.names import snapshot_name
 from bonusgrid.operators.groups import gather
+from bonusgrid.operators.placement import SLICE, try_slice
 from bonusgrid.operators.rankings import first_per_rank, place
 from bonusgrid.schemas import (
     BIGINT,
     DATE,
     MONEY_TOTAL,
     OFFERS,
+    PLACE,
+    RANKING,
     SERIES,
     SNAPSHOT,
     TABLES,
@@ -56,7 +59,10 @@ def stored_market(
 
 def compact_history(market: DataFrame, snapshots: StoredTable) -> list[Key]:
     """Store every snapshot of `market` with one offer per rank. Returns the snapshots written."""
-    return snapshots.replace(first_per_rank(market))
+    sliced = try_slice(market, SNAPSHOT, PLACE)
+    if sliced is None:
+        return snapshots.replace(first_per_rank(market))
+    return snapshots.replace(first_per_rank(sliced, [*RANKING, SLICE]).drop(SLICE), rebalance=False)
 
 
 def reconcile(market: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from bonusgrid.operators import placement
 from bonusgrid.plans.calculation import diagnostics, scenarios
 from bonusgrid.plans.calculation.engine import Calculation
-from tests.builders import write_tables
-from tests.comparison import rows_of
+from bonusgrid.plans.ingest.snapshots import compact_history, snapshot_table
+from tests.builders import TODAY, YESTERDAY, frame, write_tables
+from tests.comparison import final_plan, rows_of
 
 ZIPS = [f"0{1000 + number}" for number in range(12)]
 RUNS = (1, 2, 3)
@@ -84,3 +86,20 @@ def test_band_coverage_is_counted_in_tasks_with_room(spark, shared_market, task_
     coverage = diagnostics.rule_band_coverage(spark, shared_market)
     assert rows_of(coverage, "matched_rows", "places") == {(len(ZIPS), len(ZIPS)): len(RUNS)}
     assert task_counts == [TASKS_FOR_MATCHES]
+
+
+def test_compaction_shuffles_once_and_slices_each_snapshot(spark, tmp_path, monkeypatch):
+    offers = [dict(snapshot_date=day, zip=code) for day in (TODAY, YESTERDAY) for code in ZIPS]
+    snapshots, plans = snapshot_table(spark, str(tmp_path)), []
+    write = snapshots._write_version
+
+    def explained(rows):
+        plans.append(final_plan(rows))
+        return write(rows)
+
+    monkeypatch.setattr(snapshots, "_write_version", explained)
+    monkeypatch.setattr(placement, "MOST_HELD_ROWS_PER_TASK", ROOM)
+    compact_history(frame(spark, "market_snapshots", *offers, *offers), snapshots)
+    assert rows_of(snapshots.read(), "offer_id") == Counter((n + 1,) for n in range(len(offers)))
+    assert [plan.count(" Exchange ") for plan in plans] == [1]
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < len(ZIPS)
