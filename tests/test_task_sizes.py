@@ -9,6 +9,7 @@ from bonusgrid.operators import placement
 from bonusgrid.plans.calculation import diagnostics, scenarios
 from bonusgrid.plans.calculation.engine import Calculation
 from bonusgrid.plans.ingest.snapshots import compact_history, snapshot_table
+from bonusgrid.sources import german_csv
 from tests.builders import TODAY, YESTERDAY, frame, write_tables
 from tests.comparison import final_plan, rows_of
 
@@ -103,3 +104,12 @@ def test_compaction_shuffles_once_and_slices_each_snapshot(spark, tmp_path, monk
     assert rows_of(snapshots.read(), "offer_id") == Counter((n + 1,) for n in range(len(offers)))
     assert [plan.count(" Exchange ") for plan in plans] == [1]
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < len(ZIPS)
+
+
+def test_a_task_cuts_its_csv_output_into_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(german_csv, "MOST_ROWS_PER_FILE", 5)
+    rows = frame(spark, "area_assignment", *(dict(zip=code, city="Bad\nMüden") for code in ZIPS))
+    german_csv.write_german_csv(rows.coalesce(1), f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/*.csv"))) == 3
+    read_back = german_csv.read_german_csv(spark, f"{tmp_path}/out", rows.schema)
+    assert rows_of(read_back) == rows_of(rows)
