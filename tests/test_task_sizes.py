@@ -7,7 +7,10 @@ import pytest
 
 from bonusgrid.operators import placement
 from bonusgrid.plans.calculation import diagnostics, scenarios
+from bonusgrid.plans.calculation.configuration import RunRequest
 from bonusgrid.plans.calculation.engine import Calculation
+from bonusgrid.plans.calculation.job import ResultStore
+from bonusgrid.plans.calculation.requests import run_requests
 from bonusgrid.plans.ingest.snapshots import compact_history, snapshot_table
 from bonusgrid.sources import german_csv
 from tests.builders import TODAY, YESTERDAY, frame, write_tables
@@ -89,6 +92,15 @@ def test_band_coverage_is_counted_in_tasks_with_room(spark, shared_market, task_
     assert task_counts == [TASKS_FOR_MATCHES]
 
 
+def test_requests_get_room_for_the_runs_that_they_name(spark, shared_market, task_counts):
+    tables = Calculation.from_folder(spark, shared_market)
+    store = ResultStore(spark, f"{shared_market}/store")
+    requests = [RunRequest(1), RunRequest(3)]
+    report = run_requests(tables.market, tables.config, store, TODAY, requests)
+    assert rows_of(report, "status", "amount") == {("done", len(ZIPS)): 2}
+    assert task_counts == [2 * len(ZIPS) // ROOM]
+
+
 def test_compaction_shuffles_once_and_slices_each_snapshot(spark, tmp_path, monkeypatch):
     offers = [dict(snapshot_date=day, zip=code) for day in (TODAY, YESTERDAY) for code in ZIPS]
     snapshots, plans = snapshot_table(spark, str(tmp_path)), []
