@@ -25,8 +25,10 @@ def offers_side_by_side(market: DataFrame, calendar: DataFrame) -> DataFrame:
         return F.min_by(column, F.when(side, load_order(market)))
 
     new = F.col("is_new")
+    # There are about as many pairs as rows, so the rows are dealt out before any task holds pairs.
+    by_series = colocate(market, SERIES, fan_out=1)
     return (
-        face_previous_day(market, calendar, "feed", "snapshot_date")
+        face_previous_day(by_series, calendar, "feed", "snapshot_date")
         .groupBy("feed", "snapshot_date", *OFFER, "previous_date")
         .agg(
             first("price_sum_net", ~new).alias("old_price"),

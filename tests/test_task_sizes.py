@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from bonusgrid.analytics import price_history
 from bonusgrid.operators import placement
 from bonusgrid.plans.calculation import diagnostics, scenarios
 from bonusgrid.plans.calculation.configuration import RunRequest
@@ -125,3 +126,16 @@ def test_a_task_cuts_its_csv_output_into_files_of_bounded_size(spark, tmp_path,
     assert len(list(tmp_path.glob("out/*.csv"))) == 3
     read_back = german_csv.read_german_csv(spark, f"{tmp_path}/out", rows.schema)
     assert rows_of(read_back) == rows_of(rows)
+
+
+@pytest.fixture
+def repriced_market(spark):
+    """Two days between which the one offer at each place doubles its price."""
+    days = [dict(snapshot_date=YESTERDAY, price_sum_net=300), dict(price_sum_net=600)]
+    return frame(spark, "market_snapshots", *(dict(day, zip=code) for day in days for code in ZIPS))
+
+
+def test_days_are_compared_in_tasks_with_room(repriced_market, task_counts):
+    changes = rows_of(price_history.changed_offers(repriced_market), "zip", "change_kind")
+    assert changes == Counter((code, "repriced") for code in ZIPS)
+    assert task_counts == [2 * len(ZIPS) // ROOM]
