@@ -7,7 +7,7 @@ import pytest
 
 from bonusgrid.analytics import price_history
 from bonusgrid.operators import placement
-from bonusgrid.plans.calculation import diagnostics, scenarios
+from bonusgrid.plans.calculation import diagnostics, scenarios, steps
 from bonusgrid.plans.calculation.configuration import RunRequest
 from bonusgrid.plans.calculation.engine import Calculation
 from bonusgrid.plans.calculation.job import ResultStore
@@ -55,6 +55,7 @@ def task_counts(spark, monkeypatch) -> list[int]:
     [
         diagnostics.bonus_caps,
         diagnostics.offer_tariff_match,
+        steps.offers_with_combined_cap,
     ],
 )
 def test_tasks_have_room_for_the_matches_of_every_run(spark, shared_market, task_counts, query):
