@@ -141,3 +141,9 @@ def test_days_are_compared_in_tasks_with_room(repriced_market, task_counts):
     changes = rows_of(price_history.changed_offers(repriced_market), "zip", "change_kind")
     assert changes == Counter((code, "repriced") for code in ZIPS)
     assert task_counts == [2 * len(ZIPS) // ROOM]
+
+
+def test_the_index_is_chained_from_tasks_with_room(repriced_market, task_counts):
+    index = rows_of(price_history.chained_index(repriced_market), "matched_offers", "price_index")
+    assert index == Counter([(0, 100), (len(ZIPS), 200)])
+    assert task_counts == [2 * len(ZIPS) // ROOM]
