@@ -57,6 +57,7 @@ def task_counts(spark, monkeypatch) -> list[int]:
         diagnostics.offer_tariff_match,
         steps.offers_with_combined_cap,
         steps.offers_with_commission,
+        diagnostics.bonus_target_offers,
     ],
 )
 def test_tasks_have_room_for_the_matches_of_every_run(spark, shared_market, task_counts, query):
