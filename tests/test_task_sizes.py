@@ -59,6 +59,7 @@ def task_counts(spark, monkeypatch) -> list[int]:
         steps.offers_with_commission,
         diagnostics.bonus_target_offers,
         steps.offers_with_own_price,
+        steps.offers_with_internal_cost,
     ],
 )
 def test_tasks_have_room_for_the_matches_of_every_run(spark, shared_market, task_counts, query):
