@@ -60,6 +60,7 @@ def task_counts(spark, monkeypatch) -> list[int]:
         diagnostics.bonus_target_offers,
         steps.offers_with_own_price,
         steps.offers_with_internal_cost,
+        steps.offers_with_margin_cap,
     ],
 )
 def test_tasks_have_room_for_the_matches_of_every_run(spark, shared_market, task_counts, query):
