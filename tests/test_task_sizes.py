@@ -62,6 +62,7 @@ def task_counts(spark, monkeypatch) -> list[int]:
         steps.offers_with_internal_cost,
         steps.offers_with_margin_cap,
         steps.offers_with_new_customer_cap,
+        steps.offers_with_tariff,
     ],
 )
 def test_tasks_have_room_for_the_matches_of_every_run(spark, shared_market, task_counts, query):
