@@ -63,6 +63,7 @@ def task_counts(spark, monkeypatch) -> list[int]:
         steps.offers_with_margin_cap,
         steps.offers_with_new_customer_cap,
         steps.offers_with_tariff,
+        steps.offers_with_total_cap,
     ],
 )
 def test_tasks_have_room_for_the_matches_of_every_run(spark, shared_market, task_counts, query):
