@@ -64,8 +64,15 @@ def colocate_counted(
 ) -> DataFrame | None:
     """`try_colocate` for a caller that has counted the rows and bounded the largest group."""
     spark = df.sparkSession
+    if is_crowded(spark, rows, largest):
+        return None
+    return df.repartition(tasks_for(spark, rows, fan_out), *keys)
+
+
+def is_crowded(spark: SparkSession, rows: int, largest: int) -> bool:
+    """Whether the `largest` group among these rows is too much to leave to one task."""
     harmless = max(HARMLESS_GROUP_ROWS, HARMLESS_SHARE_OF_TASK * rows / tasks_for(spark, rows))
-    return None if largest > harmless else df.repartition(tasks_for(spark, rows, fan_out), *keys)
+    return largest > harmless
 
 
 def colocate(df: DataFrame, keys: Sequence[str], fan_out: float = 0) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bonusgrid.operators import pricing
 from bonusgrid.operators.bands import FROM, UNTIL, close_bands, holds
-from bonusgrid.operators.placement import broadcast_if_small, colocate, colocate_counted
+from bonusgrid.operators.placement import broadcast_if_small, colocate, colocate_counted, is_crowded
 from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.operators.rankings import first_per_rank, is_own, place, place_hash
 from bonusgrid.operators.relational import key_in, latest_dates
@@ -217,8 +217,15 @@ class Calculation:
         return broadcast_if_small(prices.select(*MATCH, *RUN, "pid", *columns).distinct())
 
     def match(self, lookup: DataFrame, offers: DataFrame | None = None) -> DataFrame:
-        """Pair each competing offer with the rows of `lookup` that apply at its place."""
+        """Pair each competing offer with the rows of `lookup` that apply at its place.
+
+        The memberships grow with the market, so no task holds them: they are dealt out by place
+        and pass by the task's offers, whose number is bounded. A crowded place has no such bound,
+        so where there is one, Spark chooses the join.
+        """
         offers = self.competitors() if offers is None else offers
+        if not is_crowded(offers.sparkSession, *self._sizes(self.days)):
+            offers = offers.hint("shuffle_hash")
         return offers.join(self.memberships(), "place").join(lookup, list(MATCH))
 
     def candidates(self, matches: DataFrame) -> DataFrame:
@@ -249,9 +256,13 @@ class Calculation:
         offers = sum(run["offers"] or 0 for run in self._snapshots_for(days).values())
         return read / offers if offers else 1
 
+    def _sizes(self, days: Sequence[date]) -> list[int]:
+        """How many offers these days read, and how many of them one place may have."""
+        counted = self._snapshots_for(days).values()
+        return [sum(run[name] for run in counted) for name in _SIZES]
+
     def _by_place(self, days: Sequence[date], variants: int = 1) -> DataFrame:
-        rows, counted = _placed(self.snapshot_rows_for(days)), self._snapshots_for(days).values()
-        sizes = (sum(run[name] for run in counted) for name in _SIZES)
+        rows, sizes = _placed(self.snapshot_rows_for(days)), self._sizes(days)
         together = colocate_counted(rows, ["place"], *sizes, variants * self._runs_per_offer(days))
         return rows if together is None else together
 
