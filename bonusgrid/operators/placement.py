@@ -54,9 +54,13 @@ def try_colocate(df: DataFrame, keys: Sequence[str], fan_out: float = 0) -> Data
     That puts each group into one task, so the answer is None if a group would crowd its task.
     The check reads only the keys and shuffles one counter per group.
     """
+    return colocate_counted(df, keys, *rows_and_largest(df, keys), fan_out)
+
+
+def rows_and_largest(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """How many rows there are, and how many of them the largest group has at most."""
     sizes = df.groupBy(F.xxhash64(*keys)).count()
-    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    return colocate_counted(df, keys, rows, largest, fan_out)
+    return tuple(sizes.agg(F.sum("count"), F.max("count")).fillna(0).first())
 
 
 def colocate_counted(
@@ -81,6 +85,27 @@ def colocate(df: DataFrame, keys: Sequence[str], fan_out: float = 0) -> DataFram
     return df if together is None else together
 
 
+def colocate_or_spread(
+    df: DataFrame, keys: Sequence[str], member: Sequence[str], fan_out: float = 0
+) -> DataFrame:
+    """Colocate if no group is crowded. Otherwise deal the groups' members to as many tasks.
+
+    The `member` columns tell the rows of a group apart, so that few rows share all of them.
+    """
+    spark, (rows, largest) = df.sparkSession, rows_and_largest(df, keys)
+    finer = member if is_crowded(spark, rows, largest) else ()
+    return df.repartition(tasks_for(spark, rows, fan_out), *keys, *finer)
+
+
+def split_crowds(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that may crowd a task, and all other rows. No group is cut apart."""
+    keyed = df.withColumn("_group", F.xxhash64(*keys))
+    sizes = keyed.groupBy("_group").count()
+    large = broadcast_if_small(sizes.where(F.col("count") > HARMLESS_GROUP_ROWS))
+    crowds, others = (keyed.join(large, "_group", how) for how in ("left_semi", "left_anti"))
+    return crowds.drop("_group"), others.drop("_group")
+
+
 def try_slice(df: DataFrame, partition: Sequence[str], keys: Sequence[str]) -> DataFrame | None:
     """`try_colocate` for rows that will be stored by `partition`, so that no second shuffle is due.
 

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from bonusgrid.operators import pricing
 from bonusgrid.operators.bands import FROM, UNTIL, close_bands, holds
-from bonusgrid.operators.placement import broadcast_if_small, colocate, colocate_counted, is_crowded
+from bonusgrid.operators.placement import (
+    broadcast_if_small,
+    colocate_counted,
+    colocate_or_spread,
+    is_crowded,
+    rows_and_largest,
+    split_crowds,
+)
 from bonusgrid.operators.pricing import MarginPolicy
 from bonusgrid.operators.rankings import first_per_rank, is_own, place, place_hash
 from bonusgrid.operators.relational import key_in, latest_dates
@@ -58,6 +65,9 @@ LIMITS = (
 )
 
 _SIZES = ("offers", "most_at_a_place")
+_RANKING = ("consumption", "place", *SNAPSHOT)
+# What tells the offers of a snapshot at one place apart, once the repeats are gone.
+_POSITION = ("consumption", "offer_rank")
 
 
 def with_snapshot(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -164,11 +174,14 @@ class Calculation:
         """
         if rows is None:
             return self._competing(self._by_place(self.days, variants), *details)
-        return self._competing(self.colocated(_placed(rows), variants), *details)
+        offers, fan_out = _placed(rows), variants * self._runs_per_offer(self.days)
+        sizes = rows_and_largest(offers, ["place"])
+        return self._competing(_dealt(offers, sizes, fan_out), *details)
 
     def colocated(self, offers: DataFrame, variants: int = 1) -> DataFrame:
-        """Any of the offers in use, dealt by `place` to tasks that have room for their matches."""
-        return colocate(offers, ["place"], variants * self._runs_per_offer(self.days))
+        """Any of the `competitors`, dealt by `place` to tasks that have room for their matches."""
+        fan_out = variants * self._runs_per_offer(self.days)
+        return colocate_or_spread(offers, ["place"], _POSITION, fan_out)
 
     def memberships(self) -> DataFrame:
         """Which `area`, a collection together with an area type, each place belongs to."""
@@ -263,13 +276,11 @@ class Calculation:
 
     def _by_place(self, days: Sequence[date], variants: int = 1) -> DataFrame:
         rows, sizes = _placed(self.snapshot_rows_for(days)), self._sizes(days)
-        together = colocate_counted(rows, ["place"], *sizes, variants * self._runs_per_offer(days))
-        return rows if together is None else together
+        return _dealt(rows, sizes, variants * self._runs_per_offer(days))
 
     def _competing(self, by_place: DataFrame, *details: str) -> DataFrame:
-        ranking = ["consumption", "place", *SNAPSHOT]
-        others = first_per_rank(by_place, ranking).where(~is_own(self.own_provider))
-        return others.select(*ranking, "offer_rank", "price_sum_net", *details)
+        others = first_per_rank(by_place, _RANKING).where(~is_own(self.own_provider))
+        return others.select(*_RANKING, "offer_rank", "price_sum_net", *details)
 
     @cached_property
     def _planned_runs(self) -> DataFrame:
@@ -293,3 +304,17 @@ class Calculation:
 
 def _placed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", place()).drop(*PLACE)
+
+
+def _dealt(offers: DataFrame, sizes: Sequence[int], fan_out: float) -> DataFrame:
+    """Counted offers in tasks that have room for their matches, even if a place is crowded.
+
+    A crowd mostly consists of repeats, as when many offers lack their place. Those are removed
+    apart from the other offers. Only if a place is crowded even then are the places split up.
+    """
+    together = colocate_counted(offers, ["place"], *sizes, fan_out)
+    if together is not None:
+        return together
+    crowds, others = split_crowds(offers, ["place"])
+    thinned = others.unionByName(stage(first_per_rank(crowds, _RANKING)))
+    return colocate_or_spread(thinned, ["place"], _POSITION, fan_out)

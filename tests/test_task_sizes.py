@@ -154,3 +154,52 @@ def test_the_index_is_chained_from_tasks_with_room(repriced_market, task_counts)
     index = rows_of(price_history.chained_index(repriced_market), "matched_offers", "price_index")
     assert index == Counter([(0, 100), (len(ZIPS), 200)])
     assert task_counts == [2 * len(ZIPS) // ROOM]
+
+
+@pytest.fixture
+def crowded_market(tmp_path, monkeypatch) -> str:
+    """Like `shared_market`, but one offer has no place and is followed by many dearer repeats."""
+    monkeypatch.setattr(placement, "HARMLESS_GROUP_ROWS", ROOM)
+    places = [dict(zip=None, city=None), *(dict(zip=code) for code in ZIPS[1:])]
+    return write_tables(
+        tmp_path,
+        market_snapshots=[*places, *[dict(places[0], price_sum_net=560)] * 30],
+        area_assignment=places,
+        bonus_calculation_1=[dict(bonuscalculation1_id=run) for run in RUNS],
+        bonus_calculation_2_market=[dict(bonuscalculation1_id=run) for run in RUNS],
+    )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        diagnostics.offer_tariff_match,
+    ],
+)
+def test_a_crowd_of_repeats_leaves_room_for_the_matches(spark, crowded_market, task_counts, query):
+    matches = rows_of(query(spark, crowded_market), "bonuscalculation1_id", "zip", "price_sum_net")
+    assert matches == Counter((run, code, 550) for run in RUNS for code in [None, *ZIPS[1:]])
+    assert task_counts == [TASKS_FOR_MATCHES]
+
+
+def test_a_crowd_in_a_part_of_the_market_leaves_room_too(spark, crowded_market, task_counts):
+    calculation = Calculation.from_folder(spark, crowded_market)
+    part = calculation.snapshot_rows.where(f"zip IS NULL OR zip < '{ZIPS[6]}'")
+    offers = calculation.competitors(rows=part).select("place.zip", "price_sum_net")
+    assert rows_of(offers, "zip", "price_sum_net") == Counter(
+        (code, 550) for code in [None, *ZIPS[1:6]]
+    )
+    assert task_counts == [6 * len(RUNS) // ROOM]
+
+
+def test_a_place_with_too_many_ranks_is_spread_over_the_tasks(
+    spark, tmp_path, task_counts, monkeypatch
+):
+    monkeypatch.setattr(placement, "HARMLESS_GROUP_ROWS", ROOM)
+    ranks = range(1, 10 * ROOM + 1)
+    tables = write_tables(tmp_path, market_snapshots=[dict(offer_rank=rank) for rank in ranks] * 2)
+    matches = diagnostics.offer_tariff_match(spark, tables)
+    rows = matches.selectExpr("offer_rank", "spark_partition_id() AS task").collect()
+    assert sorted(row.offer_rank for row in rows) == list(ranks)
+    assert max(Counter(row.task for row in rows).values()) <= 2 * ROOM
+    assert task_counts == [len(ranks) // ROOM]
