@@ -203,3 +203,9 @@ def test_a_place_with_too_many_ranks_is_spread_over_the_tasks(
     assert sorted(row.offer_rank for row in rows) == list(ranks)
     assert max(Counter(row.task for row in rows).values()) <= 2 * ROOM
     assert task_counts == [len(ranks) // ROOM]
+
+
+def test_band_coverage_has_room_beside_a_crowd(spark, crowded_market, task_counts):
+    coverage = diagnostics.rule_band_coverage(spark, crowded_market)
+    assert rows_of(coverage, "matched_rows", "places") == {(len(ZIPS), len(ZIPS)): len(RUNS)}
+    assert task_counts == [TASKS_FOR_MATCHES]
