@@ -209,3 +209,13 @@ def test_band_coverage_has_room_beside_a_crowd(spark, crowded_market, task_count
     coverage = diagnostics.rule_band_coverage(spark, crowded_market)
     assert rows_of(coverage, "matched_rows", "places") == {(len(ZIPS), len(ZIPS)): len(RUNS)}
     assert task_counts == [TASKS_FOR_MATCHES]
+
+
+def test_requests_have_room_beside_a_crowd(spark, crowded_market, task_counts):
+    tables = Calculation.from_folder(spark, crowded_market)
+    store = ResultStore(spark, f"{crowded_market}/store")
+    requests = [RunRequest(1), RunRequest(3)]
+    report = run_requests(tables.market, tables.config, store, TODAY, requests)
+    figures = rows_of(report, "status", "amount", "bonus_total")
+    assert figures == {("done", len(ZIPS), 50 * len(ZIPS)): 2}
+    assert task_counts == [2 * len(ZIPS) // ROOM]
