@@ -1,7 +1,7 @@
 """Decisions about where rows go, each taken only after measuring the data."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,9 @@ FEWEST_BYTES_PER_SCAN_TASK = 16 * 1024**2
 
 SLICE = "_slice"
 
+# The `fan_out` of `tasks_for`, given the number of rows and the size of their largest group.
+FanOut = Callable[[int, int], float]
+
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a frame once and mark it for broadcast if its rows fit in `BROADCAST_BYTES`.
@@ -48,6 +51,20 @@ def tasks_for(spark: SparkSession, rows: int, fan_out: float = 0) -> int:
     return min(max(1, busy, math.ceil(needed)), MOST_TASKS)
 
 
+def most_pairs(groups_with: Mapping[int, int], rows: int, largest: int) -> int:
+    """How many pairs a join can make of these rows, if no group has more than `largest` of them.
+
+    `groups_with[n]` is the number of groups whose rows have `n` partners each. At worst, the groups
+    with the most partners are full.
+    """
+    pairs = 0
+    for partners in sorted(groups_with, reverse=True):
+        taken = min(rows, groups_with[partners] * largest)
+        pairs += taken * partners
+        rows -= taken
+    return pairs
+
+
 def try_colocate(df: DataFrame, keys: Sequence[str], fan_out: float = 0) -> DataFrame | None:
     """Shuffle once by `keys`, so that later windows and aggregations within them need no shuffle.
 
@@ -86,7 +103,7 @@ def colocate(df: DataFrame, keys: Sequence[str], fan_out: float = 0) -> DataFram
 
 
 def colocate_or_spread(
-    df: DataFrame, keys: Sequence[str], member: Sequence[str], fan_out: float = 0
+    df: DataFrame, keys: Sequence[str], member: Sequence[str], fan_out: FanOut
 ) -> DataFrame:
     """Colocate if no group is crowded. Otherwise deal the groups' members to as many tasks.
 
@@ -94,7 +111,7 @@ def colocate_or_spread(
     """
     spark, (rows, largest) = df.sparkSession, rows_and_largest(df, keys)
     finer = member if is_crowded(spark, rows, largest) else ()
-    return df.repartition(tasks_for(spark, rows, fan_out), *keys, *finer)
+    return df.repartition(tasks_for(spark, rows, fan_out(rows, largest)), *keys, *finer)
 
 
 def split_crowds(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

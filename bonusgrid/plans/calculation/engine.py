@@ -5,13 +5,15 @@ on the competitor. They are therefore worked out once, in a small table of *term
 shuffled once, by place, and meets the terms through its places' area assignments. Removing
 repeats, choosing the target offer and closing the bands all reuse that one shuffle. All that
 has to be known about the market beforehand comes from one more scan, its *census*. An offer is
-matched anew for every run that reads it, so that shuffle is sized by the matches to come.
+matched anew for every run that reads it and every tariff on sale at its place, so that shuffle is
+sized by the matches to come.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from bonusgrid.operators import pricing
 from bonusgrid.operators.bands import FROM, UNTIL, close_bands, holds
 from bonusgrid.operators.placement import (
+    FanOut,
     broadcast_if_small,
     colocate_counted,
     colocate_or_spread,
     is_crowded,
+    most_pairs,
     rows_and_largest,
     split_crowds,
 )
@@ -174,13 +178,13 @@ class Calculation:
         """
         if rows is None:
             return self._competing(self._by_place(self.days, variants), *details)
-        offers, fan_out = _placed(rows), variants * self._runs_per_offer(self.days)
+        offers, fan_out = _placed(rows), partial(self._fan_out, self.days, variants)
         sizes = rows_and_largest(offers, ["place"])
         return self._competing(_dealt(offers, sizes, fan_out), *details)
 
     def colocated(self, offers: DataFrame, variants: int = 1) -> DataFrame:
         """Any of the `competitors`, dealt by `place` to tasks that have room for their matches."""
-        fan_out = variants * self._runs_per_offer(self.days)
+        fan_out = partial(self._fan_out, self.days, variants)
         return colocate_or_spread(offers, ["place"], _POSITION, fan_out)
 
     def memberships(self) -> DataFrame:
@@ -269,6 +273,45 @@ class Calculation:
         offers = sum(run["offers"] or 0 for run in self._snapshots_for(days).values())
         return read / offers if offers else 1
 
+    @cached_property
+    def _places_with(self) -> dict[tuple, dict[int, int]]:
+        """Per day and snapshot, how many places have each number of prices for an offer to meet.
+
+        An area counts with the consumption for which it has the most. The market is not read.
+        """
+        reading = ("date_calculated", *SNAPSHOT)
+        in_area = (
+            self.price_list()
+            .drop("own_price", "gross_margin")
+            .distinct()
+            .groupBy(*reading, "area", "consumption")
+            .count()
+            .groupBy(*reading, "area")
+            .agg(F.max("count").alias("prices"))
+        )
+        at_place = self.memberships().join(in_area, "area").groupBy(*reading, "place")
+        counts = at_place.agg(F.sum("prices").alias("prices")).groupBy(*reading, "prices").count()
+        places_with = defaultdict(dict)
+        for *key, prices, places in counts.collect():
+            places_with[tuple(key)][prices] = places
+        return places_with
+
+    def _fan_out(self, days: Sequence[date], variants: int, offers: int, largest: int) -> float:
+        """The matches per offer to leave room for, and at least one for each run and variant.
+
+        This holds for any `offers` of these days of which no place has more than `largest`.
+        """
+        matches = sum(
+            most_pairs(
+                self._places_with[day, *snapshot],
+                min(offers, run["offers"]),
+                min(largest, run["most_at_a_place"]),
+            )
+            for day in days
+            for snapshot, run in self._snapshots_for([day]).items()
+        )
+        return variants * max(self._runs_per_offer(days), matches / max(1, offers))
+
     def _sizes(self, days: Sequence[date]) -> list[int]:
         """How many offers these days read, and how many of them one place may have."""
         counted = self._snapshots_for(days).values()
@@ -276,7 +319,7 @@ class Calculation:
 
     def _by_place(self, days: Sequence[date], variants: int = 1) -> DataFrame:
         rows, sizes = _placed(self.snapshot_rows_for(days)), self._sizes(days)
-        return _dealt(rows, sizes, variants * self._runs_per_offer(days))
+        return _dealt(rows, sizes, partial(self._fan_out, days, variants))
 
     def _competing(self, by_place: DataFrame, *details: str) -> DataFrame:
         others = first_per_rank(by_place, _RANKING).where(~is_own(self.own_provider))
@@ -306,13 +349,13 @@ def _placed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", place()).drop(*PLACE)
 
 
-def _dealt(offers: DataFrame, sizes: Sequence[int], fan_out: float) -> DataFrame:
+def _dealt(offers: DataFrame, sizes: Sequence[int], fan_out: FanOut) -> DataFrame:
     """Counted offers in tasks that have room for their matches, even if a place is crowded.
 
     A crowd mostly consists of repeats, as when many offers lack their place. Those are removed
     apart from the other offers. Only if a place is crowded even then are the places split up.
     """
-    together = colocate_counted(offers, ["place"], *sizes, fan_out)
+    together = colocate_counted(offers, ["place"], *sizes, fan_out(*sizes))
     if together is not None:
         return together
     crowds, others = split_crowds(offers, ["place"])

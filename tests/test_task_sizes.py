@@ -21,6 +21,8 @@ ZIPS = [f"0{1000 + number}" for number in range(12)]
 RUNS = (1, 2, 3)
 ROOM = 6
 TASKS_FOR_MATCHES = len(ZIPS) * len(RUNS) // ROOM
+TARIFFS = {"P1": "north", "P2": "north", "P3": "south"}
+TASKS_FOR_TARIFFS = len(ZIPS) * len(TARIFFS) // ROOM
 
 
 @pytest.fixture
@@ -228,3 +230,73 @@ def test_requests_have_room_beside_a_crowd(spark, crowded_market, task_counts):
     figures = rows_of(report, "status", "amount", "bonus_total")
     assert figures == {("done", len(ZIPS), 50 * len(ZIPS)): 2}
     assert task_counts == [2 * len(ZIPS) // ROOM]
+
+
+@pytest.fixture
+def overlapping_tariffs(tmp_path) -> str:
+    """Tables in which one calculation has three tariffs at each place, from two sales areas."""
+    areas = [dict(area_collection=name) for name in ("north", "south")]
+    tariffs = [dict(pid=pid, area_collection=name) for pid, name in TARIFFS.items()]
+    return write_tables(
+        tmp_path,
+        market_snapshots=[dict(zip=code) for code in ZIPS],
+        area_assignment=[dict(area, zip=code) for area in areas for code in ZIPS] * 2,
+        area_definition=areas,
+        tariffs_available=tariffs * 2,
+    )
+
+
+def test_band_coverage_has_room_for_every_tariff(spark, overlapping_tariffs, task_counts):
+    coverage = diagnostics.rule_band_coverage(spark, overlapping_tariffs)
+    assert rows_of(coverage, "matched_rows", "places") == {(len(ZIPS) * len(TARIFFS), len(ZIPS)): 1}
+    assert task_counts == [TASKS_FOR_TARIFFS]
+
+
+@pytest.mark.parametrize(
+    ("rows", "largest", "pairs"), [(0, 0, 0), (3, 3, 300), (10, 3, 314), (50, 3, 354)]
+)
+def test_a_group_with_many_partners_counts_only_for_its_own_rows(rows, largest, pairs):
+    assert placement.most_pairs({2: 9, 100: 1}, rows, largest) == pairs
+
+
+def test_tariffs_for_other_consumptions_take_no_room(spark, tmp_path, task_counts):
+    levels = (2000, 3000, 4000)
+    tables = write_tables(
+        tmp_path,
+        market_snapshots=[dict(zip=code, consumption=level) for code in ZIPS for level in levels],
+        area_assignment=[dict(zip=code) for code in ZIPS],
+        tariffs_available=[dict(consumption_from=n, consumption_until=n) for n in levels],
+    )
+    matches = rows_of(diagnostics.offer_tariff_match(spark, tables), "zip", "tariff_until")
+    assert matches == Counter((code, level) for code in ZIPS for level in levels)
+    assert task_counts == [len(ZIPS) * len(levels) // ROOM]
+
+
+def test_requests_have_room_for_every_tariff(spark, overlapping_tariffs, task_counts):
+    tables = Calculation.from_folder(spark, overlapping_tariffs)
+    store = ResultStore(spark, f"{overlapping_tariffs}/store")
+    requests = [RunRequest(1), RunRequest(1, campaign_id=8)]
+    report = run_requests(tables.market, tables.config, store, TODAY, requests)
+    bands = len(ZIPS) * len(TARIFFS)
+    assert rows_of(report, "status", "amount", "bonus_total") == {("done", bands, 50 * bands): 2}
+    assert task_counts == [TASKS_FOR_TARIFFS] * len(requests)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        steps.offers_with_combined_cap,
+        steps.offers_with_commission,
+        diagnostics.bonus_target_offers,
+        steps.offers_with_own_price,
+        steps.offers_with_internal_cost,
+        steps.offers_with_margin_cap,
+        steps.offers_with_new_customer_cap,
+        steps.offers_with_tariff,
+        steps.offers_with_total_cap,
+    ],
+)
+def test_tasks_have_room_for_every_tariff(spark, overlapping_tariffs, task_counts, query):
+    matches = rows_of(query(spark, overlapping_tariffs), "pid", "zip")
+    assert matches == Counter((pid, code) for pid in TARIFFS for code in ZIPS)
+    assert task_counts == [TASKS_FOR_TARIFFS]
